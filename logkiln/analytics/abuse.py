@@ -6,35 +6,28 @@ from pyspark.sql import functions as F
 from logkiln.functions import times
 from logkiln.functions.fields import has_text, is_denied, text_or_null
 from logkiln.operators.components import connected_components
-from logkiln.operators.skew import lookup
+from logkiln.operators.skew import lookup, overlapping_slots
 from logkiln.storage.scratch import store
 
-_SLOT_IN_BURSTS = 12
-
 
 def denial_bursts(
     events: DataFrame, fewest_denials: int = 10, burst_seconds: int = 300
 ) -> DataFrame:
     """Addresses that were denied at least `fewest_denials` times within `burst_seconds`.
 
-    Denials are counted per moment, and an address's moments are ordered one slot at a time. Those
-    near the end of a slot are also lent to the next, so that its first windows are complete.
+    Denials are counted per moment, and an address's moments are ordered one slot at a time.
     """
     denials = events.where(is_denied() & has_text("ip"))
-    slot_seconds = _SLOT_IN_BURSTS * burst_seconds
-    own_slot = times.period_number("event_time", slot_seconds)
-    last_slot = times.period_number(times.plus_seconds("event_time", burst_seconds), slot_seconds)
+    moments = denials.groupBy("ip", "event_time").agg(F.count("*").alias("at_once"))
     trailing = (
-        Window.partitionBy("ip", "slot")
+        Window.partitionBy("slot", "ip")
         .orderBy(F.unix_micros("event_time"))
         .rangeBetween(1 - burst_seconds * times.MICROS, 0)
     )
     peaks = (
-        denials.groupBy("ip", "event_time")
-        .agg(F.count("*").alias("at_once"))
-        .withColumn("slot", F.explode(F.sequence(own_slot, last_slot)))
+        overlapping_slots(moments, "event_time", burst_seconds)
         .withColumn("burst", F.sum("at_once").over(trailing))
-        .where((F.col("slot") == own_slot) & (F.col("burst") >= fewest_denials))
+        .where(~F.col("is_copy") & (F.col("burst") >= fewest_denials))
         .groupBy("ip")
         .agg(
             F.max("burst").alias("peak_denials"),

@@ -1,14 +1,12 @@
 """What the named queries of this package return, restated in plain SQL for DuckDB."""
 
+from logkiln.operators.duckdb_sql import percentile, seconds_between
+
 _ERRORS = "count(*) FILTER (status BETWEEN 500 AND 599)"
 _PATTERN = r"""trim(regexp_replace(regexp_replace(
     split_part(message, chr(10), 1), '[0-9]+', '#', 'g'), '[ \t]+', ' ', 'g'), ' ')"""
 
 
-def _percentile(value: str, percent: int) -> str:
-    return f"list({value} ORDER BY {value})[(count(*) * {percent} + 99) // 100]"
-
-
 def sessions_of(client: str) -> str:
     """The events of each client, with the number of their `session`."""
     return f"""(
@@ -51,8 +49,8 @@ SILENT_HOURS = """
 
 LATENCY_PERCENTILES = f"""
     SELECT service, split_part(endpoint, '?', 1) AS path, count(*) AS requests,
-           {_percentile("latency_ms", 50)} AS p50_ms, {_percentile("latency_ms", 95)} AS p95_ms,
-           {_percentile("latency_ms", 99)} AS p99_ms,
+           {percentile("latency_ms", 50)} AS p50_ms, {percentile("latency_ms", 95)} AS p95_ms,
+           {percentile("latency_ms", 99)} AS p99_ms,
            max(latency_ms) AS max_ms, avg(latency_ms) AS mean_ms
     FROM log_history WHERE latency_ms >= 0 GROUP BY 1, 2"""
 
@@ -72,6 +70,13 @@ ROLLING_ERROR_RATE = f"""
     WINDOW trailing_hour AS (
         PARTITION BY service ORDER BY window_start RANGE INTERVAL 55 MINUTE PRECEDING)"""
 
+ERROR_BUDGET = f"""
+    SELECT *, 1 - errors / requests AS availability,
+           sum(errors) OVER week / (0.02 * sum(requests) OVER week) AS budget_spent
+    FROM (SELECT service, date, count(*) AS requests, {_ERRORS} AS errors
+          FROM log_history WHERE status IS NOT NULL GROUP BY 1, 2)
+    WINDOW week AS (PARTITION BY service ORDER BY date RANGE INTERVAL 6 DAY PRECEDING)"""
+
 _HOURLY_ERRORS = f"""
     SELECT service, date_trunc('hour', event_time) AS hour_start, {_ERRORS} AS errors
     FROM log_history GROUP BY 1, 2"""
@@ -206,11 +211,18 @@ SOURCE_FILE_LINEAGE = """
           FROM log_history)
     GROUP BY source_file"""
 
+DUPLICATE_CAUSES = """
+    SELECT date, row_count, events, row_count - loads AS replayed, loads - files AS reloaded,
+           files - events AS resent
+    FROM (SELECT date, count(*) AS row_count, count(DISTINCT event_hash) AS events,
+                 count(DISTINCT (event_hash, source_file)) AS files,
+                 count(DISTINCT (event_hash, source_file, ingestion_time_utc)) AS loads
+          FROM log_history GROUP BY date)"""
+
 INGESTION_LAG = f"""
-    SELECT service, date, count(*) AS row_count, {_percentile("lag_s", 50)} AS p50_lag_s,
-           {_percentile("lag_s", 95)} AS p95_lag_s, max(lag_s) AS max_lag_s
-    FROM (SELECT *, CAST(floor((epoch_us(ingestion_time_utc) - epoch_us(event_time)) / 1e6) AS BIGINT)
-              AS lag_s FROM log_history)
+    SELECT service, date, count(*) AS row_count, {percentile("lag_s", 50)} AS p50_lag_s,
+           {percentile("lag_s", 95)} AS p95_lag_s, max(lag_s) AS max_lag_s
+    FROM (SELECT *, {seconds_between("event_time", "ingestion_time_utc")} AS lag_s FROM log_history)
     GROUP BY 1, 2"""
 
 LATE_APPENDS = """

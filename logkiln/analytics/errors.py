@@ -35,6 +35,27 @@ def rolling_error_rate(events: DataFrame, step_seconds: int = 300) -> DataFrame:
     ).withColumn("error_rate_1h", F.col("errors_1h") / F.col("requests_1h"))
 
 
+def error_budget(events: DataFrame, target: float = 0.98, days: int = 7) -> DataFrame:
+    """How each service stands each day against a `target` share of requests without server error.
+
+    `budget_spent` is the errors of the trailing `days` as a share of those that the target
+    allows; above 1, the target is missed. Events without a status are left out.
+    """
+    daily = (
+        events.where(F.col("status").isNotNull())
+        .groupBy("service", "date")
+        .agg(*requests_and_errors())
+    )
+    trailing = Window.partitionBy("service").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
+    allowed = (1 - target) * F.sum("requests").over(trailing)
+    return daily.withColumns(
+        {
+            "availability": 1 - F.col("errors") / F.col("requests"),
+            "budget_spent": F.try_divide(F.sum("errors").over(trailing), allowed),
+        }
+    )
+
+
 def _hourly_errors(events: DataFrame) -> DataFrame:
     hour_start = times.period_start("event_time", times.HOUR).alias("hour_start")
     return events.groupBy("service", hour_start).agg(F.count_if(is_server_error()).alias("errors"))

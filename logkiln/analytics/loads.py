@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logkiln.functions import keys, times
 from logkiln.operators.percentiles import exact_percentiles
+from logkiln.operators.skew import join_on
 from logkiln.schemas import PARTITION_COLUMNS
 
 
@@ -55,7 +56,8 @@ def source_file_lineage(events: DataFrame, objects: DataFrame) -> DataFrame:
     )
     listed = objects.select(keys.object_uri("object_key").alias("source_file"), "modified_at")
     return (
-        loads.join(all_events, "source_file")
+        # A null-safe join implies no filter, so both uses of `contributions` share one shuffle.
+        join_on(loads, all_events, ["source_file"], "inner")
         .join(own_events, "source_file", "left")
         .join(listed, "source_file", "left")
         .select(
@@ -67,6 +69,27 @@ def source_file_lineage(events: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_causes(events: DataFrame) -> DataFrame:
+    """Why each day has more rows than events, which tells what to fix.
+
+    `replayed` rows repeat a load's own rows, `reloaded` rows come from loading a file again, and
+    `resent` rows come from another file with the same event.
+    """
+    per_event = (
+        events.groupBy("event_hash", "date", "source_file")
+        .agg(F.count("*").alias("rows"), F.count_distinct("ingestion_time_utc").alias("loads"))
+        .groupBy("event_hash", "date")
+        .agg(F.sum("rows").alias("rows"), F.sum("loads").alias("loads"), F.count("*").alias("files"))
+    )
+    return per_event.groupBy("date").agg(
+        F.sum("rows").alias("row_count"),
+        F.count("*").alias("events"),
+        F.sum(F.col("rows") - F.col("loads")).alias("replayed"),
+        F.sum(F.col("loads") - F.col("files")).alias("reloaded"),
+        F.sum(F.col("files") - 1).alias("resent"),
+    )
+
+
 def ingestion_lag(events: DataFrame) -> DataFrame:
     """Exact percentiles of the seconds from an event to its loading, per service and day."""
     lag = times.seconds_between("event_time", "ingestion_time_utc")

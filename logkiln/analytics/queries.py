@@ -4,7 +4,17 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logkiln.analytics import abuse, errors, estimates, latency, loads, messages, traces, traffic, users
+from logkiln.analytics import (
+    abuse,
+    errors,
+    estimates,
+    latency,
+    loads,
+    messages,
+    traces,
+    traffic,
+    users,
+)
 from logkiln.sources.snapshot import read_table
 from logkiln.storage.scratch import scratch_folder
 
@@ -50,6 +60,11 @@ def rolling_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.rolling_error_rate(_events(spark, data_dir))
 
 
+def error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its weekly allowance of server errors each service has spent, day by day."""
+    return errors.error_budget(_events(spark, data_dir))
+
+
 def error_spike_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's hourly server errors, scored against its previous day."""
     return errors.error_spike_scores(_events(spark, data_dir))
@@ -128,6 +143,11 @@ def source_file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.source_file_lineage(_events(spark, data_dir), objects)
 
 
+def duplicate_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's surplus rows come from replays, reloads and events sent again."""
+    return loads.duplicate_causes(_events(spark, data_dir))
+
+
 def ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each service's events took to become queryable, per day."""
     return loads.ingestion_lag(_events(spark, data_dir))

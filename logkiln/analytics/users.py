@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logkiln.functions import times
 from logkiln.functions.fields import has_text, is_server_error, route
 from logkiln.operators.sessions import SESSION_GAP_SECONDS, activity_spans, join_spans
+from logkiln.operators.skew import overlapping_slots
 
 WEEK_DAYS = 7
 
@@ -61,31 +62,24 @@ def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
 def endpoint_transitions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """How often users go from one route to the next within `gap_seconds`.
 
-    A user's steps are ordered one slot of that length at a time. A transition can span two slots
-    at most, so each slot is also given the last step of the slot before it.
+    A user's distinct steps are ordered one slot of time at a time, so a busy user is shared out.
     """
     steps = (
         events.where(has_text("user_id") & has_text("endpoint"))
         .select("user_id", "event_time", route().alias("path"))
         .distinct()
-        .withColumn("slot", times.period_number("event_time", gap_seconds))
-    )
-    carried_over = (
-        steps.groupBy("user_id", "slot")
-        .agg(F.max(F.struct("event_time", "path")).alias("last"))
-        .select("user_id", "last.*", (F.col("slot") + 1).alias("slot"))
     )
     in_order = Window.partitionBy("user_id", "slot").orderBy("event_time", "path")
+    latest_time = times.plus_seconds(F.lag("event_time").over(in_order), gap_seconds)
     moves = (
-        steps.unionByName(carried_over)
+        overlapping_slots(steps, "event_time", gap_seconds)
         .select(
             "user_id",
-            "event_time",
-            F.lag("event_time").over(in_order).alias("previous_time"),
             F.lag("path").over(in_order).alias("from_path"),
             F.col("path").alias("to_path"),
+            (~F.col("is_copy") & (F.col("event_time") <= latest_time)).alias("is_move"),
         )
-        .where(F.col("event_time") <= times.plus_seconds("previous_time", gap_seconds))
+        .where("is_move")
     )
     counted = moves.groupBy("from_path", "to_path").agg(
         F.count("*").alias("transitions"), F.count_distinct("user_id").alias("users")

@@ -11,7 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MANTISSA_BITS = 53
-_UUID_GROUPS = r"(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+
+# Each group of a version 4 UUID: its fixed start, and which digits of a digest fill the rest.
+_UUID_GROUPS = (("", 1, 8), ("", 9, 4), ("4", 14, 3), ("8", 18, 3), ("", 21, 12))
 
 
 class Draws:
@@ -48,4 +50,5 @@ class Draws:
     def uuid(self, label: str) -> Column:
         """A version 4 UUID with 120 hashed bits, so that even trillions of rows get their own."""
         digest = F.md5(F.concat_ws("/", self._seed, F.lit(label), *self._keys))
-        return F.regexp_replace(digest, _UUID_GROUPS, "$1-$2-4$3-8$4-$5")
+        groups = (F.concat(F.lit(start), F.substring(digest, *span)) for start, *span in _UUID_GROUPS)
+        return F.concat_ws("-", *groups)

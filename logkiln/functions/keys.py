@@ -21,8 +21,8 @@ LOG_SUFFIXES = (".json", ".gz")
 RUN_ID_LENGTH = 12
 
 _URI_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:/*"
-_STRAY_PERCENT = r"%(?![0-9A-Fa-f]{2})"
-_SURROGATE_LEAD_BYTE = r"(?i)%ED(?=%[AB][0-9A-F])"
+_HEX_BYTE = "[0-9A-Fa-f]{2}"
+_SURROGATE_LEAD = "[Ee][Dd](?=%[ABab][0-9A-Fa-f])"
 
 
 def decode_key(encoded: Column) -> Column:
@@ -32,8 +32,10 @@ def decode_key(encoded: Column) -> Column:
     Encoded surrogates are made plainly invalid first, so that each byte gets its own U+FFFD as
     Unicode recommends.
     """
-    tolerant = F.regexp_replace(encoded, _STRAY_PERCENT, "%25")
-    return F.url_decode(F.regexp_replace(tolerant, _SURROGATE_LEAD_BYTE, "%FF"))
+    tolerant = F.regexp_replace(encoded, f"%(?!{_HEX_BYTE})", "%25")
+    mended = F.regexp_replace(tolerant, f"%{_SURROGATE_LEAD}", "%FF")
+    needs_mending = encoded.rlike(f"%(?:(?!{_HEX_BYTE})|{_SURROGATE_LEAD})")
+    return F.url_decode(F.when(needs_mending, mended).otherwise(encoded))
 
 
 def is_log_key(
@@ -45,7 +47,7 @@ def is_log_key(
 
 def key_within_bucket(object_key: Column) -> Column:
     """What follows the first slash of an object key; empty if it has none."""
-    return F.regexp_extract(object_key, r"(?s)/(.*)", 1)
+    return F.substr(object_key, F.length(F.substring_index(object_key, "/", 1)) + 2)
 
 
 def object_uri(object_key: Column | str) -> Column:

@@ -26,15 +26,14 @@ def client_profiles(events: DataFrame) -> DataFrame:
 
 def segment_clients(events: DataFrame, segments: int = 5, seed: int = 42) -> DataFrame:
     """The client profiles with a `segment`, from k-means on standardized log volume and shares."""
-    stored = store(client_profiles(events), "client-profiles")
-    profiles = stored.rows
-    if not stored.row_count:
-        return profiles.withColumn("segment", F.lit(0))
-
+    profiles = store(client_profiles(events), "client-profiles").rows
     traits = [F.log("requests"), *map(F.col, _SHARES)]
     summaries = profiles.agg(
         *(F.struct(F.avg(t), F.stddev_pop(t), F.min(t) < F.max(t)) for t in traits)
     ).first()
+    if not any(varies for _, _, varies in summaries):
+        return profiles.withColumn("segment", F.lit(0))
+
     scaled = {
         f"trait_{position}": (trait - mean) / deviation if varies else F.lit(0.0)
         for position, (trait, (mean, deviation, varies)) in enumerate(zip(traits, summaries))

@@ -20,12 +20,17 @@ HIGHEST_STATUS = 599
 # Records are the same event if these fields, in this order, and their event time agree.
 FINGERPRINT_FIELDS = ("service", "endpoint", "method", "status", "message")
 
+# The scopes of de-duplication. The hash comes first because Spark sorts fastest on a varied key.
 ACROSS_FILES = ("event_hash",)
-WITHIN_EACH_FILE = ("source_file", "event_hash")
+WITHIN_EACH_FILE = ("event_hash", "source_file")
 
 # Of several records of one event, the one that sorts first by these columns is kept. Any would
-# do, but a fixed choice makes a retried task write the same rows as the lost one.
-SURVIVOR_ORDER = ("request_id", "source_file", "level", "latency_ms", "user_id", "ip", "user_agent")
+# do, but a fixed choice makes a retried task write the same rows as the lost one. The fingerprint
+# fields are needed too, since null and empty text hash alike.
+SURVIVOR_ORDER = (
+    *("request_id", "source_file", "level", "latency_ms", "user_id", "ip", "user_agent"),
+    *FINGERPRINT_FIELDS,
+)
 
 
 @dataclass(frozen=True)

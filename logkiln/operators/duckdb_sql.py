@@ -23,6 +23,16 @@ _ISO_TIME = rf"\d{{4}}-\d\d-\d\d[T ]{_CLOCK}(\.\d+)?(Z|[+-]\d\d:\d\d)?"
 _PLAIN_TIME = rf"\d{{4}}-\d\d-\d\d {_CLOCK}"
 
 
+def percentile(value: str, percent: int) -> str:
+    """The smallest value with at least `percent` percent of its group at or below it."""
+    return f"list({value} ORDER BY {value})[(count(*) * {percent} + 99) // 100]"
+
+
+def seconds_between(start: str, end: str) -> str:
+    """Whole seconds from one time to another, cut downward."""
+    return f"CAST(floor((epoch_us({end}) - epoch_us({start})) / 1e6) AS BIGINT)"
+
+
 def timed(records: str, text_pattern: str = _ISO_TIME) -> str:
     """The records with `own_time`, which is null if unreadable, and the time columns."""
     return rf"""(
@@ -62,7 +72,8 @@ def curated(records: str, keys: str = "event_hash") -> str:
         SELECT {EVENT_COLUMN_LIST} FROM {hashed(records)} WHERE is_valid
         QUALIFY row_number() OVER (
             PARTITION BY {keys}
-            ORDER BY request_id, source_file, level, latency_ms, user_id, ip, user_agent) = 1"""
+            ORDER BY request_id, source_file, level, latency_ms, user_id, ip, user_agent,
+                     service, endpoint, method, status, message) = 1"""
 
 
 EVENT_TIMES = f"""
@@ -133,6 +144,11 @@ FIELD_PROFILE = " UNION ALL ".join(
     for name in LOG_FIELD_LIST.split(", ")
 )
 
+TIMESTAMP_NOTATIONS = f"""
+    SELECT service, regexp_replace(timestamp, '[0-9]', '9', 'g') AS shape, count(*) AS records,
+           count(*) FILTER (used_fallback) AS unreadable
+    FROM {timed("raw_logs")} GROUP BY 1, 2"""
+
 UNKNOWN_FIELDS = f"""
     WITH known AS (SELECT string_split('{LOG_FIELD_LIST}', ', ') AS names),
     keys AS (
@@ -317,7 +333,7 @@ FAILURES_DURING_ALARMS = f"""
 RUN_REPORT = f"""
     SELECT job_run_id, job_name, started_at, ended_at,
            if(start_error IS NULL, coalesce(end_state, 'UNFINISHED'), 'REFUSED') AS outcome,
-           CAST(floor((epoch_us(ended_at) - epoch_us(started_at)) / 1e6) AS BIGINT) AS duration_s
+           {seconds_between("started_at", "ended_at")} AS duration_s
     FROM run_starts
     LEFT JOIN (SELECT job_run_id, min(ts) AS started_at FROM {STATE_CHANGES}
                WHERE state = 'RUNNING' GROUP BY 1) USING (job_run_id)
@@ -349,3 +365,19 @@ FAILED_LATEST_RUNS = f"""(
 LEDGER_WITHOUT_FAILED_RUNS = f"""
     SELECT object_key, etag, ttl
     FROM ledger ANTI JOIN {FAILED_LATEST_RUNS} ON input_path = 's3://' || object_key"""
+
+INTAKE_DELAYS = f"""
+    WITH loads AS (
+        SELECT CAST(arrived_at AS DATE) AS date,
+               {seconds_between("arrived_at", "requested_at")} AS waiting,
+               {seconds_between("requested_at", "started_at")} AS starting,
+               {seconds_between("started_at", "ended_at")} AS running,
+               {seconds_between("arrived_at", "ended_at")} AS total
+        FROM {FIRST_NOTICES} JOIN run_starts ON input_path = 's3://' || object_key
+        JOIN ({RUN_REPORT}) USING (job_run_id, job_name)
+        WHERE job_name = 'log-etl-job' AND outcome = 'SUCCEEDED'
+        QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY ended_at, job_run_id) = 1)
+    SELECT date, stage, count(*) AS files, {percentile("seconds", 50)} AS p50_s,
+           {percentile("seconds", 95)} AS p95_s, max(seconds) AS max_s
+    FROM (UNPIVOT loads ON waiting, starting, running, total INTO NAME stage VALUE seconds)
+    GROUP BY 1, 2"""

@@ -58,7 +58,8 @@ def explode_notifications(notifications: DataFrame) -> DataFrame:
 
 def decode_object_keys(records: DataFrame) -> DataFrame:
     """Decode `key` and add `object_key`, which is null if the bucket or the key is missing."""
-    decoded = records.withColumn("key", keys.decode_key(F.col("key")))
+    # Behind a generator, the key is decoded once instead of again in each filter on it.
+    decoded = records.withColumn("key", F.explode(F.array(keys.decode_key(F.col("key")))))
     return decoded.withColumn("object_key", F.concat("bucket", F.lit("/"), "key"))
 
 

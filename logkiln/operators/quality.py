@@ -69,6 +69,22 @@ def field_profile(records: DataFrame) -> DataFrame:
     )
 
 
+def timestamp_notations(records: DataFrame) -> DataFrame:
+    """Which `shape` of timestamp each service sends, and how many of them are `unreadable`.
+
+    A shape has a 9 for every digit. It shows which producer to fix when records fall back.
+    """
+    shape = F.translate("timestamp", "012345678", "9" * 9).alias("shape")
+    return (
+        curation.parse_event_time(records)
+        .groupBy("service", shape)
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(F.col("event_time").isNull()).alias("unreadable"),
+        )
+    )
+
+
 def unknown_fields(lines: DataFrame) -> DataFrame:
     """Top-level JSON keys that producers send and the fixed schema drops.
 
@@ -132,7 +148,7 @@ def hourly_health(records: DataFrame, as_of: Instant) -> DataFrame:
             F.unhex("event_hash").alias("event"),
             F.struct(F.coalesce("service", F.lit("")).alias("service"), "status").alias("call"),
         )
-        .groupBy("date", "hour", "event")
+        .groupBy("event", "date", "hour")
         .agg(F.min("call").alias("call"))
         .select("date", "hour", "call.*")
     )

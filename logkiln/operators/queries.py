@@ -115,6 +115,11 @@ def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.field_profile(_raw_logs(spark, data_dir))
 
 
+def timestamp_notations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shapes of timestamp that each service sends, and which of them are unreadable."""
+    return quality.timestamp_notations(_raw_logs(spark, data_dir))
+
+
 def unknown_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys in raw lines that the schema drops."""
     return quality.unknown_fields(read_table(spark, data_dir, "raw_lines"))
@@ -271,3 +276,12 @@ def job_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most runs of each job that were in progress at once on each day."""
     return runs.daily_concurrency(job_run_report(spark, data_dir))
+
+
+def intake_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's files spent waiting for a run, starting it and in it."""
+    return runs.intake_delays(
+        intake.announced_files(read_table(spark, data_dir, "notifications")),
+        read_table(spark, data_dir, "run_starts"),
+        read_table(spark, data_dir, "job_events"),
+    )

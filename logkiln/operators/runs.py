@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions import keys, times
-from logkiln.operators.intake import release_claims
+from logkiln.operators.intake import first_announcements, release_claims
+from logkiln.operators.percentiles import exact_percentiles
 from logkiln.operators.skew import running
 
 # How the scheduler labels its state-change events, the job that curates logs, and run states.
@@ -158,3 +159,38 @@ def blocked_by_failed_runs(
             "object_key", "input_path", "job_run_id", F.col("end_state").alias("outcome"), "attempts"
         )
     )
+
+
+def intake_delays(
+    announced: DataFrame, run_starts: DataFrame, job_events: DataFrame, job_name: str = CURATION_JOB
+) -> DataFrame:
+    """Where the time goes from a file's first announcement to the end of its first good run.
+
+    Gives exact percentiles per day of announcement for each `stage`: `waiting` for the request,
+    `starting`, `running`, and the `total`. Earlier runs that failed count as waiting.
+    """
+    accepted = run_starts.where((F.col("job_name") == job_name) & F.col("start_error").isNull())
+    succeeded = run_timelines(job_events).where(F.col("end_state") == SUCCESS_STATE)
+    first_good_runs = (
+        accepted.join(succeeded, "job_run_id")
+        .groupBy(keys.object_key_of(F.col("input_path")).alias("object_key"))
+        .agg(F.min(F.struct("ended_at", "job_run_id", "requested_at", "started_at")).alias("run"))
+        .select("object_key", "run.*")
+    )
+    stages = {
+        "waiting": ("arrived_at", "requested_at"),
+        "starting": ("requested_at", "started_at"),
+        "running": ("started_at", "ended_at"),
+        "total": ("arrived_at", "ended_at"),
+    }
+    durations = (
+        first_announcements(announced)
+        .join(first_good_runs, "object_key")
+        .withColumn("date", times.utc_date("arrived_at"))
+        .withColumns({stage: times.seconds_between(*span) for stage, span in stages.items()})
+        .unpivot("date", list(stages), "stage", "seconds")
+        .where(F.col("seconds").isNotNull())
+    )
+    percents = {"p50_s": 50, "p95_s": 95}
+    summary = exact_percentiles(durations, ["date", "stage"], F.col("seconds"), percents)
+    return summary.withColumnsRenamed({"row_count": "files", "maximum": "max_s"}).drop("mean")

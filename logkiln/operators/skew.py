@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logkiln.functions import times
 from logkiln.storage import files
 from logkiln.storage.scratch import Stored, store
 
@@ -18,6 +19,9 @@ BROADCAST_BYTES = 16 * 1024 * 1024
 ROWS_PER_SLICE = 2_000_000
 SLICED_KEYS = 2_000
 
+# A slot of time is this many times as long as its overlap with the one before.
+_OVERLAPS_PER_SLOT = 8
+
 Aggregate = Callable[[Column | str], Column]
 
 
@@ -84,6 +88,19 @@ def missing_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti").select(*rows.columns)
 
 
+def overlapping_slots(rows: DataFrame, time: str, reach_seconds: int) -> DataFrame:
+    """Cut time into slots, so that a window that looks back `reach_seconds` can work slot by slot.
+
+    Rows near the end of a `slot` are copied into the next. Such copies have `is_copy` set; they
+    complete the windows of later rows, and their own results must be discarded.
+    """
+    slot_seconds = _OVERLAPS_PER_SLOT * reach_seconds
+    own = times.period_number(time, slot_seconds)
+    farthest = times.period_number(times.plus_seconds(time, reach_seconds), slot_seconds)
+    slotted = rows.withColumn("slot", F.explode(F.sequence(own, farthest)))
+    return slotted.withColumn("is_copy", F.col("slot") != own)
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -110,7 +127,7 @@ def running(
         {name: F.col(column) for name, (_, column) in results.items()} | {"_is_seed": F.lit(False)}
     )
     so_far = (
-        Window.partitionBy(*keys, "_chunk")
+        Window.partitionBy("_chunk", *keys)
         .orderBy(F.desc("_is_seed"), *order)
         .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     )

@@ -4,6 +4,9 @@ Files are read as text and parsed afterwards. Spark's JSON reader would turn a b
 record of nulls, and would overlook a mistyped field whenever a query does not select it.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +26,9 @@ _JSON_OPTIONS = {
     "columnNameOfCorruptRecord": _REJECTED_TEXT,
     "allowNonNumericNumbers": "false",
 }
-_TEXT_FIELDS = "|".join(name for name, kind in LOG_FIELDS.items() if kind == "string")
+_TEXT_FIELDS = [name for name, kind in LOG_FIELDS.items() if kind == "string"]
 _DECIMAL_IN_TEXT_FIELD = (
-    rf'"(?=\s*+:\s*+-?[0-9]++[.eE])(?<="(?:{_TEXT_FIELDS})")'
+    rf'"(?=\s*+:\s*+-?[0-9]++[.eE])(?<="(?:{"|".join(_TEXT_FIELDS)})")'
     r"\s*+:\s*+(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
 )
 
@@ -91,17 +94,30 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     integers within range. Its `reason` and `line` are null. Other columns pass through.
     """
     line = F.col("line")
-    # Left to the parser, a decimal in a text field would be rewritten as a float and lose digits.
-    quoted = F.regexp_replace(line, _DECIMAL_IN_TEXT_FIELD, '":"$1"')
-    record = F.from_json(quoted, ddl({**LOG_FIELDS, _REJECTED_TEXT: "string"}), _JSON_OPTIONS)
+    first_try = lines.where(F.ltrim(line, F.lit(" \t")) != "").withColumn("_record", _from_json(line))
+    # The parser rewrites a decimal in a text field as a float, which can change its digits. The
+    # rare line where that may have happened is parsed again with such numbers in quotes.
+    has_float = reduce(or_, (_looks_like_float(F.col("_record")[name]) for name in _TEXT_FIELDS))
+    second_try = _from_json(F.regexp_replace(line, _DECIMAL_IN_TEXT_FIELD, '":"$1"'))
+    record = F.when(has_float, second_try).otherwise(F.col("_record"))
     # Behind a generator, later filters cannot be pushed down into repeated parses of the line.
-    parsed = lines.where(F.ltrim(line, F.lit(" \t")) != "").select("*", F.inline(F.array(record)))
+    parsed = first_try.select(*lines.columns, F.inline(F.array(record)))
     is_malformed = F.col(_REJECTED_TEXT).isNotNull() | ~line.contains("{")
     return parsed.withColumns(
         {"line": F.when(is_malformed, line), "reason": F.when(is_malformed, _fault(line))}
     ).drop(_REJECTED_TEXT)
 
 
+def _from_json(line: Column) -> Column:
+    return F.from_json(line, ddl({**LOG_FIELDS, _REJECTED_TEXT: "string"}), _JSON_OPTIONS)
+
+
+def _looks_like_float(text: Column) -> Column:
+    """This runs on every field of every line, so the tests that cost least come first."""
+    could_be = text.between("-", ":") & text.contains(".") & ~text.contains(":")
+    return could_be & (F.btrim(text, F.lit("0123456789-E")) == ".")
+
+
 def _fault(line: Column) -> Column:
     return (
         F.when(line.rlike(r"\A\s*\[\s*[{\]]"), "array")

@@ -23,7 +23,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def differences(actual: pa.Table, connection: duckdb.DuckDBPyConnection, sql: str) -> str:
     """Say how a result differs from that of `sql`, ignoring row order; empty if it does not."""
-    expected = connection.execute(sql).to_arrow_table()
+    expected = connection.sql(sql).to_arrow_table()
     if actual.column_names != expected.column_names:
         return f"columns {actual.column_names} are not {expected.column_names}"
     if actual.num_rows != expected.num_rows:
