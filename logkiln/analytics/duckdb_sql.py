@@ -26,7 +26,8 @@ STATUS_ROLLUP = """
 
 WEEK_OVER_WEEK = f"""
     WITH daily AS (
-        SELECT service, date, count(*) AS requests, {_ERRORS} AS errors FROM log_history GROUP BY 1, 2)
+        SELECT service, date, count(*) AS requests, {_ERRORS} AS errors
+        FROM log_history GROUP BY 1, 2)
     SELECT today.*, coalesce(earlier.requests, 0) AS requests_before,
            coalesce(earlier.errors, 0) AS errors_before,
            today.requests / earlier.requests AS traffic_ratio
@@ -34,7 +35,8 @@ WEEK_OVER_WEEK = f"""
         ON earlier.service IS NOT DISTINCT FROM today.service AND earlier.date = today.date - 7"""
 
 TOP_CLIENTS = """
-    SELECT date, CAST(row_number() OVER (PARTITION BY date ORDER BY count(*) DESC, ip) AS INT) AS place,
+    SELECT date,
+           CAST(row_number() OVER (PARTITION BY date ORDER BY count(*) DESC, ip) AS INT) AS place,
            ip, count(*) AS requests, count(*) FILTER (status >= 400) AS failed,
            count(*) / sum(count(*)) OVER (PARTITION BY date) AS share
     FROM log_history WHERE ip <> '' GROUP BY date, ip QUALIFY place <= 20"""
@@ -56,7 +58,8 @@ LATENCY_PERCENTILES = f"""
 
 SLOWEST_REQUESTS = """
     SELECT service, date,
-           CAST(rank() OVER (PARTITION BY service, date ORDER BY latency_ms DESC) AS INT) AS slow_rank,
+           CAST(rank() OVER (PARTITION BY service, date ORDER BY latency_ms DESC) AS INT)
+               AS slow_rank,
            latency_ms, event_time, endpoint, status, request_id
     FROM log_history WHERE latency_ms IS NOT NULL QUALIFY slow_rank <= 10"""
 
@@ -175,7 +178,8 @@ LINKED_USERS = """
     members AS (SELECT user_id, min(origin) AS group_id FROM reach GROUP BY 1)
     SELECT user_id, group_id, group_users, group_addresses
     FROM members JOIN (
-        SELECT group_id, count(DISTINCT user_id) AS group_users, count(DISTINCT ip) AS group_addresses
+        SELECT group_id, count(DISTINCT user_id) AS group_users,
+               count(DISTINCT ip) AS group_addresses
         FROM members JOIN uses USING (user_id) GROUP BY 1) USING (group_id)"""
 
 REQUEST_TRACES = """
@@ -228,7 +232,8 @@ INGESTION_LAG = f"""
 LATE_APPENDS = """
     SELECT date, hour, count(*) AS row_count, count(*) FILTER (is_late) AS late_rows,
            count(DISTINCT source_file) FILTER (is_late) AS late_files,
-           count(*) FILTER (is_late) / count(*) AS late_share, max(ingestion_time_utc) AS last_append
+           count(*) FILTER (is_late) / count(*) AS late_share,
+           max(ingestion_time_utc) AS last_append
     FROM (SELECT *, ingestion_time_utc > date_trunc('hour', event_time) + INTERVAL 2 HOUR AS is_late
           FROM log_history)
     GROUP BY 1, 2"""

@@ -1,19 +1,11 @@
-"""Server errors: their rate, their spikes, their company and their cost to users."""
+"""Server errors: their rate, their spikes and their cost to users."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logkiln.analytics.traffic import requests_and_errors
 from logkiln.functions import fields, times
 from logkiln.functions.fields import has_text, is_server_error, text_or_null
-from logkiln.storage.scratch import store
-
-# The correlation matrix has a row and a column for each service, and one task must hold it.
-MOST_CORRELATED_SERVICES = 4096
 
 _RECOVERY_SLOT_SECONDS = 10 * times.MINUTE
 
@@ -56,7 +48,8 @@ def error_budget(events: DataFrame, target: float = 0.98, days: int = 7) -> Data
     )
 
 
-def _hourly_errors(events: DataFrame) -> DataFrame:
+def hourly_errors(events: DataFrame) -> DataFrame:
+    """The server `errors` of each service in each hour in which it has events."""
     hour_start = times.period_start("event_time", times.HOUR).alias("hour_start")
     return events.groupBy("service", hour_start).agg(F.count_if(is_server_error()).alias("errors"))
 
@@ -76,7 +69,7 @@ def error_spike_scores(events: DataFrame, fewest_baseline_hours: int = 6) -> Dat
         for aggregate in (F.count, F.avg, F.min, F.max, F.stddev_pop)
     )
     can_score = (hours >= fewest_baseline_hours) & (lowest < highest)
-    return _hourly_errors(events.where(F.col("service").isNotNull())).withColumns(
+    return hourly_errors(events.where(F.col("service").isNotNull())).withColumns(
         {
             "baseline_hours": hours,
             "baseline_mean": mean,
@@ -85,66 +78,6 @@ def error_spike_scores(events: DataFrame, fewest_baseline_hours: int = 6) -> Dat
     )
 
 
-def error_correlation(events: DataFrame) -> DataFrame:
-    """For every two services that have failed, how closely their hourly error counts agree.
-
-    Each hour with any event becomes one vector of counts. Tasks multiply their share of these
-    into partial matrices, so no row is ever made for a pair of services within an hour.
-    """
-    hourly = store(_hourly_errors(events), "hourly-errors").rows
-    has_failed = F.col("service").isNotNull() & (F.col("errors") > 0)
-    failed = hourly.where(has_failed).select("service").distinct()
-    names = sorted(row.service for row in failed.limit(MOST_CORRELATED_SERVICES + 1).collect())
-    if len(names) > MOST_CORRELATED_SERVICES:
-        raise ValueError(f"over {MOST_CORRELATED_SERVICES} services have failed; select fewer")
-
-    def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = {name: index for index, name in enumerate(names)}
-        # With a constant last column, one product also yields the sums and the number of hours.
-        size = len(names) + 1
-        products, shared = np.zeros((size, size)), np.zeros((size, size))
-        for batch in batches:
-            counts = np.zeros((batch.num_rows, size))
-            counts[:, -1] = 1
-            for row, failures in enumerate(batch["failures"].to_pylist()):
-                for failure in failures:
-                    counts[row, place[failure["service"]]] = failure["errors"]
-            products += counts.T @ counts
-            shared += np.sign(counts).T @ np.sign(counts)
-        a, b = np.triu_indices(len(names), k=1)
-        services = pa.array(names, pa.string())
-        yield pa.record_batch(
-            {
-                "service_a": services.take(a),
-                "service_b": services.take(b),
-                "shared": shared[a, b],
-                "n": np.full(len(a), products[-1, -1]),
-                "a": products[a, -1],
-                "b": products[b, -1],
-                "aa": products[a, a],
-                "bb": products[b, b],
-                "ab": products[a, b],
-            }
-        )
-
-    moments = ("shared", "n", "a", "b", "aa", "bb", "ab")
-    schema = "service_a string, service_b string, " + ", ".join(f"{m} double" for m in moments)
-    # The sums are whole numbers. As decimals, their differences below lose no precision.
-    shared, n, a, b, aa, bb, ab = (F.sum(F.col(name).cast("decimal(28,0)")) for name in moments)
-    spread = F.sqrt((n * aa - a * a).cast("double") * (n * bb - b * b).cast("double"))
-    return (
-        hourly.groupBy("hour_start")
-        .agg(F.collect_list(F.when(has_failed, F.struct("service", "errors"))).alias("failures"))
-        .select("failures")
-        .mapInArrow(partial_moments, schema)
-        .groupBy("service_a", "service_b")
-        .agg(
-            shared.cast("bigint").alias("shared_hours"),
-            F.try_divide((n * ab - a * b).cast("double"), spread).alias("correlation"),
-        )
-    )
-
-
 def recovery_times(events: DataFrame) -> DataFrame:
     """After each server error, when the same endpoint next worked for the same user, if ever.
 
@@ -167,7 +100,9 @@ def recovery_times(events: DataFrame) -> DataFrame:
         return F.struct(failure.alias("failed_at"), F.array_min(later).alias("in_slot"))
 
     later_slots = (
-        Window.partitionBy(*caller).orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*caller)
+        .orderBy(F.desc("slot"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
         slots.select(

@@ -79,7 +79,9 @@ def duplicate_causes(events: DataFrame) -> DataFrame:
         events.groupBy("event_hash", "date", "source_file")
         .agg(F.count("*").alias("rows"), F.count_distinct("ingestion_time_utc").alias("loads"))
         .groupBy("event_hash", "date")
-        .agg(F.sum("rows").alias("rows"), F.sum("loads").alias("loads"), F.count("*").alias("files"))
+        .agg(
+            F.sum("rows").alias("rows"), F.sum("loads").alias("loads"), F.count("*").alias("files")
+        )
     )
     return per_event.groupBy("date").agg(
         F.sum("rows").alias("row_count"),
@@ -93,7 +95,8 @@ def duplicate_causes(events: DataFrame) -> DataFrame:
 def ingestion_lag(events: DataFrame) -> DataFrame:
     """Exact percentiles of the seconds from an event to its loading, per service and day."""
     lag = times.seconds_between("event_time", "ingestion_time_utc")
-    summary = exact_percentiles(events, ["service", "date"], lag, {"p50_lag_s": 50, "p95_lag_s": 95})
+    percents = {"p50_lag_s": 50, "p95_lag_s": 95}
+    summary = exact_percentiles(events, ["service", "date"], lag, percents)
     return summary.withColumnRenamed("maximum", "max_lag_s").drop("mean")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logkiln.analytics import (
     abuse,
+    correlation,
     errors,
     estimates,
     latency,
@@ -72,7 +73,7 @@ def error_spike_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_error_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which services tend to fail in the same hours."""
-    return errors.error_correlation(_events(spark, data_dir))
+    return correlation.error_correlation(_events(spark, data_dir))
 
 
 def error_recovery_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,10 +35,10 @@ def sample_requests(events: DataFrame, one_in: int = 10, seed: int = 42) -> Data
     seed and the request id, so samples of different days or tables keep the same requests.
     """
     traced = events.where(has_text("request_id"))
-    failed = traced.where(is_server_error()).select("request_id", F.lit(1).alias("weight")).distinct()
+    failed = traced.where(is_server_error()).select("request_id", F.lit(1).alias("weight"))
     is_drawn = Draws(seed, "request_id").integer("sample", 1, one_in) == 1
     weight = F.coalesce("weight", F.when(is_drawn, one_in))
-    weighted = lookup(traced, failed, ["request_id"]).withColumn("weight", weight)
+    weighted = lookup(traced, failed.distinct(), ["request_id"]).withColumn("weight", weight)
     return weighted.where(F.col("weight").isNotNull())
 
 

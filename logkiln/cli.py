@@ -12,19 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logkiln.analytics import queries as analytics_queries
 from logkiln.analytics.traffic import hourly_traffic
+from logkiln.functions.keys import LOG_PREFIX
 from logkiln.models import queries as model_queries
 from logkiln.operators import intake, synthetic
 from logkiln.operators import queries as operator_queries
 from logkiln.operators.curation import ACROSS_FILES, WITHIN_EACH_FILE, Rules
 from logkiln.plans import admission, alerting, backfill, curate, ingest, maintenance, repair
 from logkiln.plans import queries as plan_queries
+from logkiln.schemas import NOTIFICATION_COLUMNS
 from logkiln.session import build_session
 from logkiln.sinks import catalog, exports
 from logkiln.sinks import queries as sink_queries
 from logkiln.sources.curated import read_curated
 from logkiln.sources.log_files import read_log_tree
-from logkiln.streaming.batches import Progress
-from logkiln.streaming.ingest import stream_ingest
+from logkiln.streaming.batches import Progress, stream_folder
+from logkiln.streaming.ingest import stream_announced, stream_ingest
 
 Args = argparse.Namespace
 Query = Callable[[SparkSession, str], DataFrame]
@@ -60,6 +62,7 @@ _OPTIONS = {
     "entries-per-day": {"type": int, "default": 10_000},
     "records-per-file": {"type": int, "default": exports.RECORDS_PER_FILE},
     "seed": {"type": int, "default": synthetic.DEFAULT_SEED},
+    "prefix": {"default": LOG_PREFIX, "help": "the folder within the bucket"},
     "by-hour": {"action": "store_true", "help": "add an hour= level to the folders"},
     "no-compress": {"action": "store_true", "help": "write .json instead of .json.gz"},
     "name": {"help": "a name that `list-queries` shows"},
@@ -82,6 +85,11 @@ def _notifications(spark: SparkSession, path: str) -> DataFrame:
     return deliveries if "records" in deliveries.columns else intake.parse_envelopes(deliveries)
 
 
+def _ingest_paths(args: Args) -> ingest.IngestPaths:
+    table = args.table or catalog.DEFAULT_TABLE
+    return ingest.IngestPaths(args.manifests, args.output_prefix, table, args.mirror_root)
+
+
 def _curate(spark: SparkSession, args: Args) -> None:
     """Curate raw log files once and append them to the table."""
     rules = Rules(WITHIN_EACH_FILE if args.per_file else ACROSS_FILES, not args.no_iso_times)
@@ -110,18 +118,30 @@ def _admit(spark: SparkSession, args: Args) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: Args) -> DataFrame:
     """Admit the announced log files, load them and refresh the catalog."""
-    table = args.table or catalog.DEFAULT_TABLE
-    paths = ingest.IngestPaths(args.manifests, args.output_prefix, table, args.mirror_root)
     ledger = admission.open_ledger(spark, args.ledger)
     notifications = _notifications(spark, args.notifications)
-    return ingest.ingest_announced(notifications, ledger, paths, args.now)
+    return ingest.ingest_announced(notifications, ledger, _ingest_paths(args), args.now)
+
+
+def _stream_announced(spark: SparkSession, args: Args) -> None:
+    """Load log files as their notifications, with typed records, are added to a folder."""
+    notifications = stream_folder(spark, args.notifications, NOTIFICATION_COLUMNS)
+    ledger = admission.open_ledger(spark, args.ledger)
+    progress = Progress(args.checkpoint, args.interval)
+    stream_announced(notifications, ledger, _ingest_paths(args), progress).awaitTermination()
 
 
 def _stream_ingest(spark: SparkSession, args: Args) -> None:
     """Curate log files as they land, each exactly once."""
     progress = Progress(args.checkpoint, args.interval)
     stream_ingest(
-        spark, args.raw_folder, args.output_prefix, progress, args.table, args.as_of, args.mirror_root
+        spark,
+        args.raw_folder,
+        args.output_prefix,
+        progress,
+        args.table,
+        args.as_of,
+        args.mirror_root,
     ).awaitTermination()
 
 
@@ -189,7 +209,9 @@ def _alerts(spark: SparkSession, args: Args) -> DataFrame:
 def _generate(spark: SparkSession, args: Args) -> None:
     """Add seeded sample traffic to a bucket, in the landing layout."""
     first_day = args.start_date or args.now.date()
-    records = synthetic.synthesize_logs(spark, first_day, args.days, args.entries_per_day, args.seed)
+    records = synthetic.synthesize_logs(
+        spark, first_day, args.days, args.entries_per_day, args.seed
+    )
     exports.write_raw_layout(
         records,
         args.target,
@@ -198,6 +220,7 @@ def _generate(spark: SparkSession, args: Args) -> None:
         compress=not args.no_compress,
         records_per_file=args.records_per_file,
         identity=["date", "service", "seq"],
+        prefix=args.prefix,
     )
 
 
@@ -221,6 +244,11 @@ _COMMANDS = {
         "raw-folder output-prefix checkpoint",
         "interval table as-of mirror-root",
     ),
+    "stream-announced": (
+        _stream_announced,
+        "notifications ledger manifests output-prefix checkpoint",
+        "interval table mirror-root",
+    ),
     "backfill": (_backfill, "input-path output-prefix mode", "as-of mirror-root"),
     "repair": (_repair, "output-prefix", "run-id table as-of"),
     "tidy-ledger": (_tidy_ledger, "ledger", "run-starts as-of"),
@@ -233,7 +261,7 @@ _COMMANDS = {
     "generate": (
         _generate,
         "target",
-        "start-date days entries-per-day records-per-file seed by-hour no-compress",
+        "start-date days entries-per-day records-per-file seed prefix by-hour no-compress",
     ),
     "query": (_query, "name data-dir", "target"),
 }
@@ -249,8 +277,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (run, required, allowed) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for option in (*required.split(), *allowed.split()):
-            command.add_argument(f"--{option}", required=option in required.split(), **_OPTIONS[option])
+        for option in required.split():
+            command.add_argument(f"--{option}", required=True, **_OPTIONS[option])
+        for option in allowed.split():
+            command.add_argument(f"--{option}", **_OPTIONS[option])
     return parser
 
 

@@ -50,5 +50,5 @@ class Draws:
     def uuid(self, label: str) -> Column:
         """A version 4 UUID with 120 hashed bits, so that even trillions of rows get their own."""
         digest = F.md5(F.concat_ws("/", self._seed, F.lit(label), *self._keys))
-        groups = (F.concat(F.lit(start), F.substring(digest, *span)) for start, *span in _UUID_GROUPS)
+        groups = (F.concat(F.lit(lead), F.substring(digest, *at)) for lead, *at in _UUID_GROUPS)
         return F.concat_ws("-", *groups)

@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 OBJECT_SCHEME = "s3://"
+# What Spark's readers call the same storage.
+HADOOP_OBJECT_SCHEMES = ("s3a://", "s3n://")
 
 # Where log files land within a bucket, and the endings that mark them.
 LOG_PREFIX = "raw/"
@@ -20,7 +22,6 @@ LOG_SUFFIXES = (".json", ".gz")
 
 RUN_ID_LENGTH = 12
 
-_URI_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:/*"
 _HEX_BYTE = "[0-9A-Fa-f]{2}"
 _SURROGATE_LEAD = "[Ee][Dd](?=%[ABab][0-9A-Fa-f])"
 
@@ -72,11 +73,16 @@ def source_uri(file_path: Column, mirror_root: str | None = None) -> Column:
     `mirror_root` is the full URI of a folder that holds one subfolder per bucket, such as a
     mount or a replica. Files under it are named as the objects that they stand for.
     """
-    decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
-    named = F.regexp_replace(decoded, r"^s3[an]://", OBJECT_SCHEME)
-    if mirror_root is None:
-        return named
-    root = re.sub(_URI_SCHEME, "", mirror_root).rstrip("/") + "/"
-    path = F.regexp_replace(decoded, _URI_SCHEME, "")
-    mirrored = object_uri(F.substr(path, F.lit(len(root) + 1)))
-    return F.when(path.startswith(root), mirrored).otherwise(named)
+    # This is evaluated for every line of a file, so it makes do without regular expressions.
+    unescaped = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    decoded = F.when(file_path.contains("%"), unescaped).otherwise(file_path)
+    roots = list(HADOOP_OBJECT_SCHEMES)
+    if mirror_root is not None:
+        root = mirror_root.rstrip("/") + "/"
+        # A URI without a host has two spellings.
+        roots += sorted({root, re.sub(r"^([^:]+):/(?!/)", r"\1:///", root)})
+    named = decoded
+    for root in roots:
+        as_object = object_uri(F.substr(decoded, F.lit(len(root) + 1)))
+        named = F.when(decoded.startswith(root), as_object).otherwise(named)
+    return named

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logkiln.functions import times
 
 # A service's own rhythm counts as much as the common one once it rests on this many events.
-_EVIDENCE_FOR_OWN_RHYTHM = 100.0
+_BORROWED_EVENTS = 100.0
 
 
 def forecast_hourly_traffic(
@@ -20,7 +20,7 @@ def forecast_hourly_traffic(
     service's level, times a factor for weekends or weekdays, times one for the hour of the day.
     Quiet services borrow both factors from the traffic of all services.
     """
-    first, split = (int(times.as_utc(moment).timestamp()) // times.HOUR for moment in (start, cutoff))
+    first, split = _hour_number(start), _hour_number(cutoff)
     if first >= split:
         raise ValueError("there must be at least an hour to learn from")
     last = split + hours_ahead - 1
@@ -58,8 +58,12 @@ def forecast_hourly_traffic(
     return fitted.where(~F.col("is_past")).select("service", "hour_start", "actual", "forecast")
 
 
+def _hour_number(moment: datetime) -> int:
+    return int(times.as_utc(moment).timestamp()) // times.HOUR
+
+
 def _past(name: str) -> Column:
-    return F.when(F.col("is_past"), F.col(name)).otherwise(None)
+    return F.when(F.col("is_past"), F.col(name))
 
 
 def _seasonal_factor(season: str) -> Column:
@@ -74,4 +78,4 @@ def _seasonal_factor(season: str) -> Column:
     all_actual, all_forecast = totals(season)
     own_actual, own_forecast = totals("service", season)
     common = (all_actual + 1) / (all_forecast + 1)
-    return (own_actual + _EVIDENCE_FOR_OWN_RHYTHM * common) / (own_forecast + _EVIDENCE_FOR_OWN_RHYTHM)
+    return (own_actual + _BORROWED_EVENTS * common) / (own_forecast + _BORROWED_EVENTS)

@@ -22,6 +22,7 @@ SLOW_QUANTILE = 0.95
 _MEDIAN_DEVIATION = 0.6745
 _SERIES = ("service", "signal")
 _INCIDENT = (*_SERIES, "started_at")
+_ROLES = ("endpoint", "client")
 
 
 def detect_incidents(events: DataFrame, threshold: float = 4.0) -> DataFrame:
@@ -30,19 +31,20 @@ def detect_incidents(events: DataFrame, threshold: float = 4.0) -> DataFrame:
     Traffic is abnormal in either `direction`, the other signals only when high. `top_endpoint`
     and `top_client` are those whose share of a high signal most exceeded their usual share.
     """
-    observed = _observations(events)
-    hourly = observed.groupBy("service", "hour").agg(*_signal_counts())
-    abnormal = _score_hours(hourly, threshold).where(
-        (F.col("score") >= threshold) | ((F.col("signal") == TRAFFIC) & (F.col("score") <= -threshold))
+    observations = _observations(events)
+    hourly = observations.groupBy("service", "hour").agg(
+        *(F.count_if(signal).alias(signal) for signal in SIGNALS)
     )
-    hours = store(_join_adjacent_hours(abnormal), "abnormal-hours").rows
+    scored = _score_signals(_with_usual_traffic(_fill_silent_hours(hourly)), threshold)
+    distance = F.when(F.col("signal") == TRAFFIC, F.abs("score")).otherwise(F.col("score"))
+    hours = store(_join_adjacent_hours(scored.where(distance >= threshold)), "abnormal-hours").rows
     incidents = hours.groupBy(*_INCIDENT, "direction").agg(
         F.timestamp_seconds((F.max("hour") + 1) * times.HOUR).alias("ended_at"),
         F.sum("observed").alias("observed"),
         F.sum("expected").alias("expected"),
         F.max(F.abs("score")).alias("peak_score"),
     )
-    culprits = _culprits(observed, hours.where(F.col("direction") == "high"))
+    culprits = _culprits(_shares(observations, hours.where(F.col("direction") == "high")))
     return incidents.join(culprits, list(_INCIDENT), "left").select(
         *("service", "signal", "direction", "started_at", "ended_at"),
         *("observed", "expected", "peak_score"),
@@ -70,47 +72,54 @@ def _observations(events: DataFrame) -> DataFrame:
     )
 
 
-def _signal_counts() -> list[Column]:
-    return [F.count_if(signal).alias(signal) for signal in SIGNALS]
-
-
 def _fill_silent_hours(hourly: DataFrame) -> DataFrame:
     """Add zeros for up to a day after each active hour, so that an outage can be seen."""
     resumed = F.lead("hour").over(Window.partitionBy("service").orderBy("hour"))
     until = F.least(F.coalesce(resumed - 1, "hour"), F.col("hour") + 24)
-    spans = hourly.withColumn("until", until).withColumn("at", F.explode(F.sequence("hour", "until")))
-    is_active = F.col("at") == F.col("hour")
-    return spans.select(
-        "service",
-        F.col("at").alias("hour"),
-        *(F.when(is_active, F.col(signal)).otherwise(0).alias(signal) for signal in SIGNALS),
+    is_active = F.col("filled") == F.col("hour")
+    return (
+        hourly.withColumn("until", until)
+        .withColumn("filled", F.explode(F.sequence("hour", "until")))
+        .select(
+            "service",
+            F.col("filled").alias("hour"),
+            *(F.when(is_active, F.col(signal)).otherwise(0).alias(signal) for signal in SIGNALS),
+        )
     )
 
 
-def _score_hours(hourly: DataFrame, threshold: float) -> DataFrame:
-    """One row per service, hour and signal, with the `observed` and `expected` count and a `score`."""
-    day, hour_of_day = times.floor_div(F.col("hour"), 24), F.pmod("hour", F.lit(24))
-    same_hour = Window.partitionBy("service", hour_of_day)
-    same_day = Window.partitionBy("service", day)
-    traffic = (
-        _fill_silent_hours(hourly)
-        .withColumn("usual", F.median(TRAFFIC).over(same_hour) + 0.5)
-        .withColumn("day_factor", F.median((F.col(TRAFFIC) + 0.5) / F.col("usual")).over(same_day))
-        # A day may be quieter or busier than most, but a day-long outage must not explain itself.
-        .withColumn("usual", F.col("usual") * F.least(F.greatest("day_factor", F.lit(0.5)), F.lit(2.0)))
-        .withColumn("volume", F.col(TRAFFIC))
-    )
-    counts = traffic.unpivot(["service", "hour", "usual", "volume"], list(SIGNALS), "signal", "observed")
+def _with_usual_traffic(hourly: DataFrame) -> DataFrame:
+    """Add the `usual` requests: the median for that hour of the day, scaled to that day's level."""
+    same_hour = Window.partitionBy("service", F.pmod("hour", F.lit(24)))
+    same_day = Window.partitionBy("service", times.floor_div(F.col("hour"), 24))
+    # Adding a half keeps the ratios of quiet services finite.
+    requests = F.col(TRAFFIC) + 0.5
+    day_level = F.median(requests / F.col("usual")).over(same_day)
+    # A day may be quieter or busier than most, but a day-long outage must not explain itself.
+    plausible_level = F.least(F.greatest(day_level, F.lit(0.5)), F.lit(2.0))
+    typical = hourly.withColumn("usual", F.median(requests).over(same_hour))
+    return typical.withColumn("usual", F.col("usual") * plausible_level)
 
+
+def _score_signals(hourly: DataFrame, threshold: float) -> DataFrame:
+    """One row per service, hour and signal, with its `observed` and `expected` count and `score`.
+
+    Signals other than traffic are expected at the service's normal rate per request.
+    """
     series = Window.partitionBy(*_SERIES)
-    scored = counts.withColumn("score", F.lit(0.0))
+
+    def in_normal_hours(name: str) -> Column:
+        return F.sum(F.when(F.col("score") < threshold, F.col(name))).over(series)
+
+    rate = (in_normal_hours("observed") + 0.5) / (in_normal_hours("volume") + 1)
+    expected = F.when(F.col("signal") == TRAFFIC, F.col("usual")).otherwise(rate * F.col("volume"))
+    scored = (
+        hourly.withColumn("volume", F.col(TRAFFIC))
+        .unpivot(["service", "hour", "usual", "volume"], list(SIGNALS), "signal", "observed")
+        .withColumn("score", F.lit(0.0))
+    )
     # The second estimate of each rate leaves out the hours that the first finds abnormal.
     for _ in range(2):
-        is_normal = F.col("score") < threshold
-        rate = (F.sum(F.when(is_normal, F.col("observed"))).over(series) + 0.5) / (
-            F.sum(F.when(is_normal, F.col("volume"))).over(series) + 1
-        )
-        expected = F.when(F.col("signal") == TRAFFIC, F.col("usual")).otherwise(rate * F.col("volume"))
         scored = scored.withColumn("expected", expected).withColumn("score", _poisson_score())
 
     # Real traffic varies more than chance alone would make it, and the more so the busier it is.
@@ -138,39 +147,36 @@ def _join_adjacent_hours(abnormal: DataFrame) -> DataFrame:
     )
 
 
-def _culprits(observed: DataFrame, hours: DataFrame) -> DataFrame:
-    """For each incident, the endpoint and the client whose share of it was most unusual."""
-    suspect = ("service", "role", "name")
-    tagged = observed.unpivot(["service", "hour", *SIGNALS], ["endpoint", "client"], "role", "name")
-    incidents_by_hour = hours.groupBy("service", "hour").agg(
-        F.map_from_entries(F.collect_list(F.struct("signal", "started_at"))).alias("incidents")
-    )
-    # Hours outside any incident have no map, and so are summed into one row per suspect.
+def _shares(observations: DataFrame, hours: DataFrame) -> DataFrame:
+    """Each suspect's `share` of a signal in each incident, and, with no `started_at`, otherwise."""
+    raised = F.array_compact(F.array(*(F.when(F.col(signal), signal) for signal in SIGNALS)))
+    signals = observations.select("service", "hour", *_ROLES, F.explode(raised).alias("signal"))
     counts = (
-        lookup(tagged, incidents_by_hour, ["service", "hour"])
-        .groupBy(*suspect, *(F.col("incidents")[signal].alias(f"{signal}_at") for signal in SIGNALS))
-        .agg(*_signal_counts())
-    )
-    by_signal = F.array(
-        *(
-            F.struct(F.lit(s).alias("signal"), F.col(f"{s}_at").alias("started_at"), F.col(s).alias("n"))
-            for s in SIGNALS
-        )
-    )
-    counts = counts.select(*suspect, F.inline(by_signal)).where(F.col("n") > 0)
-    counts = store(counts.groupBy(*suspect, "signal", "started_at").agg(F.sum("n").alias("n")), "suspects").rows
-    period = ["service", "signal", "started_at", "role"]
-    totals = counts.groupBy(*period).agg(F.sum("n").alias("total"))
-    shares = lookup(counts, totals, period).withColumn("share", F.col("n") / F.col("total"))
-    usual_share = F.max(F.when(F.col("started_at").isNull(), F.col("share"))).over(
-        Window.partitionBy(*suspect, "signal")
-    )
-    ranked = shares.withColumn("excess", F.col("share") - F.coalesce(usual_share, F.lit(0.0))).where(
-        F.col("started_at").isNotNull() & (F.col("name") != "")
+        lookup(signals, hours.select(*_INCIDENT, "hour"), [*_SERIES, "hour"])
+        .unpivot(list(_INCIDENT), list(_ROLES), "role", "suspect")
+        .groupBy(*_INCIDENT, "role", "suspect")
+        .agg(F.count("*").alias("events"))
     )
+    counts = store(counts, "suspects").rows
+    totals = counts.groupBy(*_INCIDENT, "role").agg(F.sum("events").alias("total"))
+    totalled = lookup(counts, totals, [*_INCIDENT, "role"])
+    return totalled.withColumn("share", F.col("events") / F.col("total"))
+
+
+def _culprits(shares: DataFrame) -> DataFrame:
+    """For each incident, the endpoint and the client whose share of it was most unusual."""
+    in_incident = F.col("started_at").isNotNull()
+    same_suspect = Window.partitionBy("suspect", "role", *_SERIES)
+    usual_share = F.max(F.when(in_incident, 0.0).otherwise(F.col("share"))).over(same_suspect)
 
     def top(role: str) -> list[Column]:
-        best = F.max(F.when(F.col("role") == role, F.struct("excess", "name", "share")))
-        return [best["name"].alias(f"top_{role}"), best["share"].alias(f"top_{role}_share")]
+        best = F.max(F.when(F.col("role") == role, F.struct("excess", "suspect", "share")))
+        return [best["suspect"].alias(f"top_{role}"), best["share"].alias(f"top_{role}_share")]
 
-    return ranked.groupBy(*_INCIDENT).agg(*top("endpoint"), *top("client"))
+    return (
+        shares.where(F.col("suspect") != "")
+        .withColumn("excess", F.col("share") - usual_share)
+        .where(in_incident)
+        .groupBy(*_INCIDENT)
+        .agg(*(column for role in _ROLES for column in top(role)))
+    )

@@ -37,7 +37,9 @@ def predict_server_errors(
     return scored.select(*LOAD_KEY, is_server_error().alias("is_error"), "risk")
 
 
-def predict_latency(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def predict_latency(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """The latency of each later request beside the usual latency of its kind."""
     timed = _events(spark, data_dir).where(F.col("latency_ms") >= 0)
     events = requests.without_copies(timed, [*_REQUEST_COLUMNS, "latency_ms"])

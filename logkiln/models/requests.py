@@ -61,8 +61,8 @@ def _record_terms() -> Column:
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True)
-    return hasher.transform(rows)
+    hasher = HashingTF(numFeatures=FEATURE_SLOTS, binary=True)
+    return hasher.setInputCol("terms").setOutputCol("features").transform(rows)
 
 
 def _label_counts(events: DataFrame, terms: Column, label: Column) -> Stored:
@@ -129,7 +129,7 @@ def learn_latency(events: DataFrame) -> Predictor:
     cells = (
         events.where(F.col("latency_ms") >= 0)
         .groupBy(_request_terms().alias("terms"))
-        .agg(F.avg(F.log1p("latency_ms")).alias("label"), F.count("*").cast("double").alias("weight"))
+        .agg(F.avg(F.log1p("latency_ms")).alias("label"), F.count("*").alias("weight"))
     )
     cells = store(cells, "training").rows
     total, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()

@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while steps:
         onward = labels.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
         followed = lookup(steps.pop().rows, onward, ["leader"])
-        labels = store(followed.select("node", F.coalesce("final", "leader").alias("leader")), "labels")
+        leader = F.coalesce("final", "leader").alias("leader")
+        labels = store(followed.select("node", leader), "labels")
     return labels.rows.withColumnRenamed("leader", "component")
 
 

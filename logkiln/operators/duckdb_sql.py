@@ -167,7 +167,8 @@ MERGED_REQUESTS = f"""
 MISFILED_RECORDS = rf"""
     WITH placed AS (
         SELECT object_key, own_time, regexp_extract(
-            object_key, '(/year=\d{{4}}/month=\d\d/day=\d\d/)(hour=\d\d/)?', ['day', 'hour']) AS folder
+            object_key, '(/year=\d{{4}}/month=\d\d/day=\d\d/)(hour=\d\d/)?',
+            ['day', 'hour']) AS folder
         FROM {timed("raw_logs")})
     SELECT object_key, count(*) AS records, count(own_time) AS dated,
            CASE WHEN min(folder.day) <> '' THEN count(*) FILTER (
@@ -265,7 +266,8 @@ REPLAYED_ADMISSIONS = f"""
     FROM walk GROUP BY object_key, admission_no"""
 
 REWRITTEN_FILES = f"""
-    SELECT object_key, claim.etag AS claimed_etag, raw_objects.etag AS current_etag, modified_at, ttl
+    SELECT object_key, claim.etag AS claimed_etag, raw_objects.etag AS current_etag,
+           modified_at, ttl
     FROM raw_objects JOIN {LIVE_CLAIMS} AS claim USING (object_key)
     WHERE claim.etag NOT IN ('', raw_objects.etag)"""
 
@@ -275,7 +277,8 @@ RECONCILED_FILES = rf"""
         WHEN claimed THEN 'blocked' WHEN notices = 0 THEN 'unannounced' ELSE 'waiting' END AS state
     FROM (
         SELECT object_key, size_bytes,
-               (SELECT count(*) FROM {DECODED_NOTICES} n WHERE n.object_key = o.object_key) AS notices,
+               (SELECT count(*) FROM {DECODED_NOTICES} n WHERE n.object_key = o.object_key)
+                   AS notices,
                object_key IN (SELECT object_key FROM {LIVE_CLAIMS}) AS claimed,
                (SELECT count(*) FROM log_history WHERE source_file = 's3://' || o.object_key)
                    AS rows_loaded

@@ -175,7 +175,8 @@ def replay_admissions(announced: DataFrame, claim_seconds: int = CLAIM_SECONDS)
         )
         admitted = store(firsts, "admissions")
         claimed = lookup(waiting, admitted.select("object_key", "ttl"), ["object_key"], "inner")
-        left = store(claimed.where(F.unix_seconds("arrived_at") >= F.col("ttl")).drop("ttl"), "left")
+        outlasting = claimed.where(F.unix_seconds("arrived_at") >= F.col("ttl")).drop("ttl")
+        left = store(outlasting, "announcements")
         waiting = left.rows
         later = waiting.groupBy("object_key").agg(F.count("*").alias("later"))
         passes.append(admitted.rows.join(later, "object_key", "left"))

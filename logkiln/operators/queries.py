@@ -160,7 +160,7 @@ def synthesize_load_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synthesize_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A week of sample traffic from the snapshot on, each day as heavy as the busiest stored one."""
+    """Sample traffic for the week ahead, each day as heavy as the busiest stored one."""
     volumes = read_table(spark, data_dir, "log_history").groupBy("date").count()
     peak = volumes.agg(F.max("count")).first()[0] or 0
     return synthetic.synthesize_logs(spark, SNAPSHOT_TIME.date(), days=7, entries_per_day=peak)

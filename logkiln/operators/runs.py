@@ -155,9 +155,8 @@ def blocked_by_failed_runs(
     return (
         accepted.join(failed, "job_run_id")
         .join(claims, "object_key", "left_semi")
-        .select(
-            "object_key", "input_path", "job_run_id", F.col("end_state").alias("outcome"), "attempts"
-        )
+        .withColumnRenamed("end_state", "outcome")
+        .select("object_key", "input_path", "job_run_id", "outcome", "attempts")
     )
 
 

@@ -42,5 +42,9 @@ def join_spans(spans: DataFrame, client: str, gap_seconds: int, *measures: Colum
         spans.withColumn("opening", opening)
         .withColumn("session_start", F.max("opening").over(in_order))
         .groupBy(client, "session_start")
-        .agg(F.max("session_end").alias("session_end"), F.sum("requests").alias("requests"), *measures)
+        .agg(
+            F.max("session_end").alias("session_end"),
+            F.sum("requests").alias("requests"),
+            *measures,
+        )
     )

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logkiln.functions import times
@@ -107,7 +107,6 @@ def running(
     order: Sequence[Column],
     chunk: Column,
     results: Mapping[str, tuple[Aggregate, str]],
-    include_current: bool = True,
 ) -> DataFrame:
     """Add running aggregates over each key's rows in `order`, without sorting a key in one task.
 
@@ -115,25 +114,26 @@ def running(
     `chunk` cuts a key's rows into stretches and must not decrease along `order`. Each stretch is
     processed by itself, starting from a seed row that sums up all earlier stretches.
     """
-    chunked = rows.withColumn("_chunk", chunk)
-    totals = chunked.groupBy(*keys, "_chunk").agg(
-        *(aggregate(column).alias(name) for name, (aggregate, column) in results.items())
+
+    def accumulated(window: WindowSpec) -> dict[str, Column]:
+        return {name: aggregate(name).over(window) for name, (aggregate, _) in results.items()}
+
+    details = rows.withColumns(
+        {name: F.col(column) for name, (_, column) in results.items()} | {"_chunk": chunk}
     )
-    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    seeds = totals.withColumns(
-        {name: aggregate(name).over(earlier) for name, (aggregate, _) in results.items()}
-    ).withColumn("_is_seed", F.lit(True))
-    details = chunked.withColumns(
-        {name: F.col(column) for name, (_, column) in results.items()} | {"_is_seed": F.lit(False)}
+    totals = details.groupBy(*keys, "_chunk").agg(
+        *(aggregate(name).alias(name) for name, (aggregate, _) in results.items())
     )
+    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    seeds = totals.withColumns(accumulated(earlier)).withColumn("_is_seed", F.lit(True))
     so_far = (
         Window.partitionBy("_chunk", *keys)
-        .orderBy(F.desc("_is_seed"), *order)
-        .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+        .orderBy(F.desc_nulls_last("_is_seed"), *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
         details.unionByName(seeds, allowMissingColumns=True)
-        .withColumns({name: aggregate(name).over(so_far) for name, (aggregate, _) in results.items()})
-        .where(~F.col("_is_seed"))
+        .withColumns(accumulated(so_far))
+        .where(F.col("_is_seed").isNull())
         .drop("_chunk", "_is_seed")
     )

@@ -94,9 +94,12 @@ def _slots(volumes: DataFrame, services: Sequence[str]) -> DataFrame:
     """One row per record to make. Blocks of rows are dealt out to all tasks before they expand."""
     spark = volumes.sparkSession
     share = F.greatest(times.floor_div(F.col("entries"), len(services)), F.lit(1))
-    blocks = volumes.select(
-        "date", share.alias("share"), F.explode(F.lit(list(services))).alias("service")
-    ).withColumn("first", F.explode(F.sequence(F.lit(0), F.col("share") - 1, F.lit(_ROWS_PER_BLOCK))))
+    starts = F.sequence(F.lit(0), F.col("share") - 1, F.lit(_ROWS_PER_BLOCK))
+    blocks = (
+        volumes.select("date", share.alias("share"))
+        .withColumn("service", F.explode(F.lit(list(services))))
+        .withColumn("first", F.explode(starts))
+    )
     last = F.least(F.col("first") + _ROWS_PER_BLOCK, F.col("share")) - 1
     return blocks.repartition(task_count(spark), "date", "service", "first").select(
         "date", "service", F.explode(F.sequence("first", last)).alias("seq")
@@ -111,11 +114,11 @@ def _iso_time(micros_into_day: Column) -> Column:
 
 
 def _message() -> Column:
-    call = F.concat_ws(" ", "method", "endpoint")
     outcome = fields.outcome(F.col("level"), F.col("status"))
-    return (
-        F.when(outcome == "success", F.concat(call, F.lit(" completed")))
-        .when(outcome == "latency_warning", F.concat(call, F.lit(" slow at "), "latency_ms", F.lit(" ms")))
-        .when(outcome == "client_error", F.concat(call, F.lit(" refused with status "), "status"))
-        .otherwise(F.concat(call, F.lit(" aborted: a backend did not answer")))
+    remark = (
+        F.when(outcome == "success", "completed")
+        .when(outcome == "latency_warning", F.concat(F.lit("slow at "), "latency_ms", F.lit(" ms")))
+        .when(outcome == "client_error", F.concat(F.lit("refused with status "), "status"))
+        .otherwise("aborted: a backend did not answer")
     )
+    return F.concat_ws(" ", "method", "endpoint", remark)

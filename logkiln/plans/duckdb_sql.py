@@ -41,4 +41,5 @@ ALERT_FEED = f"""
 
 FIRST_LOADS = f"""
     SELECT {EVENT_COLUMN_LIST}, count(*) OVER (PARTITION BY event_hash) AS copies FROM log_history
-    QUALIFY row_number() OVER (PARTITION BY event_hash ORDER BY ingestion_time_utc, source_file) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY event_hash ORDER BY ingestion_time_utc, source_file) = 1"""

@@ -28,7 +28,7 @@ def compact_table(
 
     Every row and every column is kept, including columns that only newer files have.
     """
-    events = read_dated(spark, source, catalog.stored_columns(spark, source), dates)
+    events = read_dated(spark, source, catalog.stored_columns(spark, source, dates), dates)
     position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     partitioned_writer(size_partitions(events, position, rows_per_file)).save(target)
 

@@ -31,7 +31,8 @@ class AlertLog:
         Only the dates of these alerts are searched, so an alert may arrive any time late, and
         adding the same ones again after a stop is harmless.
         """
-        with cached(alerts.select(*self.columns, utc_date(self.time_column).alias("date"))) as dated:
+        date = utc_date(self.time_column).alias("date")
+        with cached(alerts.select(*self.columns, date)) as dated:
             if dates := distinct_dates(dated):
                 unsent = join_on(dated, self.read(dates), list(self.columns), "left_anti")
                 writer = unsent.hint("rebalance", "date").write

@@ -23,9 +23,11 @@ DEFAULT_TABLE = f"{DATABASE}.events"
 _PARTITIONS_PER_STATEMENT = 500
 
 
-def stored_columns(spark: SparkSession, location: str) -> Columns:
-    """Every column that any file of the folder has. Files whose types conflict raise an error."""
-    folders = date_folders(spark, location).values()
+def stored_columns(
+    spark: SparkSession, location: str, dates: Collection[str] | None = None
+) -> Columns:
+    """Every column that any file has, of all dates or of some. Conflicting types raise an error."""
+    folders = date_folders(spark, location, dates)
     if not folders:
         return EVENT_COLUMNS
     merged = spark.read.options(basePath=location, mergeSchema=True).parquet(*folders)
@@ -121,13 +123,17 @@ def _rescan(spark: SparkSession, name: str) -> None:
     spark.sql("MSCK REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
 
 
-def evolve_schema(spark: SparkSession, name: str) -> list[str]:
+def evolve_schema(
+    spark: SparkSession, name: str, dates: Collection[str] | None = None
+) -> list[str]:
     """Add the columns that stored files have and the table lacks, and return their names.
 
-    Older files are not rewritten; they read as null in the new columns.
+    Older files are not rewritten; they read as null in the new columns. Naming the `dates` that
+    have new files spares reading the footers of all the others.
     """
     known = {column.lower(): kind for column, kind in spark.table(name).dtypes}
-    found = stored_columns(spark, table_location(spark, name))
+    location = table_location(spark, name)
+    found = stored_columns(spark, location, dates) if date_folders(spark, location, dates) else {}
     if changed := [c for c, kind in found.items() if known.get(c.lower(), kind) != kind]:
         raise ValueError(f"stored files and {name} disagree on the type of {', '.join(changed)}")
     added = {column: kind for column, kind in found.items() if column.lower() not in known}

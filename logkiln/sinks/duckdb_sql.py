@@ -1,6 +1,6 @@
 """What the named queries of this package return, restated in plain SQL for DuckDB."""
 
-from logkiln.operators.duckdb_sql import LOG_FIELD_LIST, REJECTED_ROWS, hashed, timed
+from logkiln.operators.duckdb_sql import LOG_FIELD_LIST, REJECTED_ROWS, curated, hashed, timed
 
 
 def _is_integer(field: str, kind: str) -> str:
@@ -34,6 +34,8 @@ MALFORMED_LINES = rf"""
         ELSE 'bad_value' END AS reason
     FROM {JUDGED_LINES} WHERE NOT is_well_formed"""
 
+WRITTEN_EVENTS = curated("raw_logs")
+
 EXPORTED_RECORDS = f"SELECT {LOG_FIELD_LIST} FROM raw_logs"
 
 EXPORTED_REJECTS = f"SELECT {LOG_FIELD_LIST} FROM {REJECTED_ROWS}"

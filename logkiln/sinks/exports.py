@@ -54,7 +54,8 @@ def roll_files(
         results={"_position": (F.sum, "_one")},
     )
     file_no = F.call_function("div", F.col("_position") - 1, F.lit(records_per_file))
-    return numbered.select(*rows.columns, file_no.alias("file_no")).repartition(*folder_keys, "file_no")
+    filed = numbered.select(*rows.columns, file_no.alias("file_no"))
+    return filed.repartition(*folder_keys, "file_no")
 
 
 def raw_folders(records: DataFrame, as_of: Instant, by_hour: bool = False) -> DataFrame:

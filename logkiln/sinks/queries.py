@@ -55,7 +55,9 @@ def size_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_curated(spark, location)
         .groupBy(*PARTITION_COLUMNS)
-        .agg(F.count("*").alias("row_count"), F.count_distinct("_metadata.file_name").alias("files"))
+        .agg(
+            F.count("*").alias("row_count"), F.count_distinct("_metadata.file_name").alias("files")
+        )
     )
 
 

@@ -12,13 +12,15 @@ from logkiln.storage import files
 Hour = tuple[str, str]
 
 
-def date_folders(spark: SparkSession, location: str) -> dict[str, str]:
-    """The `date=` folders of a table by their date. Quarantine and working folders are left out."""
-    return {
-        name.removeprefix("date="): files.literal_glob(files.join(location, name))
+def date_folders(
+    spark: SparkSession, location: str, dates: Collection[str] | None = None
+) -> list[str]:
+    """The `date=` folders of a table, or of some dates. Quarantine and strays are left out."""
+    return [
+        files.literal_glob(files.join(location, name))
         for name in files.child_names(spark, location)
-        if name.startswith("date=")
-    }
+        if name.startswith("date=") and (dates is None or name.removeprefix("date=") in dates)
+    ]
 
 
 def distinct_dates(rows: DataFrame, date: str = "date") -> set[str]:
@@ -33,11 +35,7 @@ def read_dated(
 
     Giving the column types keeps an hour such as `07` from being read as the number 7.
     """
-    folders = [
-        folder
-        for date, folder in date_folders(spark, location).items()
-        if dates is None or date in dates
-    ]
+    folders = date_folders(spark, location, dates)
     reader = spark.read.schema(ddl(columns))
     return reader.option("basePath", location).parquet(*folders) if folders else reader.parquet()
 

@@ -17,8 +17,9 @@ from logkiln.storage import files
 LOG_FILE_GLOB = "*{" + ",".join(LOG_SUFFIXES) + "}"
 ANY_FILE_GLOB = "*"
 
-# One task has to unpack a gzip file. Above this size, its lines are spread out for parsing.
-LARGE_GZIP_BYTES = 256 * 1024 * 1024
+# Unpacking a file in one task is quick, but parsing it there is not. The lines of an unsplittable
+# file above this size, which is some 100,000 lines of gzip, are spread over all tasks first.
+LARGE_FILE_BYTES = 8 * 1024 * 1024
 
 _REJECTED_TEXT = "_rejected_text"
 _JSON_OPTIONS = {
@@ -81,7 +82,7 @@ def _named_lines(text: DataFrame, mirror_root: str | None, *extra: Column) -> Da
     ]
     # Conditions on file metadata select whole files, so each file is still read only once.
     is_large_gzip = F.col("_metadata.file_name").endswith(".gz") & (
-        F.col("_metadata.file_size") > LARGE_GZIP_BYTES
+        F.col("_metadata.file_size") > LARGE_FILE_BYTES
     )
     spread_out = text.where(is_large_gzip).select(*columns).hint("rebalance")
     return text.where(~is_large_gzip).select(*columns).unionByName(spread_out)
@@ -94,7 +95,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     integers within range. Its `reason` and `line` are null. Other columns pass through.
     """
     line = F.col("line")
-    first_try = lines.where(F.ltrim(line, F.lit(" \t")) != "").withColumn("_record", _from_json(line))
+    is_blank = F.ltrim(line, F.lit(" \t")) == ""
+    first_try = lines.where(~is_blank).withColumn("_record", _from_json(line))
     # The parser rewrites a decimal in a text field as a float, which can change its digits. The
     # rare line where that may have happened is parsed again with such numbers in quotes.
     has_float = reduce(or_, (_looks_like_float(F.col("_record")[name]) for name in _TEXT_FIELDS))

@@ -71,16 +71,31 @@ def move_into(spark: SparkSession, source: str, target: str) -> None:
         move_into(spark, join(source, name), join(target, name))
 
 
+class OwnFolder:
+    """A folder that this object makes, under a name that nothing else has, and so may remove.
+
+    It is the only thing in the library that deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = join(parent, self.name)
+        self._system, self._location = _open(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder with all that was put in it."""
+        self._system.delete(self._location, True)
+
+
 @contextmanager
 def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a uniquely named folder that Spark's readers ignore, and remove it after the block."""
-    folder = join(parent, f"_draft-{uuid.uuid4().hex}")
-    system, location = _open(spark, folder)
-    system.mkdirs(location)
+    """A new folder that Spark's readers ignore, for the length of a block."""
+    folder = OwnFolder(spark, parent, "_draft")
     try:
-        yield folder
+        yield folder.path
     finally:
-        system.delete(location, True)
+        folder.remove()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -2,11 +2,11 @@
 
 Overwriting a folder in place loses data if the job stops halfway. Here every update writes new
 files, then publishes one small commit file that lists the folders now making up the table.
-Nothing is ever deleted, so a reader keeps a complete version for as long as it needs one.
+A reader keeps the version that it started with. A long-running writer removes the files that it
+wrote itself once they are well out of date, and never those of an earlier run.
 """
 
 import json
-import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Mapping
 
@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from logkiln.schemas import Columns, ddl
 from logkiln.storage import files
 
+# For how many commits superseded files are kept, for the sake of readers that are under way.
+VERSIONS_KEPT = 100
+
 _WHOLE_TABLE = "all"
 
 
@@ -38,6 +41,7 @@ class VersionedTable:
             commit = json.loads(files.read_text(spark, self._commit_file(self.version)))
         self._folders: dict[str, str] = commit["folders"]
         self.note: dict = commit["note"]
+        self._last_used: dict[files.OwnFolder, int] = {}
 
     @property
     def parts(self) -> list[str]:
@@ -58,7 +62,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame, note: Mapping | None = None) -> None:
         """Make `rows` the whole content of the table."""
         folder = self._new_folder()
-        rows.select(*self.columns).write.parquet(files.join(self.root, folder))
+        rows.select(*self.columns).write.parquet(files.join(self.root, folder), mode="append")
         self._commit({_WHOLE_TABLE: folder}, note)
 
     def replace_parts(
@@ -70,7 +74,7 @@ class VersionedTable:
         """
         folder = self._new_folder()
         parted = rows.select(*self.columns, part_of.alias("part")).hint("rebalance", "part")
-        parted.write.partitionBy("part").parquet(files.join(self.root, folder))
+        parted.write.parquet(files.join(self.root, folder), mode="append", partitionBy="part")
         written = {
             name.removeprefix("part="): files.join(folder, name)
             for name in files.child_names(self.spark, files.join(self.root, folder))
@@ -89,7 +93,10 @@ class VersionedTable:
             self._commit(self._folders, note)
 
     def _new_folder(self) -> str:
-        return f"data/{self.version + 1:010d}-{uuid.uuid4().hex}"
+        label = f"{self.version + 1:010d}"
+        folder = files.OwnFolder(self.spark, files.join(self.root, "data"), label)
+        self._last_used[folder] = self.version + 1
+        return files.join("data", folder.name)
 
     def _commit_file(self, version: int) -> str:
         return files.join(self.root, "_commits", f"{version:010d}.json")
@@ -99,6 +106,16 @@ class VersionedTable:
         commit = json.dumps({"folders": folders, "note": merged_note})
         files.publish_text(self.spark, self._commit_file(self.version + 1), commit)
         self.version, self._folders, self.note = self.version + 1, folders, merged_note
+        self._remove_outdated()
+
+    def _remove_outdated(self) -> None:
+        in_use = {path.split("/")[1] for path in self._folders.values()}
+        for folder, last_used in list(self._last_used.items()):
+            if folder.name in in_use:
+                self._last_used[folder] = self.version
+            elif self.version - last_used > VERSIONS_KEPT:
+                folder.remove()
+                del self._last_used[folder]
 
     def _latest_version(self) -> int:
         """Versions count up from 1 without gaps, so a few probes replace listing them all."""

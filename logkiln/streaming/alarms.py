@@ -15,9 +15,9 @@ from logkiln.storage.versioned import VersionedTable
 from logkiln.streaming.batches import Progress, each_batch, each_batch_once
 from logkiln.streaming.summaries import keep_summary
 
-_ALARM_COLUMNS = dict.fromkeys(ALARM_KEYS, "string")
-WINDOW_COLUMNS = {**_ALARM_COLUMNS, "window_start": "timestamp", "total": "bigint", "state": "string"}
-CHANGE_COLUMNS = {**_ALARM_COLUMNS, "changed_at": "timestamp", "state": "string", "total": "bigint"}
+_NAMES = dict.fromkeys(ALARM_KEYS, "string")
+WINDOW_COLUMNS = _NAMES | {"window_start": "timestamp", "total": "bigint", "state": "string"}
+CHANGE_COLUMNS = _NAMES | {"changed_at": "timestamp", "state": "string", "total": "bigint"}
 
 DEFAULT_DELAY = "10 minutes"
 
@@ -55,8 +55,12 @@ def closed_windows(
     would move a filter ahead of the watermark, and then only watched samples would advance time.
     """
     period = F.window("ts", f"{rule.period_seconds} seconds")
-    totals = samples.withWatermark("ts", delay).groupBy(*ALARM_KEYS, period).agg(alarms.sample_total())
-    return rule.judge(totals.select(*ALARM_KEYS, F.col("window.start").alias("window_start"), "total"))
+    return rule.judge(
+        samples.withWatermark("ts", delay)
+        .groupBy(*ALARM_KEYS, period)
+        .agg(alarms.sample_total())
+        .select(*ALARM_KEYS, F.col("window.start").alias("window_start"), "total")
+    )
 
 
 def open_closed_log(spark: SparkSession, location: str) -> AlertLog:
@@ -78,7 +82,7 @@ def stream_closed_windows(
 
 def open_raised_alarms(spark: SparkSession, location: str) -> VersionedTable:
     """The alarms that are in ALARM now, as `stream_alarm_transitions` maintains them."""
-    return VersionedTable(spark, location, _ALARM_COLUMNS)
+    return VersionedTable(spark, location, _NAMES)
 
 
 def open_change_log(spark: SparkSession, location: str) -> AlertLog:
@@ -107,7 +111,8 @@ def stream_alarm_transitions(
                 return
             before = raised.read()
             changes.add(alarms.alarm_transitions(windows, rule, before))
-            latest = windows.groupBy(*ALARM_KEYS).agg(F.max_by("state", "window_start").alias("state"))
+            last_state = F.max_by("state", "window_start").alias("state")
+            latest = windows.groupBy(*ALARM_KEYS).agg(last_state)
             states = before.join(latest, list(ALARM_KEYS), "full")
             raised.replace(states.where(F.coalesce("state", F.lit(ALARM)) == ALARM), note)
 

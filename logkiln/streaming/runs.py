@@ -92,10 +92,7 @@ def stream_overdue_runs(
             days = F.sequence(times.utc_date("requested_at"), times.utc_date("deadline"))
             dates = distinct_dates(requested.select(F.explode(days).alias("date")))
             known_ends = new_ends.unionByName(read_dated(spark, ends_folder, _END_COLUMNS, dates))
-            ended_in_time = (F.col("job_run_id") == F.col("ended_run_id")) & F.col("ended_at").between(
-                F.col("requested_at"), F.col("deadline")
-            )
-            still_open = table.read().unionByName(requested).join(known_ends, ended_in_time, "left_anti")
+            still_open = _not_ended_in_time(table.read().unionByName(requested), known_ends)
             part = F.when(F.col("deadline") < times.instant(clock()), OVERDUE).otherwise(WAITING)
             table.replace_parts((OVERDUE, WAITING), still_open, part, note)
 
@@ -103,6 +100,12 @@ def stream_overdue_runs(
     return each_batch_once(both, table, update, progress)
 
 
+def _not_ended_in_time(open_runs: DataFrame, ends: DataFrame) -> DataFrame:
+    is_own = F.col("job_run_id") == F.col("ended_run_id")
+    in_time = F.col("ended_at").between(F.col("requested_at"), F.col("deadline"))
+    return open_runs.join(ends, is_own & in_time, "left_anti")
+
+
 def _telling_ends(ends: DataFrame, allowed_seconds: int) -> DataFrame:
     """Of a run's end events, only the first and last in each period as long as the allowed time.
 

@@ -1,4 +1,4 @@
-"""A small snapshot of made-up rows that crowd every boundary: ties, exact gaps, nulls and copies."""
+"""A snapshot of made-up rows that crowd every boundary: ties, exact gaps, nulls and copies."""
 
 import json
 from pathlib import Path
@@ -72,7 +72,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         }
 
     def raw() -> dict:
-        dirt = {"level": pick(["INFO", "error", "Warn", " INFO", "", None]), "timestamp": pick(TIMESTAMPS)}
+        dirt = {
+            "level": pick(["INFO", "error", "Warn", " INFO", "", None]),
+            "timestamp": pick(TIMESTAMPS),
+        }
         status = {"status": pick([99, 100, 600])} if random.random() < 0.1 else {}
         return record(**fields() | dirt | status)
 
@@ -90,17 +93,23 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         )
         for seconds in (moment() for _ in range(700))
     ]
-    history += [event(5 * DAY, level="ERROR", message=f"new {n}", user_id=f"n{n}") for n in range(3)]
+    history += [
+        event(5 * DAY, level="ERROR", message=f"new {n}", user_id=f"n{n}") for n in range(3)
+    ]
     history += [event(0, user_id=f"chain-{n // 2}", ip=f"link-{(n + 1) // 2}") for n in range(40)]
     history += [row | {"source_file": "s3://one/raw/again.json"} for row in history[:30]]
     history += history[10:50]
 
     records = [raw() for _ in range(150)]
     raw_logs = [
-        pick(records) | {"object_key": pick(OBJECT_KEYS), "line_no": n, "request_id": fields()["request_id"]}
+        pick(records) | {
+            "object_key": pick(OBJECT_KEYS), "line_no": n, "request_id": fields()["request_id"]
+        }
         for n in range(400)
     ]
-    lines = [json.dumps(row) for row in records[:60]] + MALFORMED * 2 + ["{}", ' {"Level":1,"x":null} ']
+    lines = [json.dumps(row) for row in records[:60]] + MALFORMED * 2 + [
+        "{}", ' {"Level":1,"x":null} '
+    ]
     raw_lines = [
         {"object_key": pick(OBJECT_KEYS), "line_no": n, "line": pick(lines)} for n in range(300)
     ]
@@ -134,11 +143,20 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "notifications": notifications,
         "ledger": [
-            {"object_key": key, "etag": pick(["a", "b", "", None]), "ttl": pick([now, now + 1, None])}
+            {
+                "object_key": key,
+                "etag": pick(["a", "b", "", None]),
+                "ttl": pick([now, now + 1, None]),
+            }
             for key in OBJECT_KEYS[::2]
         ],
         "run_starts": [
-            run_start(pick([0, 300, 1800]), run, pick(OBJECT_KEYS[::2]), start_error=pick([None] * 3 + [""]))
+            run_start(
+                pick([0, 300, 1800]),
+                run,
+                pick(OBJECT_KEYS[::2]),
+                start_error=pick([None] * 3 + [""]),
+            )
             | pick([{}] * 5 + [{"job_name": "other", "input_path": None}])
             for run in range(40)
         ],

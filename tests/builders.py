@@ -34,7 +34,9 @@ def arrow_table(columns: schemas.Columns, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema)
 
 
-def frame(spark: SparkSession, columns: schemas.Columns | str, rows: Iterable[Mapping]) -> DataFrame:
+def frame(
+    spark: SparkSession, columns: schemas.Columns | str, rows: Iterable[Mapping]
+) -> DataFrame:
     """A DataFrame with the given columns, or with those of the named table."""
     columns = TABLES[columns] if isinstance(columns, str) else columns
     return spark.createDataFrame(arrow_table(columns, rows))
@@ -48,6 +50,10 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in ordered] if table.num_columns == 1 else ordered
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def record(seconds: float = 0, **fields) -> dict:
     """A valid raw log record."""
     return {

@@ -8,7 +8,16 @@ from random import Random
 
 import pytest
 
-from logkiln.analytics import abuse, errors, estimates, latency, messages, traces, users
+from logkiln.analytics import (
+    abuse,
+    correlation,
+    errors,
+    estimates,
+    latency,
+    messages,
+    traces,
+    users,
+)
 from tests.builders import DAY, HOUR, at, event, events, values
 
 
@@ -21,7 +30,9 @@ def test_a_gap_of_exactly_thirty_minutes_continues_a_session(spark):
 def test_transitions_cross_slot_borders_once(spark):
     steps = [(-1, "/a"), (-1, "/b"), (-1, "/b?again"), (1799, "/c/7"), (3600, "/d")]
     rows = events(spark, [event(seconds, endpoint=endpoint) for seconds, endpoint in steps])
-    assert values(users.endpoint_transitions(rows)) == [("/a", "/b", 1, 1, 1.0), ("/b", "/c/{id}", 1, 1, 1.0)]
+    assert values(users.endpoint_transitions(rows)) == [
+        ("/a", "/b", 1, 1, 1.0), ("/b", "/c/{id}", 1, 1, 1.0)
+    ]
 
 
 def test_a_burst_is_found_across_slots_and_excludes_its_far_edge(spark):
@@ -58,11 +69,17 @@ def test_ties_for_the_last_place_are_all_among_the_slowest(spark, shuffled_looku
 
 def test_a_search_is_literal_and_folds_only_ascii(spark):
     texts = ["😀İ\nsaw A.\\E(É twice a.\\e(É", "aX\\E(É", "a.\\e(é", None]
-    found = messages.search_messages(events(spark, [event(message=text) for text in texts]), "a.\\E(É")
+    found = messages.search_messages(
+        events(spark, [event(message=text) for text in texts]), "a.\\E(É"
+    )
     assert values(found, "match_at") == [8]
 
 
-def test_correlation_counts_quiet_hours_and_has_no_value_for_a_constant(spark):
+@pytest.mark.parametrize("per_block", [1, 2, 256])
+def test_correlation_counts_quiet_hours_and_has_no_value_for_a_constant(
+    spark, monkeypatch, per_block
+):
+    monkeypatch.setattr(correlation, "SERVICES_PER_BLOCK", per_block)
     failures = {"a": [1, 2, 0], "b": [2, 4, 0], "flat": [1, 1, 1]}
     rows = [
         event(hour * HOUR, service=service, status=500)
@@ -70,7 +87,7 @@ def test_correlation_counts_quiet_hours_and_has_no_value_for_a_constant(spark):
         for hour, count in enumerate(counts)
         for _ in range(count)
     ]
-    assert values(errors.error_correlation(events(spark, rows))) == [
+    assert values(correlation.error_correlation(events(spark, rows))) == [
         ("a", "b", 2, pytest.approx(1.0)),
         ("a", "flat", 2, None),
         ("b", "flat", 2, None),
@@ -83,7 +100,9 @@ def crowd() -> list[dict]:
     random = Random(11)
     rows = []
     for _ in range(60_000):
-        user = random.choice(["busy", f"u{random.randrange(40_000)}", f"u{random.randrange(40_000)}"])
+        user = random.choice(
+            ["busy", f"u{random.randrange(40_000)}", f"u{random.randrange(40_000)}"]
+        )
         rows.append(
             event(
                 random.choice([0, 0, 0, 0, 1, 2, 6, 7, 8]) * DAY,
@@ -122,9 +141,13 @@ def test_distinct_estimates_are_within_five_percent(spark, crowd):
 
 
 def test_estimated_quantiles_are_within_half_a_percent_of_their_rank(spark, crowd):
-    groups = grouped((row for row in crowd if (row["latency_ms"] or 0) >= 0), "service", "date", "hour")
+    groups = grouped(
+        (row for row in crowd if (row["latency_ms"] or 0) >= 0), "service", "date", "hour"
+    )
     for *key, count, p50, p90, p99 in values(estimates.latency_quantiles(events(spark, crowd))):
-        ordered = sorted(row["latency_ms"] for row in groups[tuple(key)] if row["latency_ms"] is not None)
+        ordered = sorted(
+            row["latency_ms"] for row in groups[tuple(key)] if row["latency_ms"] is not None
+        )
         assert count == len(ordered)
         for share, found in ((0.5, p50), (0.9, p90), (0.99, p99)):
             assert found in ordered
@@ -135,8 +158,10 @@ def test_estimated_quantiles_are_within_half_a_percent_of_their_rank(spark, crow
 def test_heavy_callers_are_all_found_and_closely_counted(spark, crowd):
     exact = Counter((row["ip"], row["endpoint"]) for row in crowd if row["ip"])
     total = exact.total()
-    found = values(estimates.heavy_callers(events(spark, crowd)))
-    assert {pair for pair, count in exact.items() if count >= total / 100} <= {row[:2] for row in found}
+    found = values(estimates.heavy_callers(events(spark, crowd).repartition(7)))
+    assert {pair for pair, count in exact.items() if count >= total / 100} <= {
+        row[:2] for row in found
+    }
     for ip, endpoint, requests, total_requests in found:
         assert exact[ip, endpoint] >= total / 200 and total_requests == total
         assert abs(requests - exact[ip, endpoint]) <= total / 200

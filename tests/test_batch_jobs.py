@@ -92,7 +92,9 @@ def test_a_resumed_run_completes_a_half_committed_write(spark, tmp_path, raw, ou
     assert read_quarantine(spark, out).count() == 2
 
 
-def test_a_backlog_keeps_duplicates_across_files_and_late_rows_go_to_their_hour(spark, tmp_path, out):
+def test_a_backlog_keeps_duplicates_across_files_and_late_rows_go_to_their_hour(
+    spark, tmp_path, out
+):
     write_curated(events(spark, [event(0)]), out)
     stored = data_files(tmp_path)
     records = [record(-DAY, object_key=key) for key in ("b/one", "b/one", "b/two")]
@@ -115,7 +117,9 @@ def test_merging_inserts_each_event_once(spark, out, search_whole_table):
 def test_replacing_hours_reports_what_changed(spark, out):
     write_curated(events(spark, [event(0), event(1), event(HOUR)]), out)
     changes = backfill.replace_hours(raw_logs(spark, [record(5), record(2 * HOUR)]), out, NOW)
-    assert values(changes.drop("date")) == [("00", 2, 1, True), ("01", 1, 1, False), ("02", 0, 1, True)]
+    assert values(changes.drop("date")) == [
+        ("00", 2, 1, True), ("01", 1, 1, False), ("02", 0, 1, True)
+    ]
 
     unchanged = backfill.replace_hours(raw_logs(spark, [record(level="LOUD")]), out, NOW)
     assert values(unchanged, "rows_after", "replaced") == [(1, False)] * 3

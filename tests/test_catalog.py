@@ -65,6 +65,8 @@ def test_new_columns_are_added_without_rewriting_old_files(spark, tmp_path):
     assert "ip" not in spark.table(name).columns
 
     write_curated(events(spark, [event(DAY)]), str(tmp_path))
+    assert catalog.evolve_schema(spark, name, dates=["2025-03-08"]) == []
+    assert catalog.evolve_schema(spark, name, dates=["1999-01-01"]) == []
     catalog.refresh_table(spark, name, str(tmp_path))
 
     assert values(spark.table(name), "event_time", "user_id") == [(at(0), None), (at(DAY), "ann")]

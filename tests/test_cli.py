@@ -46,11 +46,17 @@ def test_from_generated_files_to_a_report(spark, run, tmp_path):
     assert "added" in run("refresh-catalog", table=table, output_prefix=clean)
     assert "svc-1" in run("report", table=table, start="2025-03-08", end="2025-03-09")
 
-    run("stream-ingest", raw_folder=bucket / "raw", output_prefix=tmp_path / "live", checkpoint=tmp_path / "progress")
+    run(
+        "stream-ingest",
+        raw_folder=bucket / "raw",
+        output_prefix=tmp_path / "live",
+        checkpoint=tmp_path / "progress",
+    )
     run("backfill", input_path=bucket, output_prefix=clean, mode="append")
     run("compact", output_prefix=clean, target=tmp_path / "compact")
     run("deduplicate", output_prefix=tmp_path / "compact", target=tmp_path / "unique")
-    assert [read_curated(spark, str(tmp_path / name)).count() for name in ("live", "compact", "unique")] == [25, 50, 25]
+    for name, rows in {"live": 25, "compact": 50, "unique": 25}.items():
+        assert read_curated(spark, str(tmp_path / name)).count() == rows
 
 
 def test_from_a_notification_to_retries_and_alerts(spark, run, tmp_path):
@@ -78,7 +84,13 @@ def test_from_a_notification_to_retries_and_alerts(spark, run, tmp_path):
     assert "retyped" in run("repair", output_prefix=clean, table=table)
     assert spark.table(table).count() == 2
     assert "a.json" not in run("admit", **intake)
-    retries = run("list-retries", ledger=ledger, run_starts=starts, job_events=job_events, target=tmp_path / "retry")
+    retries = run(
+        "list-retries",
+        ledger=ledger,
+        run_starts=starts,
+        job_events=job_events,
+        target=tmp_path / "retry",
+    )
     assert "TIMEOUT" in retries
     run("tidy-ledger", ledger=ledger, run_starts=starts, as_of="2999-01-01")
     assert "a.json" in run("admit", **intake)
@@ -89,7 +101,12 @@ def test_from_a_notification_to_retries_and_alerts(spark, run, tmp_path):
 def test_named_queries_can_be_listed_shown_and_written(spark, run, tmp_path, data_root):
     assert "user_sessions" in run("list-queries")
     assert "daily_users" in run("query", name="active_users", data_dir=data_root / "sf0.001")
-    run("query", name="field_quality_profile", data_dir=data_root / "sf0.001", target=tmp_path / "out")
+    run(
+        "query",
+        name="field_quality_profile",
+        data_dir=data_root / "sf0.001",
+        target=tmp_path / "out",
+    )
     assert spark.read.parquet(str(tmp_path / "out")).count() == 12
     with pytest.raises(SystemExit):
         run("query", name="no_such_query", data_dir=tmp_path)

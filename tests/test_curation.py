@@ -22,7 +22,9 @@ def test_a_record_becomes_a_traced_and_fingerprinted_event(spark):
 def test_validation_is_narrow(spark):
     kept = [{"level": "info"}, {"level": None}, {"status": 100}, {"status": 599}, {"status": None}]
     kept += [{"method": "BREW", "latency_ms": -1}]
-    dropped = [{"level": level} for level in ("WARNING", " INFO", "")] + [{"status": 99}, {"status": 600}]
+    dropped = [{"level": level} for level in ("WARNING", " INFO", "")] + [
+        {"status": 99}, {"status": 600}
+    ]
     records = raw_logs(spark, [record(n, **dirt) for n, dirt in enumerate(kept + dropped)])
 
     assert values(curation.valid_events(records, NOW), "line_no") == [1, 2, 3, 4, 5, 6]
@@ -39,7 +41,9 @@ def test_an_unreadable_time_falls_back_to_the_whole_second_of_the_run(spark):
 
 
 def test_the_fingerprint_ignores_the_caller_unless_it_is_widened(spark):
-    records = raw_logs(spark, [record(0.1, user_id="ann"), record(0.9, user_id="bob", level="DEBUG")])
+    records = raw_logs(
+        spark, [record(0.1, user_id="ann"), record(0.9, user_id="bob", level="DEBUG")]
+    )
     assert values(curation.curate_logs(records, NOW), "user_id") == ["ann"]
     widened = Rules(fingerprint=(*FINGERPRINT_FIELDS, "request_id"))
     assert values(curation.curate_logs(records, NOW, widened), "user_id") == ["ann", "bob"]
@@ -64,7 +68,8 @@ def test_missing_and_loosely_typed_fields_are_conformed(spark):
     records = frame(spark, columns, [{"timestamp": int(T0.timestamp()), "status": "204"}])
     curated = curation.curate_logs(records, NOW)
     assert dict(curated.dtypes) == EVENT_COLUMNS
-    assert values(curated, "event_time", "status", "user_id", "source_file") == [(T0, 204, None, None)]
+    shown = ("event_time", "status", "user_id", "source_file")
+    assert values(curated, *shown) == [(T0, 204, None, None)]
 
 
 def test_outcomes(spark):
@@ -99,4 +104,5 @@ def test_the_audit_accounts_for_every_record(spark):
 def test_the_first_load_of_an_event_wins(spark):
     loads = [("s3://z", 1), ("s3://b", 1), ("s3://b", 1), ("s3://a", 2)]
     rows = [event(event_hash="h", source_file=file, ingestion_time_utc=at(s)) for file, s in loads]
-    assert values(curation.first_loads(events(spark, rows)), "source_file", "copies") == [("s3://b", 4)]
+    kept = curation.first_loads(events(spark, rows))
+    assert values(kept, "source_file", "copies") == [("s3://b", 4)]

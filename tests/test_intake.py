@@ -44,7 +44,9 @@ def test_json_envelopes_give_the_same_records_as_typed_ones(spark):
     bodies = [json.dumps({"Records": [announced, {}]}), '{"Event":"test"}', "not json"]
     columns = {"delivery_id": "bigint", "arrived_at": "timestamp", "body": "string"}
     deliveries = frame(spark, columns, ({"delivery_id": 1, "body": body} for body in bodies))
-    records = intake.decode_object_keys(intake.explode_notifications(intake.parse_envelopes(deliveries)))
+    records = intake.decode_object_keys(
+        intake.explode_notifications(intake.parse_envelopes(deliveries))
+    )
     assert values(records, "object_key", "etag") == [("b/raw/a b.json", "t"), (None, "")]
 
 
@@ -79,7 +81,9 @@ def test_a_pass_claims_new_files_and_a_second_pass_admits_nothing(spark, tmp_pat
 
     def admit(seconds):
         ledger = admission.open_ledger(spark, str(tmp_path / "ledger"), imported)
-        manifest = admission.admit_files(given, ledger, "out//", str(tmp_path / "runs"), at(seconds))
+        manifest = admission.admit_files(
+            given, ledger, "out//", str(tmp_path / "runs"), at(seconds)
+        )
         return values(manifest, "input_path", "output_prefix"), values(ledger.read(), "ttl")
 
     admitted = [(f"s3://bucket/raw/{name}.json", "out/") for name in ("lapsed", "new")]
@@ -96,10 +100,13 @@ def test_without_a_ledger_every_log_file_is_admitted(spark, tmp_path):
 
 
 def test_a_pass_that_stops_before_claiming_lists_no_file_twice(spark, tmp_path, monkeypatch):
-    ledger, manifests = admission.open_ledger(spark, str(tmp_path / "ledger")), str(tmp_path / "runs")
+    ledger = admission.open_ledger(spark, str(tmp_path / "ledger"))
+    manifests = str(tmp_path / "runs")
     crash_once(monkeypatch, VersionedTable, "replace")
     with pytest.raises(Crash):
-        admission.admit_files(notifications(spark, notice(0, "raw/a.json")), ledger, "o", manifests, at(0))
+        admission.admit_files(
+            notifications(spark, notice(0, "raw/a.json")), ledger, "o", manifests, at(0)
+        )
     given = notifications(spark, notice(0, "raw/a.json", "raw/b.json"))
     admission.admit_files(given, ledger, "o", manifests, at(60))
 
@@ -158,12 +165,18 @@ def test_announced_files_are_loaded_once(spark, tmp_path):
     assert spark.table(site.paths.table).count() == 3
     manifest = admission.read_manifest(spark, site.paths.manifest_root)
     (run_id,) = values(manifest.where("object_key LIKE '%a 1.json'"), "run_id")
-    assert values(read_quarantine(spark, site.paths.output_prefix, run_id), "line") == ["bad", "bad"]
+    quarantined = read_quarantine(spark, site.paths.output_prefix, run_id)
+    assert values(quarantined, "line") == ["bad", "bad"]
 
 
 @pytest.mark.parametrize(
     ("owner", "step"),
-    [(admission, "admit_files"), (curate, "write_quarantine"), (curate, "write_curated"), (catalog, "publish_load")],
+    [
+        (admission, "admit_files"),
+        (curate, "write_quarantine"),
+        (curate, "write_curated"),
+        (catalog, "publish_load"),
+    ],
 )
 def test_a_stop_after_any_step_changes_no_figure(spark, tmp_path, monkeypatch, owner, step):
     site = Site(spark, tmp_path)
@@ -188,3 +201,21 @@ def test_an_unreadable_file_adds_nothing_and_can_be_retried(spark, tmp_path):
     assert read_quarantine(spark, site.paths.output_prefix).count() == 0
     (site.raw / "cut.gz").write_bytes(packed)
     assert site.ingest(DAY + 1, "cut.gz", "b.json.gz") == {"cut.gz": [0, 3, 1]}
+
+
+def test_a_file_that_fails_only_when_read_again_stops_the_load(spark, tmp_path, monkeypatch):
+    site = Site(spark, tmp_path)
+    file, away = site.raw / "b.json.gz", tmp_path / "away"
+    load_parsed = ingest.load_parsed
+
+    def lose_cache_and_file(*args):
+        monkeypatch.setattr(ingest, "load_parsed", load_parsed)
+        spark.catalog.clearCache()
+        file.rename(away)
+        return load_parsed(*args)
+
+    monkeypatch.setattr(ingest, "load_parsed", lose_cache_and_file)
+    with pytest.raises(curate.RunFailed, match="b.json.gz"):
+        site.ingest(DAY, *FILES)
+    away.rename(file)
+    assert site.ingest(DAY + 1) == LOADED

@@ -42,8 +42,9 @@ def traffic(seed: int, count: int = 4000) -> list[dict]:
 def test_the_risk_of_a_faulty_release_is_learned(spark):
     predictor = requests.learn_error_risk(events(spark, traffic(1) + ODD_ROWS[:1]))
     scored = values(predictor.apply(events(spark, traffic(2) + ODD_ROWS)), "user_agent", "risk")
-    assert fmean(risk for agent, risk in scored if agent == "app/2.0 (x)") == pytest.approx(0.4, abs=0.06)
-    assert fmean(risk for agent, risk in scored if agent == "app/1.0 (x)") == pytest.approx(0.02, abs=0.015)
+    faulty = fmean(risk for agent, risk in scored if agent == "app/2.0 (x)")
+    sound = fmean(risk for agent, risk in scored if agent == "app/1.0 (x)")
+    assert faulty == pytest.approx(0.4, abs=0.06) and sound == pytest.approx(0.02, abs=0.015)
     assert all(0 <= risk <= 1 for _, risk in scored)
 
 
@@ -51,8 +52,11 @@ def test_the_latency_of_a_route_is_learned_despite_outliers(spark):
     outliers = [event(endpoint="/home", latency_ms=ms) for ms in (2**40, -5, None)]
     predictor = requests.learn_latency(events(spark, traffic(1) + outliers))
     scored = values(predictor.apply(events(spark, traffic(2))), "latency_ms", "expected_ms")
-    assert fmean(abs(math.log1p(actual) - math.log1p(expected)) for actual, expected in scored) < 0.3
-    assert all(0 <= ms < 2**41 for ms in values(predictor.apply(events(spark, ODD_ROWS)), "expected_ms"))
+    misses = [abs(math.log1p(actual) - math.log1p(expected)) for actual, expected in scored]
+    assert fmean(misses) < 0.3
+    assert all(
+        0 <= ms < 2**41 for ms in values(predictor.apply(events(spark, ODD_ROWS)), "expected_ms")
+    )
 
 
 def test_levels_are_learned_from_whole_messages(spark):
@@ -71,7 +75,9 @@ def test_levels_are_learned_from_whole_messages(spark):
     ],
 )
 def test_too_little_to_learn_from_gives_a_constant(spark, learn, with_nothing, with_one_example):
-    for examples, answer in (([], with_nothing), ([event(status=500, level="WARN")], with_one_example)):
+    for examples, answer in (
+        ([], with_nothing), ([event(status=500, level="WARN")], with_one_example)
+    ):
         predictor = learn(events(spark, examples))
         assert values(predictor.apply(events(spark, ODD_ROWS)), predictor.name) == [answer] * 2
 
@@ -93,7 +99,9 @@ def rhythmic_traffic(days: int, seed: int) -> list[dict]:
 
 
 def test_a_forecast_follows_the_daily_rhythm_and_never_sees_the_future(spark):
-    past_and_future = rhythmic_traffic(9, seed=1) + [event(HOUR, service="rare"), event(HOUR, service=None)]
+    past_and_future = rhythmic_traffic(9, seed=1) + [
+        event(HOUR, service="rare"), event(HOUR, service=None)
+    ]
     surprises = [event(8 * DAY) for _ in range(300)] + [event(8 * DAY, service="newcomer")]
 
     def predict(rows):
@@ -103,7 +111,9 @@ def test_a_forecast_follows_the_daily_rhythm_and_never_sees_the_future(spark):
     predicted = predict(past_and_future)
     assert [row[0] for row in predicted] == ["rare"] * 48 + ["shop"] * 48
     assert fmean(abs(expected - actual) for _, _, expected, actual in predicted[48:]) < 4
-    assert [row[2] for row in predict(past_and_future + surprises)] == pytest.approx([r[2] for r in predicted])
+    assert [row[2] for row in predict(past_and_future + surprises)] == pytest.approx(
+        [r[2] for r in predicted]
+    )
 
 
 def test_clients_that_behave_alike_share_a_segment(spark):
@@ -122,7 +132,8 @@ def test_clients_that_behave_alike_share_a_segment(spark):
     ]
     found = values(segments.segment_clients(events(spark, rows + [event(ip="")])), "ip", "segment")
     assignments = {(ip.split("-")[0], segment) for ip, segment in found}
-    assert len(found) == 50 and len(assignments) == len({segment for _, segment in assignments}) == 5
+    assert len(found) == 50
+    assert len(assignments) == len({segment for _, segment in assignments}) == 5
 
 
 def test_a_single_client_gets_a_segment(spark):
@@ -140,7 +151,9 @@ def test_templates_are_recovered_from_their_messages(spark):
     ]
 
     def fill(shape):
-        words = [f"w{random.randrange(10**9):x}" if word == "<*>" else word for word in shape.split()]
+        words = [
+            f"w{random.randrange(10**9):x}" if word == "<*>" else word for word in shape.split()
+        ]
         return " ".join(words)
 
     texts = [fill(shape) for shape in shapes for _ in range(40)]
@@ -151,14 +164,19 @@ def test_templates_are_recovered_from_their_messages(spark):
 
 def test_planted_incidents_are_found_with_their_culprits_and_nothing_else_is(spark):
     outage = (at(4 * DAY + 10 * HOUR), at(4 * DAY + 13 * HOUR))
-    rows = [row for row in rhythmic_traffic(7, seed=2) if not outage[0] <= row["event_time"] < outage[1]]
+    rows = [
+        row for row in rhythmic_traffic(7, seed=2) if not outage[0] <= row["event_time"] < outage[1]
+    ]
     for row in rows:
-        if at(2 * DAY + 9 * HOUR) <= row["event_time"] < at(2 * DAY + 11 * HOUR) and row["endpoint"] == "/b":
+        day, hour = divmod((row["event_time"] - T0).total_seconds() // HOUR, 24)
+        if (day, row["endpoint"]) == (2, "/b") and hour in (9, 10):
             row["status"] = 503
-        if at(5 * DAY + 15 * HOUR) <= row["event_time"] < at(5 * DAY + 16 * HOUR) and row["endpoint"] == "/c":
+        if (day, hour, row["endpoint"]) == (5, 15, "/c"):
             row["latency_ms"] = 5000
     rows += [event(DAY + 3 * HOUR + n, endpoint="/a", ip="guesser", status=401) for n in range(60)]
-    rows += [event(0, service=None), event(0, service="lonely", endpoint=None, ip=None, latency_ms=None)]
+    rows += [
+        event(0, service=None), event(0, service="lonely", endpoint=None, ip=None, latency_ms=None)
+    ]
 
     found = incidents.detect_incidents(events(spark, rows))
 
@@ -176,7 +194,8 @@ def test_sample_traffic_has_the_promised_size_and_shape(spark):
     made = synthetic.synthesize_logs(spark, date(2025, 3, 9), days=2, entries_per_day=110_004)
     rows = made.toArrow().to_pandas()
 
-    assert rows.groupby(["date", "service"]).seq.agg(["min", "max", "nunique"]).values.tolist() == [[0, 21_999, 22_000]] * 10
+    numbering = rows.groupby(["date", "service"]).seq.agg(["min", "max", "nunique"])
+    assert numbering.values.tolist() == [[0, 21_999, 22_000]] * 10
     assert rows.request_id.is_unique and (rows.latency_ms.min(), rows.latency_ms.max()) == (5, 2000)
     assert rows.timestamp.str.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{6}").all()
     assert (rows.timestamp.str[:10] == rows.date.astype(str)).all()
@@ -191,7 +210,8 @@ def test_sample_traffic_has_the_promised_size_and_shape(spark):
     for column, expected in shares.items():
         counts = rows[column].value_counts()
         for value, share in expected.items():
-            assert abs(counts[value] - len(rows) * share) <= 5 * math.sqrt(len(rows) * share * (1 - share))
+            deviation = math.sqrt(len(rows) * share * (1 - share))
+            assert abs(counts[value] - len(rows) * share) <= 5 * deviation
 
 
 def test_sample_traffic_is_repeatable_and_never_leaves_a_service_out(spark):

@@ -25,7 +25,8 @@ def test_an_alarm_keeps_its_state_through_periods_without_samples(spark):
         (at(3600), "OK", 0),
         (at(3900), "ALARM", 5),
     ]
-    assert values(alarms.alarm_episodes(windows), "raised_at", "cleared_at", "alarm_windows", "total") == [
+    episodes = alarms.alarm_episodes(windows)
+    assert values(episodes, "raised_at", "cleared_at", "alarm_windows", "total") == [
         (at(600), at(3600), 2, 3),
         (at(3900), None, 1, 5),
     ]
@@ -34,7 +35,9 @@ def test_an_alarm_keeps_its_state_through_periods_without_samples(spark):
 def test_the_rule_sets_period_and_threshold(spark):
     rule = AlarmRule(period_seconds=3600, threshold=3)
     windows = alarms.threshold_alarms(frame(spark, "metric_samples", SAMPLES), rule)
-    assert values(windows, "window_start", "total", "state") == [(at(0), 3, "OK"), (at(3600), 5, "ALARM")]
+    assert values(windows, "window_start", "total", "state") == [
+        (at(0), 3, "OK"), (at(3600), 5, "ALARM")
+    ]
 
 
 def test_the_feed_holds_each_alert_once(spark, tmp_path):
@@ -42,7 +45,9 @@ def test_the_feed_holds_each_alert_once(spark, tmp_path):
     others = [job_event(10, 2, "failed"), job_event(10, 3, "FAILED", job_name="other")]
     job_events = frame(spark, "job_events", [failure, failure, *others])
     for seen in (2, len(SAMPLES)):
-        feed = publish_alerts(frame(spark, "metric_samples", SAMPLES[:seen]), job_events, str(tmp_path))
+        feed = publish_alerts(
+            frame(spark, "metric_samples", SAMPLES[:seen]), job_events, str(tmp_path)
+        )
     assert values(feed, "alert_time", "kind", "state") == [
         (at(10), "JobFailure", "FAILED"),
         (at(600), "Errors", "ALARM"),
@@ -76,7 +81,8 @@ def test_active_alarms_match_a_brute_force_search(spark):
         active = [
             episode
             for episode in episodes
-            if episode["raised_at"] <= moment and (not episode["cleared_at"] or moment < episode["cleared_at"])
+            if episode["raised_at"] <= moment
+            and (not episode["cleared_at"] or moment < episode["cleared_at"])
         ]
         errors = sum(episode["metric"] == "Errors" for episode in active)
         latest = max((episode["raised_at"] for episode in active), default=None)
@@ -91,7 +97,9 @@ def test_a_run_is_judged_by_its_first_end(spark):
         *(job_event(5, 1, "TIMEOUT"), job_event(5, 1, "SUCCEEDED")),
         *(job_event(1, 3, "SUCCEEDED", source="other"), job_event(1, 4, "FAILED")),
     ]
-    report = runs.run_report(frame(spark, "run_starts", requests), frame(spark, "job_events", job_events))
+    report = runs.run_report(
+        frame(spark, "run_starts", requests), frame(spark, "job_events", job_events)
+    )
     assert values(report, "job_run_id", "outcome", "duration_s") == [
         (1, "TIMEOUT", -1),
         (2, "REFUSED", None),
@@ -104,4 +112,6 @@ def test_concurrency_counts_runs_from_earlier_days_but_not_those_just_ended(spar
     columns = {"job_name": "string", "started_at": "timestamp", "ended_at": "timestamp"}
     rows = ({"job_name": "j", "started_at": at(s), "ended_at": e and at(e)} for s, e in spans)
     daily = runs.daily_concurrency(frame(spark, columns, rows))
-    assert values(daily, "peak_at", "runs_started", "peak_running") == [(at(10), 3, 2), (at(DAY), 2, 3)]
+    assert values(daily, "peak_at", "runs_started", "peak_running") == [
+        (at(10), 3, 2), (at(DAY), 2, 3)
+    ]

@@ -10,6 +10,7 @@ from logkiln.operators import duckdb_sql as operator_sql
 from logkiln.plans import duckdb_sql as plan_sql
 from logkiln.sinks import duckdb_sql as sink_sql
 from tests.awkward_snapshot import awkward_tables, write_snapshot
+from tests.builders import physical_plan
 from tests.oracle import connect, differences
 
 EXPECTED = {
@@ -53,9 +54,9 @@ EXPECTED = {
     "job_run_report": operator_sql.RUN_REPORT,
     "job_concurrency": operator_sql.DAILY_CONCURRENCY,
     "intake_delays": operator_sql.INTAKE_DELAYS,
-    "write_curated": operator_sql.CURATED_IN_ONE_RUN,
     "quarantine_bad_lines": sink_sql.MALFORMED_LINES,
     "quarantine_bad_records": sink_sql.WELL_FORMED_RECORDS,
+    "write_curated": sink_sql.WRITTEN_EVENTS,
     "size_partitions": sink_sql.SIZED_PARTITIONS,
     "skip_empty": sink_sql.EXPORTED_REJECTS,
     "export_ndjson": sink_sql.EXPORTED_RECORDS,
@@ -107,19 +108,30 @@ def snapshot(request, spark, data_root, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def results(spark, snapshot):
-    """Each query's result. Queries this small leave most cores idle, so several run at once."""
+    """Each query's rows and plan. They leave most cores idle, so several run at once."""
+
+    def run(query):
+        result = query(spark, snapshot)
+        return result.toArrow(), physical_plan(result)
+
     with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {
-            name: pool.submit(lambda query=query: query(spark, snapshot).toArrow())
-            for name, query in named_queries().items()
-        }
+        yield {name: pool.submit(run, query) for name, query in named_queries().items()}
 
 
 @pytest.mark.parametrize("name", sorted(EXPECTED))
 def test_query_agrees_with_sql(name, results, snapshot):
-    assert differences(results[name].result(), connect(snapshot), EXPECTED[name]) == ""
+    rows, _ = results[name].result()
+    assert differences(rows, connect(snapshot), EXPECTED[name]) == ""
 
 
 @pytest.mark.parametrize("name", sorted(named_queries().keys() - EXPECTED.keys()))
 def test_query_without_sql_copes_with_the_data(name, results):
-    assert results[name].result().num_columns > 0
+    rows, _ = results[name].result()
+    assert rows.num_columns > 0
+
+
+def test_no_query_pairs_all_rows_or_calls_python_for_each(results):
+    for name, result in results.items():
+        _, plan = result.result()
+        for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+            assert operator not in plan, name

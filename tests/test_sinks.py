@@ -12,7 +12,19 @@ from logkiln.sinks import curated, exports, quarantine
 from logkiln.sinks.alerts import AlertLog
 from logkiln.sources.curated import read_curated
 from logkiln.sources.log_files import read_log_tree, read_logs
-from tests.builders import DAY, HOUR, NOW, at, data_files, event, events, frame, raw_logs, record, values
+from tests.builders import (
+    DAY,
+    HOUR,
+    NOW,
+    at,
+    data_files,
+    event,
+    events,
+    frame,
+    raw_logs,
+    record,
+    values,
+)
 
 
 def line_counts(folder, pattern="*.json.gz") -> list[int]:
@@ -31,7 +43,8 @@ def test_events_are_appended_as_snappy_parquet_by_date_and_hour(spark, tmp_path)
     written = data_files(tmp_path)
     folders = sorted(str(path.parent.relative_to(tmp_path)) for path in written)
     assert folders == ["date=2025-03-08/hour=07", "date=2025-03-09/hour=00"]
-    assert {pq.read_metadata(path).row_group(0).column(0).compression for path in written} == {"SNAPPY"}
+    codecs = {pq.read_metadata(path).row_group(0).column(0).compression for path in written}
+    assert codecs == {"SNAPPY"}
     assert values(read_curated(spark, str(tmp_path))) == values(rows)
 
 
@@ -88,7 +101,8 @@ def test_an_export_changes_no_value(spark, tmp_path, compress, pattern):
 def test_exported_lines_are_compact_and_spell_out_nulls(spark, tmp_path):
     exports.export_ndjson(raw_logs(spark, [{"status": 200}]), str(tmp_path / "out"), compress=False)
     text = "".join(path.read_text() for path in data_files(tmp_path, "*.json"))
-    assert text == json.dumps(dict.fromkeys(LOG_FIELDS) | {"status": 200}, separators=(",", ":")) + "\n"
+    every_field = dict.fromkeys(LOG_FIELDS) | {"status": 200}
+    assert text == json.dumps(every_field, separators=(",", ":")) + "\n"
 
 
 def test_files_roll_over_and_leave_one_remainder_per_folder(spark, tmp_path):

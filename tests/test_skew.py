@@ -91,7 +91,8 @@ def test_components_of_a_long_chain_a_star_and_strays(spark, shuffled_lookups):
     ]
     edges = [{"a": a, "b": b} for group in groups for a, b in group] + [{"a": "loop", "b": "loop"}]
     found = defaultdict(set)
-    for node, component in values(connected_components(frame(spark, {"a": "string", "b": "string"}, edges))):
+    graph = frame(spark, {"a": "string", "b": "string"}, edges)
+    for node, component in values(connected_components(graph)):
         found[component].add(node)
 
     expected = [{node for edge in group for node in edge} for group in groups]

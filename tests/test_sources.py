@@ -18,8 +18,12 @@ def test_each_line_is_blank_well_formed_or_malformed(spark):
     reasons = {
         **dict.fromkeys(["{}", '\t{"Status":"x","extra":{"status":"y"}} ', '{"status":null}']),
         '{"status":2147483647,"latency_ms":9223372036854775807}': None,
-        **dict.fromkeys(['{"status":"200"}', '{"status":2147483648}', '{"status":""}'], "bad_value"),
-        **dict.fromkeys(['{"latency_ms":2.5}', '{"latency_ms":1e3}', '{"status":true}'], "bad_value"),
+        **dict.fromkeys(
+            ['{"status":"200"}', '{"status":2147483648}', '{"status":""}'], "bad_value"
+        ),
+        **dict.fromkeys(
+            ['{"latency_ms":2.5}', '{"latency_ms":1e3}', '{"status":true}'], "bad_value"
+        ),
         **dict.fromkeys(['{"level":"INFO"', '{"a":1,}', '{"a":NaN}'], "broken_json"),
         **dict.fromkeys(["[]", '[{"level":"INFO"}]'], "array"),
         **dict.fromkeys(["42", "null", '"text"', "[boot] up {", "\f", "\r"], "not_an_object"),
@@ -81,12 +85,14 @@ def test_a_tree_is_read_from_a_folder_a_file_or_a_prefix(spark, tree, path, mess
 
 
 def test_records_name_their_object(spark, tree):
-    records = log_files.read_log_tree(spark, f"{tree}/b/raw/service=x/day=12", mirror_root=str(tree))
+    records = log_files.read_log_tree(
+        spark, f"{tree}/b/raw/service=x/day=12", mirror_root=str(tree)
+    )
     assert values(records, "source_file") == ["s3://b/raw/service=x/day=12/two+%20ü.json.gz"]
 
 
 def test_large_gzip_files_are_still_read_exactly_once(spark, tree, monkeypatch):
-    monkeypatch.setattr(log_files, "LARGE_GZIP_BYTES", 10)
+    monkeypatch.setattr(log_files, "LARGE_FILE_BYTES", 10)
     assert values(log_files.read_log_tree(spark, str(tree)), "message") == ["one", "three", "two"]
 
 
@@ -97,6 +103,7 @@ def test_the_unchecked_reader_expands_arrays_and_keeps_broken_lines_as_nulls(spa
 
 def test_listed_files_are_read_and_a_bad_one_affects_only_itself(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(listed_files, "_CHUNK_BYTES", 4)
+    monkeypatch.setattr(listed_files, "LARGE_FILE_BYTES", 28)
     root = tmp_path / "mirror root"
     write_log(root / "b/_a:[1]ü.json", "\ufefffirst line\r", "second", "", "last")
     write_log(root / "b/packed.gz", "packed")
@@ -104,7 +111,9 @@ def test_listed_files_are_read_and_a_bad_one_affects_only_itself(spark, tmp_path
     write_log(tmp_path / "outside.json", "outside")
     (root / "b/cut.gz").write_bytes(gzip.compress(b"line\n" * 1000)[:-12])
     (root / "b/empty.gz").touch()
-    listed = ["b/_a:[1]ü.json", "b/packed.gz", "b/cut.gz", "b/empty.gz", "b/gone.json", "../outside.json"]
+    listed = [
+        "b/_a:[1]ü.json", "b/packed.gz", "b/cut.gz", "b/empty.gz", "b/gone.json", "../outside.json"
+    ]
     listing = frame(spark, {"object_key": "string"}, ({"object_key": key} for key in listed))
 
     read = listed_files.read_listed_files(listing, str(root))

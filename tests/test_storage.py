@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from logkiln.storage import files, scratch
+from logkiln.storage import files, scratch, versioned
 from logkiln.storage.versioned import VersionedTable
 from tests.builders import Crash, crash_once, values
 
@@ -46,6 +46,19 @@ def test_parts_are_replaced_separately(spark, tmp_path):
         table.replace_parts([], spark.range(1), tens)
 
 
+def test_a_writer_removes_only_its_own_outdated_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "VERSIONS_KEPT", 1)
+    tens = F.floor(F.col("id") / 10)
+    VersionedTable(spark, str(tmp_path), COLUMNS).replace_parts([], spark.range(1), tens)
+    table = VersionedTable(spark, str(tmp_path), COLUMNS)
+    table.replace_parts(["0"], spark.range(1, 12, 10), tens)
+    for number in range(2, 6):
+        table.replace_parts(["0"], spark.range(number, number + 1), tens)
+
+    versions = sorted(int(folder.name.split("-")[0]) for folder in (tmp_path / "data").iterdir())
+    assert versions == [1, 2, 5, 6] and values(table.read()) == [5, 11]
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = (VersionedTable(spark, str(tmp_path), COLUMNS) for _ in range(2))
     first.replace(spark.range(1))
