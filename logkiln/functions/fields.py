@@ -43,10 +43,12 @@ def outcome(level: Column, status: Column) -> Column:
     Only a record that is logged as an error and has a server's status is a `server_error`.
     Any other sign of failure makes a `client_error`. Missing values are no sign of anything.
     """
-    at_error_level = F.when(status >= 500, "server_error").otherwise("client_error")
-    otherwise_fine = F.when(level == "WARN", "latency_warning").otherwise("success")
-    below_error_level = F.when(status >= 400, "client_error").otherwise(otherwise_fine)
-    return F.when(level == "ERROR", at_error_level).otherwise(below_error_level)
+    return (
+        F.when((level == "ERROR") & (status >= 500), "server_error")
+        .when((level == "ERROR") | (status >= 400), "client_error")
+        .when(level == "WARN", "latency_warning")
+        .otherwise("success")
+    )
 
 
 def url_path(endpoint: Column | str = "endpoint") -> Column:

@@ -18,9 +18,10 @@ _EPOCH_NUMBER = r"\A[0-9]{10,}\z"
 _LONGEST_EPOCH_SECONDS = 12
 _DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_ZONE = r"Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _PLAIN_TEXT = rf"{_DATE} {_TIME}\z"
-_ISO_WITHOUT_ZONE = rf"{_DATE}[T ]{_TIME}(?:\.[0-9]+)?\z"
-_ISO_WITH_ZONE = rf"{_DATE}[T ]{_TIME}(?:\.[0-9]+)?(?:Z|[+-][0-9]{{2}}:[0-9]{{2}})\z"
+_ISO_TEXT = rf"{_DATE}[T ]{_TIME}(?:\.[0-9]+)?(?:{_ZONE})?\z"
+_DATE_AND_TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 Instant = datetime | Column
 
@@ -77,8 +78,7 @@ def hour_label(time: Column | str) -> Column:
 
 def utc_text(time: Column | str) -> Column:
     """`time` as `yyyy-MM-dd HH:mm:ss` in UTC, without its fraction of a second."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("MICROSECOND", F.unix_seconds(time) * MICROS, epoch).cast("string")
+    return F.timestamp_add("SECOND", F.unix_seconds(time), _zoneless_epoch()).cast("string")
 
 
 def read_epoch_seconds(text: Column, iso: bool = True) -> Column:
@@ -90,18 +90,23 @@ def read_epoch_seconds(text: Column, iso: bool = True) -> Column:
     """
     number = text.try_cast("bigint")
     in_seconds = F.length(text) <= _LONGEST_EPOCH_SECONDS
-    seconds = F.when(
-        text.rlike(_ISO_WITHOUT_ZONE if iso else _PLAIN_TEXT),
-        F.unix_seconds(F.concat(text, F.lit("Z")).try_cast("timestamp")),
-    ).when(
-        text.rlike(_EPOCH_NUMBER),
-        F.when(in_seconds, number).otherwise(F.call_function("div", number, F.lit(1000))),
-    )
-    if iso:
-        seconds = seconds.when(
-            text.rlike(_ISO_WITH_ZONE), F.unix_seconds(text.try_cast("timestamp"))
-        )
-    return seconds
+    from_number = F.when(in_seconds, number).otherwise(F.call_function("div", number, F.lit(1000)))
+    wall_clock = F.substring(text, 1, _DATE_AND_TIME_LENGTH).try_cast("timestamp_ntz")
+    from_text = (wall_clock - _zoneless_epoch()).cast("bigint") - _zone_offset_seconds(text)
+    is_text = text.rlike(_ISO_TEXT if iso else _PLAIN_TEXT)
+    return F.when(is_text, from_text).when(text.rlike(_EPOCH_NUMBER), from_number)
+
+
+def _zone_offset_seconds(text: Column) -> Column:
+    """The `+HH:mm` or `-HH:mm` that a well-formed timestamp ends in, or 0."""
+    sign = F.substring(text, -6, 1)
+    hours, minutes = (F.substring(text, start, 2).try_cast("int") for start in (-5, -2))
+    size = hours * HOUR + minutes * MINUTE
+    return F.when(sign == "+", size).when(sign == "-", -size).otherwise(0)
+
+
+def _zoneless_epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
 def calendar_instant(seconds: Column) -> Column:

@@ -10,6 +10,10 @@ from logkiln.functions import times
 # A service's own rhythm counts as much as the common one once it rests on this many events.
 _BORROWED_EVENTS = 100.0
 
+# An hour is learned from as having at most this many times its usual events, plus a margin.
+_BUSIEST_TIMES_USUAL = 2
+_CHANCE_MARGIN = 10
+
 
 def forecast_hourly_traffic(
     events: DataFrame, start: datetime, cutoff: datetime, hours_ahead: int = 48
@@ -17,14 +21,34 @@ def forecast_hourly_traffic(
     """The `forecast` and `actual` events of each service in the hours that follow `cutoff`.
 
     Only events from `start` up to `cutoff`, both on the hour, shape the forecast. It is a
-    service's level, times a factor for weekends or weekdays, times one for the hour of the day.
+    service's level, times a factor for the hour of the day, times one for weekends or weekdays.
     Quiet services borrow both factors from the traffic of all services.
     """
     first, split = _hour_number(start), _hour_number(cutoff)
     if first >= split:
         raise ValueError("there must be at least an hour to learn from")
-    last = split + hours_ahead - 1
+    hours = _hourly_series(events, first, split, last=split + hours_ahead - 1)
+
+    # A flood in the past is an incident, not a rhythm, so it counts only as a very busy hour.
+    past = F.when(F.col("is_past"), F.col("actual"))
+    usual = F.median(past).over(Window.partitionBy("service", "hour_of_day"))
+    ceiling = _BUSIEST_TIMES_USUAL * usual + _CHANCE_MARGIN
+    fitted = hours.withColumn("observed", F.when(F.col("is_past"), F.least("actual", ceiling)))
+
+    fitted = fitted.withColumn("forecast", F.avg("observed").over(Window.partitionBy("service")))
+    for season in ("hour_of_day", "is_weekend"):
+        fitted = fitted.withColumn("forecast", F.col("forecast") * _seasonal_factor(season))
+    return fitted.where(~F.col("is_past")).select("service", "hour_start", "actual", "forecast")
+
+
+def _hour_number(moment: datetime) -> int:
+    return int(times.as_utc(moment).timestamp()) // times.HOUR
+
+
+def _hourly_series(events: DataFrame, first: int, split: int, last: int) -> DataFrame:
+    """The `actual` count in every hour, silent ones too, of each service seen before `split`."""
     hour = F.col("hour_number")
+    hour_start = F.timestamp_seconds(hour * times.HOUR)
     counts = (
         events.where(
             F.col("service").isNotNull()
@@ -34,48 +58,32 @@ def forecast_hourly_traffic(
         .groupBy("service", times.period_number("event_time", times.HOUR).alias("hour_number"))
         .agg(F.count("*").alias("actual"))
     )
-    series = counts.groupBy("service").agg(
-        F.map_from_entries(F.collect_list(F.struct(hour, "actual"))).alias("by_hour"),
-        F.min(hour).alias("first_active"),
-    )
-    hour_start = F.timestamp_seconds(hour * times.HOUR)
-    grid = (
-        series.where(F.col("first_active") < split)
-        .withColumn("hour_number", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    return (
+        counts.groupBy("service")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct(hour, "actual"))).alias("by_hour"),
+            F.min(hour).alias("first_active"),
+        )
+        .where(F.col("first_active") < split)
+        .withColumn("hour_number", F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(last))))
         .select(
             "service",
             hour_start.alias("hour_start"),
-            F.coalesce(F.col("by_hour")[hour.cast("bigint")], F.lit(0)).alias("actual"),
+            F.coalesce(F.col("by_hour")[hour], F.lit(0)).alias("actual"),
             (hour < split).alias("is_past"),
             (F.weekday(times.utc_date(hour_start)) >= 5).alias("is_weekend"),
             times.utc_hour(hour_start).alias("hour_of_day"),
         )
     )
-    level = F.avg(_past("actual")).over(Window.partitionBy("service"))
-    fitted = grid.withColumn("forecast", level)
-    for season in ("hour_of_day", "is_weekend"):
-        fitted = fitted.withColumn("forecast", F.col("forecast") * _seasonal_factor(season))
-    return fitted.where(~F.col("is_past")).select("service", "hour_start", "actual", "forecast")
-
-
-def _hour_number(moment: datetime) -> int:
-    return int(times.as_utc(moment).timestamp()) // times.HOUR
-
-
-def _past(name: str) -> Column:
-    return F.when(F.col("is_past"), F.col(name))
 
 
 def _seasonal_factor(season: str) -> Column:
     """By how much the past exceeded the forecast so far, in hours of the same season."""
 
-    def totals(*keys: str) -> tuple[Column, Column]:
-        hours = Window.partitionBy(*keys)
-        return tuple(
-            F.coalesce(F.sum(_past(name)).over(hours), F.lit(0)) for name in ("actual", "forecast")
-        )
+    def past_total(name: str, *keys: str) -> Column:
+        total = F.sum(F.when(F.col("is_past"), F.col(name))).over(Window.partitionBy(*keys))
+        return F.coalesce(total, F.lit(0))
 
-    all_actual, all_forecast = totals(season)
-    own_actual, own_forecast = totals("service", season)
-    common = (all_actual + 1) / (all_forecast + 1)
-    return (own_actual + _BORROWED_EVENTS * common) / (own_forecast + _BORROWED_EVENTS)
+    common = (past_total("observed", season) + 1) / (past_total("forecast", season) + 1)
+    observed = past_total("observed", "service", season) + _BORROWED_EVENTS * common
+    return observed / (past_total("forecast", "service", season) + _BORROWED_EVENTS)

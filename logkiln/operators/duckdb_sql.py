@@ -19,7 +19,7 @@ EVENT_COLUMN_LIST = (
 _LEVEL_IS_VALID = "(level IS NULL OR upper(level) IN ('INFO', 'WARN', 'ERROR', 'DEBUG'))"
 _STATUS_IS_VALID = "(status IS NULL OR status BETWEEN 100 AND 599)"
 _CLOCK = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_ISO_TIME = rf"\d{{4}}-\d\d-\d\d[T ]{_CLOCK}(\.\d+)?(Z|[+-]\d\d:\d\d)?"
+_ISO_TIME = rf"\d{{4}}-\d\d-\d\d[T ]{_CLOCK}(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?"
 _PLAIN_TIME = rf"\d{{4}}-\d\d-\d\d {_CLOCK}"
 
 

@@ -38,14 +38,17 @@ def salvage_records(bad_lines: DataFrame) -> DataFrame:
         F.regexp_extract_all("line", F.lit(_OBJECT), 1).alias("members"),
         F.regexp_extract_all("line", F.lit(_OBJECT), 2).alias("closer"),
     )
+    is_wrapped = (~F.col("line").rlike(r"\A\s*\{")).alias("is_wrapped")
     repair = (
         F.when(F.col("closer") == "", "cut_off")
-        .when(~F.col("line").rlike(r"\A\s*\{"), "unwrapped")
+        .when(F.col("is_wrapped"), "unwrapped")
         .otherwise("retyped")
     )
     as_text = F.from_json(F.concat("members", F.lit("}")), ddl(dict.fromkeys(LOG_FIELDS, "string")))
-    records = bad_lines.select(*passed, "line", F.inline(objects)).select(
-        *passed, repair.alias("repair"), F.inline(F.array(as_text))
+    records = (
+        bad_lines.select(*passed, is_wrapped, objects.alias("objects"))
+        .select(*passed, "is_wrapped", F.inline("objects"))
+        .select(*passed, repair.alias("repair"), F.inline(F.array(as_text)))
     )
     status = _number("status")
     has_time = times.calendar_instant(times.read_epoch_seconds(F.col("timestamp"))).isNotNull()

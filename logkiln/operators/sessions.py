@@ -1,8 +1,8 @@
 """Group a client's requests into sessions that long silences separate.
 
 Requests are first summed up per slot of time as long as the allowed silence. No session can end
-inside a slot, so only these summaries need ordering, and a client has at most 48 of them a day
-however many requests it makes.
+inside a slot, so only these summaries need ordering. A day has 48 slots, however many requests a
+client makes in it.
 """
 
 from collections.abc import Sequence

@@ -25,7 +25,17 @@ EVENT_COLUMNS: Columns = {
     "event_time": "timestamp",
     "date": "date",
     "hour": "string",
-    **{name: kind for name, kind in LOG_FIELDS.items() if name != "timestamp"},
+    "level": "string",
+    "service": "string",
+    "endpoint": "string",
+    "method": "string",
+    "status": "int",
+    "message": "string",
+    "latency_ms": "bigint",
+    "request_id": "string",
+    "user_id": "string",
+    "ip": "string",
+    "user_agent": "string",
     "source_file": "string",
     "ingestion_time_utc": "timestamp",
     "event_hash": "string",

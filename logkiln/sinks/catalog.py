@@ -6,7 +6,7 @@ touches a data file.
 """
 
 from collections.abc import Collection
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,13 +83,17 @@ def add_partitions(spark: SparkSession, name: str, hours: Collection[Hour]) -> N
     """Add partitions that a load has just written, without rescanning the folder."""
     for group in batched(sorted(hours), _PARTITIONS_PER_STATEMENT):
         clauses = " ".join(
-            f"PARTITION (date = '{date.fromisoformat(day)}', hour = '{int(hour):02d}')"
-            for day, hour in group
+            f"PARTITION (date = {_quoted(date)}, hour = {_quoted(hour)})" for date, hour in group
         )
         spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {clauses}", {"name": name})
     spark.catalog.refreshTable(name)
 
 
+def _quoted(text: str) -> str:
+    """A SQL string literal. Partition values are one place where Spark takes no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def publish_load(spark: SparkSession, name: str, location: str, hours: Collection[Hour]) -> None:
     """Show the result of a successful load in the table, registering it the first time."""
     if create_table(spark, name, location, EVENT_COLUMNS) and files.exists(spark, location):

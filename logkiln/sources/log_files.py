@@ -35,10 +35,10 @@ _DECIMAL_IN_TEXT_FIELD = (
 
 
 def input_glob(spark: SparkSession, path: str) -> str:
-    """What to read for a path: that file or folder if it exists, else whatever starts with it."""
+    """What to read for a path: that file or folder, else that glob, else all that it begins."""
     if files.exists(spark, path):
         return files.literal_glob(path)
-    return path if path.endswith(("/", "*")) else f"{path}*"
+    return path if "*" in path or path.endswith("/") else files.literal_glob(path) + "*"
 
 
 def read_lines(

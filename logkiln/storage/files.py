@@ -72,10 +72,7 @@ def move_into(spark: SparkSession, source: str, target: str) -> None:
 
 
 class OwnFolder:
-    """A folder that this object makes, under a name that nothing else has, and so may remove.
-
-    It is the only thing in the library that deletes.
-    """
+    """A folder that this object makes, under a name that nothing else has, and so may remove."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
         self.name = f"{label}-{uuid.uuid4().hex}"

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logkiln.functions import times
 from logkiln.functions.fields import has_text, is_denied
 from logkiln.operators.sessions import SESSION_GAP_SECONDS, activity_spans, join_spans
+from logkiln.sources.curated import distinct_dates
 from logkiln.storage.scratch import cached
 from logkiln.storage.versioned import VersionedTable
 from logkiln.streaming.batches import Progress, each_batch_once
@@ -35,19 +36,33 @@ def stream_client_sessions(
 ) -> StreamingQuery:
     """Keep one row per session, open or not. A late event may extend one or bridge two.
 
-    The table is divided by the day on which a session ends. Sessions that ended too long before
-    a batch's earliest event cannot change, so those days are neither read nor rewritten.
+    The table is divided by the day on which a session ends, and a batch rewrites only the days
+    that have a session within reach of its events.
     """
 
     def merge(batch: DataFrame, note: Mapping) -> None:
         denied = F.count_if(is_denied()).alias("denied")
         with cached(activity_spans(batch, ["ip"], gap_seconds, denied)) as fresh:
-            earliest = times.plus_seconds(F.min("session_start"), -gap_seconds)
-            first_day = fresh.agg(times.utc_date(earliest).cast("string")).first()[0]
-            days = [day for day in table.parts if first_day is not None and day >= first_day]
+            days = _days_within_reach(table, fresh, gap_seconds)
             spans = table.read(days).unionByName(fresh)
             sessions = join_spans(spans, "ip", gap_seconds, F.sum("denied").alias("denied"))
             table.replace_parts(days, sessions, times.utc_date("session_end"), note)
 
     needed = events.where(has_text("ip")).select("ip", "event_time", "status")
     return each_batch_once(needed, table, merge, progress)
+
+
+def _days_within_reach(table: VersionedTable, fresh: DataFrame, gap_seconds: int) -> set[str]:
+    """The days that fresh spans come near, and those on which a session that was open then ends."""
+
+    def days_covered(margin: int) -> Column:
+        first = times.utc_date(times.plus_seconds("session_start", -margin))
+        last = times.utc_date(times.plus_seconds("session_end", margin))
+        return F.transform(F.sequence(first, last), lambda day: day.cast("string"))
+
+    near = distinct_dates(fresh.select(F.explode(days_covered(gap_seconds)).alias("date")))
+    later = [day for day in table.parts if near and day > min(near) and day not in near]
+    if not later:
+        return near
+    outlasting = table.read(later).where(F.arrays_overlap(days_covered(0), F.lit(sorted(near))))
+    return near | distinct_dates(outlasting.select(times.utc_date("session_end").alias("date")))

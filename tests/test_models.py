@@ -116,6 +116,12 @@ def test_a_forecast_follows_the_daily_rhythm_and_never_sees_the_future(spark):
     )
 
 
+def test_a_past_flood_is_not_forecast_to_recur(spark):
+    rows = rhythmic_traffic(8, seed=1) + [event(3 * DAY + 2 * HOUR)] * 20_000
+    predicted = forecast.forecast_hourly_traffic(events(spark, rows), T0, at(7 * DAY), 24)
+    assert all(abs(a - b) < 15 for a, b in values(predicted, "forecast", "actual"))
+
+
 def test_clients_that_behave_alike_share_a_segment(spark):
     habits = {
         "probe": [{}] * 200,

@@ -76,9 +76,11 @@ def tree(tmp_path):
         ("b/raw/service=x/day=1/", ["one"]),
         ("b/raw/service=x/day=1/one [1].json", ["one"]),
         ("b/raw/service=x/day=", ["one", "two"]),
+        ("b/raw/service=x/day=1/one [", ["one"]),
+        ("b/raw/*/*/*.json", ["one"]),
     ],
 )
-def test_a_tree_is_read_from_a_folder_a_file_or_a_prefix(spark, tree, path, messages):
+def test_a_tree_is_read_from_a_folder_file_prefix_or_glob(spark, tree, path, messages):
     records = log_files.read_log_tree(spark, f"{tree}/{path}")
     assert set(records.columns) == {"source_file", *LOG_FIELDS}
     assert values(records, "message", "service") == [(message, "shop") for message in messages]
