@@ -41,7 +41,7 @@ _OPTIONS = {
     "table": {"help": f"the table's name in the catalog, such as {catalog.DEFAULT_TABLE}"},
     "as-of": {"type": datetime.fromisoformat, "help": "the time to take as now"},
     "mirror-root": {"help": "a folder with one subfolder per bucket, read in place of s3://"},
-    "resume": {"action": "store_true", "help": "skip what an interrupted attempt has stored"},
+    "resume": {"action": "store_true", "help": "finish an interrupted run, given its --as-of"},
     "per-file": {"action": "store_true", "help": "remove duplicates only within each file"},
     "no-iso-times": {"action": "store_true", "help": "treat ISO 8601 timestamps as unreadable"},
     "notifications": {"help": "Parquet deliveries, with typed `records` or a JSON `body`"},

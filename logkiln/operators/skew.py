@@ -42,9 +42,8 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, in which a key may repeat any number of times, to a `table` of distinct keys.
 
-    The table is computed once and measured. A small one is broadcast; otherwise the busiest keys
-    are salted. Spark's own skew handling is not enough here, because it does not apply to a side
-    that comes straight from an aggregation. Null keys match each other.
+    The table is computed once and measured. A small one is broadcast. With a large one, both sides
+    are shuffled and the busiest keys are salted. The result is the same as that of `join_on`.
     """
     stored = table if isinstance(table, Stored) else store(table, "lookup")
     if (

@@ -5,12 +5,11 @@ A snapshot is never changed. Each query writes to a new folder in the shared scr
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logkiln.functions.keys import object_uri
 from logkiln.operators.queries import OUTPUT_PREFIX
 from logkiln.plans import admission, alerting, maintenance, repair
 from logkiln.schemas import LEDGER_COLUMNS
 from logkiln.sinks.quarantine import quarantine_bad_records
-from logkiln.sources.snapshot import SNAPSHOT_TIME, read_table
+from logkiln.sources.snapshot import SNAPSHOT_TIME, read_table, read_traced_lines
 from logkiln.storage.scratch import scratch_folder
 from logkiln.storage.versioned import VersionedTable
 
@@ -78,8 +77,6 @@ def dedup_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that are salvaged from the malformed raw lines and loaded."""
-    lines = read_table(spark, data_dir, "raw_lines")
     output = scratch_folder(spark, "curated")
-    traced = lines.select(object_uri("object_key").alias("source_file"), "line")
-    quarantine_bad_records(traced, output, run_id=f"{SNAPSHOT_TIME:%Y%m%d}")
+    quarantine_bad_records(read_traced_lines(spark, data_dir), output, f"{SNAPSHOT_TIME:%Y%m%d}")
     return repair.repair_quarantine(spark, output, SNAPSHOT_TIME)

@@ -43,7 +43,8 @@ def roll_files(
 
     A task then holds only whole files, so a writer that starts a new file every
     `records_per_file` leaves a single short one per folder, while all tasks share a busy folder.
-    `identity` names columns that tell rows apart; by default, all of them are hashed.
+    `identity` names columns that tell rows apart, all by default. Rows that agree in them are
+    numbered by one task, so include a line number if there can be very many copies of a row.
     """
     rank = F.col("_rank")
     numbered = running(

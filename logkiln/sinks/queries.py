@@ -6,28 +6,23 @@ A snapshot is never changed. Each query writes to a new folder in the shared scr
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logkiln.functions.keys import object_key_of, object_uri
+from logkiln.functions.keys import object_key_of
 from logkiln.operators import curation, quality
 from logkiln.operators.queries import RECORD
 from logkiln.schemas import LOG_FIELDS, PARTITION_COLUMNS
 from logkiln.sinks import curated, exports, quarantine
 from logkiln.sources import log_files
 from logkiln.sources.curated import read_curated
-from logkiln.sources.snapshot import SNAPSHOT_TIME, read_table
+from logkiln.sources.snapshot import SNAPSHOT_TIME, read_table, read_traced_lines
 from logkiln.storage.scratch import scratch_folder
 
 _RUN_ID = f"{SNAPSHOT_TIME:%Y%m%d}"
 
 
-def _traced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_table(spark, data_dir, "raw_lines")
-    return lines.select(object_uri("object_key").alias("source_file"), "line")
-
-
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine that the raw lines leave: each malformed line with its file and the reason."""
     output = scratch_folder(spark, "curated")
-    quarantine.quarantine_bad_records(_traced_lines(spark, data_dir), output, _RUN_ID)
+    quarantine.quarantine_bad_records(read_traced_lines(spark, data_dir), output, _RUN_ID)
     object_key = object_key_of(F.col("source_file")).alias("object_key")
     return quarantine.read_quarantine(spark, output, _RUN_ID).select(object_key, "line", "reason")
 
@@ -35,7 +30,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that pass on once the malformed raw lines are quarantined."""
     output = scratch_folder(spark, "curated")
-    return quarantine.quarantine_bad_records(_traced_lines(spark, data_dir), output, _RUN_ID)
+    return quarantine.quarantine_bad_records(read_traced_lines(spark, data_dir), output, _RUN_ID)
 
 
 def write_curated(spark: SparkSession, data_dir: str) -> DataFrame:

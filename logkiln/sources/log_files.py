@@ -21,6 +21,9 @@ ANY_FILE_GLOB = "*"
 # file above this size, which is some 100,000 lines of gzip, are spread over all tasks first.
 LARGE_FILE_BYTES = 8 * 1024 * 1024
 
+# How long a stream remembers the files that it has read. By default, it in effect never forgets.
+FILE_MEMORY = "3650d"
+
 _REJECTED_TEXT = "_rejected_text"
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -35,7 +38,7 @@ _DECIMAL_IN_TEXT_FIELD = (
 
 
 def input_glob(spark: SparkSession, path: str) -> str:
-    """What to read for a path: that file or folder, else that glob, else all that it begins."""
+    """What to read for a path, which is a file, a folder, a glob or the start of some paths."""
     if files.exists(spark, path):
         return files.literal_glob(path)
     return path if "*" in path or path.endswith("/") else files.literal_glob(path) + "*"
@@ -58,7 +61,7 @@ def stream_lines(
     path: str,
     mirror_root: str | None = None,
     files_per_batch: int | None = None,
-    remember_files_for: str = "3650d",
+    remember_files_for: str = FILE_MEMORY,
 ) -> DataFrame:
     """Like `read_lines`, for log files as they land. Also gives each file's `modified_at`.
 
@@ -92,7 +95,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Split each non-blank `line` into the log fields, or give the `reason` why it is malformed.
 
     A well-formed line is one JSON object whose `status` and `latency_ms`, if given, are unquoted
-    integers within range. Its `reason` and `line` are null. Other columns pass through.
+    integers within range. Its `reason` and `line` are null, and any text after the object is
+    ignored. Other columns pass through.
     """
     line = F.col("line")
     is_blank = F.ltrim(line, F.lit(" \t")) == ""
@@ -104,6 +108,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     record = F.when(has_float, second_try).otherwise(F.col("_record"))
     # Behind a generator, later filters cannot be pushed down into repeated parses of the line.
     parsed = first_try.select(*lines.columns, F.inline(F.array(record)))
+    # A line of nothing but other white space gives no record, and no error either.
     is_malformed = F.col(_REJECTED_TEXT).isNotNull() | ~line.contains("{")
     return parsed.withColumns(
         {"line": F.when(is_malformed, line), "reason": F.when(is_malformed, _fault(line))}

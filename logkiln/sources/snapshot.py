@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from logkiln import schemas
+from logkiln.functions.keys import object_uri
 from logkiln.storage import files
 
 SNAPSHOT_TIME = datetime(2025, 3, 17, tzinfo=UTC)
@@ -38,3 +39,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     columns = TABLES[name]
     path = files.join(data_dir, f"{name}.parquet")
     return spark.read.schema(schemas.ddl(columns)).parquet(path).select(*columns)
+
+
+def read_traced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A snapshot's raw lines as a reader of files would give them: `source_file` and `line`."""
+    lines = read_table(spark, data_dir, "raw_lines")
+    return lines.select(object_uri("object_key").alias("source_file"), "line")

@@ -90,6 +90,8 @@ def test_a_resumed_run_completes_a_half_committed_write(spark, tmp_path, raw, ou
     assert curate.curate_files(spark, raw, out, "run", NOW, resume=True).rows_written == 1
     assert stored_times(spark, out) == [at(0), at(HOUR), NOW]
     assert read_quarantine(spark, out).count() == 2
+    with pytest.raises(ValueError, match="as_of"):
+        curate.curate_files(spark, raw, out, "run", resume=True)
 
 
 def test_a_backlog_keeps_duplicates_across_files_and_late_rows_go_to_their_hour(

@@ -203,18 +203,24 @@ def test_an_unreadable_file_adds_nothing_and_can_be_retried(spark, tmp_path):
     assert site.ingest(DAY + 1, "cut.gz", "b.json.gz") == {"cut.gz": [0, 3, 1]}
 
 
-def test_a_file_that_fails_only_when_read_again_stops_the_load(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    ("owner", "step"),
+    [(ingest, "load_parsed"), (curate, "write_quarantine"), (curate, "write_curated")],
+)
+def test_a_file_that_fails_only_when_read_again_stops_the_load(
+    spark, tmp_path, monkeypatch, owner, step
+):
     site = Site(spark, tmp_path)
     file, away = site.raw / "b.json.gz", tmp_path / "away"
-    load_parsed = ingest.load_parsed
+    original = getattr(owner, step)
 
     def lose_cache_and_file(*args):
-        monkeypatch.setattr(ingest, "load_parsed", load_parsed)
+        monkeypatch.setattr(owner, step, original)
         spark.catalog.clearCache()
         file.rename(away)
-        return load_parsed(*args)
+        return original(*args)
 
-    monkeypatch.setattr(ingest, "load_parsed", lose_cache_and_file)
+    monkeypatch.setattr(owner, step, lose_cache_and_file)
     with pytest.raises(curate.RunFailed, match="b.json.gz"):
         site.ingest(DAY, *FILES)
     away.rename(file)

@@ -196,6 +196,18 @@ def test_planted_incidents_are_found_with_their_culprits_and_nothing_else_is(spa
     assert values(found.where("signal = 'denials'"), "top_client") == ["guesser"]
 
 
+def test_weighted_categories_follow_the_row_and_not_its_neighbours(spark):
+    weights = {"level": synthetic.LEVEL_SHARES, "only": {"this": 1}}
+
+    def assign(count, partitions):
+        rows = spark.range(count, numPartitions=partitions)
+        return values(synthetic.assign_weighted(rows, ["id"], weights))
+
+    assigned = assign(10_000, 3)
+    assert assigned[:100] == assign(100, 1) and {row[2] for row in assigned} == {"this"}
+    assert fmean(row[1] == "INFO" for row in assigned) == pytest.approx(0.7, abs=0.02)
+
+
 def test_sample_traffic_has_the_promised_size_and_shape(spark):
     made = synthetic.synthesize_logs(spark, date(2025, 3, 9), days=2, entries_per_day=110_004)
     rows = made.toArrow().to_pandas()

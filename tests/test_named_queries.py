@@ -6,6 +6,7 @@ import pytest
 
 from logkiln.analytics import duckdb_sql as analytics_sql
 from logkiln.cli import named_queries
+from logkiln.models import duckdb_sql as model_sql
 from logkiln.operators import duckdb_sql as operator_sql
 from logkiln.plans import duckdb_sql as plan_sql
 from logkiln.sinks import duckdb_sql as sink_sql
@@ -97,6 +98,15 @@ EXPECTED = {
     "late_partition_appends": analytics_sql.LATE_APPENDS,
 }
 
+# For these queries, SQL states all but the last column, which is the prediction.
+EXPECTED_BESIDE_PREDICTION = {
+    "predict_server_errors": model_sql.LATER_OUTCOMES,
+    "predict_latency": model_sql.LATER_LATENCIES,
+    "infer_missing_levels": model_sql.LEVELS_NOT_LEARNED_FROM,
+    "forecast_hourly_traffic": model_sql.ACTUAL_HOURLY_TRAFFIC,
+    "cluster_clients": model_sql.CLIENT_PROFILES,
+}
+
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def snapshot(request, spark, data_root, tmp_path_factory) -> str:
@@ -124,13 +134,23 @@ def test_query_agrees_with_sql(name, results, snapshot):
     assert differences(rows, connect(snapshot), EXPECTED[name]) == ""
 
 
-@pytest.mark.parametrize("name", sorted(named_queries().keys() - EXPECTED.keys()))
-def test_query_without_sql_copes_with_the_data(name, results):
+@pytest.mark.parametrize("name", sorted(EXPECTED_BESIDE_PREDICTION))
+def test_the_right_rows_get_a_prediction(name, results, snapshot):
     rows, _ = results[name].result()
-    assert rows.num_columns > 0
+    *known, prediction = rows.column_names
+    sql = EXPECTED_BESIDE_PREDICTION[name]
+    assert differences(rows.select(known), connect(snapshot), sql) == ""
+    assert not rows[prediction].to_pandas().isna().any()
+
+
+def test_templates_account_for_every_line(results, snapshot):
+    templates, _ = results["mine_message_templates"].result()
+    messages = connect(snapshot).sql("SELECT coalesce(message, '') FROM log_history").fetchall()
+    lines = sum(bool(line.strip()) for (message,) in messages for line in message.split("\n"))
+    assert sum(templates["lines"].to_pylist()) == lines
 
 
-def test_no_query_pairs_all_rows_or_calls_python_for_each(results):
+def test_every_query_runs_without_pairing_all_rows_or_calling_python_for_each(results):
     for name, result in results.items():
         _, plan = result.result()
         for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
