@@ -44,10 +44,15 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
-    """Each node's `leader`: whichever of it and its neighbours comes first in this step's order."""
+    """Each node's `leader`: whichever of it and its neighbours comes first in this step's order.
+
+    The first order is that of the nodes themselves, which settles at once any group whose members
+    are all linked to the least of them.
+    """
 
     def ranked(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), node).alias("rank"), F.col(node).alias("node"))
+        rank = F.xxhash64(F.lit(step), node) if step else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(node).alias("node"))
 
     better_end = F.least(ranked("a"), ranked("b")).alias("candidate")
     return (
