@@ -90,6 +90,14 @@ def flag_contaminated(
     )
 
 
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
+    """The rows, with all their columns, that `flag_contaminated` would not flag."""
+    found = find_benchmark_items(docs, items, matching).select("doc_id").distinct()
+    return lookup(docs, found, ["doc_id"], "left_anti")
+
+
 def simhashes(shingles: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """The fingerprint, as eight bytes, of the `length` shingles from each of the sorted starts."""
     fresh = np.maximum(starts, np.concatenate([[0], starts + length])[:-1])

@@ -3,13 +3,20 @@
 from collections.abc import Sequence
 from itertools import cycle, islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.llm.contamination import flag_contaminated
+from logkiln.llm.language import identify_language, train_language_model
+from logkiln.llm.lempel_ziv import remove_repeated_words
+from logkiln.llm.main_text import extract_main_text
 from logkiln.llm.mixing import Source, mix_sources
+from logkiln.llm.near_duplicates import group_near_duplicates
 from logkiln.llm.personal_data import BASE_DETECTORS, find_personal_data
 from logkiln.llm.quality import judge_quality
+from logkiln.llm.suffix_sort import remove_repeated_bytes
+from logkiln.llm.url_rules import ALLOW, BLOCK, judge_urls
 from logkiln.storage import files
 
 # The standard mix: sources weigh 3, 1 and 2 in turn, and give half as many words again as there
@@ -18,6 +25,15 @@ MIX_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MIX_REPEATS = 2
 
+# The standard crawl policy, as host, start of the path and verdict.
+URL_RULES = (
+    ("org", "/", ALLOW),
+    ("example.org", "/es/", BLOCK),
+    ("example.org", "/en/1", BLOCK),
+    ("com", "/fr/", ALLOW),
+    ("com", "/de/", BLOCK),
+)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -33,6 +49,47 @@ def standard_mix(docs: DataFrame) -> DataFrame:
     return mix_sources(docs, in_turn, MIX_SHARE, MIX_REPEATS)
 
 
+def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 35-word passages that occur twice."""
+    cleaned = remove_repeated_words(read_corpus_table(spark, data_dir, "documents"))
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier one has."""
+    cleaned = remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents"))
+    spans = F.size("spans").cast("long").alias("n_spans")
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", spans, digest)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, by a Jaccard similarity of 0.75 between five-word shingles."""
+    return group_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article on each page, without what surrounds it."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"), keep=["page_id", "url"])
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, by a model from which a fifth of them is held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+    predicted = identify_language(docs, train_language_model(docs.where(~held_out)), keep=["doc_id"])
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the standard crawl policy allows each page, and by which rule."""
+    rules = spark.createDataFrame(pa.table([*map(list, zip(*URL_RULES))], ["host", "path", "verdict"]))
+    judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: counts and a digest of the base kinds, and all spans."""
 
