@@ -90,3 +90,11 @@ def base_personal_data(text: str | None) -> list[tuple[str, int, int]]:
         for match in re.finditer(pattern, text or "")
         if is_valid(match[0])
     ]
+
+
+def best_window_similarity(text: str, item: str) -> float:
+    words, wanted = words_of(text), words_of(item)
+    width = min(5, len(wanted))
+    shingles = Counter(windows_of(wanted, width))
+    windows = (Counter(windows_of(each, width)) for each in windows_of(words, min(len(words), len(wanted))))
+    return max((window & shingles).total() / (window | shingles).total() for window in windows)
