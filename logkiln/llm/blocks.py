@@ -1,13 +1,11 @@
-"""Corpus-wide counting in blocks of documents, which exchange packed arrays instead of rows.
+"""Documents in blocks of bounded size, and counting their keys across the whole corpus.
 
-A corpus has a key for nearly every word, far too many to shuffle one row each. So documents are
-dealt into blocks, and a task sends all that its block has for one destination as one parcel. A key
-counts once per parcel, however common it is. A block depends only on its rows, so a task that is
-run again sends the same parcels.
+A block sends each of its keys once, however common it is. It depends only on its rows, so a task
+that is run again sends the same records, and answers can refer to places within a block.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,29 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from logkiln.llm.arrays import as_texts, bytes_of, offsets_of, run_bounds
+from logkiln.llm.exchange import PARCELS, Exchange, Mail, at_each_node, records_of
 
 BLOCK_BYTES = 4 * 1024 * 1024
 _BYTES_PER_ROW = 64
 
-PARCELS = pa.schema(
-    [("to", pa.int32()), ("sender", pa.int32()), ("count", pa.int32())]
-    + [("size", pa.int64()), ("content", pa.binary())]
-)
-
 _TALLY = np.dtype([("key", np.uint32), ("count", np.uint32)])
 _TOTAL = np.dtype([("count", np.uint32)])
 
 
-@dataclass(frozen=True)
-class Parcels:
-    """Unpacked parcels: their records, who sent each, and the text that came with each, if any."""
-
-    records: np.ndarray
-    senders: np.ndarray
-    texts: pa.Array | None
-
-
 @dataclass(frozen=True)
 class Block:
     """The documents of one block, always in the same order."""
@@ -49,7 +33,10 @@ class Block:
 
 
 class Blocks:
-    """The `doc_id` and `text` of some documents, dealt into `count` blocks of bounded size."""
+    """The `doc_id` and `text` of some documents, dealt into `count` blocks.
+
+    Keys are dealt into as many buckets. Spark shuffles the texts once for all steps of a query.
+    """
 
     def __init__(self, docs: DataFrame) -> None:
         text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
@@ -63,52 +50,57 @@ class Blocks:
             text.alias("text"),
         )
 
-    def each(self, work: Callable[[Block], pa.Table], schema: pa.Schema) -> DataFrame:
-        """The rows that `work` makes of each block."""
-        return self._rows.groupBy("block").applyInArrow(
-            lambda rows: work(_read_block(rows)), from_arrow_schema(schema)
-        )
-
     def deliver(
-        self, parcels: DataFrame, work: Callable[[Block, pa.Table], pa.Table], schema: pa.Schema
+        self,
+        exchange: Exchange,
+        parcels: DataFrame,
+        work: Callable[[Block, Mail], pa.Table],
+        schema: pa.Schema,
     ) -> DataFrame:
-        """The rows that `work` makes of each block together with the parcels sent to it."""
-        both = self._rows.groupBy("block").cogroup(parcels.groupBy("to"))
+        """The rows that `work` makes of each block together with the mail sent to it."""
+        both = self._rows.groupBy("block").cogroup(exchange.route(parcels).groupBy("node"))
         return both.applyInArrow(
-            lambda rows, received: work(_read_block(rows), received), from_arrow_schema(schema)
+            lambda rows, received: work(_read_block(rows), exchange.receive(received)),
+            from_arrow_schema(schema),
         )
 
-    def count_keys(self, keys_of: Callable[[Block], np.ndarray]) -> DataFrame:
-        """Parcels that tell each block how often its 64-bit keys occur in the whole corpus.
+    def with_counts(
+        self,
+        keys_of: Callable[[Block], np.ndarray],
+        work: Callable[[Block, np.ndarray], pa.Table],
+        schema: pa.Schema,
+    ) -> DataFrame:
+        """The rows that `work` makes of each block, given how common its keys are in the corpus.
 
-        Read them with `corpus_counts`. Within a bucket only 32 bits of a key are compared, so a
-        count may be too high, by the same amount in every block, but never too low.
+        `work` gets a count for each distinct one of the block's 64-bit keys, from the least; see
+        `counts_of`. Within a bucket only 32 bits of a key are compared, so a count may be too
+        high, by the same amount in every block, but never too low.
         """
         buckets = self.count
+        tallies, totals = Exchange(buckets, _TALLY), Exchange(buckets, _TOTAL)
 
-        def send(block: Block) -> pa.Table:
+        def tally(rows: pa.Table) -> pa.Table:
+            block = _read_block(rows)
             keys, counts = np.unique(keys_of(block), return_counts=True)
-            return pack(records_of(_TALLY, keys, counts), bucket_of(keys, buckets), block.number)
+            records = records_of(_TALLY, keys, counts)
+            return tallies.send(block.number, bucket_of(keys, buckets), records)
 
         def add_up(bucket: int, received: pa.Table) -> pa.Table:
-            parcels = unpack(received, _TALLY)
-            kind = np.unique(parcels.records["key"], return_inverse=True)[1]
-            totals = np.minimum(np.bincount(kind, parcels.records["count"]), 2**32 - 1)
-            return pack(records_of(_TOTAL, totals[kind]), parcels.senders, bucket)
+            mail = tallies.receive(received)
+            kind = np.unique(mail.records["key"], return_inverse=True)[1]
+            counts = np.minimum(np.bincount(kind, mail.records["count"]), 2**32 - 1)
+            return totals.send(bucket, mail.senders, records_of(_TOTAL, counts[kind]))
 
-        return in_buckets(self.each(send, PARCELS), add_up)
+        def answered(block: Block, mail: Mail) -> pa.Table:
+            return work(block, mail.records["count"][np.argsort(mail.senders, kind="stable")])
 
+        sent = self._rows.groupBy("block").applyInArrow(tally, from_arrow_schema(PARCELS))
+        return self.deliver(totals, at_each_node(tallies.route(sent), add_up), answered, schema)
 
-def in_buckets(parcels: DataFrame, work: Callable[[int, pa.Table], pa.Table]) -> DataFrame:
-    """The parcels that `work` sends in answer to those of each bucket."""
-    return parcels.groupBy("to").applyInArrow(
-        lambda received: work(received["to"][0].as_py(), received), from_arrow_schema(PARCELS)
-    )
 
-
-def corpus_counts(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
-    """How often each key of a block occurs in the corpus. Answers follow the order of the keys."""
-    return unpack(answers, _TOTAL).records["count"][np.unique(keys, return_inverse=True)[1]]
+def counts_of(keys: np.ndarray, distinct_counts: np.ndarray) -> np.ndarray:
+    """The count of each of a block's keys, given those of its distinct keys."""
+    return distinct_counts[np.unique(keys, return_inverse=True)[1]]
 
 
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -116,54 +108,7 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
 
 
-def records_of(layout: np.dtype, *columns: np.ndarray) -> np.ndarray:
-    """A structured array with the given columns, cut to the widths of their fields."""
-    records = np.empty(len(columns[0]), layout)
-    for name, column in zip(layout.names, columns, strict=True):
-        records[name] = column
-    return records
-
-
-def pack(records: np.ndarray, to: np.ndarray, sender: int, texts: pa.Array | None = None) -> pa.Table:
-    """One compressed parcel per destination, with the records in order and a text for each."""
-    order = np.argsort(to, kind="stable")
-    columns = [records[name][order] for name in records.dtype.names]
-    if texts is not None:
-        data, offsets = bytes_of(texts.take(order))
-        columns.append(np.diff(offsets).astype(np.uint32))
-    bounds, codec = run_bounds(to[order]), pa.Codec("zstd")
-    sizes, contents = [], []
-    for first, end in zip(bounds.tolist(), bounds[1:].tolist()):
-        pieces = [column[first:end] for column in columns]
-        if texts is not None:
-            pieces.append(data[offsets[first] : offsets[end]])
-        content = b"".join(piece.tobytes() for piece in pieces)
-        sizes.append(len(content))
-        contents.append(codec.compress(content, asbytes=True))
-    senders = np.full(len(sizes), sender)
-    return pa.table([to[order][bounds[:-1]], senders, np.diff(bounds), sizes, contents], PARCELS.names).cast(PARCELS)
-
-
-def unpack(parcels: pa.Table, layout: np.dtype, with_texts: bool = False) -> Parcels:
-    """The content of some parcels, in the order of their senders."""
-    parcels, codec = parcels.sort_by("sender"), pa.Codec("zstd")
-    fields = [layout[name] for name in layout.names] + [np.dtype(np.uint32)] * with_texts
-    pieces: Sequence[list[bytes]] = [[] for _ in range(len(fields) + 1)]
-    for parcel in parcels.select(["count", "size", "content"]).to_pylist():
-        content, at = memoryview(codec.decompress(parcel["content"], parcel["size"])), 0
-        for field, column in zip(fields, pieces):
-            column.append(content[at : (at := at + parcel["count"] * field.itemsize)])
-        pieces[-1].append(content[at:])
-    columns = [
-        np.frombuffer(b"".join(column), field) for field, column in zip([*fields, np.uint8], pieces)
-    ]
-    return Parcels(
-        records=records_of(layout, *columns[: len(layout)]),
-        senders=np.repeat(parcels["sender"].to_numpy(), parcels["count"].to_numpy()),
-        texts=as_texts(columns[-1], offsets_of(columns[-2])) if with_texts else None,
-    )
-
-
 def _read_block(rows: pa.Table) -> Block:
     rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return Block(rows["block"][0].as_py(), rows["doc_id"].combine_chunks(), rows["text"].combine_chunks())
+    ids, texts = (rows[name].combine_chunks() for name in ("doc_id", "text"))
+    return Block(rows["block"][0].as_py(), ids, texts)

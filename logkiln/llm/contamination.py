@@ -128,7 +128,8 @@ class HammingIndex:
         slots = ((queries + 256 * np.arange(8))[:, :, None] ^ self._flips).ravel()
         probe, place = expand(self._offsets[slots + 1] - self._offsets[slots])
         seen = np.zeros((len(queries), len(self._fingerprints)), bool)
-        seen[probe // (8 * len(self._flips)), self._entries[self._offsets[slots[probe]] + place]] = True
+        entries = self._entries[self._offsets[slots[probe]] + place]
+        seen[probe // (8 * len(self._flips)), entries] = True
         query, entry = np.nonzero(seen)
         distance = _BITS_SET[queries[query] ^ self._fingerprints[entry]].sum(axis=1)
         order = np.argsort(distance, kind="stable")[: np.count_nonzero(distance <= self._radius)]
@@ -142,7 +143,9 @@ class _ItemsOfOneSize:
         self.shingles, self._ids, self._matching = shingles, ids, matching
         self._length = shingles.shape[1]
         starts = self._length * np.arange(len(ids))
-        self._index = HammingIndex(simhashes(shingles.ravel(), starts, self._length), matching.radius)
+        self._index = HammingIndex(
+            simhashes(shingles.ravel(), starts, self._length), matching.radius
+        )
         self.least_shared = max(1, math.floor(matching.min_similarity * self._length))
 
     def matches(self, shingles: np.ndarray, known: np.ndarray) -> list[dict]:

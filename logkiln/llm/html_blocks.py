@@ -44,9 +44,9 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disqus footer header login masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
-    "share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "complementary consent contentinfo cookie cookies copyright disqus footer header login "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
+    "replies reply share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 # A name that starts with one of these words describes a layout, as in `has-sidebar`.
@@ -91,7 +91,9 @@ def text_blocks(page: str) -> list[TextBlock]:
         if words := "".join(text for text, _ in pieces).split():
             linked = sum(len(text.split()) for text, context in pieces if context.link)
             context = max(pieces, key=lambda each: len(each[0].strip()))[1]
-            blocks.append(TextBlock(" ".join(words), len(words), min(linked / len(words), 1), context))
+            blocks.append(
+                TextBlock(" ".join(words), len(words), min(linked / len(words), 1), context)
+            )
         pieces = []
     return blocks
 

@@ -80,10 +80,16 @@ def train_language_model(
     parts = sample.select("lang", "text").repartition(_SOLVING_TASKS, "text")
     equations = np.zeros((len(basis), len(basis) + len(languages)))
     for part in parts.mapInArrow(sums, "landmark long, sums array<double>").toArrow().to_batches():
-        np.add.at(equations, part["landmark"].to_numpy(), part["sums"].flatten().to_numpy().reshape(-1, equations.shape[1]))
+        np.add.at(
+            equations,
+            part["landmark"].to_numpy(),
+            part["sums"].flatten().to_numpy().reshape(-1, equations.shape[1]),
+        )
     gram, targets = np.hsplit(equations, [len(basis)])
     penalty = ridge * (basis @ basis.T + 1e-4 * np.eye(len(basis)))
-    return LanguageModel(languages, basis.T @ np.linalg.solve(gram + penalty, targets).astype(np.float32))
+    return LanguageModel(
+        languages, basis.T @ np.linalg.solve(gram + penalty, targets).astype(np.float32)
+    )
 
 
 def identify_language(
@@ -98,7 +104,9 @@ def identify_language(
     names = np.array([*model.languages, UNDETERMINED], object)
 
     def predict(texts: pa.Array) -> dict[str, np.ndarray]:
-        known = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
+        known = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(
+            zero_copy_only=False
+        )
         if not model.languages:
             return {"lang_pred": names[[-1] * len(texts)], "score": np.zeros(len(texts))}
         votes, chars = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
@@ -106,7 +114,9 @@ def identify_language(
             np.add.at(votes, owner, presence @ model.weights * scale * length[:, None])
             np.add.at(chars, owner, length)
         score = np.clip(votes.max(axis=1) / np.maximum(chars, 1), 0, 1).round(5)
-        return {"lang_pred": names[np.where(known, votes.argmax(axis=1), -1)], "score": score * known}
+        return {
+            "lang_pred": names[np.where(known, votes.argmax(axis=1), -1)], "score": score * known
+        }
 
     return add_measures(docs, F.make_valid_utf8("text"), predict, _PREDICTED, keep)
 
@@ -124,7 +134,7 @@ def _sample(rows: DataFrame, docs_per_language: int) -> DataFrame:
 
 
 def _pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Batches of pieces: the text and length of each, the n-grams it has, and one over their norm."""
+    """Batches of pieces: the text, length and n-grams of each, and one over their norm."""
     lowered = pc.utf8_lower(texts.fill_null(""))
     chars = np.frombuffer("".join(lowered.to_pylist()).encode("utf-32-le"), np.uint32)
     sizes = pc.utf8_length(lowered).to_numpy().astype(np.int64)

@@ -12,7 +12,9 @@ from logkiln.llm.frames import add_measures
 from logkiln.llm.html_blocks import block_features, text_blocks
 from logkiln.llm.page_examples import labelled_pages
 
-_EXTRACTED = pa.schema([("text", pa.string()), ("n_blocks", pa.int64()), ("n_kept_blocks", pa.int64())])
+_EXTRACTED = pa.schema(
+    [("text", pa.string()), ("n_blocks", pa.int64()), ("n_kept_blocks", pa.int64())]
+)
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,9 @@ def _grow(features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -
         return leaf
     threshold = float(values[row : row + 2, feature].mean())
     above = features[:, feature] > threshold
-    low, high = (_grow(features[side], labels[side], depth - 1, min_leaf) for side in (~above, above))
+    low, high = (
+        _grow(features[side], labels[side], depth - 1, min_leaf) for side in (~above, above)
+    )
     if not low.branches and low == high:
         return low
     return Tree(leaf.keeps, int(feature), threshold, (low, high))

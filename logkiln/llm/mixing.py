@@ -59,7 +59,9 @@ def mix_sources(
     listed = weights(sources) if callable(weights) else [weights.get(each, 0) for each in sources]
     targets = share_out(sizes, dict(zip(sources, listed)), share, max_repeats)
     rounds = {each: divmod(targets[each], sizes[each] or 1) for each in sources}
-    thresholds = _thresholds(sized, {each: float(rest) for each, (_, rest) in rounds.items() if rest})
+    thresholds = _thresholds(
+        sized, {each: float(rest) for each, (_, rest) in rounds.items() if rest}
+    )
 
     plan = _by_source(
         docs,
@@ -125,7 +127,9 @@ def _thresholds(sized: DataFrame, missing: Mapping[Source, float]) -> dict[Sourc
     return thresholds
 
 
-def _boundary_buckets(sized: DataFrame, searches: Mapping[Source, _Search], shift: int) -> DataFrame:
+def _boundary_buckets(
+    sized: DataFrame, searches: Mapping[Source, _Search], shift: int
+) -> DataFrame:
     """One row for each search: the finer bucket in which its missing words run out."""
     sought = _by_source(
         sized,
@@ -137,7 +141,9 @@ def _boundary_buckets(sized: DataFrame, searches: Mapping[Source, _Search], shif
         join_on(sized, F.broadcast(sought), ["source"], "inner")
         .where(F.shiftright("draw", shift + _BUCKET_BITS) == F.col("parent"))
         .groupBy("source", "missing", F.shiftright("draw", shift).alias("prefix"))
-        .agg(F.sum("size").alias("words"), F.min("draw").alias("least"), F.max("draw").alias("most"))
+        .agg(
+            F.sum("size").alias("words"), F.min("draw").alias("least"), F.max("draw").alias("most")
+        )
     )
     so_far = F.sum("words").over(Window.partitionBy("source").orderBy("prefix"))
     remaining = histogram.withColumn("missing", F.col("missing") - (so_far - F.col("words")))

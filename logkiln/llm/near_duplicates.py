@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.llm.arrays import offsets_of, rolling_hashes, run_bounds, scramble
-from logkiln.llm.blocks import Block, Blocks, corpus_counts
+from logkiln.llm.blocks import Block, Blocks, counts_of
 from logkiln.llm.count_tree import CountTree, count_vectors
 from logkiln.llm.frames import store_step
 from logkiln.llm.words import LOWER_CASE, split_words
@@ -67,14 +67,19 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     Rows with the same id are always in one group. A row with a null id has no links and a null
     group. Columns other than `doc_id` and `text` are ignored.
     """
-    blocks = Blocks(docs)
-    counts = blocks.count_keys(lambda block: np.concatenate(_shingle_sets(block, similarity)))
-    profiled = blocks.deliver(counts, lambda block, answers: _profile(block, answers, similarity), _PROFILE)
+    profiled = Blocks(docs).with_counts(
+        lambda block: np.concatenate(_shingle_sets(block, similarity)),
+        lambda block, counts: _profile(block, counts, similarity),
+        _PROFILE,
+    )
     profiles = store_step(profiled, "profiles").rows
     candidates = profiles.where(F.col("shingles").isNotNull() & F.col("doc_id").isNotNull())
 
     on_pages = candidates.select(
-        F.explode("pages").alias("tile"), F.lit(0).alias("side"), F.col("doc_id").alias("group"), "shingles"
+        F.explode("pages").alias("tile"),
+        F.lit(0).alias("side"),
+        F.col("doc_id").alias("group"),
+        "shingles",
     )
     families = _groups(_join_tiles(on_pages, similarity.percent))
     across = _join_tiles(_tiles_across_pages(candidates, families), similarity.percent)
@@ -82,7 +87,9 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     groups = _groups(known.unionByName(across))
 
     grouped = lookup(profiles.select("doc_id", "n_shingles"), groups, ["doc_id"])
-    return grouped.select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
+    return grouped.select(
+        "doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id")
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -97,7 +104,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         .agg(F.count("*").alias("rows"), F.min("component_id").alias("least"))
     )
     leads = F.col("doc_id") == F.col("least")
-    dropped = store_step(per_id.where(~leads | (F.col("rows") > 1)).select("doc_id", leads.alias("leads")), "dropped")
+    dropped = store_step(
+        per_id.where(~leads | (F.col("rows") > 1)).select("doc_id", leads.alias("leads")), "dropped"
+    )
     kept = lookup(docs, dropped.select("doc_id"), ["doc_id"], "left_anti")
     repeated_ids = dropped.rows.where("leads").select("doc_id")
     if repeated_ids.isEmpty():
@@ -121,14 +130,14 @@ def _shingle_sets(block: Block, similarity: Similarity) -> list[np.ndarray]:
     return sets
 
 
-def _profile(block: Block, answers: pa.Table, similarity: Similarity) -> pa.Table:
+def _profile(block: Block, distinct_counts: np.ndarray, similarity: Similarity) -> pa.Table:
     """A row for each document. Only one that may have a partner gets more than its size.
 
     Of two similar sets, the `prefix` of the larger has a shingle in common with the `n_leading`
     first of the smaller's. Shingles that no other document has are left out of both.
     """
     sets, percent = _shingle_sets(block, similarity), similarity.percent
-    all_counts = corpus_counts(np.concatenate(sets), answers)
+    all_counts = counts_of(np.concatenate(sets), distinct_counts)
     bounds = offsets_of([len(shingles) for shingles in sets])
     unshared = np.diff(offsets_of(all_counts == 1)[bounds]).tolist()
     rows = []
@@ -157,7 +166,9 @@ def _pages(doc_id: int, core: np.ndarray, counts: np.ndarray, size: int) -> Iter
         members = int(counts[family])
         full_pages = max(members * size // PAGE_SHINGLES, members // PAGE_DOCUMENTS)
         draw = scramble(scramble(np.array([doc_id])) + np.uint64(filing))
-        yield int((ranks[[family]] + draw % np.uint64(2 ** full_pages.bit_length())).view(np.int64)[0])
+        yield int(
+            (ranks[[family]] + draw % np.uint64(2 ** full_pages.bit_length())).view(np.int64)[0]
+        )
         if members < LARGE_GROUP:
             return
 
@@ -178,7 +189,14 @@ def _tiles_across_pages(candidates: DataFrame, families: Stored) -> DataFrame:
     )
     sheets = sheets.withColumn("sheet", F.xxhash64("page", "large_group"))
     postings = (
-        sheets.select("sheet", "page", "large_group", "group", "n_leading", F.posexplode("prefix").alias("place", "shingle"))
+        sheets.select(
+            "sheet",
+            "page",
+            "large_group",
+            "group",
+            "n_leading",
+            F.posexplode("prefix").alias("place", "shingle"),
+        )
         .groupBy("shingle", "sheet", "page", "large_group")
         .agg(
             F.max(F.col("place") < F.col("n_leading")).alias("leading"),
@@ -187,14 +205,9 @@ def _tiles_across_pages(candidates: DataFrame, families: Stored) -> DataFrame:
         )
     )
     postings = store_step(postings, "postings").rows
-    contested = (
-        postings.groupBy("shingle")
-        .agg(
-            F.mode("large_group", deterministic=True).alias("dominant"),
-            ((F.min("least") < F.max("most")) & (F.min("page") < F.max("page")) & F.max("leading")).alias("open"),
-        )
-        .where("open")
-    )
+    is_open = (F.min("least") < F.max("most")) & (F.min("page") < F.max("page")) & F.max("leading")
+    dominant = F.mode("large_group", deterministic=True).alias("dominant")
+    contested = postings.groupBy("shingle").agg(dominant, is_open.alias("open")).where("open")
     postings = lookup(postings, contested.drop("open"), ["shingle"], "inner")
 
     # The sheets of a shingle's dominant group are never paired with each other, however many.
@@ -206,12 +219,18 @@ def _tiles_across_pages(candidates: DataFrame, families: Stored) -> DataFrame:
         & (F.col("one.leading") | F.col("two.leading"))
     )
     tiles = pairs.select(F.sort_array(F.array("one.sheet", "two.sheet")).alias("sheets")).distinct()
-    sides = tiles.select(F.xxhash64("sheets").alias("tile"), F.posexplode("sheets").alias("side", "sheet"))
-    return store_step(sides, "tiles").rows.join(sheets, "sheet").select("tile", "side", "group", "shingles")
+    sides = tiles.select(
+        F.xxhash64("sheets").alias("tile"), F.posexplode("sheets").alias("side", "sheet")
+    )
+    return store_step(sides, "tiles").rows.join(sheets, "sheet").select(
+        "tile", "side", "group", "shingles"
+    )
 
 
 def _join_tiles(members: DataFrame, percent: int) -> DataFrame:
-    return members.groupBy("tile").applyInArrow(lambda tile: _join_tile(tile, percent), "a long, b long")
+    return members.groupBy("tile").applyInArrow(
+        lambda tile: _join_tile(tile, percent), "a long, b long"
+    )
 
 
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
@@ -242,6 +261,8 @@ def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
 def _groups(edges: DataFrame) -> Stored:
     """Each linked `doc_id`, with the least id as its `group` and that group's `members`."""
     labels = connected_components(store_step(edges, "links").rows)
-    sizes = labels.groupBy("component").agg(F.min("node").alias("group"), F.count("*").alias("members"))
+    sizes = labels.groupBy("component").agg(
+        F.min("node").alias("group"), F.count("*").alias("members")
+    )
     named = lookup(labels, sizes, ["component"], "inner")
     return store_step(named.select(F.col("node").alias("doc_id"), "group", "members"), "groups")

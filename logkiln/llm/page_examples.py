@@ -10,7 +10,8 @@ from itertools import product
 from logkiln.llm.html_blocks import text_blocks
 
 _LAYOUTS = (
-    "<nav>{menu}</nav><div class=ad>{blurb}</div><article>{article}</article><footer>{line}</footer>",
+    "<nav>{menu}</nav><div class=ad>{blurb}</div><article>{article}</article>"
+    "<footer>{line}</footer>",
     "<header><h2>{label}</h2>{menu}</header><div>{blurb}</div><main><article>{article}"
     "<div class=share>{menu}</div><section id=comments><h3>{label}</h3><p>{blurb}</p></section>"
     "</article><div><p>{blurb}</p><p>{line}</p></div></main><aside><p>{blurb}</p>{teasers}</aside>",
@@ -20,8 +21,8 @@ _LAYOUTS = (
     "<p>{blurb}</p><p>{line}</p></div><div id=footer>{line}</div>",
     "<div>{label}</div><div>{menu}</div><div>{article}</div><div>{teasers}</div><div>{label}</div>"
     "<div>{menu}</div><div>{line}</div>",
-    "<table><tr><td>{menu}<p>{label}</p>{teasers}</td><td>{article}</td></tr><tr><td>{menu}</td></tr>"
-    "<tr><td>{line}</td></tr></table>",
+    "<table><tr><td>{menu}<p>{label}</p>{teasers}</td><td>{article}</td></tr>"
+    "<tr><td>{menu}</td></tr><tr><td>{line}</td></tr></table>",
     "<article>{article}</article>",
     "<nav>{menu}</nav><main>{article}</main><div>{line}</div>",
     "<body>{article}</body>",
@@ -49,12 +50,16 @@ def labelled_pages() -> list[tuple[str, list[str]]]:
         return " ".join([opening, *draw.choices(_FILLER, k=words - 1)])
 
     def links(count: int, least: int, most: int) -> str:
-        items = (f"<li><a href=/>{phrase(draw.randint(least, most))}</a></li>" for _ in range(count))
+        items = (
+            f"<li><a href=/>{phrase(draw.randint(least, most))}</a></li>" for _ in range(count)
+        )
         return f"<ul>{''.join(items)}</ul>"
 
     def paragraph(words: int, most_linked: int) -> str:
         linked = draw.randint(1, most_linked) if most_linked and draw.random() < 0.3 else 0
-        plain, link = (phrase(count, "Story") if count else "" for count in (words - linked, linked))
+        plain, link = (
+            phrase(count, "Story") if count else "" for count in (words - linked, linked)
+        )
         return f"<p>{plain} <a href=/>{link}</a></p>"
 
     pages = []
@@ -62,7 +67,9 @@ def labelled_pages() -> list[tuple[str, list[str]]]:
         # Only where the markup says what the article is can a paragraph be nothing but a link.
         marked = "<article>" in layout or "<main>" in layout
         article = f"<h1>{phrase(headline, 'Story')}</h1>" if headline else ""
-        article += "".join(paragraph(words, words if marked else words // 3) for words in paragraphs)
+        article += "".join(
+            paragraph(words, words if marked else words // 3) for words in paragraphs
+        )
         page = layout.format(
             article=article,
             menu=links(draw.randint(1, 6), 1, 2),

@@ -11,8 +11,9 @@ mostly share one, so they travel together as a segment.
 4. The spans return to their blocks, which cut them out.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,17 +32,8 @@ from logkiln.llm.arrays import (
     run_bounds,
     scramble,
 )
-from logkiln.llm.blocks import (
-    PARCELS,
-    Block,
-    Blocks,
-    bucket_of,
-    corpus_counts,
-    in_buckets,
-    pack,
-    records_of,
-    unpack,
-)
+from logkiln.llm.blocks import Block, Blocks, bucket_of, counts_of
+from logkiln.llm.exchange import PARCELS, Exchange, Mail, at_each_node, records_of
 
 # An anchor that occurs more often than this is too common for one bucket.
 COMMON_ANCHOR = 10_000
@@ -52,7 +44,9 @@ _SEGMENTS_AT_ONCE = 2**16
 _LAST_ID = np.iinfo(np.int64).max
 
 # A segment with no text is known to be repeated already, and only passes through its bucket.
-_SEGMENT = np.dtype([("key", np.uint32), ("start", np.uint32), ("windows", np.uint16), ("owner", np.int64)])
+_SEGMENT = np.dtype(
+    [("key", np.uint32), ("start", np.uint32), ("windows", np.uint16), ("owner", np.int64)]
+)
 _SPAN = np.dtype([("start", np.uint32), ("length", np.uint32)])
 
 _RESULT = pa.schema(
@@ -113,12 +107,19 @@ def remove_passages(docs: DataFrame, matcher: Matcher) -> DataFrame:
     """For each row: `doc_id`, `length`, `n_removed` and `spans` in units, and the `kept` bytes."""
     blocks = Blocks(docs)
     buckets = blocks.count
-    counts = blocks.count_keys(lambda block: _anchors_to_count(block, matcher))
-    segments = blocks.deliver(
-        counts, lambda block, answers: _send_segments(block, answers, matcher, buckets), PARCELS
-    )
-    spans = in_buckets(segments, lambda bucket, received: _match(bucket, received, matcher))
-    return blocks.deliver(spans, lambda block, received: _cut_out(block, received, matcher), _RESULT)
+    outward, homeward = Exchange(buckets, _SEGMENT, with_texts=True), Exchange(buckets, _SPAN)
+
+    def send_segments(block: Block, counts: np.ndarray) -> pa.Table:
+        batches = _segments_to_send(block, counts, matcher, buckets)
+        parcels = (outward.send(block.number, *batch) for batch in batches)
+        return pa.concat_tables([PARCELS.empty_table(), *parcels])
+
+    def send_spans(bucket: int, received: pa.Table) -> pa.Table:
+        return homeward.send(bucket, *_match(outward.receive(received), matcher))
+
+    segments = blocks.with_counts(partial(_anchors_to_count, matcher), send_segments, PARCELS)
+    spans = at_each_node(outward.route(segments), send_spans)
+    return blocks.deliver(homeward, spans, partial(_cut_out, matcher), _RESULT)
 
 
 def _segments(units: Units, matcher: Matcher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,7 +149,7 @@ def _segments(units: Units, matcher: Matcher) -> tuple[np.ndarray, np.ndarray, n
     return starts, windows, keys
 
 
-def _anchors_to_count(block: Block, matcher: Matcher) -> np.ndarray:
+def _anchors_to_count(matcher: Matcher, block: Block) -> np.ndarray:
     units = matcher.units_of(block.texts)
     starts, _, keys = _segments(units, matcher)
     if not matcher.spares_first:
@@ -158,32 +159,38 @@ def _anchors_to_count(block: Block, matcher: Matcher) -> np.ndarray:
     return np.concatenate([own[run_bounds(own)[:-1]] for own in map(np.sort, per_text)])
 
 
-def _send_segments(block: Block, answers: pa.Table, matcher: Matcher, buckets: int) -> pa.Table:
+def _segments_to_send(
+    block: Block, distinct_counts: np.ndarray, matcher: Matcher, buckets: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
+    """Batches of the segments whose anchor is shared: their buckets, records and texts."""
     units = matcher.units_of(block.texts)
-    starts, windows, keys = _segments(units, matcher)
-    counts = corpus_counts(keys, answers)
+    segments = _segments(units, matcher)
+    counts = counts_of(segments[2], distinct_counts)
     owners = block.ids.fill_null(_LAST_ID).to_numpy() * matcher.spares_first
 
-    def send(starts: np.ndarray, windows: np.ndarray, keys: np.ndarray, spread: bool) -> Iterator[pa.Table]:
-        for first in range(0, len(starts), _SEGMENTS_AT_ONCE):
-            start, count, key = (each[first : first + _SEGMENTS_AT_ONCE] for each in (starts, windows, keys))
-            owner = owners[np.searchsorted(units.bounds, start, "right") - 1]
-            records = records_of(_SEGMENT, key, start, count, owner)
-            texts = units.cut(start, start + count + matcher.window - 1)
+    def batches(segments: Sequence[np.ndarray], one_by_one: bool) -> Iterator[tuple]:
+        for at in range(0, len(segments[0]), _SEGMENTS_AT_ONCE):
+            starts, windows, keys = (column[at : at + _SEGMENTS_AT_ONCE] for column in segments)
+            owner = owners[np.searchsorted(units.bounds, starts, "right") - 1]
+            records = records_of(_SEGMENT, keys, starts, windows, owner)
+            texts = units.cut(starts, starts + windows + matcher.window - 1)
             settled, needed = _compare_whole(number_texts(texts), owner, matcher.spares_first)
-            yield _pass_through(records[settled], block.number)
-            if spread:
-                yield from send(*_single_windows(units, start[needed], count[needed], matcher), False)
+            no_texts = pa.nulls(settled.sum(), pa.large_binary())
+            yield np.full(len(no_texts), block.number), records[settled], no_texts
+            if one_by_one:
+                singles = _single_windows(units, starts[needed], windows[needed], matcher)
+                yield from batches(singles, one_by_one=False)
             else:
-                yield pack(records[needed], bucket_of(key[needed], buckets), block.number, texts.filter(needed))
+                yield bucket_of(keys[needed], buckets), records[needed], texts.filter(needed)
 
-    parcels = [PARCELS.empty_table()]
-    for chosen, spread in ((counts > 1) & (counts <= COMMON_ANCHOR), False), (counts > COMMON_ANCHOR, True):
-        parcels.extend(send(starts[chosen], windows[chosen], keys[chosen], spread))
-    return pa.concat_tables(parcels)
+    is_common = counts > COMMON_ANCHOR
+    yield from batches([each[(counts > 1) & ~is_common] for each in segments], one_by_one=False)
+    yield from batches([each[is_common] for each in segments], one_by_one=True)
 
 
-def _compare_whole(kind: np.ndarray, owner: np.ndarray, spares_first: bool) -> tuple[np.ndarray, np.ndarray]:
+def _compare_whole(
+    kind: np.ndarray, owner: np.ndarray, spares_first: bool
+) -> tuple[np.ndarray, np.ndarray]:
     """Which segments are repeats of an equal segment, and which must still be compared further."""
     if spares_first:
         least = np.full(len(kind), _LAST_ID)
@@ -193,11 +200,6 @@ def _compare_whole(kind: np.ndarray, owner: np.ndarray, spares_first: bool) -> t
     return np.bincount(kind)[kind] > 1, is_first
 
 
-def _pass_through(records: np.ndarray, block: int) -> pa.Table:
-    no_texts = as_texts(np.empty(0, np.uint8), np.zeros(len(records) + 1))
-    return pack(records, np.full(len(records), block), block, no_texts)
-
-
 def _single_windows(
     units: Units, starts: np.ndarray, windows: np.ndarray, matcher: Matcher
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -208,38 +210,39 @@ def _single_windows(
     return ranges(starts, windows), np.ones(len(keys), np.int64), keys
 
 
-def _match(bucket: int, received: pa.Table, matcher: Matcher) -> pa.Table:
-    parcels = unpack(received, _SEGMENT, with_texts=True)
-    records, kind = parcels.records, number_texts(parcels.texts)
-    settled, _ = _compare_whole(kind, records["owner"], matcher.spares_first)
-    settled |= pc.binary_length(parcels.texts).to_numpy() == 0
+def _match(mail: Mail, matcher: Matcher) -> tuple[np.ndarray, np.ndarray]:
+    """The block and the span of each segment in a bucket from which something is to be removed."""
+    records, kind = mail.records, number_texts(mail.texts)
+    has_text = pc.binary_length(mail.texts).to_numpy() > 0
+    settled = _compare_whole(kind, records["owner"], matcher.spares_first)[0] | ~has_text
 
     # One segment stands for each distinct text; those that are alone under their key match nothing.
     by_owner = np.lexsort((records["owner"], kind))
     distinct = by_owner[run_bounds(kind[by_owner])[:-1]]
-    distinct = distinct[pc.binary_length(parcels.texts).to_numpy()[distinct] > 0]
+    distinct = distinct[has_text[distinct]]
     distinct = distinct[np.argsort(records["key"][distinct], kind="stable")]
     sharing = np.diff(run_bounds(records["key"][distinct]))
-    distinct, key_bounds = distinct[np.repeat(sharing > 1, sharing)], offsets_of(sharing[sharing > 1])
+    distinct = distinct[np.repeat(sharing > 1, sharing)]
+    key_bounds = offsets_of(sharing[sharing > 1])
 
-    # The windows of a segment all overlap, so those removed make one span from the first to the last.
+    # A segment's windows all overlap, so those removed make one span from the first to the last.
     first, last = np.full(len(records), matcher.window), np.full(len(records), -1)
     windows_before = offsets_of(records["windows"][distinct])[key_bounds]
     for first_key, end_key in batch_bounds(windows_before, _WINDOWS_AT_ONCE):
         members = distinct[key_bounds[first_key] : key_bounds[end_key]]
-        repeated = matcher.find_repeats(parcels.texts.take(members), records["owner"][members])
+        repeated = matcher.find_repeats(mail.texts.take(members), records["owner"][members])
         member, place = expand(records["windows"][members])
         np.minimum.at(first, kind[members][member[repeated]], place[repeated])
         np.maximum.at(last, kind[members][member[repeated]], place[repeated])
     first = np.where(settled, 0, first[kind])
     last = np.where(settled, records["windows"].astype(np.int64) - 1, last[kind])
     spans = records_of(_SPAN, records["start"] + first, last - first + matcher.window)
-    return pack(spans[last >= 0], parcels.senders[last >= 0], bucket)
+    return mail.senders[last >= 0], spans[last >= 0]
 
 
-def _cut_out(block: Block, received: pa.Table, matcher: Matcher) -> pa.Table:
+def _cut_out(matcher: Matcher, block: Block, mail: Mail) -> pa.Table:
     units = matcher.units_of(block.texts)
-    spans = unpack(received, _SPAN).records
+    spans = mail.records
     starts = np.sort(spans["start"]).astype(np.int64)
     ends = np.sort(spans["start"].astype(np.int64) + spans["length"])
     text = np.searchsorted(units.bounds, starts, "right") - 1
@@ -251,7 +254,9 @@ def _cut_out(block: Block, received: pa.Table, matcher: Matcher) -> pa.Table:
         return positions if units.offsets is None else units.offsets[positions]
 
     cuts = in_bytes(np.column_stack([starts, ends]).ravel())
-    is_kept = np.repeat(np.arange(len(cuts) + 1) % 2 == 0, np.diff(cuts, prepend=0, append=len(units.data)))
+    is_kept = np.repeat(
+        np.arange(len(cuts) + 1) % 2 == 0, np.diff(cuts, prepend=0, append=len(units.data))
+    )
     span_bounds = np.searchsorted(text, np.arange(len(units.bounds)))
     kept_offsets = in_bytes(units.bounds) - offsets_of(cuts[1::2] - cuts[::2])[span_bounds]
     origin = units.bounds[text]

@@ -71,21 +71,29 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article on each page, without what surrounds it."""
-    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"), keep=["page_id", "url"])
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    extracted = extract_main_text(
+        read_corpus_table(spark, data_dir, "pages"), keep=["page_id", "url"]
+    )
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a model from which a fifth of them is held out."""
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
-    predicted = identify_language(docs, train_language_model(docs.where(~held_out)), keep=["doc_id"])
+    predicted = identify_language(
+        docs, train_language_model(docs.where(~held_out)), keep=["doc_id"]
+    )
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the standard crawl policy allows each page, and by which rule."""
-    rules = spark.createDataFrame(pa.table([*map(list, zip(*URL_RULES))], ["host", "path", "verdict"]))
+    rules = spark.createDataFrame(
+        pa.table([*map(list, zip(*URL_RULES))], ["host", "path", "verdict"])
+    )
     judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 

@@ -87,7 +87,9 @@ def sort_suffixes(
     return order, np.concatenate([[False], same_group & (texts[1:] == texts[:-1])])[: len(order)]
 
 
-def _merge_sort(hashes: PrefixHashes, starts: np.ndarray, bounds: np.ndarray, depth: int) -> np.ndarray:
+def _merge_sort(
+    hashes: PrefixHashes, starts: np.ndarray, bounds: np.ndarray, depth: int
+) -> np.ndarray:
     """A bottom-up mergesort of all groups at once."""
     order, sizes, width = np.arange(len(starts)), np.diff(bounds), 1
     while (sizes > width).any():
@@ -104,7 +106,9 @@ def _merge_sort(hashes: PrefixHashes, starts: np.ndarray, bounds: np.ndarray, de
         for bit in reversed(range(width.bit_length())):
             further = np.minimum(passed + (1 << bit), width)
             other = order[low[merge] + further - 1]
-            passed = np.where(hashes.precedes(starts[moving], starts[other], depth), passed, further)
+            passed = np.where(
+                hashes.precedes(starts[moving], starts[other], depth), passed, further
+            )
         # Collisions could make the places decrease, and two suffixes land on the same one.
         targets = np.maximum.accumulate(low[merge] + passed) + place
         is_gap = np.zeros(len(order), bool)
@@ -127,7 +131,9 @@ def _later_windows(segments: pa.Array, owners: np.ndarray, min_bytes: int) -> np
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     octets = np.ndarray(len(data), "<u8", padded, strides=(1,))
     mask = np.uint64(2 ** (8 * probe) - 1)
-    ends = (octets[starts] & mask) * np.uint64(GOLDEN_GAMMA) + (octets[starts + min_bytes - probe] & mask)
+    ends = (octets[starts] & mask) * np.uint64(GOLDEN_GAMMA) + (
+        octets[starts + min_bytes - probe] & mask
+    )
     grouped = np.argsort(ends)
 
     order, repeats_previous = sort_suffixes(data, starts[grouped], ends[grouped], min_bytes)

@@ -34,7 +34,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     the added names are replaced.
     """
     url = F.col("url")
-    links = _declared_aliases(pages if "html" in pages.columns else pages.withColumn("html", F.lit("")))
+    links = _declared_aliases(
+        pages if "html" in pages.columns else pages.withColumn("html", F.lit(""))
+    )
     if redirects is not None:
         links = links.union(redirects.select("source", "target"))
     edges = links.select(_address(F.col("source")).alias("a"), _address(F.col("target")).alias("b"))
@@ -71,16 +73,22 @@ def _address(url: Column) -> Column:
 def _with_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Add `host`, `path`, `rule` and the rule's `verdict`. Each distinct place is matched once."""
     url = F.col("url")
-    placed = rows.drop("rule", "verdict").withColumns({"host": _lower_case(_part(url, 1)), "path": _part(url, 2)})
+    placed = rows.drop("rule", "verdict").withColumns(
+        {"host": _lower_case(_part(url, 1)), "path": _part(url, 2)}
+    )
     usable = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).dropna(subset=["host", "path"])
-    usable = usable.select(_lower_case(F.col("host")).alias("domain"), F.col("path").alias("start"), "verdict")
+    usable = usable.select(
+        _lower_case(F.col("host")).alias("domain"), F.col("path").alias("start"), "verdict"
+    )
     labels = F.split("domain", r"\.")
     deepest = usable.agg(F.max(F.size(labels))).first()[0] or 1
     lengths = usable.groupBy("domain").agg(F.collect_set(F.length("start")).alias("lengths"))
     verdicts = usable.groupBy("domain", "start").agg(F.min("verdict").alias("verdict"))
 
     # A place is looked up under each of its domains, with each length of path that these rule on.
-    domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, deepest + 1))))
+    domains = F.array_distinct(
+        F.array(*(F.substring_index("host", ".", -n) for n in range(1, deepest + 1)))
+    )
     places = placed.select("host", "path").distinct().withColumn("domain", F.explode(domains))
     tried = lookup(places, lengths, ["domain"], "inner").withColumn("length", F.explode("lengths"))
     tried = tried.withColumn("start", F.left("path", "length"))
@@ -88,7 +96,9 @@ def _with_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     rank = F.struct(F.length(rule), F.col("verdict") == ALLOW, rule.alias("rule"), "verdict")
     fitting = lookup(tried, verdicts, ["domain", "start"], "inner")
     best = fitting.groupBy("host", "path").agg(F.max(rank).alias("best"))
-    return lookup(placed, best.select("host", "path", "best.rule", "best.verdict"), ["host", "path"])
+    return lookup(
+        placed, best.select("host", "path", "best.rule", "best.verdict"), ["host", "path"]
+    )
 
 
 def _declared_aliases(pages: DataFrame) -> DataFrame:
@@ -105,7 +115,9 @@ def _declared_aliases(pages: DataFrame) -> DataFrame:
         attribute(_CANONICAL_TAG, r"""(?i)\shref\s*=\s*["']?\s*([^"'\s>]++)"""),
         attribute(_REFRESH_TAG, r"""(?i)[;,]\s*url\s*=\s*["']?([^"'\s>]++)"""),
     )
-    listed = marked.select("source", F.explode(references).alias("reference")).where("reference != ''")
+    listed = marked.select(
+        "source", F.explode(references).alias("reference")
+    ).where("reference != ''")
     return listed.select("source", _resolved(F.col("source"), F.col("reference")).alias("target"))
 
 
@@ -116,7 +128,9 @@ def _resolved(base: Column, reference: Column) -> Column:
 
     def walk(folders: Column, step: Column) -> Column:
         up = F.slice(folders, 1, F.greatest(F.size(folders) - 1, F.lit(0)))
-        return F.when(step == "..", up).when(step == ".", folders).otherwise(F.array_append(folders, step))
+        return F.when(step == "..", up).when(step == ".", folders).otherwise(
+            F.array_append(folders, step)
+        )
 
     walked = F.array_join(F.aggregate(steps, F.array().cast("array<string>"), walk), "/")
     return (

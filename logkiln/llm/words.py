@@ -45,14 +45,18 @@ class Words:
         word, place = expand((lengths - 1) // 8)
         skipped = 8 * (place + 1)
         rest = octets[starts[word] + skipped] & _BYTE_MASKS[np.minimum(lengths[word] - skipped, 8)]
-        np.add.at(hashes, word, scramble(rest + skipped.astype(np.uint64) * np.uint64(GOLDEN_GAMMA)))
+        np.add.at(
+            hashes, word, scramble(rest + skipped.astype(np.uint64) * np.uint64(GOLDEN_GAMMA))
+        )
         return hashes
 
 
 def split_words(texts: pa.Array, spelling: bytes = AS_WRITTEN) -> Words:
     """Cut texts into words after translating their bytes by `spelling`. A null text has none."""
     raw, edges = bytes_of(texts)
-    spaced = np.frombuffer(np.insert(raw, edges[1:], _SPACE).tobytes().translate(spelling), np.uint8)
+    spaced = np.frombuffer(
+        np.insert(raw, edges[1:], _SPACE).tobytes().translate(spelling), np.uint8
+    )
     in_word = spaced != _SPACE
     ends_word = np.zeros(len(spaced), bool)
     ends_word[1:] = in_word[:-1] & ~in_word[1:]

@@ -54,8 +54,10 @@ def near_duplicate_groups(docs: list[tuple], percent: int = 75) -> dict[int, tup
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
     group = {doc_id: {doc_id} for doc_id in sets}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
-        if group[a] is not group[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+    for a, b in {
+        pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)
+    }:
+        if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             group |= dict.fromkeys(joined := group[a] | group[b], joined)
     return {doc_id: (len(sets[doc_id]), min(group[doc_id])) for doc_id in sets}
 
@@ -65,7 +67,9 @@ def repetition_counts(text: str | None) -> tuple[int, int, int, int, int]:
     words = words_of(text)
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     counts = Counter(windows := windows_of(words, 5))
-    covered = {at + step for at, each in enumerate(windows) if counts[each] > 1 for step in range(5)}
+    covered = {
+        at + step for at, each in enumerate(windows) if counts[each] > 1 for step in range(5)
+    }
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -96,5 +100,7 @@ def best_window_similarity(text: str, item: str) -> float:
     words, wanted = words_of(text), words_of(item)
     width = min(5, len(wanted))
     shingles = Counter(windows_of(wanted, width))
-    windows = (Counter(windows_of(each, width)) for each in windows_of(words, min(len(words), len(wanted))))
+    windows = (
+        Counter(windows_of(each, width)) for each in windows_of(words, min(len(words), len(wanted)))
+    )
     return max((window & shingles).total() / (window | shingles).total() for window in windows)

@@ -10,7 +10,9 @@ from logkiln.llm.contamination import (
 from tests.llm import brute_force
 from tests.llm.builders import ODD_DOCS, documents, edited, prose
 
-ITEMS = [*((n, prose(n, 15 + 3 * n)) for n in range(30)), (30, "two odd words"), (31, None), (32, "?")]
+ITEMS = [
+    *((n, prose(n, 15 + 3 * n)) for n in range(30)), (30, "two odd words"), (31, None), (32, "?")
+]
 
 
 def benchmark(spark, items=ITEMS):
@@ -19,9 +21,10 @@ def benchmark(spark, items=ITEMS):
 
 def test_matches_are_those_of_brute_force(spark, monkeypatch):
     monkeypatch.setattr(contamination, "SHARD_BYTES", 4000)
+    passages = [edited(ITEMS[n % 30][1], n, n // 30) for n in range(120)]
     rows = [
-        (n, f"{prose(100 + n, n % 4 * 9)} {edited(ITEMS[n % 30][1], n, n // 30)} {prose(-n, n % 3)}")
-        for n in range(120)
+        (n, f"{prose(100 + n, n % 4 * 9)} {passage} {prose(-n, n % 3)}")
+        for n, passage in enumerate(passages)
     ]
     rows += [(200, ITEMS[20][1].rpartition(" ")[0]), (201, "just two odd words")]
     found = find_benchmark_items(documents(spark, rows), benchmark(spark)).collect()
@@ -53,7 +56,9 @@ def test_case_punctuation_and_length_hide_nothing(spark):
 
 def test_empty_tables_match_nothing(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark)).count() == 0
-    assert drop_contaminated(documents(spark, ODD_DOCS), benchmark(spark, [])).count() == len(ODD_DOCS)
+    assert drop_contaminated(
+        documents(spark, ODD_DOCS), benchmark(spark, [])
+    ).count() == len(ODD_DOCS)
 
 
 def test_the_index_returns_exactly_the_fingerprints_within_the_radius():

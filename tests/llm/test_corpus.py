@@ -44,7 +44,8 @@ def test_passage_removal_agrees_with_brute_force(spark, corpus):
 
 def test_groups_counts_and_spans_agree_with_brute_force(spark, corpus):
     docs = column_pairs(corpus, "documents", "doc_id", "text")
-    assert by_id(queries.near_duplicate_groups(spark, corpus)) == brute_force.near_duplicate_groups(docs)
+    groups = by_id(queries.near_duplicate_groups(spark, corpus))
+    assert groups == brute_force.near_duplicate_groups(docs)
     quality = by_id(queries.repetition_quality(spark, corpus))
     personal = by_id(queries.personal_data(spark, corpus))
     for doc_id, text in docs:

@@ -24,7 +24,9 @@ def test_held_out_texts_are_recognized_whatever_they_start_with(spark):
     predicted = identify_language(docs, model).orderBy("doc_id").collect()
     assert model.languages == list(SYLLABLES)
     assert [row.lang_pred for row in predicted] == [lang for lang, _ in cases]
-    assert all(0 < row.score <= 1 if row.lang_pred != "und" else row.score == 0 for row in predicted)
+    assert all(
+        0 < row.score <= 1 if row.lang_pred != "und" else row.score == 0 for row in predicted
+    )
     assert identify_language(documents(spark, []), model).count() == 0
 
 

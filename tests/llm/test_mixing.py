@@ -10,14 +10,19 @@ from tests.llm.builders import ODD_DOCS
 
 SCHEMA = "doc_id long, text string, source string, target string"
 ROWS = [
-    *((n, "w " * (1 + n % 20), ["hot", "hot", "Zed", "é", None][n % 5], "other") for n in range(6000)),
+    *(
+        (n, "w " * (1 + n % 20), ["hot", "hot", "Zed", "é", None][n % 5], "other")
+        for n in range(6000)
+    ),
     *((doc_id and doc_id + 6000, text, "odd", "other") for doc_id, text in ODD_DOCS),
     (7000, None, "empty", "other"),
 ]
 
 
 def test_the_excess_over_a_limit_is_shared_out_again():
-    targets = share_out({"a": 10, "b": 40, "c": 100, "d": 50}, {"a": 3, "b": 3, "c": 1, "d": 0}, 1, 2)
+    targets = share_out(
+        {"a": 10, "b": 40, "c": 100, "d": 50}, {"a": 3, "b": 3, "c": 1, "d": 0}, 1, 2
+    )
     assert targets == {"a": 20, "b": 80, "c": 100, "d": 0}
     assert share_out({"a": 5, "b": 5}, {"a": 1, "b": 2}, 1, 2)["a"] == Fraction(10, 3)
     with pytest.raises(ValueError):

@@ -28,7 +28,9 @@ def test_the_article_is_extracted_from_unseen_layouts(spark):
         f"</ARTICLE><div>{OTHER}</div><footer>{OTHER}": f"A & B unbroken é< x < y {STORY}",
         f"<body class=has-sidebar><form><main><p>{STORY}<p hidden>{OTHER}<p>End.</main></form>"
         f"<div role=complementary>{OTHER}</div>": f"{STORY} End.",
-        f"{MENU}<h2>Title</h2><p>{STORY}</p><p>{OTHER}</p>{MENU}<p>All rights": f"Title {STORY} {OTHER}",
+        f"{MENU}<h2>Title</h2><p>{STORY}</p><p>{OTHER}</p>{MENU}<p>All rights": (
+            f"Title {STORY} {OTHER}"
+        ),
         "<article>" + f"<div><p>{STORY}" * 5000: " ".join([STORY] * 5000),
         f"<article>{STORY}&#{'9' * 5000};</article>" + "<a b='" * 50_000: f"{STORY}\ufffd",
     }
@@ -38,7 +40,9 @@ def test_the_article_is_extracted_from_unseen_layouts(spark):
 
 
 def judged(spark, rows, redirects=None):
-    rules = spark.createDataFrame(pa.table([*map(list, zip(*URL_RULES))], ["host", "path", "verdict"]))
+    rules = spark.createDataFrame(
+        pa.table([*map(list, zip(*URL_RULES))], ["host", "path", "verdict"])
+    )
     verdicts = judge_urls(pages(spark, rows), rules, redirects).orderBy("page_id")
     return [tuple(row) for row in verdicts.select("host", "path", "rule", "verdict").collect()]
 

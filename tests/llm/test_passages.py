@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from logkiln.llm import passages
+from logkiln.llm import blocks, exchange, passages
 from logkiln.llm.lempel_ziv import remove_repeated_words, repeated_windows
 from logkiln.llm.suffix_sort import remove_repeated_bytes, sort_suffixes
 from tests.llm import brute_force
@@ -32,9 +32,11 @@ ROWS = [
 ]
 
 
-@pytest.fixture(params=["routed by anchor", "routed by window"])
+@pytest.fixture(params=["directly by anchor", "in hops by window"])
 def routing(request, monkeypatch):
-    if request.param == "routed by window":
+    if request.param == "in hops by window":
+        monkeypatch.setattr(blocks, "BLOCK_BYTES", 20_000)
+        monkeypatch.setattr(exchange, "MAX_FANOUT", 4)
         monkeypatch.setattr(passages, "COMMON_ANCHOR", 3)
 
 

@@ -31,7 +31,9 @@ def test_base_spans_are_those_of_the_plain_patterns(spark):
         "🙂 bo@mail.example " * 700,
         *("".join(random.Random(n).choices(PIECES, k=25)) for n in range(300)),
     ]
-    assert spans_of(spark, texts, BASE_DETECTORS) == list(map(brute_force.base_personal_data, texts))
+    assert spans_of(spark, texts, BASE_DETECTORS) == list(
+        map(brute_force.base_personal_data, texts)
+    )
 
 
 def test_very_long_runs_neither_stall_nor_overflow_the_stack(spark):

@@ -33,7 +33,9 @@ def test_each_rule_rejects_its_kind_of_junk(spark):
         "repeated_3_grams": " ".join(word for word in prose(6, 20).split() for _ in range(5)),
     }
     judged = judge_quality(documents(spark, list(enumerate(texts.values())))).orderBy("doc_id")
-    assert [tuple(row) for row in judged.select("rejected_by", "base_failed", "kept").collect()] == [
+    assert [
+        tuple(row) for row in judged.select("rejected_by", "base_failed", "kept").collect()
+    ] == [
         (rule, rule in ("too_short", "repeated_words"), rule is None) for rule in texts
     ]
 
