@@ -14,19 +14,22 @@ from logkiln.analytics import queries as analytics_queries
 from logkiln.analytics.traffic import hourly_traffic
 from logkiln.functions.keys import LOG_PREFIX
 from logkiln.models import queries as model_queries
-from logkiln.operators import intake, synthetic
 from logkiln.operators import queries as operator_queries
+from logkiln.operators import synthetic
 from logkiln.operators.curation import ACROSS_FILES, WITHIN_EACH_FILE, Rules
 from logkiln.plans import admission, alerting, backfill, curate, ingest, maintenance, repair
 from logkiln.plans import queries as plan_queries
-from logkiln.schemas import NOTIFICATION_COLUMNS
+from logkiln.plans.deliveries import read_job_events, read_notifications
+from logkiln.plans.landing import Landing
+from logkiln.schemas import DELIVERY_COLUMNS, NOTIFICATION_COLUMNS
 from logkiln.session import build_session
 from logkiln.sinks import catalog, exports
 from logkiln.sinks import queries as sink_queries
-from logkiln.sources.curated import read_curated
 from logkiln.sources.log_files import read_log_tree
+from logkiln.storage import files
 from logkiln.streaming.batches import Progress, stream_folder
-from logkiln.streaming.ingest import stream_announced, stream_ingest
+from logkiln.streaming.ingest import landing_state, stream_announced, stream_ingest
+from logkiln.streaming.runs import open_failure_log
 
 Args = argparse.Namespace
 Query = Callable[[SparkSession, str], DataFrame]
@@ -45,6 +48,10 @@ _OPTIONS = {
     "per-file": {"action": "store_true", "help": "remove duplicates only within each file"},
     "no-iso-times": {"action": "store_true", "help": "treat ISO 8601 timestamps as unreadable"},
     "notifications": {"help": "Parquet deliveries, with typed `records` or a JSON `body`"},
+    "json-bodies": {"action": "store_true", "help": "the deliveries have a JSON `body`"},
+    "objects": {"help": "the Parquet listing of the landing buckets"},
+    "dates": {"nargs": "+", "help": "only these days, as YYYY-MM-DD"},
+    "keep-days": {"type": int, "default": maintenance.RETENTION_DAYS},
     "ledger": {"help": "the folder of the ledger"},
     "manifests": {"help": "the folder that gets one manifest per intake pass"},
     "run-starts": {"help": "Parquet requests to start a job"},
@@ -80,9 +87,11 @@ def named_queries() -> dict[str, Query]:
     }
 
 
-def _notifications(spark: SparkSession, path: str) -> DataFrame:
-    deliveries = spark.read.parquet(path)
-    return deliveries if "records" in deliveries.columns else intake.parse_envelopes(deliveries)
+def _notifications(spark: SparkSession, args: Args) -> DataFrame:
+    deliveries = spark.read.parquet(args.notifications)
+    if "records" in deliveries.columns:
+        return deliveries
+    return read_notifications(deliveries, files.join(args.manifests, "_unreadable", "batch"))
 
 
 def _ingest_paths(args: Args) -> ingest.IngestPaths:
@@ -110,7 +119,7 @@ def _curate(spark: SparkSession, args: Args) -> None:
 def _admit(spark: SparkSession, args: Args) -> DataFrame:
     """List a run for each newly announced log file, and claim the file."""
     ledger = admission.open_ledger(spark, args.ledger) if args.ledger else None
-    notifications = _notifications(spark, args.notifications)
+    notifications = _notifications(spark, args)
     return admission.admit_files(
         notifications, ledger, args.output_prefix, args.manifests, args.now
     )
@@ -119,16 +128,18 @@ def _admit(spark: SparkSession, args: Args) -> DataFrame:
 def _ingest(spark: SparkSession, args: Args) -> DataFrame:
     """Admit the announced log files, load them and refresh the catalog."""
     ledger = admission.open_ledger(spark, args.ledger)
-    notifications = _notifications(spark, args.notifications)
+    notifications = _notifications(spark, args)
     return ingest.ingest_announced(notifications, ledger, _ingest_paths(args), args.now)
 
 
 def _stream_announced(spark: SparkSession, args: Args) -> None:
-    """Load log files as their notifications, with typed records, are added to a folder."""
-    notifications = stream_folder(spark, args.notifications, NOTIFICATION_COLUMNS)
+    """Load log files as their notifications are added to a folder."""
+    columns = DELIVERY_COLUMNS if args.json_bodies else NOTIFICATION_COLUMNS
+    deliveries = stream_folder(spark, args.notifications, columns)
     ledger = admission.open_ledger(spark, args.ledger)
     progress = Progress(args.checkpoint, args.interval)
-    stream_announced(notifications, ledger, _ingest_paths(args), progress).awaitTermination()
+    query = stream_announced(deliveries, ledger, _ingest_paths(args), progress, args.as_of)
+    query.awaitTermination()
 
 
 def _stream_ingest(spark: SparkSession, args: Args) -> None:
@@ -145,13 +156,23 @@ def _stream_ingest(spark: SparkSession, args: Args) -> None:
     ).awaitTermination()
 
 
+def _retry_damaged(spark: SparkSession, args: Args) -> DataFrame:
+    """Try again the files that a stopped stream-ingest could not read, and show those left."""
+    state = landing_state(Progress(args.checkpoint))
+    options = (args.table, args.as_of, args.mirror_root)
+    landing = Landing(spark, args.raw_folder, args.output_prefix, state, *options)
+    landing.retry_failures()
+    return landing.failures().read()
+
+
 def _backfill(spark: SparkSession, args: Args) -> DataFrame | None:
     """Append old log files, merge in their new events, or replace the hours that they cover."""
     records = read_log_tree(spark, args.input_path, mirror_root=args.mirror_root)
     if args.mode == "replace":
-        return backfill.replace_hours(records, args.output_prefix, args.now)
+        return backfill.replace_hours(records, args.output_prefix, args.now, args.table)
     load = backfill.append_backlog if args.mode == "append" else backfill.merge_events
-    print(json.dumps({"rows_written": load(records, args.output_prefix, args.now)}))
+    written = load(records, args.output_prefix, args.now, table=args.table)
+    print(json.dumps({"rows_written": written}))
     return None
 
 
@@ -190,13 +211,35 @@ def _report(spark: SparkSession, args: Args) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: Args) -> None:
-    """Copy the table into a few well-sized files per hour."""
-    maintenance.compact_table(spark, args.output_prefix, args.target)
+    """Rewrite the table's hours of many small files into a few well-sized ones."""
+    maintenance.compact_table(spark, args.output_prefix, dates=args.dates, table=args.table)
 
 
 def _deduplicate(spark: SparkSession, args: Args) -> None:
-    """Copy the table, keeping only the first load of each event."""
-    maintenance.deduplicate_table(read_curated(spark, args.output_prefix), args.target)
+    """Keep only the first load of each event in the table."""
+    maintenance.deduplicate_table(spark, args.output_prefix, args.dates, args.table)
+
+
+def _expire(spark: SparkSession, args: Args) -> None:
+    """Add old hours to a lasting summary, and take them out of the table."""
+    summary, today = maintenance.open_summary(spark, args.target), args.now.date()
+    maintenance.apply_retention(args.output_prefix, summary, today, args.keep_days, args.table)
+
+
+def _roll_back(spark: SparkSession, args: Args) -> DataFrame:
+    """Remove the rows that were loaded in a time range, and free their files for another load."""
+    ledger, objects = admission.open_ledger(spark, args.ledger), spark.read.parquet(args.objects)
+    return maintenance.roll_back_loads(
+        args.output_prefix, (args.start, args.end), ledger, objects, args.target, args.table
+    )
+
+
+def _job_failures(spark: SparkSession, args: Args) -> DataFrame:
+    """Read job events from their JSON `body`, and add an alert for each failure."""
+    alerts = open_failure_log(spark, args.target)
+    quarantine = files.join(args.target, "_unreadable")
+    read_job_events(spark.read.parquet(args.job_events), quarantine, alerts)
+    return alerts.read().orderBy("ts", ascending=False)
 
 
 def _alerts(spark: SparkSession, args: Args) -> DataFrame:
@@ -247,16 +290,24 @@ _COMMANDS = {
     "stream-announced": (
         _stream_announced,
         "notifications ledger manifests output-prefix checkpoint",
-        "interval table mirror-root",
+        "interval table as-of mirror-root json-bodies",
+    ),
+    "retry-damaged": (
+        _retry_damaged,
+        "raw-folder output-prefix checkpoint",
+        "table as-of mirror-root",
     ),
-    "backfill": (_backfill, "input-path output-prefix mode", "as-of mirror-root"),
+    "backfill": (_backfill, "input-path output-prefix mode", "table as-of mirror-root"),
     "repair": (_repair, "output-prefix", "run-id table as-of"),
     "tidy-ledger": (_tidy_ledger, "ledger", "run-starts as-of"),
     "list-retries": (_list_retries, "ledger run-starts job-events target", "as-of"),
     "refresh-catalog": (_refresh_catalog, "table output-prefix", ""),
     "report": (_report, "table start end", "output-prefix"),
-    "compact": (_compact, "output-prefix target", ""),
-    "deduplicate": (_deduplicate, "output-prefix target", ""),
+    "compact": (_compact, "output-prefix", "dates table"),
+    "deduplicate": (_deduplicate, "output-prefix", "dates table"),
+    "expire": (_expire, "output-prefix target", "keep-days table as-of"),
+    "roll-back": (_roll_back, "output-prefix start end ledger objects target", "table"),
+    "job-failures": (_job_failures, "job-events target", ""),
     "alerts": (_alerts, "samples job-events target", ""),
     "generate": (
         _generate,

@@ -80,3 +80,10 @@ def agent_product(agent: Column | str = "user_agent") -> Column:
 def agent_version(agent: Column | str = "user_agent") -> Column:
     """The `version` of a `product/version (system)` agent, or null without a slash."""
     return F.substring_index(F.get(F.split(agent, "/", 2), 1), " ", 1)
+
+
+def is_one_json_object(text: Column) -> Column:
+    """Whether a text is a whole JSON object with nothing after it, which `from_json` ignores."""
+    as_list = F.concat(F.lit("["), text, F.lit("]"))
+    is_enclosed = text.rlike(r"\A\s*+\{") & F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    return (is_enclosed & (F.json_array_length(as_list) == 1)).eqNullSafe(True)

@@ -4,6 +4,7 @@ An `object_key` is a bucket, a slash and the key within that bucket, never URL-e
 With `s3://` in front it is the `source_file` of a curated row and the `input_path` of a run.
 """
 
+import hashlib
 import re
 from collections.abc import Sequence
 from functools import reduce
@@ -67,15 +68,24 @@ def run_id(object_key: Column | str, started: Column) -> Column:
     return F.left(digest, F.lit(RUN_ID_LENGTH))
 
 
+def pass_id(folder: str) -> str:
+    """A short id for the work that a folder records, the same however often it is resumed."""
+    return hashlib.sha256(folder.encode()).hexdigest()[:RUN_ID_LENGTH]
+
+
 def source_uri(file_path: Column, mirror_root: str | None = None) -> Column:
-    """The readable name of a file, given the encoded URI that Spark reports for it.
+    """The `source_name` of a file, given the encoded URI that Spark reports for it."""
+    # This is evaluated for every line of a file, so it makes do without regular expressions.
+    unescaped = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    return source_name(F.when(file_path.contains("%"), unescaped).otherwise(file_path), mirror_root)
+
+
+def source_name(decoded: Column, mirror_root: str | None = None) -> Column:
+    """The name under which a file is known, given its URI without any escapes.
 
     `mirror_root` is the full URI of a folder that holds one subfolder per bucket, such as a
     mount or a replica. Files under it are named as the objects that they stand for.
     """
-    # This is evaluated for every line of a file, so it makes do without regular expressions.
-    unescaped = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
-    decoded = F.when(file_path.contains("%"), unescaped).otherwise(file_path)
     roots = list(HADOOP_OBJECT_SCHEMES)
     if mirror_root is not None:
         root = mirror_root.rstrip("/") + "/"

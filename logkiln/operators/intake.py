@@ -21,26 +21,8 @@ CLAIM_SECONDS = 7 * times.DAY
 
 ARRIVAL_ORDER = ("arrived_at", "delivery_id", "record_index")
 
-_ENVELOPE_JSON = (
-    "Records array<struct<s3: struct<"
-    "bucket: struct<name: string>, object: struct<key: string, eTag: string>>>>"
-)
-
-
-def parse_envelopes(deliveries: DataFrame, body: str = "body") -> DataFrame:
-    """Replace the JSON text of each object-created notification by its typed `records`."""
-    typed = F.transform(
-        F.from_json(body, _ENVELOPE_JSON)["Records"],
-        lambda record: F.struct(
-            F.struct(
-                record.s3.bucket.alias("bucket"),
-                F.struct(
-                    record.s3.object.key.alias("key"), record.s3.object.eTag.alias("etag")
-                ).alias("object"),
-            ).alias("s3")
-        ),
-    )
-    return deliveries.withColumn("records", typed).drop(body)
+# A file that is announced in more different seconds than this is too busy for one row.
+FOLDED_SECONDS = 5000
 
 
 def explode_notifications(notifications: DataFrame) -> DataFrame:
@@ -158,10 +140,45 @@ def notification_decisions(notifications: DataFrame, claims: DataFrame) -> DataF
 def replay_admissions(announced: DataFrame, claim_seconds: int = CLAIM_SECONDS) -> DataFrame:
     """Every admission that a ledger, empty at first, would have made over these announcements.
 
-    Each admission depends on the one before it, so one pass settles the next admission of all
-    files and leaves only announcements that outlast its claim. There are as many passes as any
-    one file has admissions, which is at most one for each claim term that the history spans.
+    Each admission depends on the one before it. The announcements of an ordinary file are folded
+    in one row, all files in one pass. The few busy files take a pass for each admission instead.
     """
+    seconds = announced.groupBy("object_key", F.unix_seconds("arrived_at").alias("second")).agg(
+        F.min(F.struct(*ARRIVAL_ORDER, "etag")).alias("first"), F.count("*").alias("notices")
+    )
+    seconds = store(seconds, "notice-seconds").rows
+    counts = seconds.groupBy("object_key").count()
+    busy = store(counts.where(F.col("count") > FOLDED_SECONDS).select("object_key"), "busy-files")
+    admissions = _fold_admissions(lookup(seconds, busy, ["object_key"], "left_anti"), claim_seconds)
+    if not busy.row_count:
+        return admissions
+    of_busy_files = lookup(announced, busy, ["object_key"], "left_semi")
+    return admissions.unionByName(_replay_in_passes(of_busy_files, claim_seconds))
+
+
+def _fold_admissions(seconds: DataFrame, claim_seconds: int) -> DataFrame:
+    def step(admitted: Column, notice: Column) -> Column:
+        latest = F.try_element_at(admitted, F.lit(-1))
+        more = latest.withField("notices", latest["notices"] + notice["notices"])
+        skipped = F.array_append(F.slice(admitted, 1, F.size(admitted) - 1), more)
+        is_claimed = notice["second"] < latest["second"] + claim_seconds
+        return F.when(is_claimed, skipped).otherwise(F.array_append(admitted, notice))
+
+    timeline = F.sort_array(F.collect_list(F.struct("second", "first", "notices")))
+    timelines = seconds.groupBy("object_key").agg(timeline.alias("timeline"))
+    folded = F.aggregate("timeline", F.slice("timeline", 1, 0), step)
+    return timelines.select("object_key", F.posexplode(folded).alias("place", "claim")).select(
+        "object_key",
+        (F.col("place") + 1).alias("admission_no"),
+        F.col("claim.first.arrived_at").alias("admitted_at"),
+        "claim.first.etag",
+        (F.col("claim.second") + claim_seconds).alias("ttl"),
+        (F.col("claim.notices") - 1).alias("skipped"),
+    )
+
+
+def _replay_in_passes(announced: DataFrame, claim_seconds: int) -> DataFrame:
+    """Each pass settles the next admission of all files, and leaves what outlasts its claim."""
     waiting = announced
     passes = []
     while True:

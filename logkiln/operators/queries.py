@@ -159,13 +159,6 @@ def synthesize_load_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return synthetic.synthesize_days(volumes.agg(F.count("*").alias("entries")))
 
 
-def synthesize_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sample traffic for the week ahead, each day as heavy as the busiest stored one."""
-    volumes = read_table(spark, data_dir, "log_history").groupBy("date").count()
-    peak = volumes.agg(F.max("count")).first()[0] or 0
-    return synthetic.synthesize_logs(spark, SNAPSHOT_TIME.date(), days=7, entries_per_day=peak)
-
-
 def explode_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every notification."""
     return _notices(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions import keys, times
@@ -20,6 +20,17 @@ FAILURE_STATES = ("FAILED", "TIMEOUT", "ERROR", "STOPPED")
 END_STATES = (SUCCESS_STATE, *FAILURE_STATES)
 
 
+def is_state_change(
+    states: Sequence[str], source: str = EVENT_SOURCE, detail_type: str = STATE_CHANGE
+) -> Column:
+    """Whether an event is the scheduler's own report that a run entered one of `states`."""
+    return (
+        (F.col("source") == source)
+        & (F.col("detail_type") == detail_type)
+        & F.col("state").isin(*states)
+    )
+
+
 def state_changes(
     job_events: DataFrame,
     states: Sequence[str],
@@ -27,11 +38,7 @@ def state_changes(
     detail_type: str = STATE_CHANGE,
 ) -> DataFrame:
     """The scheduler's own reports that a run entered one of `states`, in batch or in a stream."""
-    return job_events.where(
-        (F.col("source") == source)
-        & (F.col("detail_type") == detail_type)
-        & F.col("state").isin(*states)
-    )
+    return job_events.where(is_state_change(states, source, detail_type))
 
 
 def filter_failed_jobs(

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.functions import times
+from logkiln.functions.fields import is_one_json_object
 from logkiln.schemas import LOG_FIELDS, ddl
 
+# How deep the pattern for broken lines follows a value. Whole JSON is parsed at any depth.
 _DEEPEST_NESTING = 8
 
 # Every repetition is possessive, so that matching takes linear time and no stack.
@@ -21,7 +23,11 @@ def _nested_value(depth: int) -> str:
 
 _MEMBER = rf"{_STRING}\s*+:\s*+(?:{_STRING}|{_nested_value(_DEEPEST_NESTING)}|{_BARE_VALUE})"
 # The complete members at the start of an object, then its closing brace or the rest of the line.
-_OBJECT = rf"(?s)(\{{\s*+{_MEMBER}(?:\s*+,\s*+{_MEMBER})*+)(?:\s*+(\}})|.*+)"
+_OBJECT = rf"(?s)(\{{\s*+{_MEMBER}(?:\s*+,\s*+{_MEMBER})*+)(?:\s*+(\}})|(.*+))"
+# A rest of a line that opens a nested value, and one in which that value runs to the line's end.
+_OPENS_VALUE = rf"\A\s*+,\s*+{_STRING}\s*+:\s*+(?=[\[{{])"
+_OPEN_LEVEL = rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING}|{_nested_value(_DEEPEST_NESTING)})*+'
+_CUT_OFF_VALUE = rf'(?s){_OPENS_VALUE}(?:{_OPEN_LEVEL})++(?:"(?:[^"\\]++|\\.)*+\\?)?\z'
 
 
 def salvage_records(bad_lines: DataFrame) -> DataFrame:
@@ -31,23 +37,20 @@ def salvage_records(bad_lines: DataFrame) -> DataFrame:
     - `unwrapped`: the object was in an array or amid other text.
     - `retyped`: a number was quoted, fractional or too large. One that cannot be read is null.
 
-    A record must still say when it happened and in which service; less is of no use to anyone.
+    A record must still say when it happened and in which service; less is of no use to anyone. A
+    broken line that is nested too deeply to be followed gives nothing, rather than part of itself.
     """
     passed = [name for name in bad_lines.columns if name not in ("line", "reason")]
-    objects = F.arrays_zip(
-        F.regexp_extract_all("line", F.lit(_OBJECT), 1).alias("members"),
-        F.regexp_extract_all("line", F.lit(_OBJECT), 2).alias("closer"),
-    )
-    is_wrapped = (~F.col("line").rlike(r"\A\s*\{")).alias("is_wrapped")
+    is_wrapped = ~F.col("line").rlike(r"\A\s*\{") | (F.size("objects") > 1)
     repair = (
-        F.when(F.col("closer") == "", "cut_off")
+        F.when(F.col("is_cut_off"), "cut_off")
         .when(F.col("is_wrapped"), "unwrapped")
         .otherwise("retyped")
     )
-    as_text = F.from_json(F.concat("members", F.lit("}")), ddl(dict.fromkeys(LOG_FIELDS, "string")))
+    as_text = F.from_json("object", ddl(dict.fromkeys(LOG_FIELDS, "string")))
     records = (
-        bad_lines.select(*passed, is_wrapped, objects.alias("objects"))
-        .select(*passed, "is_wrapped", F.inline("objects"))
+        bad_lines.withColumn("objects", _objects(F.col("line")))
+        .select(*passed, is_wrapped.alias("is_wrapped"), F.inline("objects"))
         .select(*passed, repair.alias("repair"), F.inline(F.array(as_text)))
     )
     status = _number("status")
@@ -60,5 +63,33 @@ def salvage_records(bad_lines: DataFrame) -> DataFrame:
     )
 
 
+def _objects(line: Column) -> Column:
+    """The text of each `object` in a line, closed if need be, and whether it `is_cut_off`."""
+
+    def found(text: Column, is_cut_off: Column) -> Column:
+        return F.struct(text.alias("object"), is_cut_off.alias("is_cut_off"))
+
+    def whole(text: Column) -> Column:
+        return found(text, F.lit(False))
+
+    groups = {"members": 1, "closer": 2, "rest": 3}
+    matches = F.arrays_zip(
+        *(F.regexp_extract_all(line, F.lit(_OBJECT), n).alias(name) for name, n in groups.items())
+    )
+    followed = F.filter(
+        matches, lambda match: ~match.rest.rlike(_OPENS_VALUE) | match.rest.rlike(_CUT_OFF_VALUE)
+    )
+    is_one_array = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
+    elements = F.from_json(line, "array<string>")
+    is_flat = F.forall(elements, lambda text: ~text.startswith("[").eqNullSafe(True))
+    return (
+        F.when(is_one_json_object(line), F.array(whole(line)))
+        .when(is_one_array & is_flat, F.transform(elements, whole))
+        .otherwise(
+            F.transform(followed, lambda m: found(F.concat(m.members, F.lit("}")), m.closer == ""))
+        )
+    )
+
+
 def _number(name: str) -> Column:
     return F.col(name).try_cast("decimal(30, 6)")

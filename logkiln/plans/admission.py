@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logkiln.functions.times import Instant, as_utc
+from logkiln.functions.times import DAY, Instant, as_utc, floor_div
 from logkiln.operators import intake, runs
 from logkiln.operators.skew import missing_from
 from logkiln.schemas import LEDGER_COLUMNS, MANIFEST_COLUMNS, ddl
@@ -19,6 +19,10 @@ from logkiln.storage.versioned import VersionedTable
 # The stored ledger also marks the claims that the latest intake pass made.
 STORED_LEDGER_COLUMNS = {**LEDGER_COLUMNS, "is_new": "boolean"}
 
+# In the ledger's note: the parts that hold those claims.
+_NEW_PARTS = "new_parts"
+_LASTING = "never"
+
 
 def open_ledger(
     spark: SparkSession, location: str, imported: DataFrame | None = None
@@ -41,18 +45,30 @@ def next_manifest(ledger: VersionedTable, manifest_root: str) -> str:
 
 def record_admissions(
     runs_to_start: DataFrame,
-    claims: DataFrame,
+    as_of: datetime,
     ledger: VersionedTable,
     folder: str,
     note: Mapping | None = None,
 ) -> DataFrame:
-    """Write a pass's manifest, then make the ledger `claims` plus a claim for each file in it.
+    """Write a pass's manifest, then claim each file in it and drop the claims lapsed by `as_of`.
 
     If the job stops between the two, the next attempt completes the same manifest and keeps the
     run ids given so far. No file is therefore claimed without being listed, or listed twice.
+
+    Claims are divided by the day on which they lapse, and only the days that change are rewritten.
     """
     manifest = _complete_manifest(runs_to_start, folder)
-    ledger.replace(intake.claim_objects(claims, manifest, F.col("admitted_at")), note)
+    lapse_day = F.coalesce(floor_div(F.col("ttl"), DAY).cast("string"), F.lit(_LASTING))
+    fresh = intake.claim_objects(ledger.read().limit(0), manifest, F.col("admitted_at"))
+    new_parts = sorted(row[0] for row in fresh.select(lapse_day).distinct().collect())
+    today = int(as_utc(as_of).timestamp()) // DAY
+    later = {
+        part for part in ledger.parts if part == _LASTING or part.isdigit() and int(part) > today
+    }
+    touched = {*ledger.parts} - later | {*new_parts, *ledger.note.get(_NEW_PARTS, [])}
+    claims = intake.expire_claims(ledger.read(touched), as_of)
+    claimed = intake.claim_objects(claims, manifest, F.col("admitted_at"))
+    ledger.replace_parts(touched, claimed, lapse_day, {**(note or {}), _NEW_PARTS: new_parts})
     return manifest
 
 
@@ -83,7 +99,7 @@ def admit_files(
         folder = files.join(manifest_root, f"at-{as_utc(as_of):%Y%m%dT%H%M%S%f}")
         return _complete_manifest(runs_to_start, folder)
     folder = next_manifest(ledger, manifest_root)
-    return record_admissions(runs_to_start, claims, ledger, folder, note)
+    return record_admissions(runs_to_start, as_of, ledger, folder, note)
 
 
 def expire_ledger(ledger: VersionedTable, as_of: Instant) -> None:

@@ -1,10 +1,14 @@
 """Publish the operators' alert feed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from logkiln.functions.times import utc_date
 from logkiln.operators import alarms, runs
-from logkiln.operators.alarms import DEFAULT_RULE, AlarmRule
-from logkiln.sinks.alerts import AlertLog
+from logkiln.operators.alarms import ALARM, ALARM_KEYS, DEFAULT_RULE, AlarmRule
+from logkiln.sources.curated import distinct_dates
+from logkiln.storage.scratch import stored
+from logkiln.storage.versioned import VersionedTable
 
 FEED_COLUMNS = {
     "kind": "string",
@@ -18,8 +22,32 @@ FEED_COLUMNS = {
 def publish_alerts(
     samples: DataFrame, job_events: DataFrame, location: str, rule: AlarmRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Add every alarm change and job failure that the feed lacks, and return the whole feed."""
-    transitions = alarms.alarm_transitions(alarms.threshold_alarms(samples, rule), rule)
-    feed = AlertLog(samples.sparkSession, location, FEED_COLUMNS, "alert_time")
-    feed.add(alarms.alert_feed(transitions, runs.job_failures(job_events)))
+    """Bring the feed in line with the samples, add new job failures, and return the whole feed.
+
+    More samples can change how a period is judged. So each alarm's rows from its first given period
+    on are made anew, starting from the state that the feed had by then. The days that differ are
+    replaced in one commit, and an alarm's rows alternate at all times.
+    """
+    feed = VersionedTable(samples.sparkSession, location, FEED_COLUMNS)
+    windows, failures = alarms.threshold_alarms(samples, rule), runs.job_failures(job_events)
+    day = utc_date("alert_time")
+    if not feed.parts:
+        feed.replace_parts(
+            [], alarms.alert_feed(alarms.alarm_transitions(windows, rule), failures), day
+        )
+        return feed.read()
+
+    judged = windows.groupBy(*ALARM_KEYS).agg(F.min("window_start").alias("since"))
+    is_same_alarm = (F.col("kind") == F.col("metric")) & (
+        F.col("subject") == F.col("function_name")
+    )
+    settled = feed.read().join(judged, is_same_alarm, "left")
+    settled = settled.where(F.col("since").isNull() | (F.col("alert_time") <= F.col("since")))
+    states = settled.groupBy(*ALARM_KEYS).agg(F.max_by("state", "alert_time").alias("state"))
+    transitions = alarms.alarm_transitions(windows, rule, states.where(F.col("state") == ALARM))
+    wanted = settled.select(*FEED_COLUMNS).unionByName(alarms.alert_feed(transitions, failures))
+    with stored(wanted.distinct(), "feed") as current:
+        differing = current.rows.subtract(feed.read()).union(feed.read().subtract(current.rows))
+        if days := distinct_dates(differing.select(day.alias("date"))):
+            feed.replace_parts(days, current.rows.where(day.cast("string").isin(days)), day)
     return feed.read()

@@ -1,25 +1,35 @@
-"""Three ways to bring already parsed records into an existing table: append, merge or replace."""
+"""Three ways to bring already parsed records into an existing table: append, merge or replace.
+
+If a catalog `table` is named, its columns and partitions are refreshed once the load has succeeded.
+"""
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.operators import curation
 from logkiln.operators.curation import ONE_RUN, RUN_PER_FILE, Rules
 from logkiln.operators.skew import missing_from
 from logkiln.schemas import PARTITION_COLUMNS
+from logkiln.sinks import catalog
 from logkiln.sinks.curated import overwrite_partitions, write_curated
+from logkiln.sinks.rewrites import finish_rewrite
 from logkiln.sources.curated import distinct_hours, in_hours, read_curated, read_hours
+from logkiln.storage import files
 from logkiln.storage.scratch import store
 
 
-def append_backlog(records: DataFrame, location: str, as_of: datetime) -> int:
+def append_backlog(
+    records: DataFrame, location: str, as_of: datetime, table: str | None = None
+) -> int:
     """Append many files in one job, just as if each had had its own run. Returns the rows added.
 
     Duplicates are removed within each file only, and the table is not consulted.
     """
-    return write_curated(curation.curate_logs(records, as_of, RUN_PER_FILE), location)
+    written = write_curated(curation.curate_logs(records, as_of, RUN_PER_FILE), location)
+    _publish(records.sparkSession, table, location)
+    return written
 
 
 def merge_events(
@@ -28,6 +38,7 @@ def merge_events(
     as_of: datetime,
     rules: Rules = ONE_RUN,
     search_whole_table: bool = False,
+    table: str | None = None,
 ) -> int:
     """Insert the events that the table lacks, and return how many they were.
 
@@ -36,16 +47,21 @@ def merge_events(
     `search_whole_table` if another writer may have put rows in partitions not their own.
     """
     spark = records.sparkSession
+    finish_rewrite(spark, location)
     if search_whole_table:
         stored = read_curated(spark, location)
     else:
         hours = distinct_hours(curation.valid_events(records, as_of, rules))
         stored = read_hours(spark, location, hours)
     events = curation.curate_logs(records, as_of, rules)
-    return write_curated(missing_from(events, stored, rules.keys), location)
+    written = write_curated(missing_from(events, stored, rules.keys), location)
+    _publish(spark, table, location)
+    return written
 
 
-def replace_hours(records: DataFrame, location: str, as_of: datetime) -> DataFrame:
+def replace_hours(
+    records: DataFrame, location: str, as_of: datetime, table: str | None = None
+) -> DataFrame:
     """Replace each hour that the records fall into by their events, and leave the other hours.
 
     Returns every partition with its `rows_before` and `rows_after` and whether it was `replaced`.
@@ -56,12 +72,32 @@ def replace_hours(records: DataFrame, location: str, as_of: datetime) -> DataFra
         partitions = read_curated(spark, location).groupBy(*PARTITION_COLUMNS)
         return partitions.agg(F.count("*").alias(name))
 
+    finish_rewrite(spark, location)
     before = store(row_counts("rows_before"), "row-counts").rows
     hours = distinct_hours(curation.valid_events(records, as_of))
     if hours:
         overwrite_partitions(curation.curate_logs(records, as_of), location)
+    _publish(spark, table, location)
     return (
         before.join(row_counts("rows_after"), list(PARTITION_COLUMNS), "full")
         .fillna(0, ["rows_before", "rows_after"])
         .withColumn("replaced", in_hours(hours))
     )
+
+
+def describe_replacement(changes: DataFrame, listed_before: DataFrame, table: str) -> DataFrame:
+    """What `replace_hours` did to each partition that the catalog listed before or lists now."""
+    spark, partition = changes.sparkSession, list(PARTITION_COLUMNS)
+    counts = spark.table(table).groupBy(*partition)
+    counts = counts.agg(F.count("*").alias("row_count"), F.count("ip").alias("with_ip"))
+    return (
+        catalog.partition_changes(listed_before, catalog.list_partitions(spark, table))
+        .join(changes.select(*partition, "replaced"), partition, "left")
+        .join(counts, partition, "left")
+        .fillna({"replaced": False, "row_count": 0, "with_ip": 0})
+    )
+
+
+def _publish(spark: SparkSession, table: str | None, location: str) -> None:
+    if table and files.exists(spark, location):
+        catalog.refresh_table(spark, table, location)

@@ -1,53 +1,82 @@
-"""Rewrite the curated table to make it tidier.
+"""Keep the curated table tidy: compact it, de-duplicate it, expire old hours and undo bad loads.
 
-Both jobs write to a new folder and never touch the old one, so stopping halfway loses nothing.
-Register the new folder when the job has finished.
+Each job changes the table in its own folder, touches only the partitions that need it, and can be
+run again after a stop; see `logkiln.sinks.rewrites`. A catalog `table` is refreshed afterwards.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logkiln.functions import keys
+from logkiln.functions.fields import is_server_error
+from logkiln.functions.times import as_utc
+from logkiln.operators import intake
 from logkiln.operators.curation import first_loads
+from logkiln.operators.skew import first_per_key
 from logkiln.schemas import EVENT_COLUMNS, PARTITION_COLUMNS
-from logkiln.sinks import catalog
+from logkiln.sinks import catalog, rewrites
 from logkiln.sinks.curated import ROWS_PER_FILE, partitioned_writer, size_partitions, write_curated
-from logkiln.sources.curated import read_curated, read_dated
+from logkiln.sources.curated import Hour, distinct_hours, in_hours, read_curated, read_dated
 from logkiln.storage import files
+from logkiln.storage.versioned import VersionedTable
+
+RETENTION_DAYS = 7
+SUMMARY_KEYS = (*PARTITION_COLUMNS, "service")
+SUMMARY_COLUMNS = {name: EVENT_COLUMNS[name] for name in SUMMARY_KEYS} | dict.fromkeys(
+    ("requests", "server_errors", "max_latency_ms"), "bigint"
+)
 
 
 def compact_table(
     spark: SparkSession,
-    source: str,
-    target: str,
+    location: str,
     rows_per_file: int = ROWS_PER_FILE,
     dates: Collection[str] | None = None,
+    table: str | None = None,
 ) -> None:
-    """Copy a table, or some of its `dates`, into at most n // rows_per_file + 1 files per hour.
+    """Rewrite each hour, of some `dates` or of all, that has over n // rows_per_file + 1 files.
 
     Every row and every column is kept, including columns that only newer files have.
     """
-    events = read_dated(spark, source, catalog.stored_columns(spark, source, dates), dates)
-    position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    partitioned_writer(size_partitions(events, position, rows_per_file)).save(target)
+    events = _stored_events(spark, location, dates)
+    sizes = events.groupBy(*PARTITION_COLUMNS).agg(
+        F.count("*").alias("rows"), F.count_distinct("_metadata.file_name").alias("files")
+    )
+    hours = distinct_hours(sizes.where(F.col("files") > F.floor(F.col("rows") / rows_per_file) + 1))
 
+    def write(folder: str) -> None:
+        position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        sized = size_partitions(events.where(in_hours(hours)), position, rows_per_file)
+        partitioned_writer(sized).save(folder)
 
-def describe_files(spark: SparkSession, location: str) -> DataFrame:
-    """The rows, distinct events and data files of each partition."""
-    return (
-        read_curated(spark, location)
-        .groupBy(*PARTITION_COLUMNS)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("event_hash").alias("events"),
-            F.count_distinct("_metadata.file_name").alias("file_count"),
+    _rewrite(spark, location, hours, write, table)
+
+
+def deduplicate_table(
+    spark: SparkSession,
+    location: str,
+    dates: Collection[str] | None = None,
+    table: str | None = None,
+) -> None:
+    """Keep only the first load of each event, whose copies all lie in the hour of its time."""
+    events = _stored_events(spark, location, dates)
+    event = [*PARTITION_COLUMNS, "event_hash"]
+    hours = distinct_hours(events.groupBy(*event).count().where(F.col("count") > 1))
+
+    def write(folder: str) -> None:
+        order = ["ingestion_time_utc", "source_file"]
+        write_curated(
+            first_per_key(events.where(in_hours(hours)), event, order).drop("place"), folder
         )
-    )
 
+    _rewrite(spark, location, hours, write, table)
 
-def deduplicate_table(events: DataFrame, target: str) -> DataFrame:
-    """Write a table with only the first load of each event, and return it as stored.
+
+def write_first_loads(events: DataFrame, target: str) -> DataFrame:
+    """Write a new table with only the first load of each event, and return it as stored.
 
     An extra column, `copies`, says how many rows each event had.
     """
@@ -57,3 +86,158 @@ def deduplicate_table(events: DataFrame, target: str) -> DataFrame:
     write_curated(first_loads(events), target)
     columns = {**EVENT_COLUMNS, "copies": "bigint"}
     return read_dated(spark, target, columns).select(*columns)
+
+
+def describe_files(events: DataFrame) -> DataFrame:
+    """The rows, distinct events and data files of each partition of a stored table."""
+    return events.groupBy(*PARTITION_COLUMNS).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("event_hash").alias("events"),
+        F.count_distinct("_metadata.file_name").alias("file_count"),
+    )
+
+
+def open_summary(spark: SparkSession, location: str) -> VersionedTable:
+    """The lasting hourly summary that `apply_retention` maintains, divided by date."""
+    return VersionedTable(spark, location, SUMMARY_COLUMNS)
+
+
+def apply_retention(
+    location: str,
+    summary: VersionedTable,
+    today: date,
+    days: int = RETENTION_DAYS,
+    table: str | None = None,
+) -> None:
+    """Add the partitions that are over `days` old to the summary, and take them out of the table.
+
+    A rewrite is named after the version of the summary that will count it. So if its partitions
+    are out and that version is missing, a stop came between, and they are counted now.
+    """
+    spark = summary.spark
+
+    def next_name() -> str:
+        return f"expiry-{keys.pass_id(summary.root)}-{summary.version + 1}"
+
+    def add_to_summary(expired: DataFrame) -> None:
+        dates = {day for day, _ in distinct_hours(expired)}
+        current = _combined(summary.read(dates).unionByName(_hourly(expired)))
+        summary.replace_parts(dates, current, F.col("date"))
+
+    rewrites.finish_rewrite(spark, location)
+    if files.exists(spark, uncounted := rewrites.retired_folder(location, next_name())):
+        add_to_summary(read_curated(spark, uncounted))
+    expired = read_curated(spark, location).where(F.col("date") < today - timedelta(days))
+    if hours := distinct_hours(expired):
+        rewrites.begin_rewrite(spark, location, hours, name=next_name())
+        add_to_summary(expired)
+        rewrites.finish_rewrite(spark, location)
+    if table:
+        catalog.register_table(spark, table, location)
+
+
+def describe_retention(summary: VersionedTable, events: DataFrame) -> DataFrame:
+    """The hourly traffic of the summary and the table together, and the `rows_retained` of it."""
+    retained = _hourly(events).withColumn("rows_retained", F.col("requests"))
+    both = summary.read().withColumn("rows_retained", F.lit(0)).unionByName(retained)
+    return _combined(both, "rows_retained")
+
+
+def roll_back_loads(
+    location: str,
+    period: tuple[datetime, datetime],
+    ledger: VersionedTable,
+    objects: DataFrame,
+    report_folder: str,
+    table: str | None = None,
+) -> DataFrame:
+    """Remove the rows loaded in `period`, end excluded, and free the files that keep none.
+
+    Returns what happened to each file. That report is stored before anything changes, so give the
+    same `report_folder` after a stop. Its subfolder `reload` lists the files that `objects` still
+    has and that can be loaded again.
+    """
+    spark = ledger.spark
+    events, loaded_at = _stored_events(spark, location), F.col("ingestion_time_utc")
+    is_undone = (
+        (loaded_at >= as_utc(period[0])) & (loaded_at < as_utc(period[1]))
+    ).eqNullSafe(True)
+    object_key = keys.object_key_of(F.col("source_file"))
+
+    def is_freed_and_in(listed: DataFrame, name: str) -> Callable[[DataFrame], DataFrame]:
+        marked = listed.select("object_key", F.lit(True).alias(name)).distinct()
+        flag = (F.col(name) & (F.col("rows_left") == 0)).eqNullSafe(True)
+        return lambda rows: rows.join(marked, "object_key", "left").withColumn(name, flag)
+
+    touched = F.when(is_undone, F.struct(*PARTITION_COLUMNS))
+    planned = (
+        events.groupBy("source_file")
+        .agg(
+            F.count_if(is_undone).alias("rows_removed"),
+            F.count_distinct(touched).alias("partitions_touched"),
+            F.count_if(~is_undone).alias("rows_left"),
+        )
+        .where(F.col("rows_removed") > 0)
+        .withColumn("object_key", object_key)
+        .transform(is_freed_and_in(ledger.read(), "claim_released"))
+        .transform(is_freed_and_in(objects, "can_reload"))
+    )
+    report = _write_once(planned, report_folder, "files")
+    _write_once(
+        report.where("can_reload").select("object_key", "source_file"), report_folder, "reload"
+    )
+
+    hours = distinct_hours(events.where(is_undone))
+    remaining = events.where(in_hours(hours) & ~is_undone)
+    _rewrite(spark, location, hours, lambda folder: write_curated(remaining, folder), table)
+    if ledger.note.get("rolled_back") != report_folder:
+        released = intake.release_claims(ledger.read(), report.where("claim_released"))
+        ledger.replace(released, {"rolled_back": report_folder})
+    return report.drop("object_key")
+
+
+def _stored_events(
+    spark: SparkSession, location: str, dates: Collection[str] | None = None
+) -> DataFrame:
+    rewrites.finish_rewrite(spark, location)
+    return read_dated(spark, location, catalog.stored_columns(spark, location, dates), dates)
+
+
+def _rewrite(
+    spark: SparkSession,
+    location: str,
+    hours: Collection[Hour],
+    write: Callable[[str], object],
+    table: str | None,
+) -> None:
+    if hours:
+        rewrites.begin_rewrite(spark, location, hours, write)
+        rewrites.finish_rewrite(spark, location)
+    if table:
+        catalog.register_table(spark, table, location)
+
+
+def _write_once(rows: DataFrame, parent: str, name: str) -> DataFrame:
+    """The rows of a folder that appears whole or not at all, and is written only once."""
+    spark, folder = rows.sparkSession, files.join(parent, name)
+    if not files.exists(spark, folder):
+        with files.draft_folder(spark, parent) as draft:
+            rows.write.parquet(files.join(draft, name))
+            files.rename(spark, files.join(draft, name), folder)
+    return spark.read.schema(rows.schema).parquet(files.literal_glob(folder))
+
+
+def _hourly(events: DataFrame) -> DataFrame:
+    return events.groupBy(*SUMMARY_KEYS).agg(
+        F.count("*").alias("requests"),
+        F.count_if(is_server_error()).alias("server_errors"),
+        F.max("latency_ms").alias("max_latency_ms"),
+    )
+
+
+def _combined(summaries: DataFrame, *more_counts: str) -> DataFrame:
+    return summaries.groupBy(*SUMMARY_KEYS).agg(
+        *(F.sum(name).alias(name) for name in ("requests", "server_errors")),
+        F.max("max_latency_ms").alias("max_latency_ms"),
+        *(F.sum(name).alias(name) for name in more_counts),
+    )

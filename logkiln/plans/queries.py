@@ -72,7 +72,7 @@ def ops_alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table rewritten with only the first load of each event."""
     events = read_table(spark, data_dir, "log_history")
-    return maintenance.deduplicate_table(events, scratch_folder(spark, "deduplicated"))
+    return maintenance.write_first_loads(events, scratch_folder(spark, "deduplicated"))
 
 
 def repair_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:

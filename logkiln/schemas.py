@@ -66,6 +66,9 @@ NOTIFICATION_COLUMNS: Columns = {
     ),
 }
 
+# A notification or an event as it is delivered, with its JSON text in `body`.
+DELIVERY_COLUMNS: Columns = {"delivery_id": "bigint", "arrived_at": "timestamp", "body": "string"}
+
 METRIC_COLUMNS: Columns = {
     "ts": "timestamp",
     "function_name": "string",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logkiln.functions.times import as_utc
 from logkiln.schemas import EVENT_COLUMNS, PARTITION_COLUMNS, Columns, ddl
+from logkiln.sinks.rewrites import finish_rewrite
 from logkiln.sources.curated import Hour, date_folders
 from logkiln.storage import files
 
@@ -99,14 +100,21 @@ def publish_load(spark: SparkSession, name: str, location: str, hours: Collectio
     if create_table(spark, name, location, EVENT_COLUMNS) and files.exists(spark, location):
         _rescan(spark, name)
     else:
+        _add_columns(spark, name, EVENT_COLUMNS)
         add_partitions(spark, name, hours)
 
 
 def sync_partitions(spark: SparkSession, name: str) -> DataFrame:
     """Rescan the table's folder, and tell which partitions were `added`, `dropped` or `kept`."""
-    before = list_partitions(spark, name).withColumn("was_listed", F.lit(True))
+    before = list_partitions(spark, name)
     _rescan(spark, name)
-    after = list_partitions(spark, name).withColumn("is_listed", F.lit(True))
+    return partition_changes(before, list_partitions(spark, name))
+
+
+def partition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The `action` that leads from one list of partitions to another, for each partition."""
+    before = before.withColumn("was_listed", F.lit(True))
+    after = after.withColumn("is_listed", F.lit(True))
     action = (
         F.when(F.col("was_listed").isNull(), "added")
         .when(F.col("is_listed").isNull(), "dropped")
@@ -135,9 +143,13 @@ def evolve_schema(
     Older files are not rewritten; they read as null in the new columns. Naming the `dates` that
     have new files spares reading the footers of all the others.
     """
-    known = {column.lower(): kind for column, kind in spark.table(name).dtypes}
     location = table_location(spark, name)
     found = stored_columns(spark, location, dates) if date_folders(spark, location, dates) else {}
+    return _add_columns(spark, name, found)
+
+
+def _add_columns(spark: SparkSession, name: str, found: Columns) -> list[str]:
+    known = {column.lower(): kind for column, kind in spark.table(name).dtypes}
     if changed := [c for c, kind in found.items() if known.get(c.lower(), kind) != kind]:
         raise ValueError(f"stored files and {name} disagree on the type of {', '.join(changed)}")
     added = {column: kind for column, kind in found.items() if column.lower() not in known}
@@ -148,6 +160,7 @@ def evolve_schema(
 
 def refresh_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Bring a table's columns and partitions in line with its folder, creating it if need be."""
+    finish_rewrite(spark, location)
     if not create_table(spark, name, location):
         evolve_schema(spark, name)
     return sync_partitions(spark, name)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logkiln.operators.skew import lookup
 from logkiln.schemas import PARTITION_COLUMNS
+from logkiln.sinks.rewrites import finish_rewrite
 
 ROWS_PER_FILE = 250_000
 
@@ -30,6 +31,7 @@ def _balanced_writer(events: DataFrame, rows_per_file: int) -> tuple[DataFrameWr
 
 def write_curated(events: DataFrame, location: str, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Append events, each to the partition of its own time, and return how many they were."""
+    finish_rewrite(events.sparkSession, location)
     writer, written = _balanced_writer(events, rows_per_file)
     writer.save(location, mode="append")
     return written.get["rows"]
@@ -39,6 +41,7 @@ def overwrite_partitions(
     events: DataFrame, location: str, rows_per_file: int = ROWS_PER_FILE
 ) -> int:
     """Make `events` the whole content of their partitions, and leave all other partitions alone."""
+    finish_rewrite(events.sparkSession, location)
     writer, written = _balanced_writer(events, rows_per_file)
     writer.save(location, mode="overwrite", partitionOverwriteMode="dynamic")
     return written.get["rows"]

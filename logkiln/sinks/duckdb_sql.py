@@ -50,8 +50,6 @@ RAW_LAYOUT = f"""
            (count(*) + 1999) // 2000 AS file_count, least(count(*), 2000) AS largest_file
     FROM {timed("raw_logs")} GROUP BY 1, 2, 3, 4"""
 
-ROLLED_FILES = """
-    SELECT service, file_no, count(*) AS records
-    FROM (SELECT service, (row_number() OVER (PARTITION BY service) - 1) // 2000 AS file_no
-          FROM raw_logs)
-    GROUP BY service, file_no"""
+ROLLED_FILES = f"""
+    SELECT service, year, month, day, least(records - first, 100) AS lines
+    FROM (SELECT *, unnest(range(0, records, 100)) AS first FROM ({RAW_LAYOUT}))"""

@@ -6,13 +6,13 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from logkiln.functions.keys import LOG_PREFIX
+from logkiln.functions.keys import LOG_PREFIX, LOG_SUFFIXES
 from logkiln.functions.times import Instant
 from logkiln.operators import curation
 from logkiln.operators.skew import running
 from logkiln.schemas import LOG_FIELDS
-from logkiln.sources.log_files import LOG_FILE_GLOB, read_lines
-from logkiln.storage import files
+from logkiln.sources.log_files import read_lines
+from logkiln.storage import files, trees
 
 RECORDS_PER_FILE = 2000
 UNKNOWN_SERVICE = "unknown"
@@ -20,6 +20,7 @@ UNKNOWN_SERVICE = "unknown"
 # A folder's rows are numbered in 2**12 independent stretches, however many they are.
 _STRETCH_BITS = 12
 _SERVICE_FOLDER = "service_folder"
+_UNSAFE_IN_FOLDER = r"[\x00-\x1F\x7F%+/:\\]"
 _LAYOUT = r"/([^/]+)/year=([0-9]+)/month=([0-9]+)/day=([0-9]+)/(?:hour=[0-9]+/)?[^/]+$"
 
 
@@ -68,9 +69,19 @@ def raw_folders(records: DataFrame, as_of: Instant, by_hour: bool = False) -> Da
 
 
 def _service_folder() -> Column:
-    """The URL-encoded service. A leading dot or underscore would hide the folder from Spark."""
+    """The service with only its unsafe characters escaped, so that a short name stays short.
+
+    A leading dot or underscore is escaped too, since it would hide the folder from most readers.
+    """
+
+    def escaped(character: Column) -> Column:
+        code = F.concat(F.lit("%"), F.hex(character))
+        return F.when(character.rlike(_UNSAFE_IN_FOLDER), code).otherwise(character)
+
     service = F.when(F.col("service") != "", F.col("service")).otherwise(UNKNOWN_SERVICE)
-    return F.regexp_replace(F.regexp_replace(F.url_encode(service), r"^\.", "%2E"), "^_", "%5F")
+    spelled_out = F.array_join(F.transform(F.split(service, ""), escaped), "")
+    safe = F.when(service.rlike(_UNSAFE_IN_FOLDER), spelled_out).otherwise(service)
+    return F.regexp_replace(F.regexp_replace(safe, r"^\.", "%2E"), "^_", "%5F")
 
 
 def write_raw_layout(
@@ -101,22 +112,35 @@ def write_raw_layout(
             if name.startswith(f"{_SERVICE_FOLDER}="):
                 service = unquote(name.partition("=")[2])
                 target = files.join(bucket_root, prefix.strip("/"), service)
-                files.move_into(spark, files.join(draft, name), target)
+                _move_folder(spark, files.join(draft, name), target)
+
+
+def _move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """A new folder takes one rename. Into one that exists, tasks move the files."""
+    if files.exists(spark, target):
+        trees.move_files(spark, files.qualified(spark, source), files.qualified(spark, target))
+    else:
+        files.rename(spark, source, target)
+
+
+def describe_raw_files(spark: SparkSession, bucket_root: str) -> DataFrame:
+    """The service, day and number of `lines` of each file, counted from the files."""
+    service, year, month, day = (F.regexp_extract("source_file", _LAYOUT, n) for n in (1, 2, 3, 4))
+    per_file = read_lines(spark, bucket_root, LOG_SUFFIXES).groupBy("source_file")
+    return per_file.agg(F.count("*").alias("lines")).select(
+        F.url_decode(service).alias("service"),
+        year.alias("year"),
+        month.alias("month"),
+        day.alias("day"),
+        "lines",
+    )
 
 
 def describe_raw_layout(spark: SparkSession, bucket_root: str) -> DataFrame:
     """The records and files that each service has for each day, counted from the files."""
-    service, year, month, day = (F.regexp_extract("source_file", _LAYOUT, n) for n in (1, 2, 3, 4))
     return (
-        read_lines(spark, bucket_root, LOG_FILE_GLOB)
-        .groupBy("source_file")
-        .agg(F.count("*").alias("lines"))
-        .groupBy(
-            F.url_decode(service).alias("service"),
-            year.alias("year"),
-            month.alias("month"),
-            day.alias("day"),
-        )
+        describe_raw_files(spark, bucket_root)
+        .groupBy("service", "year", "month", "day")
         .agg(
             F.sum("lines").alias("records"),
             F.count("*").alias("file_count"),

@@ -91,7 +91,8 @@ def write_raw_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roll_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many records each file gets when every service's raw records are cut into files."""
-    records = read_table(spark, data_dir, "raw_logs").select("service", *RECORD)
-    rolled = exports.roll_files(records, ["service"])
-    return rolled.groupBy("service", "file_no").agg(F.count("*").alias("records"))
+    """The lines in each file after every service's days are cut into files of 100 raw records."""
+    bucket = scratch_folder(spark, "bucket")
+    records = read_table(spark, data_dir, "raw_logs")
+    exports.write_raw_layout(records, bucket, SNAPSHOT_TIME, records_per_file=100, identity=RECORD)
+    return exports.describe_raw_files(spark, bucket)

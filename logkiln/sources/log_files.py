@@ -4,25 +4,29 @@ Files are read as text and parsed afterwards. Spark's JSON reader would turn a b
 record of nulls, and would overlook a mistyped field whenever a query does not select it.
 """
 
+import logging
+import re
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from logkiln.functions.keys import LOG_SUFFIXES, source_uri
+from logkiln.functions.fields import is_one_json_object
+from logkiln.functions.keys import LOG_SUFFIXES, source_name, source_uri
 from logkiln.schemas import LOG_FIELDS, ddl
-from logkiln.storage import files
+from logkiln.sources.listed_files import LARGE_FILE_BYTES, read_listed_files
+from logkiln.storage import files, trees
 
-LOG_FILE_GLOB = "*{" + ",".join(LOG_SUFFIXES) + "}"
-ANY_FILE_GLOB = "*"
+log = logging.getLogger(__name__)
 
-# Unpacking a file in one task is quick, but parsing it there is not. The lines of an unsplittable
-# file above this size, which is some 100,000 lines of gzip, are spread over all tasks first.
-LARGE_FILE_BYTES = 8 * 1024 * 1024
+ANY_SUFFIX = ("",)
 
-# How long a stream remembers the files that it has read. By default, it in effect never forgets.
-FILE_MEMORY = "3650d"
+# Spark's readers skip names that start with `_` or `.`, and fail on a colon. Files with such a name
+# anywhere in their path are kept from them, and are listed and read separately.
+_UNUSUAL_PATH = r"^[^:]+:(?://[^/]*)?(?=/)(?=.*(?:/[._]|:))"
 
 _REJECTED_TEXT = "_rejected_text"
 _JSON_OPTIONS = {
@@ -44,59 +48,77 @@ def input_glob(spark: SparkSession, path: str) -> str:
     return path if "*" in path or path.endswith("/") else files.literal_glob(path) + "*"
 
 
-def read_lines(
-    spark: SparkSession, path: str, glob: str = ANY_FILE_GLOB, mirror_root: str | None = None
-) -> DataFrame:
-    """The `source_file` and `line` of every line under a file, folder or prefix, at any depth.
-
-    Folder names say when a file was closed, not when its records happened, so they supply no
-    columns. See `source_uri` for `mirror_root`.
-    """
-    text = spark.read.text(input_glob(spark, path), recursiveFileLookup=True, pathGlobFilter=glob)
-    return _named_lines(text, mirror_root)
+def list_log_files(spark: SparkSession, glob: str) -> DataFrame:
+    """The `location` and `modified_at` of every log file under the folders that a glob matches."""
+    return trees.list_files(spark, files.matching(spark, glob), _ending_in(LOG_SUFFIXES))
 
 
-def stream_lines(
+def read_lines(
     spark: SparkSession,
     path: str,
+    suffixes: Sequence[str] = ANY_SUFFIX,
     mirror_root: str | None = None,
-    files_per_batch: int | None = None,
-    remember_files_for: str = FILE_MEMORY,
 ) -> DataFrame:
-    """Like `read_lines`, for log files as they land. Also gives each file's `modified_at`.
+    """The `source_file` and `line` of every line under a file, folder or prefix, at any depth.
 
-    A file that is older than the newest one by more than `remember_files_for` is passed over.
+    Folder names say when a file was closed, not when its records happened, so they supply no
+    columns. See `source_name` for `mirror_root`.
     """
-    reader = spark.readStream.option("maxFileAge", remember_files_for)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    text = reader.text(path, recursiveFileLookup=True, pathGlobFilter=LOG_FILE_GLOB)
-    return _named_lines(
-        text, mirror_root, F.col("_metadata.file_modification_time").alias("modified_at")
-    )
-
-
-def _named_lines(text: DataFrame, mirror_root: str | None, *extra: Column) -> DataFrame:
-    root = mirror_root and files.qualified(text.sparkSession, mirror_root)
+    glob, root = input_glob(spark, path), mirror_root and files.qualified(spark, mirror_root)
+    text = _usual_files(spark.read.text(glob, **_reader_options(suffixes)))
     columns = [
         source_uri(F.col("_metadata.file_path"), root).alias("source_file"),
         F.col("value").alias("line"),
-        *extra,
     ]
     # Conditions on file metadata select whole files, so each file is still read only once.
     is_large_gzip = F.col("_metadata.file_name").endswith(".gz") & (
         F.col("_metadata.file_size") > LARGE_FILE_BYTES
     )
     spread_out = text.where(is_large_gzip).select(*columns).hint("rebalance")
-    return text.where(~is_large_gzip).select(*columns).unionByName(spread_out)
+    lines = text.where(~is_large_gzip).select(*columns).unionByName(spread_out)
+    if (others := _lines_of_unusual_files(spark, glob, suffixes)) is None:
+        return lines
+    return lines.union(others.select(source_name(F.col("location"), root), "line"))
+
+
+def _reader_options(suffixes: Sequence[str]) -> dict:
+    glob = "*" if "" in suffixes else "*{" + ",".join(suffixes) + "}"
+    return {"recursiveFileLookup": True, "pathGlobFilter": glob}
+
+
+def _ending_in(suffixes: Sequence[str]) -> str:
+    return rf"(?:{'|'.join(map(re.escape, suffixes))})\Z"
+
+
+def _usual_files(rows: DataFrame) -> DataFrame:
+    """This runs on every line as well as on every file, so it makes do without a pattern."""
+    uri = F.col("_metadata.file_path")
+    after_scheme = F.substr(uri, F.instr(uri, ":") + 1)
+    has_colon = F.when(after_scheme.contains(":"), uri.rlike(_UNUSUAL_PATH)).otherwise(False)
+    return rows.where(~(uri.contains("/_") | uri.contains("/.") | has_colon))
+
+
+def _lines_of_unusual_files(
+    spark: SparkSession, glob: str, suffixes: Sequence[str]
+) -> DataFrame | None:
+    """The `location` and `line` of the files that `_usual_files` leaves out, if there are any."""
+    roots = files.matching(spark, glob)
+    if not all(map(trees.is_reachable, roots[:1])):
+        log.warning("files under %s with hidden names or a colon cannot be listed or read", glob)
+        return None
+    listing = trees.list_files(spark, roots, f"{_UNUSUAL_PATH}.*{_ending_in(suffixes)}")
+    if listing.isEmpty():
+        return None
+    fault = F.raise_error(F.concat_ws(": ", "location", "error"))
+    line = F.when(F.col("error").isNull(), F.col("line")).otherwise(fault)
+    return read_listed_files(listing.select("location")).select("location", line.alias("line"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Split each non-blank `line` into the log fields, or give the `reason` why it is malformed.
 
     A well-formed line is one JSON object whose `status` and `latency_ms`, if given, are unquoted
-    integers within range. Its `reason` and `line` are null, and any text after the object is
-    ignored. Other columns pass through.
+    integers within range. Its `reason` and `line` are null. Other columns pass through.
     """
     line = F.col("line")
     is_blank = F.ltrim(line, F.lit(" \t")) == ""
@@ -110,9 +132,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     parsed = first_try.select(*lines.columns, F.inline(F.array(record)))
     # A line of nothing but other white space gives no record, and no error either.
     is_malformed = F.col(_REJECTED_TEXT).isNotNull() | ~line.contains("{")
-    return parsed.withColumns(
-        {"line": F.when(is_malformed, line), "reason": F.when(is_malformed, _fault(line))}
-    ).drop(_REJECTED_TEXT)
+    # The parser stops at the end of the object. More can follow only if a brace is not the last.
+    goes_on = (F.instr(line, "}") < F.length(line)) & ~is_one_json_object(line)
+    judged = parsed.withColumn("reason", F.when(is_malformed | goes_on, _fault(line)))
+    return judged.withColumn("line", F.when(F.col("reason").isNotNull(), line)).drop(_REJECTED_TEXT)
 
 
 def _from_json(line: Column) -> Column:
@@ -129,7 +152,7 @@ def _fault(line: Column) -> Column:
     return (
         F.when(line.rlike(r"\A\s*\[\s*[{\]]"), "array")
         .when(~line.rlike(r"\A\s*\{"), "not_an_object")
-        .when(F.json_object_keys(line).isNull(), "broken_json")
+        .when(~is_one_json_object(line), "broken_json")
         .otherwise("bad_value")
     )
 
@@ -145,10 +168,13 @@ def malformed(parsed: DataFrame) -> DataFrame:
 
 
 def read_log_tree(
-    spark: SparkSession, path: str, glob: str = LOG_FILE_GLOB, mirror_root: str | None = None
+    spark: SparkSession,
+    path: str,
+    suffixes: Sequence[str] = LOG_SUFFIXES,
+    mirror_root: str | None = None,
 ) -> DataFrame:
     """The well-formed records of the log files under a file, folder or prefix, with their file."""
-    return well_formed(parse_lines(read_lines(spark, path, glob, mirror_root)))
+    return well_formed(parse_lines(read_lines(spark, path, suffixes, mirror_root)))
 
 
 def read_logs(spark: SparkSession, path: str) -> DataFrame:
@@ -157,9 +183,11 @@ def read_logs(spark: SparkSession, path: str) -> DataFrame:
     This is faster than `read_log_tree`, because only the selected fields are parsed. It checks
     nothing: a broken line becomes a record of nulls, and an array one record per element.
     """
-    return spark.read.json(
-        input_glob(spark, path),
-        schema=ddl(LOG_FIELDS),
-        recursiveFileLookup=True,
-        pathGlobFilter=LOG_FILE_GLOB,
-    )
+    glob, schema = input_glob(spark, path), ddl(LOG_FIELDS)
+    records = _usual_files(spark.read.json(glob, schema=schema, **_reader_options(LOG_SUFFIXES)))
+    if (others := _lines_of_unusual_files(spark, glob, LOG_SUFFIXES)) is None:
+        return records
+    listed = F.from_json("line", ArrayType(StructType.fromDDL(schema)))
+    is_blank = F.ltrim("line", F.lit(" \t")) == ""
+    elements = F.inline(F.coalesce(listed, F.array(F.lit(None))))
+    return records.union(others.where(~is_blank).select(elements))

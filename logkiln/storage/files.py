@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -19,11 +20,18 @@ def literal_glob(path: str) -> str:
 
 
 def _open(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    path_class, configuration = _hadoop(spark)
+    location = path_class(path)
     return location.getFileSystem(configuration), location
 
 
+@lru_cache(maxsize=8)
+def _hadoop(spark: SparkSession):
+    """Building a configuration takes far longer than most calls, so a session's is kept."""
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    return spark._jvm.org.apache.hadoop.fs.Path, configuration
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path that may lack a scheme or be relative."""
     system, location = _open(spark, path)
@@ -44,6 +52,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def matching(spark: SparkSession, glob: str) -> list[str]:
+    """The URIs of the files and folders that a glob matches."""
+    system, location = _open(spark, glob)
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files under a folder."""
     system, location = _open(spark, folder)
@@ -59,18 +73,6 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(f"cannot rename {source} to {target}")
 
 
-def move_into(spark: SparkSession, source: str, target: str) -> None:
-    """Move a folder's content to `target`, going inside only the subfolders that both have."""
-    if not exists(spark, target):
-        rename(spark, source, target)
-        return
-    system, location = _open(spark, source)
-    if not system.getFileStatus(location).isDirectory():
-        raise FileExistsError(f"{target} exists already")
-    for name in child_names(spark, source):
-        move_into(spark, join(source, name), join(target, name))
-
-
 class OwnFolder:
     """A folder that this object makes, under a name that nothing else has, and so may remove."""
 

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +14,8 @@ from logkiln.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_to_clear: ContextVar[list[files.OwnFolder] | None] = ContextVar("to_clear", default=None)
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -21,14 +24,14 @@ class Stored:
     rows: DataFrame
     row_count: int
     folder: str
+    metrics: dict
 
     def select(self, *columns: Column | str) -> "Stored":
         """The same stored rows with fewer or renamed columns."""
         return replace(self, rows=self.rows.select(*columns))
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The URI of a new folder under the cluster's shared checkpoint folder."""
+def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not root:
@@ -36,16 +39,50 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="logkiln-"))
         root = context.getCheckpointDir()
-    return files.qualified(spark, files.join(root, f"{label}-{uuid.uuid4().hex}"))
+    return files.qualified(spark, root)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """The URI of a new folder under the cluster's shared checkpoint folder."""
+    return files.join(_shared_root(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def store(rows: DataFrame, label: str, *metrics: Column) -> Stored:
+    """Compute `rows` once into a scratch folder, counting them and any `metrics` on the way."""
+    folder = files.OwnFolder(rows.sparkSession, _shared_root(rows.sparkSession), label)
+    if (to_clear := _to_clear.get()) is not None:
+        to_clear.append(folder)
+    return _write(rows, folder.path, metrics)
+
+
+@contextmanager
+def stored(rows: DataFrame, label: str, *metrics: Column) -> Iterator[Stored]:
+    """Like `store`, for the length of a block."""
+    folder = files.OwnFolder(rows.sparkSession, _shared_root(rows.sparkSession), label)
+    try:
+        yield _write(rows, folder.path, metrics)
+    finally:
+        folder.remove()
+
+
+@contextmanager
+def clearing_scratch() -> Iterator[None]:
+    """Remove, at the end of a block, the folders that `store` has made in it."""
+    made: list[files.OwnFolder] = []
+    outer = _to_clear.set(made)
+    try:
+        yield
+    finally:
+        _to_clear.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
-def store(rows: DataFrame, label: str) -> Stored:
-    """Compute `rows` once into a scratch folder, counting them on the way."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
+def _write(rows: DataFrame, folder: str, metrics: tuple[Column, ...]) -> Stored:
     seen = Observation()
-    rows.observe(seen, F.count("*").alias("rows")).write.parquet(folder)
-    return Stored(spark.read.schema(rows.schema).parquet(folder), seen.get["rows"], folder)
+    rows.observe(seen, F.count("*").alias("rows"), *metrics).write.parquet(folder, mode="append")
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return Stored(written, seen.get["rows"], folder, seen.get)
 
 
 @contextmanager

@@ -7,7 +7,6 @@ wrote itself once they are well out of date, and never those of an earlier run.
 """
 
 import json
-from bisect import bisect_left
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -118,12 +117,11 @@ class VersionedTable:
                 del self._last_used[folder]
 
     def _latest_version(self) -> int:
-        """Versions count up from 1 without gaps, so a few probes replace listing them all."""
-
-        def is_missing(version: int) -> bool:
-            return not files.exists(self.spark, self._commit_file(version))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, key=is_missing)
+        """The newest commit. Older ones may have been expired, but never all of them."""
+        names = files.child_names(self.spark, files.join(self.root, "_commits"))
+        commits = [name.removesuffix(".json") for name in names]
+        latest = max((int(commit) for commit in commits if commit.isdigit()), default=0)
+        written = files.child_names(self.spark, files.join(self.root, "data"))
+        if any(int(name.partition("-")[0]) > latest + 1 for name in written if name[0].isdigit()):
+            raise FileNotFoundError(f"{self.root} has lost the commit of its newest data")
+        return latest

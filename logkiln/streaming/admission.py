@@ -1,6 +1,7 @@
 """Admit files as their notifications arrive."""
 
 from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from logkiln.operators import intake
 from logkiln.plans import admission
 from logkiln.storage.scratch import cached
 from logkiln.storage.versioned import VersionedTable
-from logkiln.streaming.batches import Progress, each_batch_once
+from logkiln.streaming.batches import Progress, each_batch_once, with_watermark
 
 
 def stream_admissions(
@@ -32,11 +33,12 @@ def stream_admissions(
             if earliest is None:
                 ledger.annotate(note)
                 return
-            claims = intake.expire_claims(ledger.read(), F.timestamp_seconds(F.lit(earliest)))
+            began = datetime.fromtimestamp(earliest, UTC)
+            claims = intake.expire_claims(ledger.read(), began)
             admitted = firsts.join(claims, "object_key", "left_anti")
             runs = intake.build_run_manifest(admitted, output_prefix, F.col("arrived_at"))
             folder = admission.next_manifest(ledger, manifest_root)
-            admission.record_admissions(runs, claims, ledger, folder, note)
+            admission.record_admissions(runs, began, ledger, folder, note)
 
     return each_batch_once(intake.announced_files(notifications), ledger, admit, progress)
 
@@ -47,10 +49,11 @@ def drop_repeated_notices(
     """A stream of one announcement per file and claim term, with claims in Spark's state store.
 
     This needs no ledger, but its claims cannot be released, it passes whichever of a batch's
-    announcements of a file it sees first, and it ignores any that are over a claim term late.
+    announcements of a file it sees first, and it leaves out any that are over a claim term late or
+    dated in the future. `dropped_rows` counts those; `stream_admissions` leaves out none.
     """
     announced = intake.announced_files(notifications)
-    watermarked = announced.withWatermark("arrived_at", f"{claim_seconds} seconds")
+    watermarked = with_watermark(announced, "arrived_at", f"{claim_seconds} seconds")
     return watermarked.dropDuplicatesWithinWatermark(["object_key"])
 
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logkiln.functions.times import utc_date
+from logkiln.functions.times import Instant, utc_date
 from logkiln.operators import alarms
 from logkiln.operators.alarms import ALARM, ALARM_KEYS, DEFAULT_RULE, AlarmRule
 from logkiln.sinks.alerts import AlertLog
 from logkiln.storage.scratch import cached
 from logkiln.storage.versioned import VersionedTable
-from logkiln.streaming.batches import Progress, each_batch, each_batch_once
+from logkiln.streaming.batches import Progress, each_batch, each_batch_once, with_watermark
 from logkiln.streaming.summaries import keep_summary
 
 _NAMES = dict.fromkeys(ALARM_KEYS, "string")
@@ -47,16 +47,20 @@ def stream_alarm_windows(
 
 
 def closed_windows(
-    samples: DataFrame, rule: AlarmRule = DEFAULT_RULE, delay: str = DEFAULT_DELAY
+    samples: DataFrame,
+    rule: AlarmRule = DEFAULT_RULE,
+    delay: str = DEFAULT_DELAY,
+    now: Instant | None = None,
 ) -> DataFrame:
     """A stream of each period's final total and state, once samples `delay` past it have come.
 
-    Samples that are later than that are dropped. Every metric is summed, watched or not: Spark
-    would move a filter ahead of the watermark, and then only watched samples would advance time.
+    Samples that are later than that, or dated after `now`, are left out and counted; see
+    `with_watermark`. Every metric is summed, watched or not: Spark would move a filter ahead of
+    the watermark, and then only watched samples would advance time.
     """
     period = F.window("ts", f"{rule.period_seconds} seconds")
     return rule.judge(
-        samples.withWatermark("ts", delay)
+        with_watermark(samples, "ts", delay, now)
         .groupBy(*ALARM_KEYS, period)
         .agg(alarms.sample_total())
         .select(*ALARM_KEYS, F.col("window.start").alias("window_start"), "total")
@@ -74,9 +78,10 @@ def stream_closed_windows(
     progress: Progress,
     rule: AlarmRule = DEFAULT_RULE,
     delay: str = DEFAULT_DELAY,
+    now: Instant | None = None,
 ) -> StreamingQuery:
     """Append each period's total and state once, when they are final."""
-    windows = closed_windows(samples, rule, delay)
+    windows = closed_windows(samples, rule, delay, now)
     return each_batch(windows, lambda batch, _: closed.add(batch.where(rule.watches())), progress)
 
 
@@ -97,6 +102,7 @@ def stream_alarm_transitions(
     progress: Progress,
     rule: AlarmRule = DEFAULT_RULE,
     delay: str = DEFAULT_DELAY,
+    now: Instant | None = None,
 ) -> StreamingQuery:
     """Append one alert each time that an alarm is raised or returns to OK.
 
@@ -116,4 +122,4 @@ def stream_alarm_transitions(
             states = before.join(latest, list(ALARM_KEYS), "full")
             raised.replace(states.where(F.coalesce("state", F.lit(ALARM)) == ALARM), note)
 
-    return each_batch_once(closed_windows(samples, rule, delay), raised, judge, progress)
+    return each_batch_once(closed_windows(samples, rule, delay, now), raised, judge, progress)

@@ -1,8 +1,7 @@
 """Watch job runs as their requests and state changes arrive."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +31,6 @@ OPEN_RUN_COLUMNS = {
 }
 _END_COLUMNS = {"ended_run_id": "bigint", "ended_at": "timestamp", "date": "date"}
 
-OVERDUE = "overdue"
-WAITING = "waiting"
-
 
 def open_failure_log(spark: SparkSession, location: str) -> AlertLog:
     """The list of alerts that `stream_failure_alerts` appends to."""
@@ -53,21 +49,25 @@ def stream_failure_alerts(
 
 
 def open_run_table(spark: SparkSession, location: str) -> VersionedTable:
-    """The table that `stream_overdue_runs` maintains, in the parts OVERDUE and WAITING."""
+    """The table that `stream_overdue_runs` maintains, divided by the day of the deadline."""
     return VersionedTable(spark, location, OPEN_RUN_COLUMNS)
 
 
+def overdue_runs(table: VersionedTable, as_of: datetime | None = None) -> DataFrame:
+    """The open runs whose deadline has passed. It takes no new input for a run to become one."""
+    return table.read().where(F.col("deadline") < times.instant(as_of or datetime.now(UTC)))
+
+
 def stream_overdue_runs(
     run_starts: DataFrame,
     job_events: DataFrame,
     table: VersionedTable,
     progress: Progress,
     allowed_seconds: int = times.HOUR,
-    clock: Callable[[], datetime] = partial(datetime.now, UTC),
 ) -> StreamingQuery:
     """Keep a table of the accepted runs that are not known to have ended in the allowed time.
 
-    With each batch, a run whose deadline the `clock` has passed moves from WAITING to OVERDUE.
+    Read it with `overdue_runs`. A batch rewrites only the days of the deadlines that it concerns.
     Either stream may be ahead: a late end event takes its run off the table again, and end events
     are kept by date beside the table for requests that are yet to arrive.
     """
@@ -92,14 +92,21 @@ def stream_overdue_runs(
             days = F.sequence(times.utc_date("requested_at"), times.utc_date("deadline"))
             dates = distinct_dates(requested.select(F.explode(days).alias("date")))
             known_ends = new_ends.unionByName(read_dated(spark, ends_folder, _END_COLUMNS, dates))
-            still_open = _not_ended_in_time(table.read().unionByName(requested), known_ends)
-            part = F.when(F.col("deadline") < times.instant(clock()), OVERDUE).otherwise(WAITING)
-            table.replace_parts((OVERDUE, WAITING), still_open, part, note)
+            due = distinct_dates(_deadline_days(requested, new_ends, allowed_seconds))
+            still_open = _not_ended_in_time(table.read(due).unionByName(requested), known_ends)
+            table.replace_parts(due, still_open, times.utc_date("deadline"), note)
 
     both = requests.unionByName(ends, allowMissingColumns=True)
     return each_batch_once(both, table, update, progress)
 
 
+def _deadline_days(requested: DataFrame, ends: DataFrame, allowed_seconds: int) -> DataFrame:
+    """The `date` of each new deadline, and of any that one of the end events could meet."""
+    latest = times.utc_date(times.plus_seconds("ended_at", allowed_seconds))
+    met = ends.select(F.explode(F.sequence("date", latest)).alias("date"))
+    return met.union(requested.select(times.utc_date("deadline")))
+
+
 def _not_ended_in_time(open_runs: DataFrame, ends: DataFrame) -> DataFrame:
     is_own = F.col("job_run_id") == F.col("ended_run_id")
     in_time = F.col("ended_at").between(F.col("requested_at"), F.col("deadline"))

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from logkiln.functions import times
 from logkiln.functions.fields import has_text, is_denied
 from logkiln.operators.sessions import SESSION_GAP_SECONDS, activity_spans, join_spans
-from logkiln.sources.curated import distinct_dates
 from logkiln.storage.scratch import cached
 from logkiln.storage.versioned import VersionedTable
 from logkiln.streaming.batches import Progress, each_batch_once
@@ -22,6 +21,9 @@ SESSION_COLUMNS = {
     "denied": "bigint",
 }
 
+# Each day of the table is divided into this many parts by address. It must not change later.
+ADDRESS_BUCKETS = 8
+
 
 def open_session_table(spark: SparkSession, location: str) -> VersionedTable:
     """The table that `stream_client_sessions` maintains."""
@@ -36,33 +38,42 @@ def stream_client_sessions(
 ) -> StreamingQuery:
     """Keep one row per session, open or not. A late event may extend one or bridge two.
 
-    The table is divided by the day on which a session ends, and a batch rewrites only the days
-    that have a session within reach of its events.
+    The table is divided by the day on which a session ends and by address. A batch rewrites only
+    the parts within reach of its events, and merges only the sessions of its own addresses.
     """
 
     def merge(batch: DataFrame, note: Mapping) -> None:
         denied = F.count_if(is_denied()).alias("denied")
         with cached(activity_spans(batch, ["ip"], gap_seconds, denied)) as fresh:
-            days = _days_within_reach(table, fresh, gap_seconds)
-            spans = table.read(days).unionByName(fresh)
-            sessions = join_spans(spans, "ip", gap_seconds, F.sum("denied").alias("denied"))
-            table.replace_parts(days, sessions, times.utc_date("session_end"), note)
+            parts = _parts_within_reach(table, fresh, gap_seconds)
+            stored, addresses = table.read(parts), fresh.select("ip").distinct()
+            spans = stored.join(addresses, "ip", "left_semi").unionByName(fresh)
+            merged = join_spans(spans, "ip", gap_seconds, F.sum("denied").alias("denied"))
+            sessions = merged.unionByName(stored.join(addresses, "ip", "left_anti"))
+            table.replace_parts(parts, sessions, _part(times.utc_date("session_end")), note)
 
     needed = events.where(has_text("ip")).select("ip", "event_time", "status")
     return each_batch_once(needed, table, merge, progress)
 
 
-def _days_within_reach(table: VersionedTable, fresh: DataFrame, gap_seconds: int) -> set[str]:
-    """The days that fresh spans come near, and those on which a session that was open then ends."""
+def _part(day: Column) -> Column:
+    return F.concat_ws("_", day, F.pmod(F.xxhash64("ip"), F.lit(ADDRESS_BUCKETS)))
+
 
-    def days_covered(margin: int) -> Column:
+def _parts_within_reach(table: VersionedTable, fresh: DataFrame, gap_seconds: int) -> set[str]:
+    """The parts that fresh spans come near, and those in which a session open by then ends."""
+
+    def parts_covered(margin: int) -> Column:
         first = times.utc_date(times.plus_seconds("session_start", -margin))
         last = times.utc_date(times.plus_seconds("session_end", margin))
-        return F.transform(F.sequence(first, last), lambda day: day.cast("string"))
+        return F.transform(F.sequence(first, last), _part)
+
+    def distinct(rows: DataFrame, part: Column) -> set[str]:
+        return {row[0] for row in rows.select(part).distinct().collect()}
 
-    near = distinct_dates(fresh.select(F.explode(days_covered(gap_seconds)).alias("date")))
-    later = [day for day in table.parts if near and day > min(near) and day not in near]
+    near = distinct(fresh, F.explode(parts_covered(gap_seconds)))
+    later = [part for part in table.parts if near and part > min(near) and part not in near]
     if not later:
         return near
-    outlasting = table.read(later).where(F.arrays_overlap(days_covered(0), F.lit(sorted(near))))
-    return near | distinct_dates(outlasting.select(times.utc_date("session_end").alias("date")))
+    outlasting = table.read(later).where(F.arrays_overlap(parts_covered(0), F.lit(sorted(near))))
+    return near | distinct(outlasting, _part(times.utc_date("session_end")))

@@ -31,6 +31,7 @@ KEYS = [
     "raw/plain.json",
     "raw/other.JSON",
     "old/raw/d.json",
+    *("raw/_x.json", "raw/.x.json.gz", "raw/_dir/x.json", "raw/log-10:00:00.json"),
     *(f"raw/file-{n}.json" for n in range(8)),
 ]
 OBJECT_KEYS = [f"{bucket}/{key}" for bucket in ("one", "two") for key in KEYS]

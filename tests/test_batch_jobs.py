@@ -4,13 +4,11 @@ import json
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from logkiln.operators.salvage import salvage_records
 from logkiln.plans import backfill, curate, maintenance, repair
 from logkiln.plans.curate import RunFailed, RunReport
 from logkiln.schemas import EVENT_COLUMNS, LOG_FIELDS
-from logkiln.sinks import catalog
 from logkiln.sinks.curated import write_curated
 from logkiln.sinks.quarantine import read_quarantine
 from logkiln.sources.curated import read_curated
@@ -127,32 +125,14 @@ def test_replacing_hours_reports_what_changed(spark, out):
     assert values(unchanged, "rows_after", "replaced") == [(1, False)] * 3
 
 
-def test_compaction_keeps_every_row_and_column_and_the_old_files(spark, tmp_path, out):
-    copies = events(spark, [event(0)] * 9 + [event(HOUR)])
-    for newer in (False, False, True):
-        write_curated(copies.withColumn("zone", F.lit("north")) if newer else copies, out)
-    old_files, target, name = data_files(tmp_path), str(tmp_path / "compact"), table_name()
-
-    maintenance.compact_table(spark, out, target, rows_per_file=20)
-
-    assert values(read_curated(spark, target)) == values(read_curated(spark, out))
-    files = dict(values(maintenance.describe_files(spark, target), "hour", "file_count"))
-    assert files["00"] <= 2 and files["01"] == 1
-    catalog.register_table(spark, name, target)
-    assert spark.table(name).where("zone = 'north'").count() == 10
-    assert old_files < data_files(tmp_path)
-    with pytest.raises(Exception, match="exists"):
-        maintenance.compact_table(spark, out, out)
-
-
 def test_a_deduplicated_table_has_nothing_left_to_remove(spark, tmp_path):
     rows = events(spark, [event(0)] * 3 + [event(HOUR)])
-    cleaned = maintenance.deduplicate_table(rows, str(tmp_path / "once"))
-    again = maintenance.deduplicate_table(cleaned, str(tmp_path / "twice"))
+    cleaned = maintenance.write_first_loads(rows, str(tmp_path / "once"))
+    again = maintenance.write_first_loads(cleaned, str(tmp_path / "twice"))
     assert values(cleaned, "copies") == [1, 3] and values(again, "copies") == [1, 1]
     assert values(again, *EVENT_COLUMNS) == values(cleaned, *EVENT_COLUMNS)
     with pytest.raises(FileExistsError):
-        maintenance.deduplicate_table(rows, str(tmp_path / "once"))
+        maintenance.write_first_loads(rows, str(tmp_path / "once"))
 
 
 def salvage(spark, lines):
@@ -187,6 +167,30 @@ def test_wrapped_and_mistyped_records_are_salvaged(spark):
     ]
 
 
+def test_deep_and_joined_records_are_salvaged_whole_or_not_at_all(spark):
+    deep = json.loads("[" * 20 + "]" * 20)
+    whole = json.dumps({**record(), "extra": deep, "ip": "last"} | {"status": "204"})
+    nested_first = json.dumps(
+        {"timestamp": "1741392000", "service": "shop", "extra": deep, "ip": "x"}
+    )
+    lines = [whole, nested_first, f"[{nested_first}]", nested_first[:-1], json.dumps(record()) * 2]
+    assert values(salvage(spark, lines), "n", "repair", "ip") == [
+        (0, "retyped", "last"),
+        (1, "retyped", "x"),
+        (2, "unwrapped", "x"),
+        *[(4, "unwrapped", record()["ip"])] * 2,
+    ]
+
+
+def test_a_backfill_publishes_its_hours(spark, out):
+    name = table_name()
+    for seconds, load in enumerate(
+        [backfill.append_backlog, backfill.merge_events, backfill.replace_hours]
+    ):
+        load(raw_logs(spark, [record(seconds * HOUR)]), out, NOW, table=name)
+        assert spark.table(name).count() == seconds + 1
+
+
 def test_repairing_loads_each_salvaged_event_once(spark, tmp_path, out):
     mistyped = [record(0, status="200"), record(1, status="200"), record(2, status="700")]
     write_log(tmp_path / "raw/a.json", record(0), *mistyped, "hopeless")

@@ -53,10 +53,12 @@ def test_from_generated_files_to_a_report(spark, run, tmp_path):
         checkpoint=tmp_path / "progress",
     )
     run("backfill", input_path=bucket, output_prefix=clean, mode="append")
-    run("compact", output_prefix=clean, target=tmp_path / "compact")
-    run("deduplicate", output_prefix=tmp_path / "compact", target=tmp_path / "unique")
-    for name, rows in {"live": 25, "compact": 50, "unique": 25}.items():
-        assert read_curated(spark, str(tmp_path / name)).count() == rows
+    run("compact", output_prefix=clean, table=table)
+    assert spark.table(table).count() == 50
+    run("deduplicate", output_prefix=clean, table=table)
+    assert spark.table(table).count() == read_curated(spark, str(tmp_path / "live")).count() == 25
+    run("expire", output_prefix=clean, target=tmp_path / "summary", table=table)
+    assert spark.table(table).count() == 0
 
 
 def test_from_a_notification_to_retries_and_alerts(spark, run, tmp_path):

@@ -7,6 +7,7 @@ import pytest
 
 from logkiln.operators import intake
 from logkiln.operators.intake import CLAIM_SECONDS
+from logkiln.operators.deliveries import parse_envelopes
 from logkiln.plans import admission, curate, ingest
 from logkiln.sinks import catalog
 from logkiln.sinks.quarantine import read_quarantine
@@ -45,7 +46,7 @@ def test_json_envelopes_give_the_same_records_as_typed_ones(spark):
     columns = {"delivery_id": "bigint", "arrived_at": "timestamp", "body": "string"}
     deliveries = frame(spark, columns, ({"delivery_id": 1, "body": body} for body in bodies))
     records = intake.decode_object_keys(
-        intake.explode_notifications(intake.parse_envelopes(deliveries))
+        intake.explode_notifications(parse_envelopes(deliveries))
     )
     assert values(records, "object_key", "etag") == [("b/raw/a b.json", "t"), (None, "")]
 
@@ -64,7 +65,11 @@ def test_every_record_gets_a_decision(spark, shuffled_lookups):
     ]
 
 
-def test_a_replay_readmits_from_the_second_that_a_claim_ends(spark, shuffled_lookups):
+@pytest.mark.parametrize("folded_seconds", [2, 5000], ids=["busy file", "ordinary file"])
+def test_a_replay_readmits_from_the_second_that_a_claim_ends(
+    spark, shuffled_lookups, monkeypatch, folded_seconds
+):
+    monkeypatch.setattr(intake, "FOLDED_SECONDS", folded_seconds)
     moments = [0.9, 1, CLAIM_SECONDS - 0.1, CLAIM_SECONDS, 2 * CLAIM_SECONDS - 1, 5 * CLAIM_SECONDS]
     given = notifications(spark, *(notice(seconds, "raw/a.json") for seconds in moments))
     replayed = intake.replay_admissions(intake.announced_files(given))
@@ -75,6 +80,13 @@ def test_a_replay_readmits_from_the_second_that_a_claim_ends(spark, shuffled_loo
     ]
 
 
+def test_a_year_of_weekly_notices_is_replayed_in_one_pass(spark, monkeypatch):
+    monkeypatch.delattr(intake, "_replay_in_passes")
+    given = notifications(spark, *(notice(n * CLAIM_SECONDS, "raw/a.json") for n in range(52)))
+    replayed = intake.replay_admissions(intake.announced_files(given))
+    assert values(replayed, "admission_no") == list(range(1, 53))
+
+
 def test_a_pass_claims_new_files_and_a_second_pass_admits_nothing(spark, tmp_path):
     imported = claims(spark, held=START + 1, lapsed=START, forgotten=START - 1)
     given = notifications(spark, notice(0, "raw/held.json", "raw/lapsed.json", "raw/new.json"))
@@ -102,7 +114,7 @@ def test_without_a_ledger_every_log_file_is_admitted(spark, tmp_path):
 def test_a_pass_that_stops_before_claiming_lists_no_file_twice(spark, tmp_path, monkeypatch):
     ledger = admission.open_ledger(spark, str(tmp_path / "ledger"))
     manifests = str(tmp_path / "runs")
-    crash_once(monkeypatch, VersionedTable, "replace")
+    crash_once(monkeypatch, VersionedTable, "replace_parts")
     with pytest.raises(Crash):
         admission.admit_files(
             notifications(spark, notice(0, "raw/a.json")), ledger, "o", manifests, at(0)
@@ -205,9 +217,9 @@ def test_an_unreadable_file_adds_nothing_and_can_be_retried(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("owner", "step"),
-    [(ingest, "load_parsed"), (curate, "write_quarantine"), (curate, "write_curated")],
+    [(curate, "_load"), (curate, "write_quarantine"), (curate, "write_curated")],
 )
-def test_a_file_that_fails_only_when_read_again_stops_the_load(
+def test_a_file_that_has_been_read_is_not_needed_again(
     spark, tmp_path, monkeypatch, owner, step
 ):
     site = Site(spark, tmp_path)
@@ -221,7 +233,4 @@ def test_a_file_that_fails_only_when_read_again_stops_the_load(
         return original(*args)
 
     monkeypatch.setattr(owner, step, lose_cache_and_file)
-    with pytest.raises(curate.RunFailed, match="b.json.gz"):
-        site.ingest(DAY, *FILES)
-    away.rename(file)
-    assert site.ingest(DAY + 1) == LOADED
+    assert site.ingest(DAY, *FILES) == LOADED

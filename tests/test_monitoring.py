@@ -40,6 +40,19 @@ def test_the_rule_sets_period_and_threshold(spark):
     ]
 
 
+def test_the_feed_alternates_as_samples_grow_or_come_late(spark, tmp_path):
+    def publish(*given):
+        samples = frame(spark, "metric_samples", [sample(*each) for each in given])
+        feed = publish_alerts(samples, frame(spark, "job_events", []), str(tmp_path))
+        return values(feed, "alert_time", "state")
+
+    first = [(0, 1), (310, 0)]
+    assert publish(*first) == [(at(300), "ALARM"), (at(600), "OK")]
+    assert publish(*first, (400, 1), (610, 0)) == [(at(300), "ALARM"), (at(900), "OK")]
+    assert publish(*first, (400, 1), (610, 0), (620, 1)) == [(at(300), "ALARM")]
+    assert publish((DAY, 1), (DAY + 300, 0)) == [(at(300), "ALARM"), (at(DAY + 600), "OK")]
+
+
 def test_the_feed_holds_each_alert_once(spark, tmp_path):
     failure = job_event(10, 1, "FAILED")
     others = [job_event(10, 2, "failed"), job_event(10, 3, "FAILED", job_name="other")]

@@ -143,3 +143,12 @@ def test_an_alert_is_stored_once_even_if_it_has_nulls(spark, tmp_path):
     alerts.add(frame(spark, columns, [{"time": at(DAY)}, {"time": at(0), "detail": "late"}]))
     assert values(alerts.read()) == [(at(0), "late"), (at(DAY), None)]
     assert values(alerts.read({date(2025, 3, 8).isoformat()})) == [(at(0), "late")]
+
+
+def test_unusual_services_make_the_round_trip_into_a_used_bucket(spark, tmp_path):
+    services = ["東" * 40, "a/b:c+d%20 \n", "_hidden", ".."]
+    records = raw_logs(spark, [record(service=service) for service in services])
+    for _ in range(2):
+        exports.write_raw_layout(records, str(tmp_path), NOW)
+    described = exports.describe_raw_layout(spark, str(tmp_path))
+    assert values(described, "service", "file_count") == [(name, 2) for name in sorted(services)]

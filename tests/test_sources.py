@@ -6,6 +6,7 @@ import pytest
 
 from logkiln.schemas import LOG_FIELDS
 from logkiln.sources import listed_files, log_files
+from logkiln.storage import trees
 from tests.builders import frame, record, values, write_log
 
 
@@ -25,6 +26,9 @@ def test_each_line_is_blank_well_formed_or_malformed(spark):
             ['{"latency_ms":2.5}', '{"latency_ms":1e3}', '{"status":true}'], "bad_value"
         ),
         **dict.fromkeys(['{"level":"INFO"', '{"a":1,}', '{"a":NaN}'], "broken_json"),
+        **dict.fromkeys(
+            ['{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1} more', "{}]"], "broken_json"
+        ),
         **dict.fromkeys(["[]", '[{"level":"INFO"}]'], "array"),
         **dict.fromkeys(["42", "null", '"text"', "[boot] up {", "\f", "\r"], "not_an_object"),
     }
@@ -118,9 +122,27 @@ def test_listed_files_are_read_and_a_bad_one_affects_only_itself(spark, tmp_path
     ]
     listing = frame(spark, {"object_key": "string"}, ({"object_key": key} for key in listed))
 
-    read = listed_files.read_listed_files(listing, str(root))
+    location = listed_files.object_location(spark, str(root))
+    read = listed_files.read_listed_files(listing.withColumn("location", location))
 
     failed = values(read.where("error IS NOT NULL"), "object_key")
     assert failed == ["../outside.json", "b/cut.gz", "b/gone.json"]
     lines = values(read.where(~read.object_key.isin(failed)), "line")
     assert lines == ["", "first line", "last", "packed", "second"]
+
+
+@pytest.mark.parametrize("quick_seconds", [0, 5], ids=["listed by tasks", "listed at once"])
+def test_files_are_read_whatever_their_names(spark, tmp_path, monkeypatch, quick_seconds):
+    monkeypatch.setattr(trees, "QUICK_SECONDS", quick_seconds)
+    names = [
+        "_dir/x.json", "_k=v/x.json", "a/.z.json.gz", "a/_y.json", "a/x.json", "log-10:00.json"
+    ]
+    for name in [*names, f"_draft-{'0' * 32}/x.json", "_bad_records/x.json", "a/_notes.txt"]:
+        write_log(tmp_path / "raw" / name, record(message=name))
+
+    records = log_files.read_log_tree(spark, str(tmp_path), mirror_root=str(tmp_path))
+    assert values(records, "source_file", "message") == [(f"s3://raw/{n}", n) for n in names]
+    assert values(log_files.read_logs(spark, str(tmp_path)), "message") == names
+    assert values(
+        log_files.read_log_tree(spark, f"{tmp_path}/raw/a/_y.json"), "message"
+    ) == [names[3]]

@@ -24,6 +24,17 @@ def test_the_latest_version_is_found_however_many_there_are(spark, tmp_path):
         assert (reopened.version, reopened.note) == (version, {"version": version})
 
 
+def test_a_missing_commit_never_empties_a_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), COLUMNS)
+    for rows in (1, 2, 3):
+        table.replace(spark.range(rows))
+    (tmp_path / "_commits/0000000001.json").rename(tmp_path / "expired")
+    assert VersionedTable(spark, str(tmp_path), COLUMNS).read().count() == 3
+    (tmp_path / "_commits").rename(tmp_path / "lost")
+    with pytest.raises(FileNotFoundError):
+        VersionedTable(spark, str(tmp_path), COLUMNS)
+
+
 def test_a_reader_keeps_its_version_and_a_crash_changes_nothing(spark, tmp_path, monkeypatch):
     table = VersionedTable(spark, str(tmp_path / "odd [name]"), COLUMNS)
     table.replace(spark.range(2))
