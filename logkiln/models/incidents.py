@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logkiln.functions import fields, times
 from logkiln.operators.skew import lookup
-from logkiln.storage.scratch import store
+from logkiln.storage.scratch import Stored, store
 
 TRAFFIC = "requests"
 SIGNALS = (TRAFFIC, "server_errors", "denials", "slow_requests")
@@ -20,6 +20,8 @@ SLOW_QUANTILE = 0.95
 
 # The median absolute deviation of a normal variable, in standard deviations.
 _MEDIAN_DEVIATION = 0.6745
+# A silence is scored hour by hour for this long. A longer one is held as a single interval.
+_FILLED_HOURS = 24
 _SERIES = ("service", "signal")
 _INCIDENT = (*_SERIES, "started_at")
 _ROLES = ("endpoint", "client")
@@ -35,11 +37,12 @@ def detect_incidents(events: DataFrame, threshold: float = 4.0) -> DataFrame:
     hourly = observations.groupBy("service", "hour").agg(
         *(F.count_if(signal).alias(signal) for signal in SIGNALS)
     )
-    scored = _score_signals(_with_usual_traffic(_fill_silent_hours(hourly)), threshold)
+    filled = _fill_silent_hours(store(hourly, "hourly", F.max("hour").alias("last_hour")))
+    scored = _join_long_silences(_score_signals(_with_usual_traffic(filled), threshold))
     distance = F.when(F.col("signal") == TRAFFIC, F.abs("score")).otherwise(F.col("score"))
     hours = store(_join_adjacent_hours(scored.where(distance >= threshold)), "abnormal-hours").rows
     incidents = hours.groupBy(*_INCIDENT, "direction").agg(
-        F.timestamp_seconds((F.max("hour") + 1) * times.HOUR).alias("ended_at"),
+        F.timestamp_seconds((F.max("last_hour") + 1) * times.HOUR).alias("ended_at"),
         F.sum("observed").alias("observed"),
         F.sum("expected").alias("expected"),
         F.max(F.abs("score")).alias("peak_score"),
@@ -72,22 +75,51 @@ def _observations(events: DataFrame) -> DataFrame:
     )
 
 
-def _fill_silent_hours(hourly: DataFrame) -> DataFrame:
-    """Add zeros for up to a day after each active hour, so that an outage can be seen."""
+def _fill_silent_hours(hourly: Stored) -> DataFrame:
+    """Add zeros for the first day of each silence, which lasts until the table's end at most.
+
+    Those of a longer silence say until when it lasts, so a stray date adds no further rows.
+    """
     resumed = F.lead("hour").over(Window.partitionBy("service").orderBy("hour"))
-    until = F.least(F.coalesce(resumed - 1, "hour"), F.col("hour") + 24)
+    until = F.coalesce(resumed - 1, F.lit(hourly.metrics["last_hour"]))
+    last_filled = F.least("until", F.col("hour") + _FILLED_HOURS)
     is_active = F.col("filled") == F.col("hour")
     return (
-        hourly.withColumn("until", until)
-        .withColumn("filled", F.explode(F.sequence("hour", "until")))
+        hourly.rows.withColumn("until", until)
+        .withColumn("filled", F.explode(F.sequence("hour", last_filled)))
         .select(
             "service",
             F.col("filled").alias("hour"),
+            F.when(
+                ~is_active & (F.col("until") > last_filled), F.col("until")
+            ).alias("silent_until"),
             *(F.when(is_active, F.col(signal)).otherwise(0).alias(signal) for signal in SIGNALS),
         )
     )
 
 
+def _join_long_silences(scored: DataFrame) -> DataFrame:
+    """Give each row its `last_hour`, and make one row of each long silence.
+
+    That is expected at the service's mean rate. It cannot be more surprising than the loss of all
+    the requests that the service has ever had, so one that was hardly seen is not reported dead.
+    """
+    series, until = Window.partitionBy(*_SERIES), F.col("silent_until")
+    is_silence = until.isNotNull() & (F.col("signal") == TRAFFIC)
+    opens_silence = is_silence & ~F.lag(until).over(series.orderBy("hour")).eqNullSafe(until)
+    missed = F.avg("observed").over(series) * (until - F.col("hour") + 1)
+    surprise = F.sqrt(2 * F.least(missed, F.sum("observed").over(series)))
+    joined = scored.withColumns(
+        {
+            "last_hour": F.coalesce(until, "hour"),
+            "expected": F.when(is_silence, missed).otherwise(F.col("expected")),
+            "score": F.when(is_silence, -surprise).otherwise(F.col("score")),
+            "is_kept": until.isNull() | opens_silence,
+        }
+    )
+    return joined.where("is_kept")
+
+
 def _with_usual_traffic(hourly: DataFrame) -> DataFrame:
     """Add the `usual` requests: the median for that hour of the day, scaled to that day's level."""
     same_hour = Window.partitionBy("service", F.pmod("hour", F.lit(24)))
@@ -113,9 +145,10 @@ def _score_signals(hourly: DataFrame, threshold: float) -> DataFrame:
 
     rate = (in_normal_hours("observed") + 0.5) / (in_normal_hours("volume") + 1)
     expected = F.when(F.col("signal") == TRAFFIC, F.col("usual")).otherwise(rate * F.col("volume"))
+    identity = ["service", "hour", "silent_until", "usual", "volume"]
     scored = (
         hourly.withColumn("volume", F.col(TRAFFIC))
-        .unpivot(["service", "hour", "usual", "volume"], list(SIGNALS), "signal", "observed")
+        .unpivot(identity, list(SIGNALS), "signal", "observed")
         .withColumn("score", F.lit(0.0))
     )
     # The second estimate of each rate leaves out the hours that the first finds abnormal.
@@ -138,12 +171,12 @@ def _poisson_score() -> Column:
 def _join_adjacent_hours(abnormal: DataFrame) -> DataFrame:
     """Add to each abnormal hour its `direction` and the start of the unbroken run that it is in."""
     in_order = Window.partitionBy(*_SERIES, "direction").orderBy("hour")
-    follows = F.lag("hour").over(in_order) == F.col("hour") - 1
+    follows = F.lag("last_hour").over(in_order) == F.col("hour") - 1
     return (
         abnormal.withColumn("direction", F.when(F.col("score") > 0, "high").otherwise("low"))
         .withColumn("opening", F.when(~F.coalesce(follows, F.lit(False)), F.col("hour")))
         .withColumn("started_at", F.timestamp_seconds(F.max("opening").over(in_order) * times.HOUR))
-        .select(*_INCIDENT, "direction", "hour", "observed", "expected", "score")
+        .select(*_INCIDENT, "direction", "hour", "last_hour", "observed", "expected", "score")
     )
 
 

@@ -168,6 +168,20 @@ def test_templates_are_recovered_from_their_messages(spark):
     assert dict(values(found, "template", "lines")) == dict(zip(shapes, [40, 40, 41, 40, 41]))
 
 
+def test_a_long_outage_and_a_dead_service_are_one_incident_each(spark):
+    outage, death = (at(3 * DAY + 5 * HOUR), at(6 * DAY + 5 * HOUR)), at(6 * DAY)
+    traffic = rhythmic_traffic(10, seed=2)
+    rows = [row for row in traffic if not outage[0] <= row["event_time"] < outage[1]]
+    rows += [row | {"service": "dead"} for row in traffic if row["event_time"] < death]
+
+    found = incidents.detect_incidents(events(spark, rows)).where("direction = 'low'")
+
+    assert values(found, "service", "started_at", "ended_at") == [
+        ("dead", death, at(10 * DAY)),
+        ("shop", *outage),
+    ]
+
+
 def test_planted_incidents_are_found_with_their_culprits_and_nothing_else_is(spark):
     outage = (at(4 * DAY + 10 * HOUR), at(4 * DAY + 13 * HOUR))
     rows = [
