@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +22,7 @@ FEATURES = (
     "next_words",
     "next_link_density",
     "is_heading",
-    "in_furniture",
-    "article_side",
+    "placement",
 )
 
 # Elements that do not interrupt a block of text.
@@ -37,7 +37,7 @@ _RAW = frozenset("iframe noembed noframes noscript script style textarea title".
 # Elements whose text is not shown as part of the page.
 _UNSEEN = frozenset("button canvas datalist object select svg template".split())
 # Elements that end where the next of their kind starts.
-_SELF_ENDING = frozenset("a dd dt li option p td th tr".split())
+_SELF_ENDING = frozenset("a dd dt li option td th tr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements, and words in a class, id or role, that mark the furniture of a page or its article.
@@ -63,7 +63,11 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})[0-9]*+")
 
 
 class _Context(NamedTuple):
-    """What an open element passes on to the text inside it. A higher `article` is more certain."""
+    """What an open element passes on to the text inside it. A higher `article` is more certain.
+
+    `box` numbers the innermost element that is not inline, and `parent` the one around that.
+    Elements are numbered in page order.
+    """
 
     tag: str = ""
     link: bool = False
@@ -71,6 +75,8 @@ class _Context(NamedTuple):
     unseen: bool = False
     furniture: bool = False
     article: int = 0
+    box: int = 0
+    parent: int = 0
 
 
 @dataclass(frozen=True)
@@ -89,11 +95,9 @@ def text_blocks(page: str) -> list[TextBlock]:
             pieces.append(piece)
             continue
         if words := "".join(text for text, _ in pieces).split():
-            linked = sum(len(text.split()) for text, context in pieces if context.link)
-            context = max(pieces, key=lambda each: len(each[0].strip()))[1]
-            blocks.append(
-                TextBlock(" ".join(words), len(words), min(linked / len(words), 1), context)
-            )
+            linked = _letters("".join(text for text, context in pieces if context.link))
+            text, context = " ".join(words), max(pieces, key=lambda each: len(each[0].strip()))[1]
+            blocks.append(TextBlock(text, len(words), linked and linked / _letters(text), context))
         pieces = []
     return blocks
 
@@ -101,10 +105,18 @@ def text_blocks(page: str) -> list[TextBlock]:
 def block_features(blocks: list[TextBlock]) -> np.ndarray:
     """A row of `FEATURES` for each block.
 
-    `article_side` is 1 inside what the page marks as its article, -1 outside, and 0 on a page that
-    marks none.
+    `placement` ranks what the markup says of a block: 0 in furniture or outside what the page
+    marks as its article, and 3 inside that. A page with no sure mark has 2 in the element whose
+    own blocks have the most unlinked words, and 1 elsewhere.
     """
     marked = max((b.context.article for b in blocks if not b.context.furniture), default=0)
+    densest = _densest_element(blocks, marked)
+
+    def placement(n: int, context: _Context) -> int:
+        if context.furniture or context.article != marked:
+            return 0
+        return 3 if marked > 1 else 2 if n in densest else 1
+
     shallow = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     rows = [
         (
@@ -112,17 +124,33 @@ def block_features(blocks: list[TextBlock]) -> np.ndarray:
             *shallow[n],
             *shallow[n + 2],
             block.context.heading,
-            block.context.furniture,
-            marked and (1 if block.context.article == marked else -1),
+            placement(n, block.context),
         )
         for n, block in enumerate(blocks)
     ]
     return np.array(rows, np.float64).reshape(len(blocks), len(FEATURES))
 
 
+def _letters(text: str) -> int:
+    return sum(map(str.isalnum, text))
+
+
+def _densest_element(blocks: list[TextBlock], marked: int) -> range:
+    """The numbers of the blocks from the first to the last that this element holds directly."""
+    words: Counter[int] = Counter()
+    for block in blocks:
+        if not block.context.furniture and block.context.article == marked:
+            words[block.context.parent] += block.words * (1 - block.link_density)
+    if not words:
+        return range(0)
+    element = max(words, key=words.__getitem__)
+    own = [n for n, b in enumerate(blocks) if element in (b.context.parent, b.context.box)]
+    return range(own[0], own[-1] + 1)
+
+
 def _pieces(page: str) -> Iterator[tuple[str, _Context] | None]:
     """Each stretch of visible text with its context, and None wherever a block ends."""
-    stack, open_tags, at = [_Context()], Counter(), 0
+    stack, open_tags, numbers, at = [_Context()], Counter(), count(1), 0
 
     def close(tag: str) -> None:
         while open_tags[tag]:
@@ -147,14 +175,16 @@ def _pieces(page: str) -> Iterator[tuple[str, _Context] | None]:
         elif tag not in _VOID and not markup["rest"].endswith(('"/', "'/", " /")):
             if tag in _SELF_ENDING and stack[-1].tag == tag:
                 close(tag)
-            stack.append(_enter(stack[-1], tag, markup["rest"]))
+            if tag not in _INLINE and tag not in _UNSEEN:
+                close("p")
+            stack.append(_enter(stack[-1], tag, markup["rest"], next(numbers)))
             open_tags[tag] += 1
         if tag not in _INLINE and tag not in _RAW:
             yield None
     yield None
 
 
-def _enter(outer: _Context, tag: str, rest: str) -> _Context:
+def _enter(outer: _Context, tag: str, rest: str, number: int) -> _Context:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(rest)}
     names = set()
     if tag not in ("html", "body"):
@@ -168,7 +198,7 @@ def _enter(outer: _Context, tag: str, rest: str) -> _Context:
     # The header of an article holds its headline, and some sites wrap the whole page in a form.
     if outer.article == 3 and (tag == "header" or names & _FURNITURE_NAMES == {"header"}):
         furniture = False
-    inherited = outer.furniture and not (article > 1 and outer.tag == "form")
+    inherited = outer.furniture and tag != "main" and not (article > 1 and outer.tag == "form")
     return _Context(
         tag=tag,
         link=outer.link or tag == "a" and "href" in attributes,
@@ -176,4 +206,6 @@ def _enter(outer: _Context, tag: str, rest: str) -> _Context:
         unseen=outer.unseen or tag in _UNSEEN or bool(hidden),
         furniture=furniture or inherited,
         article=max(outer.article, article),
+        box=outer.box if tag in _INLINE else number,
+        parent=outer.parent if tag in _INLINE else outer.box,
     )

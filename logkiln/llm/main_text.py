@@ -34,7 +34,7 @@ class Tree:
 
 
 def train_block_tree(
-    examples: Iterable[tuple[str, Sequence[str]]], max_depth: int = 8, min_leaf: int = 3
+    examples: Iterable[tuple[str, Sequence[str]]], max_depth: int = 7, min_leaf: int = 5
 ) -> Tree:
     """Fit a tree to a small table of pages, each with the texts of its article's blocks."""
     features, labels = [], []

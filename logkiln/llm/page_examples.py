@@ -12,9 +12,10 @@ from logkiln.llm.html_blocks import text_blocks
 _LAYOUTS = (
     "<nav>{menu}</nav><div class=ad>{blurb}</div><article>{article}</article>"
     "<footer>{line}</footer>",
-    "<header><h2>{label}</h2>{menu}</header><div>{blurb}</div><main><article>{article}"
+    "<header><h2>{line}</h2>{menu}</header><div>{blurb}</div><main><article>{article}"
     "<div class=share>{menu}</div><section id=comments><h3>{label}</h3><p>{blurb}</p></section>"
-    "</article><div><p>{blurb}</p><p>{line}</p></div></main><aside><p>{blurb}</p>{teasers}</aside>",
+    "</article><div><p>{blurb}</p><p>{line}</p></div></main>"
+    "<aside><h3>{line}</h3>{teasers}</aside>",
     "<div class=cookie-notice>{blurb}</div><div id=menu>{menu}</div><div id=content>{article}"
     "<form><label>{label}</label><p>{line}</p></form></div><div>{blurb}</div><div>{teasers}</div>",
     "<div>{menu}</div><div class=promo>{blurb}</div><div>{article}</div><div class=comments>"
@@ -23,7 +24,16 @@ _LAYOUTS = (
     "<div>{menu}</div><div>{line}</div>",
     "<table><tr><td>{menu}<p>{label}</p>{teasers}</td><td>{article}</td></tr>"
     "<tr><td>{menu}</td></tr><tr><td>{line}</td></tr></table>",
+    "<div>{bar}</div><div>{blurb}</div><div>{article}</div><div><h3>{label}</h3><div><p>{line}</p>"
+    "</div><div><p>{blurb}</p></div></div><div>{line} {bar}</div>",
+    "<div id=content><div>{line}</div><div>{bar}</div><div>{article}</div><div>{blurb}</div></div>",
+    "<p>{bar}</p>{article}{teasers}<p>{line} {bar}</p>",
+    "{menu}{article}{menu}<p>{label}</p>",
+    "<div>{menu}</div><div>{headline}<div>{body}</div></div><div>{line}</div>",
     "<article>{article}</article>",
+    "<nav>{menu}</nav><article>{article}</article>",
+    "<article>{article}</article><footer><h4>{line}</h4>{menu}</footer>",
+    "<h1>{line}</h1>{menu}<main>{headline}<div class=ad>{blurb}</div>{body}</main>{teasers}",
     "<nav>{menu}</nav><main>{article}</main><div>{line}</div>",
     "<body>{article}</body>",
 )
@@ -38,6 +48,8 @@ _ARTICLES = (
     (3, 3),
     (0, 50, 22, 70),
     (0, 16),
+    (0, 30, 1, 1),
+    (5, 1, 12),
 )
 _FILLER = "the tide tables for this harbour are checked by hand twice a year".split()
 
@@ -66,17 +78,18 @@ def labelled_pages() -> list[tuple[str, list[str]]]:
     for layout, (headline, *paragraphs), _ in product(_LAYOUTS, _ARTICLES, range(3)):
         # Only where the markup says what the article is can a paragraph be nothing but a link.
         marked = "<article>" in layout or "<main>" in layout
-        article = f"<h1>{phrase(headline, 'Story')}</h1>" if headline else ""
-        article += "".join(
-            paragraph(words, words if marked else words // 3) for words in paragraphs
-        )
+        title = f"<h1>{phrase(headline, 'Story')}</h1>" if headline else ""
+        body = "".join(paragraph(words, words if marked else words // 3) for words in paragraphs)
         page = layout.format(
-            article=article,
+            article=title + body,
+            headline=title,
+            body=body,
             menu=links(draw.randint(1, 6), 1, 2),
+            bar=" | ".join(f"<a href=/>{phrase(2)}</a>" for _ in range(draw.randint(3, 7))),
             teasers=links(draw.randint(2, 4), 4, 12),
             label=phrase(draw.randint(1, 3)),
             line=phrase(draw.randint(3, 12)),
-            blurb=phrase(draw.randint(5, 90)),
+            blurb=phrase(draw.randint(3, max(paragraphs))),
         )
-        pages.append((page, [block.text for block in text_blocks(article)]))
+        pages.append((page, [block.text for block in text_blocks(title + body)]))
     return pages

@@ -31,6 +31,9 @@ def test_the_article_is_extracted_from_unseen_layouts(spark):
         f"{MENU}<h2>Title</h2><p>{STORY}</p><p>{OTHER}</p>{MENU}<p>All rights": (
             f"Title {STORY} {OTHER}"
         ),
+        f"<div><a href=/>Home</a> | <a href=/>Shop</a> | Sale</div><div>We use cookies.</div>"
+        f"<div><h1>Title</h1><p>{STORY}<ul><li>One<li>Two</ul><p>{STORY}</div>"
+        f"<div><div><p>{OTHER}</div></div>": f"Title {STORY} One Two {STORY}",
         "<article>" + f"<div><p>{STORY}" * 5000: " ".join([STORY] * 5000),
         f"<article>{STORY}&#{'9' * 5000};</article>" + "<a b='" * 50_000: f"{STORY}\ufffd",
     }
