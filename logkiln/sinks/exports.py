@@ -3,21 +3,23 @@
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logkiln.functions.keys import LOG_PREFIX, LOG_SUFFIXES
-from logkiln.functions.times import Instant
+from logkiln.functions.times import Instant, floor_div
 from logkiln.operators import curation
-from logkiln.operators.skew import running
+from logkiln.operators.skew import lookup
 from logkiln.schemas import LOG_FIELDS
 from logkiln.sources.log_files import read_lines
 from logkiln.storage import files, trees
+from logkiln.storage.scratch import store
 
 RECORDS_PER_FILE = 2000
 UNKNOWN_SERVICE = "unknown"
 
-# A folder's rows are numbered in 2**12 independent stretches, however many they are.
+# A busy folder's rows are counted in 2**12 stretches, and shared out this many files at a time.
+FILES_PER_TASK = 100
 _STRETCH_BITS = 12
 _SERVICE_FOLDER = "service_folder"
 _UNSAFE_IN_FOLDER = r"[\x00-\x1F\x7F%+/:\\]"
@@ -40,24 +42,34 @@ def roll_files(
     records_per_file: int = RECORDS_PER_FILE,
     identity: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Number each folder's rows into full files and one remainder, and shuffle by `file_no`.
+    """Shuffle rows so that each task holds only whole files, but for one remainder per folder.
+
+    A writer that starts a new file every `records_per_file` then leaves a single short one per
+    folder, while many tasks share a busy folder. Counts tell which task each stretch of a folder
+    belongs to. Only a stretch that lies across two tasks is shuffled twice, to number its rows.
 
-    A task then holds only whole files, so a writer that starts a new file every
-    `records_per_file` leaves a single short one per folder, while all tasks share a busy folder.
     `identity` names columns that tell rows apart, all by default. Rows that agree in them are
     numbered by one task, so include a line number if there can be very many copies of a row.
     """
-    rank = F.col("_rank")
-    numbered = running(
-        rows.withColumns({"_rank": F.xxhash64(*(identity or rows.columns)), "_one": F.lit(1)}),
-        folder_keys,
-        order=[rank],
-        chunk=F.shiftright(rank, 64 - _STRETCH_BITS),
-        results={"_position": (F.sum, "_one")},
-    )
-    file_no = F.call_function("div", F.col("_position") - 1, F.lit(records_per_file))
-    filed = numbered.select(*rows.columns, file_no.alias("file_no"))
-    return filed.repartition(*folder_keys, "file_no")
+    per_task, stretch = records_per_file * FILES_PER_TASK, [*folder_keys, "_stretch"]
+    rank = F.xxhash64(*(identity or rows.columns))
+    ranked = rows.withColumns({"_rank": rank, "_stretch": F.shiftright(rank, 64 - _STRETCH_BITS)})
+    counts = ranked.groupBy(*stretch).agg(F.count("*").alias("_rows"))
+    so_far = F.sum("_rows").over(Window.partitionBy(*folder_keys).orderBy("_stretch"))
+    beyond_first = counts.withColumn("_end", so_far).where(F.col("_end") > per_task)
+    plan = store(beyond_first, "stretches")
+    if not plan.row_count:
+        return rows.repartition(*folder_keys)
+
+    planned, start = lookup(ranked, plan, stretch), F.col("_end") - F.col("_rows")
+    first_task, last_task = floor_div(start, per_task), floor_div(F.col("_end") - 1, per_task)
+    place = start + F.row_number().over(Window.partitionBy(*stretch).orderBy("_rank")) - 1
+    whole = planned.where(first_task.eqNullSafe(last_task))
+    divided = planned.where(first_task != last_task).withColumn("_place", place)
+    dealt = whole.withColumn("_place", F.coalesce(start, F.lit(0))).union(divided)
+    return dealt.repartition(
+        *folder_keys, floor_div(F.col("_place"), per_task)
+    ).select(*rows.columns)
 
 
 def raw_folders(records: DataFrame, as_of: Instant, by_hour: bool = False) -> DataFrame:

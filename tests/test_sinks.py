@@ -57,14 +57,18 @@ def test_overwriting_replaces_only_the_partitions_given(spark, tmp_path):
     assert data_files(tmp_path / "date=2025-03-08/hour=01") == untouched
 
 
-def test_a_busy_hour_is_shared_among_a_bounded_number_of_tasks(spark):
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep small partitions in tasks of their own, as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_a_busy_hour_is_shared_among_a_bounded_number_of_tasks(spark, uncoalesced):
     rows = events(spark, [event(0) for _ in range(95)] + [event(HOUR) for _ in range(9)])
     sized = curated.size_partitions(rows, F.xxhash64("event_hash"), rows_per_file=10)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        placed = values(sized.select("hour", F.spark_partition_id()))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    placed = values(sized.select("hour", F.spark_partition_id()))
     tasks = Counter(hour for hour, _ in set(placed))
     assert len(placed) == 104 and 1 < tasks["00"] <= 10 and tasks["01"] == 1
 
@@ -105,7 +109,11 @@ def test_exported_lines_are_compact_and_spell_out_nulls(spark, tmp_path):
     assert text == json.dumps(every_field, separators=(",", ":")) + "\n"
 
 
-def test_files_roll_over_and_leave_one_remainder_per_folder(spark, tmp_path):
+@pytest.mark.parametrize("files_per_task", [1, 3, 100])
+def test_files_roll_over_and_leave_one_remainder_per_folder(
+    spark, tmp_path, monkeypatch, uncoalesced, files_per_task
+):
+    monkeypatch.setattr(exports, "FILES_PER_TASK", files_per_task)
     copies = [record(request_id="same")] * 40
     records = raw_logs(spark, [record(n) for n in range(63)] + copies + [record(DAY)] * 10)
     records = records.select(*LOG_FIELDS).repartition(7)
