@@ -26,7 +26,7 @@ ANY_SUFFIX = ("",)
 
 # Spark's readers skip names that start with `_` or `.`, and fail on a colon. Files with such a name
 # anywhere in their path are kept from them, and are listed and read separately.
-_UNUSUAL_PATH = r"^[^:]+:(?://[^/]*)?(?=/)(?=.*(?:/[._]|:))"
+_UNUSUAL_PATH = r"^[^:]+:(?://[^/]*+)?+(?=/)(?=.*(?:/[._]|:))"
 
 _REJECTED_TEXT = "_rejected_text"
 _JSON_OPTIONS = {
@@ -65,7 +65,9 @@ def read_lines(
     columns. See `source_name` for `mirror_root`.
     """
     glob, root = input_glob(spark, path), mirror_root and files.qualified(spark, mirror_root)
-    text = _usual_files(spark.read.text(glob, **_reader_options(suffixes)))
+    text = spark.read.text(glob, **_reader_options(suffixes))
+    if (others := _lines_of_unusual_files(spark, glob, suffixes)) is not None:
+        text = _usual_files(text)
     columns = [
         source_uri(F.col("_metadata.file_path"), root).alias("source_file"),
         F.col("value").alias("line"),
@@ -76,7 +78,7 @@ def read_lines(
     )
     spread_out = text.where(is_large_gzip).select(*columns).hint("rebalance")
     lines = text.where(~is_large_gzip).select(*columns).unionByName(spread_out)
-    if (others := _lines_of_unusual_files(spark, glob, suffixes)) is None:
+    if others is None:
         return lines
     return lines.union(others.select(source_name(F.col("location"), root), "line"))
 
@@ -184,10 +186,10 @@ def read_logs(spark: SparkSession, path: str) -> DataFrame:
     nothing: a broken line becomes a record of nulls, and an array one record per element.
     """
     glob, schema = input_glob(spark, path), ddl(LOG_FIELDS)
-    records = _usual_files(spark.read.json(glob, schema=schema, **_reader_options(LOG_SUFFIXES)))
+    records = spark.read.json(glob, schema=schema, **_reader_options(LOG_SUFFIXES))
     if (others := _lines_of_unusual_files(spark, glob, LOG_SUFFIXES)) is None:
         return records
     listed = F.from_json("line", ArrayType(StructType.fromDDL(schema)))
     is_blank = F.ltrim("line", F.lit(" \t")) == ""
     elements = F.inline(F.coalesce(listed, F.array(F.lit(None))))
-    return records.union(others.where(~is_blank).select(elements))
+    return _usual_files(records).union(others.where(~is_blank).select(elements))
