@@ -222,9 +222,8 @@ def _tiles_across_pages(candidates: DataFrame, families: Stored) -> DataFrame:
     sides = tiles.select(
         F.xxhash64("sheets").alias("tile"), F.posexplode("sheets").alias("side", "sheet")
     )
-    return store_step(sides, "tiles").rows.join(sheets, "sheet").select(
-        "tile", "side", "group", "shingles"
-    )
+    members = store_step(sides, "tiles").rows.join(sheets, "sheet")
+    return members.select("tile", "side", "group", "shingles")
 
 
 def _join_tiles(members: DataFrame, percent: int) -> DataFrame:
