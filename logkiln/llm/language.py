@@ -77,7 +77,8 @@ def train_language_model(
                 total += (kernel * length[:, None] / _PIECE_CHARS).T @ both
         yield pa.record_batch({"landmark": np.arange(len(basis)), "sums": list(total)})
 
-    parts = sample.select("lang", "text").repartition(_SOLVING_TASKS, "text")
+    # Every task returns a whole matrix, so their number is fixed rather than left to a hash.
+    parts = sample.select("lang", "text").repartition(_SOLVING_TASKS)
     equations = np.zeros((len(basis), len(basis) + len(languages)))
     for part in parts.mapInArrow(sums, "landmark long, sums array<double>").toArrow().to_batches():
         np.add.at(
