@@ -99,5 +99,7 @@ def describe_replacement(changes: DataFrame, listed_before: DataFrame, table: st
 
 
 def _publish(spark: SparkSession, table: str | None, location: str) -> None:
-    if table and files.exists(spark, location):
-        catalog.refresh_table(spark, table, location)
+    if table:
+        catalog.publish_load(spark, table, location, hours=())
+        if files.exists(spark, location):
+            catalog.refresh_table(spark, table, location)
