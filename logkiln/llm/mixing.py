@@ -3,36 +3,28 @@
 Each document draws a fixed number. A source is taken whole as often as that fits into its target,
 and once more up to the draw at which the target is met. That draw is found from a histogram of
 words by draw, in which only the bucket that holds it is refined.
+
+The sources stay in tables throughout, so there may be any number of them, such as one per host.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from fractions import Fraction
+from collections.abc import Mapping
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logkiln.llm.frames import store_step
 from logkiln.llm.words import WORD_PATTERN
-from logkiln.operators.skew import join_on
-
-# The plan has a row for each source and is broadcast, so more sources than this are refused.
-MAX_SOURCES = 200_000
+from logkiln.operators.skew import lookup, running
+from logkiln.storage.scratch import Stored
 
 _DRAW_BITS = 60
 _BUCKET_BITS = 10
 
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
-
-
-@dataclass(frozen=True)
-class _Search:
-    """The draws that start with `prefix` must still give `missing` words."""
+# Weights are added up as decimals, so that their sum does not depend on the order of the rows.
+_WEIGHT = "decimal(28,12)"
 
-    prefix: int
-    missing: float
+Weights = Mapping[str | None, float] | Column
 
 
 def mix_sources(
@@ -40,10 +32,11 @@ def mix_sources(
 ) -> DataFrame:
     """Add `size` in words, `source_size`, the source's `target` and the `copies` to take.
 
-    The sources divide `share` times all words by `weights`: a mapping, in which a missing source
-    weighs nothing, or a function of the sources in code point order, with null last. No target
-    exceeds `max_repeats` times its source, and the excess is shared out again. A source's words
-    miss its target by at most half a document, and a smaller target takes a subset of a larger.
+    The sources divide `share` times all words by `weights`. That is a mapping, or an expression of
+    `source`, `source_size` and `place`, which numbers the sources from 0 in code point order, with
+    null last. A source with no weight, or a null one, is left out. No target exceeds `max_repeats`
+    times its source, and the excess is shared out again. A source's words miss its target by at
+    most half a document, and a smaller target takes a subset of a larger.
 
     A null source is a source of its own, and a null text has size 0. Rows with the same `doc_id`,
     or with none and the same text, draw alike and count as one document. Columns that have the
@@ -54,26 +47,18 @@ def mix_sources(
     draw = F.shiftrightunsigned(identity, 64 - _DRAW_BITS)
     sized = store_step(docs.select("source", size.alias("size"), draw.alias("draw")), "sizes").rows
 
-    sizes = _source_sizes(sized)
-    sources = list(sizes)
-    listed = weights(sources) if callable(weights) else [weights.get(each, 0) for each in sources]
-    targets = share_out(sizes, dict(zip(sources, listed)), share, max_repeats)
-    rounds = {each: divmod(targets[each], sizes[each] or 1) for each in sources}
-    thresholds = _thresholds(
-        sized, {each: float(rest) for each, (_, rest) in rounds.items() if rest}
-    )
+    sources = _numbered(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    targets = share_out(sources.withColumn("weight", _weight(weights)), share, max_repeats)
+    whole = F.greatest("source_size", F.lit(1))
+    rest = (F.col("target") % whole).alias("missing")
+    copies = F.round((F.col("target") - rest) / whole).cast("long").alias("copies")
+    thresholds = _thresholds(sized, targets.select("source", rest).where(F.col("missing") > 0))
+    plan = lookup(targets.select("source", "source_size", "target", copies), thresholds, ["source"])
 
-    plan = _by_source(
-        docs,
-        sources,
-        source_size=pa.array(sizes.values(), pa.int64()),
-        target=pa.array([float(targets[each]) for each in sources], pa.float64()),
-        copies=pa.array([rounds[each][0] for each in sources], pa.int64()),
-        _threshold=pa.array([thresholds.get(each, 0) for each in sources], pa.int64()),
-    )
-    planned = join_on(docs.drop(*plan.columns[1:]), F.broadcast(plan), ["source"], "inner")
-    copies = F.col("copies") + (draw < F.col("_threshold")).cast("long")
-    return planned.withColumns({"size": size, "copies": copies}).drop("_threshold")
+    planned = lookup(docs.drop(*plan.columns[1:]), plan, ["source"], "inner")
+    once_more = (draw < F.coalesce("_threshold", F.lit(0))).cast("long")
+    taken = planned.withColumns({"size": size, "copies": F.col("copies") + once_more})
+    return taken.drop("_threshold")
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -82,63 +67,71 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
 
 
-def share_out(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], share: float, max_repeats: int
-) -> dict[Source, Fraction]:
-    """Each source's target. Those that reach their limit first are served first."""
-    if share < 0 or any(weight < 0 for weight in weights.values()):
+def share_out(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
+    """Add a `target` to each row of `source_size` and `weight`.
+
+    Each pass gives their limit to the sources whose part would reach it, and divides the other
+    words anew. Parts only grow, so the passes end when no further source is full.
+    """
+    weight = F.coalesce(F.col("weight").cast(_WEIGHT), F.lit(0))
+    limit = F.col("source_size") * max_repeats
+    rows = store_step(sources, "sources").rows
+    words, weights, least = rows.agg(F.sum("source_size"), F.sum(weight), F.min(weight)).first()
+    if share < 0 or (least or 0) < 0:
         raise ValueError("the share and the weights must not be negative")
-    wanted = {source: Fraction(weight) for source, weight in weights.items() if weight}
-    words_left, weight_left = Fraction(share) * sum(sizes.values()), sum(wanted.values())
-    targets = dict.fromkeys(sizes, Fraction(0))
-    for source in sorted(wanted, key=lambda each: sizes[each] / wanted[each]):
-        fair = words_left * wanted[source] / weight_left
-        targets[source] = min(fair, Fraction(max_repeats * sizes[source]))
-        words_left -= targets[source]
-        weight_left -= wanted[source]
-    return targets
+
+    budget, full = share * (words or 0), 0
+    words_left, weight_left = budget, weights
+    while weight_left:
+        part = words_left * weight.cast("double") / float(weight_left)
+        reached = rows.where((weight > 0) & (part >= limit))
+        count, served, their_weight = reached.agg(F.count("*"), F.sum(limit), F.sum(weight)).first()
+        if count <= full:
+            return rows.withColumn("target", F.least(part, limit))
+        full, words_left, weight_left = count, budget - served, weights - their_weight
+    return rows.withColumn("target", F.when(weight > 0, limit).otherwise(0).cast("double"))
 
 
-def _source_sizes(sized: DataFrame) -> dict[Source, int]:
-    totals = sized.groupBy("source").agg(F.sum("size")).take(MAX_SOURCES + 1)
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"cannot mix more than {MAX_SOURCES} sources; group them first")
-    return dict(sorted(totals, key=lambda total: (total[0] is None, total[0])))
+def _weight(weights: Weights) -> Column:
+    if isinstance(weights, Column):
+        return weights
+    named = [F.lit(each) for pair in weights.items() if pair[0] is not None for each in pair]
+    by_name = F.create_map(*named).cast("map<string,double>")[F.col("source")]
+    return F.when(F.col("source").isNull(), weights.get(None)).otherwise(by_name)
 
 
-def _by_source(like: DataFrame, sources: Sequence[Source], **columns: pa.Array) -> DataFrame:
-    table = pa.table({"source": pa.array(sources, pa.string()), **columns})
-    return like.sparkSession.createDataFrame(table)
+def _numbered(sources: DataFrame) -> DataFrame:
+    """Add each source's `place`. The ranges are stored, as Spark may cut them anew on each pass."""
+    order = F.asc_nulls_last("source")
+    ranged = sources.repartitionByRange(order).withColumn("range", F.spark_partition_id())
+    rows = store_step(ranged, "source-ranges").rows.withColumn("one", F.lit(1))
+    counted = running(rows, [], [order], F.col("range"), {"count": (F.sum, "one")})
+    return counted.select("source", "source_size", (F.col("count") - 1).alias("place"))
 
 
-def _thresholds(sized: DataFrame, missing: Mapping[Source, float]) -> dict[Source, int]:
+def _thresholds(sized: DataFrame, wanted: DataFrame) -> DataFrame:
     """For each source, the draw below which its words come nearest to the `missing` number."""
-    thresholds: dict[Source, int] = {}
-    searches = {source: _Search(0, words) for source, words in missing.items()}
-    shift = _DRAW_BITS
-    while searches:
-        shift -= _BUCKET_BITS
-        boundaries, searches = _boundary_buckets(sized, searches, shift).collect(), {}
-        for bucket in boundaries:
-            if bucket.least == bucket.most:
-                thresholds[bucket.source] = bucket.least + (2 * bucket.missing >= bucket.words)
-            else:
-                searches[bucket.source] = _Search(bucket.prefix, bucket.missing)
-    return thresholds
-
-
-def _boundary_buckets(
-    sized: DataFrame, searches: Mapping[Source, _Search], shift: int
-) -> DataFrame:
-    """One row for each search: the finer bucket in which its missing words run out."""
-    sought = _by_source(
-        sized,
-        list(searches),
-        parent=pa.array([search.prefix for search in searches.values()], pa.int64()),
-        missing=pa.array([search.missing for search in searches.values()], pa.float64()),
-    )
+    searches = store_step(wanted.withColumn("parent", F.lit(0).cast("long")), "searches")
+    is_settled = F.col("least") == F.col("most")
+    last_draw_fits = (2 * F.col("missing") >= F.col("words")).cast("long")
+    threshold = (F.col("least") + last_draw_fits).alias("_threshold")
+    found = []
+    for shift in reversed(range(0, _DRAW_BITS, _BUCKET_BITS)):
+        buckets = store_step(_boundary_buckets(sized, searches, shift), "boundaries").rows
+        found.append(buckets.where(is_settled).select("source", threshold))
+        unsettled = buckets.where(~is_settled)
+        if unsettled.isEmpty():
+            break
+        searches = store_step(
+            unsettled.select("source", "missing", F.col("prefix").alias("parent")), "searches"
+        )
+    return reduce(DataFrame.union, found)
+
+
+def _boundary_buckets(sized: DataFrame, searches: Stored, shift: int) -> DataFrame:
+    """One row for each search: the bucket, within its `parent`, where its missing words run out."""
     histogram = (
-        join_on(sized, F.broadcast(sought), ["source"], "inner")
+        lookup(sized, searches, ["source"], "inner")
         .where(F.shiftright("draw", shift + _BUCKET_BITS) == F.col("parent"))
         .groupBy("source", "missing", F.shiftright("draw", shift).alias("prefix"))
         .agg(

@@ -1,8 +1,5 @@
 """Named queries over a corpus folder with the tables `documents`, `pages` and `benchmark`."""
 
-from collections.abc import Sequence
-from itertools import cycle, islice
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +8,7 @@ from logkiln.llm.contamination import flag_contaminated
 from logkiln.llm.language import identify_language, train_language_model
 from logkiln.llm.lempel_ziv import remove_repeated_words
 from logkiln.llm.main_text import extract_main_text
-from logkiln.llm.mixing import Source, mix_sources
+from logkiln.llm.mixing import mix_sources
 from logkiln.llm.near_duplicates import group_near_duplicates
 from logkiln.llm.personal_data import BASE_DETECTORS, find_personal_data
 from logkiln.llm.quality import judge_quality
@@ -42,10 +39,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def standard_mix(docs: DataFrame) -> DataFrame:
     """The documents with the number of copies that the standard mix takes of each."""
-
-    def in_turn(sources: Sequence[Source]) -> list[int]:
-        return list(islice(cycle(MIX_WEIGHTS), len(sources)))
-
+    in_turn = F.lit(list(MIX_WEIGHTS))[(F.col("place") % len(MIX_WEIGHTS)).cast("int")]
     return mix_sources(docs, in_turn, MIX_SHARE, MIX_REPEATS)
 
 

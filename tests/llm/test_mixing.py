@@ -1,9 +1,9 @@
 from collections import Counter
 from fractions import Fraction
+from itertools import cycle
 
 import pytest
 
-from logkiln.llm import mixing
 from logkiln.llm.mixing import mix_sources, repeat_copies, share_out
 from logkiln.llm.queries import standard_mix
 from tests.llm.builders import ODD_DOCS
@@ -19,14 +19,31 @@ ROWS = [
 ]
 
 
-def test_the_excess_over_a_limit_is_shared_out_again():
-    targets = share_out(
-        {"a": 10, "b": 40, "c": 100, "d": 50}, {"a": 3, "b": 3, "c": 1, "d": 0}, 1, 2
-    )
-    assert targets == {"a": 20, "b": 80, "c": 100, "d": 0}
-    assert share_out({"a": 5, "b": 5}, {"a": 1, "b": 2}, 1, 2)["a"] == Fraction(10, 3)
+def exact_targets(sizes, weights, share, max_repeats):
+    """Serves the sources one by one, those that reach their limit first before the others."""
+    wanted = {source: Fraction(weight) for source, weight in weights.items() if weight}
+    words_left, weight_left = Fraction(share) * sum(sizes.values()), sum(wanted.values())
+    targets = dict.fromkeys(sizes, Fraction(0))
+    for source in sorted(wanted, key=lambda each: sizes[each] / wanted[each]):
+        fair = words_left * wanted[source] / weight_left
+        targets[source] = min(fair, Fraction(max_repeats * sizes[source]))
+        words_left -= targets[source]
+        weight_left -= wanted[source]
+    return targets
+
+
+def test_the_excess_over_a_limit_is_shared_out_again(spark):
+    def targets(rows, share=1):
+        sources = spark.createDataFrame(rows, "source string, source_size long, weight double")
+        return {row.source: row.target for row in share_out(sources, share, 2).collect()}
+
+    rows = [("a", 10, 3.0), ("b", 40, 3.0), ("c", 100, 1.0), ("d", 50, 0.0)]
+    assert targets(rows) == {"a": 20, "b": 80, "c": 100, "d": 0}
+    assert targets(rows, share=5) == {"a": 20, "b": 80, "c": 200, "d": 0}
+    assert targets([("a", 5, 1.0), ("b", 5, 2.0)])["a"] == 10 / 3
+    assert targets([("a", 5, None)]) == {"a": 0}
     with pytest.raises(ValueError):
-        share_out({"a": 1}, {"a": -1}, 1, 1)
+        targets([("a", 1, -1.0)])
 
 
 def test_each_source_comes_within_half_a_document_of_its_target(spark):
@@ -36,7 +53,7 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark):
         sizes[row.source] += row.size
         taken[row.source] += row.size * row.copies
     weights = {"Zed": 3, "empty": 1, "hot": 2, "odd": 3, "é": 1, None: 2}
-    targets = share_out(sizes, weights, 1.5, 2)
+    targets = exact_targets(sizes, weights, 1.5, 2)
     assert len(mixed) == len(ROWS) and {row.copies for row in mixed} == {0, 1, 2}
     assert {(r.source, r.source_size, r.target) for r in mixed} == {
         (source, sizes[source], float(targets[source])) for source in weights
@@ -54,8 +71,23 @@ def test_a_smaller_budget_takes_a_subset_however_the_rows_are_dealt(spark):
     assert set() < taken(docs, 0.2) == taken(docs.repartition(5), 0.2) < taken(docs, 0.9)
 
 
-def test_an_empty_table_gives_an_empty_mix_and_too_many_sources_an_error(spark, monkeypatch):
+def test_many_sources_are_mixed_without_a_broadcast(spark, shuffled_lookups):
+    rows = [(n, "w " * (1 + n % 7), f"host{n % 401 * (n % 3)}", "other") for n in range(3000)]
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalescing, "false")
+    try:
+        mixed = standard_mix(spark.createDataFrame(rows, SCHEMA)).collect()
+    finally:
+        spark.conf.unset(coalescing)
+    sizes, taken = Counter(), Counter()
+    for row in mixed:
+        sizes[row.source] += row.size
+        taken[row.source] += row.size * row.copies
+    targets = exact_targets(sizes, dict(zip(sorted(sizes), cycle([3, 1, 2]))), 1.5, 2)
+    assert len(mixed) == len(rows)
+    assert all(row.target == pytest.approx(float(targets[row.source])) for row in mixed)
+    assert all(abs(taken[source] - targets[source]) <= 3.5 for source in sizes)
+
+
+def test_an_empty_table_gives_an_empty_mix(spark):
     assert standard_mix(spark.createDataFrame([], SCHEMA)).count() == 0
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
-    with pytest.raises(ValueError, match="sources"):
-        standard_mix(spark.createDataFrame(ROWS, SCHEMA))
