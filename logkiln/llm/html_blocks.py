@@ -1,7 +1,7 @@
-"""A web page as a flat list of text blocks, each with a few shallow features.
+"""A web page as a flat list of text blocks, each with its word count and link density.
 
-The features follow Kohlschütter, Fankhauser and Nejdl, "Boilerplate detection using shallow text
-features" (2010). No document tree is built, so broken markup costs nothing.
+The blocks follow Kohlschütter, Fankhauser and Nejdl, "Boilerplate detection using shallow text
+features" (2010). The page is read in one pass, and broken markup is never an error.
 """
 
 import html
@@ -9,24 +9,11 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from functools import lru_cache
 from typing import NamedTuple
 
-import numpy as np
-
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "is_heading",
-    "placement",
-)
-
 # Elements that do not interrupt a block of text.
-_INLINE = frozenset(
+INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var wbr".split()
 )
@@ -38,19 +25,11 @@ _RAW = frozenset("iframe noembed noframes noscript script style textarea title".
 _UNSEEN = frozenset("button canvas datalist object select svg template".split())
 # Elements that end where the next of their kind starts.
 _SELF_ENDING = frozenset("a dd dt li option td th tr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-
-# Elements, and words in a class, id or role, that mark the furniture of a page or its article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disqus footer header login "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-_ARTICLE_NAMES = frozenset("article content entry main post story".split())
-# A name that starts with one of these words describes a layout, as in `has-sidebar`.
-_LAYOUT_WORDS = frozenset("has no with without".split())
+_HEADING_RANKS = {f"h{rank}": rank for rank in range(1, 7)}
+
+# A name that starts with one of these words describes a layout or a topic, as in `has-sidebar`.
+_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+_NAMING_ATTRIBUTES = ("class", "id", "itemprop", "role")
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
@@ -62,150 +41,120 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S+
 _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})[0-9]*+")
 
 
-class _Context(NamedTuple):
-    """What an open element passes on to the text inside it. A higher `article` is more certain.
+class Element(NamedTuple):
+    """An element, with the words of its `names` and the number of the element around it.
 
-    `box` numbers the innermost element that is not inline, and `parent` the one around that.
-    Elements are numbered in page order.
+    `link`, `heading` (a rank from 1 to 6, or 0) and `unseen` are passed on to everything inside.
     """
 
     tag: str = ""
+    role: str = ""
+    names: frozenset[str] = frozenset()
+    parent: int = 0
     link: bool = False
-    heading: bool = False
+    heading: int = 0
     unseen: bool = False
-    furniture: bool = False
-    article: int = 0
-    box: int = 0
-    parent: int = 0
 
 
-@dataclass(frozen=True)
-class TextBlock:
+class TextBlock(NamedTuple):
+    """Text that no element interrupts, and the number of the `element` that has most of it."""
+
     text: str
     words: int
     link_density: float
-    context: _Context
+    heading: int
+    element: int
+
+
+@dataclass(frozen=True)
+class Page:
+    """The visible blocks and all elements, both in page order. Element 0 is the whole page."""
+
+    blocks: list[TextBlock]
+    elements: list[Element]
 
 
-def text_blocks(page: str) -> list[TextBlock]:
-    """The visible blocks in page order, with references decoded and white space made single."""
-    blocks, pieces = [], []
-    for piece in _pieces(page):
+def read_page(source: str) -> Page:
+    """Cut a page into blocks, with references decoded and white space made single."""
+    page, pieces = Page([], [Element()]), []
+    for piece in _pieces(source.removeprefix("\N{BYTE ORDER MARK}"), page.elements):
         if piece:
             pieces.append(piece)
             continue
         if words := "".join(text for text, _ in pieces).split():
-            linked = _letters("".join(text for text, context in pieces if context.link))
-            text, context = " ".join(words), max(pieces, key=lambda each: len(each[0].strip()))[1]
-            blocks.append(TextBlock(text, len(words), linked and linked / _letters(text), context))
+            linked = _letters("".join(text for text, n in pieces if page.elements[n].link))
+            text, element = " ".join(words), max(pieces, key=lambda each: len(each[0].strip()))[1]
+            density, heading = linked and linked / _letters(text), page.elements[element].heading
+            page.blocks.append(TextBlock(text, len(words), density, heading, element))
         pieces = []
-    return blocks
-
-
-def block_features(blocks: list[TextBlock]) -> np.ndarray:
-    """A row of `FEATURES` for each block.
-
-    `placement` ranks what the markup says of a block: 0 in furniture or outside what the page
-    marks as its article, and 3 inside that. A page with no sure mark has 2 in the element whose
-    own blocks have the most unlinked words, and 1 elsewhere.
-    """
-    marked = max((b.context.article for b in blocks if not b.context.furniture), default=0)
-    densest = _densest_element(blocks, marked)
-
-    def placement(n: int, context: _Context) -> int:
-        if context.furniture or context.article != marked:
-            return 0
-        return 3 if marked > 1 else 2 if n in densest else 1
-
-    shallow = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
-    rows = [
-        (
-            *shallow[n + 1],
-            *shallow[n],
-            *shallow[n + 2],
-            block.context.heading,
-            placement(n, block.context),
-        )
-        for n, block in enumerate(blocks)
-    ]
-    return np.array(rows, np.float64).reshape(len(blocks), len(FEATURES))
+    return page
 
 
 def _letters(text: str) -> int:
     return sum(map(str.isalnum, text))
 
 
-def _densest_element(blocks: list[TextBlock], marked: int) -> range:
-    """The numbers of the blocks from the first to the last that this element holds directly."""
-    words: Counter[int] = Counter()
-    for block in blocks:
-        if not block.context.furniture and block.context.article == marked:
-            words[block.context.parent] += block.words * (1 - block.link_density)
-    if not words:
-        return range(0)
-    element = max(words, key=words.__getitem__)
-    own = [n for n, b in enumerate(blocks) if element in (b.context.parent, b.context.box)]
-    return range(own[0], own[-1] + 1)
-
+def _pieces(source: str, elements: list[Element]) -> Iterator[tuple[str, int] | None]:
+    """Each stretch of visible text with its element's number, and None wherever a block ends.
 
-def _pieces(page: str) -> Iterator[tuple[str, _Context] | None]:
-    """Each stretch of visible text with its context, and None wherever a block ends."""
-    stack, open_tags, numbers, at = [_Context()], Counter(), count(1), 0
+    Elements are appended to `elements` as they open.
+    """
+    stack, open_tags, at = [0], Counter(), 0
 
     def close(tag: str) -> None:
         while open_tags[tag]:
-            open_tags[(closed := stack.pop().tag)] -= 1
+            closed = elements[stack.pop()].tag
+            open_tags[closed] -= 1
             if closed == tag:
                 return
 
-    while at < len(page):
-        markup = _MARKUP.search(page, at)
-        text = page[at : markup.start() if markup else None]
-        if text and not stack[-1].unseen:
+    while at < len(source):
+        markup = _MARKUP.search(source, at)
+        text = source[at : markup.start() if markup else None]
+        if text and not elements[stack[-1]].unseen:
             yield html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)), stack[-1]
-        at = markup.end() if markup else len(page)
+        at = markup.end() if markup else len(source)
         if not markup or not markup["tag"]:
             continue
         tag = markup["tag"].lower()
         if tag in _RAW and not markup["end"]:
-            closing = re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE).search(page, at)
-            at = closing.start() if closing else len(page)
+            closing = re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE).search(source, at)
+            at = closing.start() if closing else len(source)
         elif markup["end"]:
             close(tag)
         elif tag not in _VOID and not markup["rest"].endswith(('"/', "'/", " /")):
-            if tag in _SELF_ENDING and stack[-1].tag == tag:
+            if tag in _SELF_ENDING and elements[stack[-1]].tag == tag:
                 close(tag)
-            if tag not in _INLINE and tag not in _UNSEEN:
+            if tag not in INLINE and tag not in _UNSEEN:
                 close("p")
-            stack.append(_enter(stack[-1], tag, markup["rest"], next(numbers)))
+            elements.append(_enter(elements[stack[-1]], stack[-1], tag, markup["rest"]))
+            stack.append(len(elements) - 1)
             open_tags[tag] += 1
-        if tag not in _INLINE and tag not in _RAW:
+        if tag not in INLINE and tag not in _RAW:
             yield None
     yield None
 
 
-def _enter(outer: _Context, tag: str, rest: str, number: int) -> _Context:
+def _enter(outer: Element, parent: int, tag: str, rest: str) -> Element:
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(rest)}
-    names = set()
-    if tag not in ("html", "body"):
-        for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split():
-            words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)]
-            names.update(words if words and words[0] not in _LAYOUT_WORDS else [])
+    naming = () if tag in ("html", "body") else _NAMING_ATTRIBUTES
     hidden = "hidden" in attributes or re.search(r"display:\s*none", attributes.get("style", ""))
-    named_article = bool(names & _ARTICLE_NAMES)
-    article = 3 if tag == "article" else 2 if tag == "main" else int(named_article)
-    furniture = tag in _FURNITURE_TAGS or bool(names & _FURNITURE_NAMES)
-    # The header of an article holds its headline, and some sites wrap the whole page in a form.
-    if outer.article == 3 and (tag == "header" or names & _FURNITURE_NAMES == {"header"}):
-        furniture = False
-    inherited = outer.furniture and tag != "main" and not (article > 1 and outer.tag == "form")
-    return _Context(
+    return Element(
         tag=tag,
+        role=attributes.get("role", "").lower(),
+        names=_name_words(" ".join(attributes.get(key, "") for key in naming)),
+        parent=parent,
         link=outer.link or tag == "a" and "href" in attributes,
-        heading=outer.heading or tag in _HEADINGS,
+        heading=outer.heading or _HEADING_RANKS.get(tag, 0),
         unseen=outer.unseen or tag in _UNSEEN or bool(hidden),
-        furniture=furniture or inherited,
-        article=max(outer.article, article),
-        box=outer.box if tag in _INLINE else number,
-        parent=outer.parent if tag in _INLINE else outer.box,
     )
+
+
+@lru_cache(maxsize=1024)
+def _name_words(names: str) -> frozenset[str]:
+    found = set()
+    for name in names.split():
+        words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+|[0-9]+", name)]
+        if words and words[0] not in _DESCRIBING_WORDS:
+            found.update(words)
+    return frozenset(found)

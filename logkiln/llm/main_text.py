@@ -9,8 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.llm.frames import add_measures
-from logkiln.llm.html_blocks import block_features, text_blocks
+from logkiln.llm.html_blocks import Page, read_page
 from logkiln.llm.page_examples import labelled_pages
+from logkiln.llm.page_layout import placements
+
+FEATURES = (
+    "words",
+    "link_density",
+    "previous_words",
+    "previous_link_density",
+    "next_words",
+    "next_link_density",
+    "is_heading",
+    "placement",
+)
 
 _EXTRACTED = pa.schema(
     [("text", pa.string()), ("n_blocks", pa.int64()), ("n_kept_blocks", pa.int64())]
@@ -33,15 +45,25 @@ class Tree:
         return node.keeps
 
 
+def block_features(page: Page) -> np.ndarray:
+    """A row of `FEATURES` for each block."""
+    shallow = [(0, 0.0), *((block.words, block.link_density) for block in page.blocks), (0, 0.0)]
+    rows = [
+        (*shallow[n + 1], *shallow[n], *shallow[n + 2], block.heading > 0, placement)
+        for n, (block, placement) in enumerate(zip(page.blocks, placements(page)))
+    ]
+    return np.array(rows, np.float64).reshape(len(rows), len(FEATURES))
+
+
 def train_block_tree(
     examples: Iterable[tuple[str, Sequence[str]]], max_depth: int = 7, min_leaf: int = 5
 ) -> Tree:
     """Fit a tree to a small table of pages, each with the texts of its article's blocks."""
     features, labels = [], []
-    for page, main_blocks in examples:
-        blocks = text_blocks(page)
-        features.append(block_features(blocks))
-        labels += [block.text in main_blocks for block in blocks]
+    for source, main_blocks in examples:
+        page = read_page(source)
+        features.append(block_features(page))
+        labels += [block.text in main_blocks for block in page.blocks]
     if not labels:
         raise ValueError("the examples have no text to learn from")
     return _grow(np.concatenate(features), np.array(labels), max_depth, min_leaf)
@@ -60,12 +82,13 @@ def extract_main_text(
 
     def extract(documents: pa.Array) -> dict[str, list]:
         columns: dict[str, list] = {name: [] for name in _EXTRACTED.names}
-        for page in documents.to_pylist():
-            blocks = text_blocks((page or "").removeprefix("\N{BYTE ORDER MARK}"))
-            verdicts = map(tree.decide, block_features(blocks).tolist())
-            kept = [block.text for block, keeps in zip(blocks, verdicts) if keeps]
-            for column, value in zip(columns.values(), (" ".join(kept), len(blocks), len(kept))):
-                column.append(value)
+        for source in documents.to_pylist():
+            page = read_page(source or "")
+            verdicts = map(tree.decide, block_features(page).tolist())
+            kept = [block.text for block, keeps in zip(page.blocks, verdicts) if keeps]
+            columns["text"].append(" ".join(kept))
+            columns["n_blocks"].append(len(page.blocks))
+            columns["n_kept_blocks"].append(len(kept))
         return columns
 
     return add_measures(pages, F.make_valid_utf8("html"), extract, _EXTRACTED, keep)

@@ -7,7 +7,7 @@ paragraphs with and without markup to help it.
 import random
 from itertools import product
 
-from logkiln.llm.html_blocks import text_blocks
+from logkiln.llm.html_blocks import read_page
 
 _LAYOUTS = (
     "<nav>{menu}</nav><div class=ad>{blurb}</div><article>{article}</article>"
@@ -36,6 +36,9 @@ _LAYOUTS = (
     "<h1>{line}</h1>{menu}<main>{headline}<div class=ad>{blurb}</div>{body}</main>{teasers}",
     "<nav>{menu}</nav><main>{article}</main><div>{line}</div>",
     "<body>{article}</body>",
+    "<div>{article}<h3>Comments</h3><p>{blurb}</p><p>{line}</p></div><div>{line}</div>",
+    "<main><article>{article}</article><h2>{label}</h2><article>{blurb}</article></main>",
+    "<div class=promo><h2>{line}</h2>{blurb}</div><article>{article}{menu}</article>",
 )
 
 # The number of words in the headline, if any, and in each paragraph of an article.
@@ -91,5 +94,5 @@ def labelled_pages() -> list[tuple[str, list[str]]]:
             line=phrase(draw.randint(3, 12)),
             blurb=phrase(draw.randint(3, max(paragraphs))),
         )
-        pages.append((page, [block.text for block in text_blocks(title + body)]))
+        pages.append((page, [block.text for block in read_page(title + body).blocks]))
     return pages
