@@ -105,8 +105,8 @@ def identify_language(
     names = np.array([*model.languages, UNDETERMINED], object)
 
     def predict(texts: pa.Array) -> dict[str, np.ndarray]:
-        known = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(
-            zero_copy_only=False
+        known = (
+            pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
         )
         if not model.languages:
             return {"lang_pred": names[[-1] * len(texts)], "score": np.zeros(len(texts))}
@@ -116,7 +116,8 @@ def identify_language(
             np.add.at(chars, owner, length)
         score = np.clip(votes.max(axis=1) / np.maximum(chars, 1), 0, 1).round(5)
         return {
-            "lang_pred": names[np.where(known, votes.argmax(axis=1), -1)], "score": score * known
+            "lang_pred": names[np.where(known, votes.argmax(axis=1), -1)],
+            "score": score * known,
         }
 
     return add_measures(docs, F.make_valid_utf8("text"), predict, _PREDICTED, keep)

@@ -203,9 +203,9 @@ def _running_sums(values: Column) -> Column:
 
     def from_zero(terms: Column) -> Column:
         return F.aggregate(
-            terms, F.array(F.lit(0)), lambda sums, x: F.array_append(
-                sums, F.element_at(sums, -1) + x
-            )
+            terms,
+            F.array(F.lit(0)),
+            lambda sums, x: F.array_append(sums, F.element_at(sums, -1) + x),
         )
 
     def in_parts(terms: Column) -> Column:
@@ -215,9 +215,8 @@ def _running_sums(values: Column) -> Column:
     def joined(parts: Column) -> Column:
         def shifted(bases: Column) -> Column:
             return F.transform(
-                parts, lambda part, n: F.transform(
-                    F.slice(part, 2, _SUM_PART), lambda x: x + bases[n]
-                )
+                parts,
+                lambda part, n: F.transform(F.slice(part, 2, _SUM_PART), lambda x: x + bases[n]),
             )
 
         totals = F.transform(parts, lambda part: F.element_at(part, -1))
@@ -240,9 +239,8 @@ def _masked(text: Column, spans: Column) -> Column:
             shown_from = known["ends"][n]
             label = F.concat(F.lit("["), F.upper(opening["kind"]), F.lit("]"))
             return F.when(
-                shown_from <= opening["start"], F.concat(
-                    between(shown_from, opening["start"]), label
-                )
+                shown_from <= opening["start"],
+                F.concat(between(shown_from, opening["start"]), label),
             )
 
         tail = between(F.element_at(known["ends"], -1), F.length(text))

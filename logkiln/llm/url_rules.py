@@ -128,8 +128,10 @@ def _resolved(base: Column, reference: Column) -> Column:
 
     def walk(folders: Column, step: Column) -> Column:
         up = F.slice(folders, 1, F.greatest(F.size(folders) - 1, F.lit(0)))
-        return F.when(step == "..", up).when(step == ".", folders).otherwise(
-            F.array_append(folders, step)
+        return (
+            F.when(step == "..", up)
+            .when(step == ".", folders)
+            .otherwise(F.array_append(folders, step))
         )
 
     walked = F.array_join(F.aggregate(steps, F.array().cast("array<string>"), walk), "/")

@@ -11,7 +11,10 @@ from tests.llm import brute_force
 from tests.llm.builders import ODD_DOCS, documents, edited, prose
 
 ITEMS = [
-    *((n, prose(n, 15 + 3 * n)) for n in range(30)), (30, "two odd words"), (31, None), (32, "?")
+    *((n, prose(n, 15 + 3 * n)) for n in range(30)),
+    (30, "two odd words"),
+    (31, None),
+    (32, "?"),
 ]
 
 
