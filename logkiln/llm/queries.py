@@ -1,4 +1,4 @@
-"""Named queries over a corpus folder with the tables `documents`, `pages` and `benchmark`."""
+"""Named queries over a corpus folder with `documents`, `pages`, `benchmark` and `embeddings`."""
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from logkiln.llm.contamination import flag_contaminated
 from logkiln.llm.language import identify_language, train_language_model
 from logkiln.llm.lempel_ziv import remove_repeated_words
+from logkiln.llm.lexical_index import build_index
+from logkiln.llm.lexical_search import search
 from logkiln.llm.main_text import extract_main_text
 from logkiln.llm.mixing import mix_sources
 from logkiln.llm.near_duplicates import group_near_duplicates
@@ -14,6 +16,7 @@ from logkiln.llm.personal_data import BASE_DETECTORS, find_personal_data
 from logkiln.llm.quality import judge_quality
 from logkiln.llm.suffix_sort import remove_repeated_bytes
 from logkiln.llm.url_rules import ALLOW, BLOCK, judge_urls
+from logkiln.llm.vector_search import nearest_by_inner_product, quantize
 from logkiln.storage import files
 
 # The standard mix: sources weigh 3, 1 and 2 in turn, and give half as many words again as there
@@ -31,6 +34,10 @@ URL_RULES = (
     ("com", "/de/", BLOCK),
 )
 
+# Embeddings are compared in steps of 1/256, and every fiftieth id is a query.
+EMBEDDING_SCALE = 256
+QUERY_SPACING = 50
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -131,3 +138,17 @@ def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_quality(read_corpus_table(spark, data_dir, "documents"), keep=["doc_id"])
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, by BM25."""
+    index = build_index(read_corpus_table(spark, data_dir, "documents"))
+    return search(index, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each query among the embeddings, the five others with the greatest inner product."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select(
+        "vec_id", quantize("embedding", EMBEDDING_SCALE).alias("vector")
+    )
+    return nearest_by_inner_product(vectors.where(F.col("vec_id") % QUERY_SPACING == 0), vectors)

@@ -1,10 +1,13 @@
 """The plainest possible versions of the text operators, to hold the real ones against."""
 
+import math
 import re
 import string
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -104,3 +107,61 @@ def best_window_similarity(text: str, item: str) -> float:
         Counter(windows_of(each, width)) for each in windows_of(words, min(len(words), len(wanted)))
     )
     return max((window & shingles).total() / (window | shingles).total() for window in windows)
+
+
+def periodic_runs(words: list[str], min_words: int = 6, min_repeats: int = 4) -> list[tuple]:
+    """The start, length and period of each run, by trying every period."""
+    codes, least_period = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_repeats + 1):
+        same = np.concatenate([[False], codes[:-period] == codes[period:], [False]])
+        for start, end in np.flatnonzero(same[1:] != same[:-1]).reshape(-1, 2).tolist():
+            if end - start + period >= max(min_words, min_repeats * period):
+                least_period.setdefault((start, end - start + period), period)
+    runs = [(*stretch, period) for stretch, period in least_period.items()]
+    return sorted(runs, key=lambda run: run[::2])
+
+
+def collapsed(words: list[str], runs: list[tuple]) -> str:
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+
+def bm25_ranking(docs: list[tuple], items: list[tuple], limit: int = 20) -> list[tuple]:
+    """The item, rank, document and score of each item's best matches, by scoring every pair."""
+
+    def terms(text: str | None) -> list[str]:
+        return re.findall(r"[a-z0-9\x80-\U0010FFFF]+", (text or "").translate(_LOWER))
+
+    counted = [(doc_id, Counter(terms(text))) for doc_id, text in docs if doc_id is not None]
+    counted = [(doc_id, counts) for doc_id, counts in counted if counts]
+    total = sum(counts.total() for _, counts in counted)
+    weights = {
+        term: math.floor(1000 * math.log((2 * len(counted) + 2) / (2 * holders + 1)))
+        for term, holders in Counter(term for _, counts in counted for term in counts).items()
+    }
+    ranking = []
+    for item_id, text in set(items):
+        asked, scored = terms(text), []
+        for doc_id, tf in counted:
+            norm = 75 + 25 * tf.total() * len(counted) // total
+            gains = {t: 10**9 * tf[t] // (1000 * tf[t] + 12 * norm) for t in asked}
+            scored.append((-sum(weights.get(t, 0) * gains[t] for t in asked), doc_id))
+        best = enumerate(sorted(scored)[:limit], 1)
+        ranking += [(item_id, rank, doc_id, -score) for rank, (score, doc_id) in best if score]
+    return ranking
+
+
+def greatest_products(
+    queries: list[tuple], vectors: list[tuple], limit: int = 5, skip_own: bool = True
+) -> list[tuple]:
+    """The query, rank, vector and product of each query's best matches, by trying every pair."""
+    ranking = []
+    for query_id, query in queries:
+        scored = sorted(
+            (-sum(a * b for a, b in zip(query, vector)), vec_id)
+            for vec_id, vector in vectors
+            if vec_id != query_id or not skip_own
+        )
+        best = enumerate(scored[:limit], 1)
+        ranking += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in best]
+    return sorted(ranking)

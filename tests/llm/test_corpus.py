@@ -2,6 +2,7 @@
 
 import hashlib
 import html
+import math
 import re
 
 import pyarrow.parquet as pq
@@ -42,6 +43,19 @@ def test_passage_removal_agrees_with_brute_force(spark, corpus):
     ]
 
 
+def test_searches_agree_with_brute_force(spark, corpus):
+    docs = column_pairs(corpus, "documents", "doc_id", "text")
+    items = column_pairs(corpus, "benchmark", "item_id", "text")
+    found = sorted(queries.benchmark_search(spark, corpus).collect())
+    assert found == sorted(brute_force.bm25_ranking(docs, items))
+
+    embeddings = column_pairs(corpus, "embeddings", "vec_id", "embedding")
+    vectors = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in embeddings]
+    asked = [row for row in vectors if row[0] % 50 == 0]
+    found = sorted(queries.nearest_embeddings(spark, corpus).collect())
+    assert found == brute_force.greatest_products(asked, vectors)
+
+
 def test_groups_counts_and_spans_agree_with_brute_force(spark, corpus):
     docs = column_pairs(corpus, "documents", "doc_id", "text")
     groups = by_id(queries.near_duplicate_groups(spark, corpus))
