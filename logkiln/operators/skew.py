@@ -54,30 +54,38 @@ def lookup(
     return _salted_join(rows, stored.rows, keys, how)
 
 
+def spare_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column, like the given one, that none of the tables has."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    count, salt = (spare_name(name, rows, table) for name in ("_slices", "_salt"))
     busiest = (
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
-        .where(F.col("_slices") > 1)
-        .orderBy(F.desc("_slices"), *keys)
+        .agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias(count))
+        .where(F.col(count) > 1)
+        .orderBy(F.desc(count), *keys)
         .limit(SLICED_KEYS)
     )
     busiest = F.broadcast(store(busiest, "busy-keys").rows)
-    slices = F.coalesce("_slices", F.lit(1))
+    slices = F.coalesce(count, F.lit(1))
     # The input partition spreads even identical rows, and stays the same if a task is retried.
     salted = join_on(rows, busiest, keys, "left").withColumn(
-        "_salt", F.pmod(F.spark_partition_id(), slices)
+        salt, F.pmod(F.spark_partition_id(), slices)
     )
     copied = join_on(table, busiest, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), slices - 1))
+        salt, F.explode(F.sequence(F.lit(0), slices - 1))
     )
-    joined = join_on(salted.drop("_slices"), copied.drop("_slices"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    return join_on(salted.drop(count), copied.drop(count), [*keys, salt], how).drop(salt)
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which null keys match each other."""
-    renamed = {key: f"_right_{key}" for key in keys}
+    renamed = {key: spare_name(f"_right_{n}", left, right) for n, key in enumerate(keys)}
     same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 

@@ -98,3 +98,9 @@ def test_components_of_a_long_chain_a_star_and_strays(spark, shuffled_lookups):
     expected = [{node for edge in group for node in edge} for group in groups]
     assert sorted(found.values(), key=len) == sorted(expected, key=len)
     assert all(component in members for component, members in found.items())
+
+
+def test_a_lookup_keeps_columns_that_are_named_like_its_own(spark, shuffled_lookups):
+    rows = spark.range(3).selectExpr("0 AS key", "id AS _salt", "7 AS _SLICES", "8 AS _right_0")
+    found = skew.lookup(rows, spark.range(1).selectExpr("0 AS key", "9 AS value"), ["key"])
+    assert sorted(found.collect()) == [(0, number, 7, 8, 9) for number in range(3)]
