@@ -17,19 +17,37 @@ from logkiln.models import queries as model_queries
 from logkiln.operators import queries as operator_queries
 from logkiln.operators import synthetic
 from logkiln.operators.curation import ACROSS_FILES, WITHIN_EACH_FILE, Rules
-from logkiln.plans import admission, alerting, backfill, curate, ingest, maintenance, repair
+from logkiln.plans import (
+    admission,
+    alerting,
+    backfill,
+    curate,
+    ingest,
+    lookups,
+    maintenance,
+    reload,
+    repair,
+)
 from logkiln.plans import queries as plan_queries
 from logkiln.plans.deliveries import read_job_events, read_notifications
 from logkiln.plans.landing import Landing
-from logkiln.schemas import DELIVERY_COLUMNS, NOTIFICATION_COLUMNS
+from logkiln.schemas import (
+    DELIVERY_COLUMNS,
+    METRIC_COLUMNS,
+    NOTIFICATION_COLUMNS,
+    RUN_START_COLUMNS,
+)
 from logkiln.session import build_session
 from logkiln.sinks import catalog, exports
 from logkiln.sinks import queries as sink_queries
+from logkiln.sinks.switching import superseded_folders
 from logkiln.sources.log_files import read_log_tree
 from logkiln.storage import files
 from logkiln.streaming.batches import Progress, stream_folder
+from logkiln.streaming.claims import ClaimRecords, stream_claims
 from logkiln.streaming.ingest import landing_state, stream_announced, stream_ingest
 from logkiln.streaming.runs import open_failure_log
+from logkiln.streaming.timed_alarms import WAIT_SECONDS, AlarmRecords, stream_timed_alarms
 
 Args = argparse.Namespace
 Query = Callable[[SparkSession, str], DataFrame]
@@ -60,6 +78,10 @@ _OPTIONS = {
     "raw-folder": {"help": "the folder in which log files land; may be a glob over buckets"},
     "checkpoint": {"help": "the folder in which the stream records its progress"},
     "interval": {"help": "keep running and look for files this often, such as '1 minute'"},
+    "ride-out-outages": {"action": "store_true", "help": "go on while a store does not answer"},
+    "wait-seconds": {"type": float, "default": WAIT_SECONDS, "help": "how long to await samples"},
+    "request-ids": {"nargs": "+", "help": "the requests to find"},
+    "service": {"help": "the service to find"},
     "mode": {"choices": ("append", "merge", "replace"), "help": "how to treat stored rows"},
     "target": {"help": "the folder to write"},
     "start": {"type": datetime.fromisoformat, "help": "the start of the range, included"},
@@ -138,8 +160,39 @@ def _stream_announced(spark: SparkSession, args: Args) -> None:
     deliveries = stream_folder(spark, args.notifications, columns)
     ledger = admission.open_ledger(spark, args.ledger)
     progress = Progress(args.checkpoint, args.interval)
-    query = stream_announced(deliveries, ledger, _ingest_paths(args), progress, args.as_of)
+    options = (args.as_of, args.ride_out_outages)
+    stream_announced(deliveries, ledger, _ingest_paths(args), progress, *options).awaitTermination()
+
+
+def _run_log(spark: SparkSession, args: Args) -> DataFrame:
+    """Show what each announced file had read, quarantined, rejected, merged and written."""
+    return ingest.open_run_log(spark, args.manifests).runs().orderBy("pass_name", ascending=False)
+
+
+def _stream_claims(spark: SparkSession, args: Args) -> DataFrame:
+    """Claim files as they are announced, and free them after a refused run or seven days."""
+    notifications = stream_folder(spark, args.notifications, NOTIFICATION_COLUMNS)
+    requests = stream_folder(spark, args.run_starts, RUN_START_COLUMNS) if args.run_starts else None
+    records, progress = ClaimRecords(spark, args.target), Progress(args.checkpoint, args.interval)
+    stream_claims(notifications, requests, records, args.output_prefix, progress).awaitTermination()
+    return records.describe_claims().orderBy("admitted_at", ascending=False)
+
+
+def _stream_alarms(spark: SparkSession, args: Args) -> DataFrame:
+    """Judge alarm periods by the clock as samples arrive, and alert at each change."""
+    samples = stream_folder(spark, args.samples, METRIC_COLUMNS)
+    records, progress = AlarmRecords(spark, args.target), Progress(args.checkpoint, args.interval)
+    query = stream_timed_alarms(samples, records, progress, wait_seconds=args.wait_seconds)
     query.awaitTermination()
+    return records.alerts.read().orderBy("changed_at", ascending=False)
+
+
+def _reload(spark: SparkSession, args: Args) -> DataFrame:
+    """Replace the rows of the files whose content has changed since they were claimed."""
+    ledger, objects = admission.open_ledger(spark, args.ledger), spark.read.parquet(args.objects)
+    return reload.reload_changed_files(
+        objects, ledger, args.table, args.output_prefix, args.now, args.mirror_root
+    )
 
 
 def _stream_ingest(spark: SparkSession, args: Args) -> None:
@@ -210,6 +263,27 @@ def _report(spark: SparkSession, args: Args) -> DataFrame:
     return hourly_traffic(events).orderBy("date", "hour", "service")
 
 
+def _arrange(spark: SparkSession, args: Args) -> None:
+    """Sort and index the table's hours for look-ups by request and by service."""
+    hours = lookups.arrange_table(spark, args.table, args.output_prefix, args.dates)
+    print(json.dumps({"hours_arranged": len(hours)}))
+
+
+def _look_up(spark: SparkSession, args: Args) -> DataFrame:
+    """Show the records of some requests or of a service, and how much of the table was read."""
+    if args.output_prefix:
+        catalog.register_table(spark, args.table, args.output_prefix)
+    found = lookups.look_up(spark, args.table, args.request_ids, args.service)
+    print(json.dumps({"rows_scanned": found.rows_scanned, "share": found.share_scanned()}))
+    return found.rows.orderBy("event_time")
+
+
+def _list_superseded(spark: SparkSession, args: Args) -> None:
+    """Print the folders that rewrites have left behind and that the table no longer reads."""
+    catalog.register_table(spark, args.table, args.output_prefix)
+    print(*superseded_folders(spark, args.output_prefix), sep="\n")
+
+
 def _compact(spark: SparkSession, args: Args) -> None:
     """Rewrite the table's hours of many small files into a few well-sized ones."""
     maintenance.compact_table(spark, args.output_prefix, dates=args.dates, table=args.table)
@@ -290,8 +364,16 @@ _COMMANDS = {
     "stream-announced": (
         _stream_announced,
         "notifications ledger manifests output-prefix checkpoint",
-        "interval table as-of mirror-root json-bodies",
+        "interval table as-of mirror-root json-bodies ride-out-outages",
+    ),
+    "run-log": (_run_log, "manifests", ""),
+    "stream-claims": (
+        _stream_claims,
+        "notifications output-prefix target checkpoint",
+        "run-starts interval",
     ),
+    "stream-alarms": (_stream_alarms, "samples target checkpoint", "interval wait-seconds"),
+    "reload": (_reload, "objects ledger table output-prefix", "as-of mirror-root"),
     "retry-damaged": (
         _retry_damaged,
         "raw-folder output-prefix checkpoint",
@@ -303,6 +385,9 @@ _COMMANDS = {
     "list-retries": (_list_retries, "ledger run-starts job-events target", "as-of"),
     "refresh-catalog": (_refresh_catalog, "table output-prefix", ""),
     "report": (_report, "table start end", "output-prefix"),
+    "arrange": (_arrange, "table output-prefix", "dates"),
+    "look-up": (_look_up, "table", "request-ids service output-prefix"),
+    "list-superseded": (_list_superseded, "table output-prefix", ""),
     "compact": (_compact, "output-prefix", "dates table"),
     "deduplicate": (_deduplicate, "output-prefix", "dates table"),
     "expire": (_expire, "output-prefix target", "keep-days table as-of"),

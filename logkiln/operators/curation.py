@@ -168,11 +168,17 @@ def valid_events(
     `as_of` is the run's one reading of the clock. It is every row's ingestion time and, unless
     there is another `fallback`, the event time of those whose own is unreadable.
     """
+    return judged_events(records, as_of, rules, fallback).where("is_valid").drop("is_valid")
+
+
+def judged_events(
+    records: DataFrame, as_of: Instant, rules: Rules = ONE_RUN, fallback: Instant | None = None
+) -> DataFrame:
+    """Like `valid_events`, but with every record and whether it `is_valid`."""
     return (
         with_columns_of(records, LOG_FIELDS)
         .transform(normalize_fields)
-        .transform(filter_status)
-        .transform(filter_level)
+        .withColumn("is_valid", status_is_valid() & level_is_valid())
         .transform(timed, as_of if fallback is None else fallback, rules.iso_times)
         .transform(add_lineage, as_of)
         .transform(add_event_hash, rules.fingerprint)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logkiln.functions import keys, times
 from logkiln.functions.times import Instant
+from logkiln.operators.bloom import absent_from
 from logkiln.operators.skew import lookup, missing_from
 from logkiln.schemas import LEDGER_COLUMNS
 from logkiln.storage.scratch import store
@@ -78,13 +79,18 @@ def expire_claims(ledger: DataFrame, as_of: Instant) -> DataFrame:
 
 
 def skip_processed(announced: DataFrame, claims: DataFrame | None) -> DataFrame:
-    """The first announcement of each file that has no claim; of every file without a ledger."""
+    """The first announcement of each file that has no claim; of every file without a ledger.
+
+    The ledger is not shuffled: a Bloom filter of the announced files picks the keys that matter.
+    """
     firsts = first_announcements(announced).drop("notices")
-    return firsts if claims is None else firsts.join(claims, "object_key", "left_anti")
+    return firsts if claims is None else absent_from(firsts, claims, "object_key")
 
 
-def build_run_manifest(admitted: DataFrame, output_prefix: str, admitted_at: Instant) -> DataFrame:
-    """What a run needs to know about each admitted file: where to read, where to write, its id."""
+def build_run_manifest(
+    admitted: DataFrame, output_prefix: str, admitted_at: Instant, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Where each admitted file's run reads and writes and its id, then the columns in `keep`."""
     started = times.instant(admitted_at)
     return admitted.select(
         "object_key",
@@ -93,6 +99,7 @@ def build_run_manifest(admitted: DataFrame, output_prefix: str, admitted_at: Ins
         F.lit(output_prefix.rstrip("/") + "/").alias("output_prefix"),
         keys.run_id("object_key", started).alias("run_id"),
         started.alias("admitted_at"),
+        *keep,
     )
 
 

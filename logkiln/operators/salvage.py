@@ -7,27 +7,12 @@ from logkiln.functions import times
 from logkiln.functions.fields import is_one_json_object
 from logkiln.schemas import LOG_FIELDS, ddl
 
-# How deep the pattern for broken lines follows a value. Whole JSON is parsed at any depth.
-_DEEPEST_NESTING = 8
+# An escape, a brace with the quote of its first name, a mark of structure, or any other text.
+_TOKEN = r'(?s)\\.?|\{\s*+"|["\[\]{},]|[^"\[\]{},\\]++'
 
-# Every repetition is possessive, so that matching takes linear time and no stack.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-# A bare value counts only if something follows it, since a number may have lost its last digits.
-_BARE_VALUE = r"[-+.\w]++(?=\s*+[,}])"
-
-
-def _nested_value(depth: int) -> str:
-    deeper = f"|{_nested_value(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING}{deeper})*+[\]}}]'
-
-
-_MEMBER = rf"{_STRING}\s*+:\s*+(?:{_STRING}|{_nested_value(_DEEPEST_NESTING)}|{_BARE_VALUE})"
-# The complete members at the start of an object, then its closing brace or the rest of the line.
-_OBJECT = rf"(?s)(\{{\s*+{_MEMBER}(?:\s*+,\s*+{_MEMBER})*+)(?:\s*+(\}})|(.*+))"
-# A rest of a line that opens a nested value, and one in which that value runs to the line's end.
-_OPENS_VALUE = rf"\A\s*+,\s*+{_STRING}\s*+:\s*+(?=[\[{{])"
-_OPEN_LEVEL = rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING}|{_nested_value(_DEEPEST_NESTING)})*+'
-_CUT_OFF_VALUE = rf'(?s){_OPENS_VALUE}(?:{_OPEN_LEVEL})++(?:"(?:[^"\\]++|\\.)*+\\?)?\z'
+# An object's `start` in the line, the places at which a member of it `ends`, and whether it closes.
+_SPAN = "struct<start: int, ends: array<int>, is_closed: boolean>"
+_WALK = f"struct<at: int, depth: int, in_text: boolean, open: {_SPAN}, spans: array<{_SPAN}>>"
 
 
 def salvage_records(bad_lines: DataFrame) -> DataFrame:
@@ -37,8 +22,7 @@ def salvage_records(bad_lines: DataFrame) -> DataFrame:
     - `unwrapped`: the object was in an array or amid other text.
     - `retyped`: a number was quoted, fractional or too large. One that cannot be read is null.
 
-    A record must still say when it happened and in which service; less is of no use to anyone. A
-    broken line that is nested too deeply to be followed gives nothing, rather than part of itself.
+    A record must still say when it happened and in which service; less is of no use to anyone.
     """
     passed = [name for name in bad_lines.columns if name not in ("line", "reason")]
     is_wrapped = ~F.col("line").rlike(r"\A\s*\{") | (F.size("objects") > 1)
@@ -72,24 +56,59 @@ def _objects(line: Column) -> Column:
     def whole(text: Column) -> Column:
         return found(text, F.lit(False))
 
-    groups = {"members": 1, "closer": 2, "rest": 3}
-    matches = F.arrays_zip(
-        *(F.regexp_extract_all(line, F.lit(_OBJECT), n).alias(name) for name, n in groups.items())
-    )
-    followed = F.filter(
-        matches, lambda match: ~match.rest.rlike(_OPENS_VALUE) | match.rest.rlike(_CUT_OFF_VALUE)
-    )
+    def longest_valid(span: Column) -> Column:
+        def first_valid(best: Column, end: Column) -> Column:
+            text = F.concat(F.substr(line, span.start + 1, end - span.start), F.lit("}"))
+            is_cut_off = ~span.is_closed | (end < F.array_max(span.ends))
+            return F.coalesce(best, F.when(is_one_json_object(text), found(text, is_cut_off)))
+
+        nothing = F.lit(None).cast("struct<object: string, is_cut_off: boolean>")
+        return F.aggregate(F.reverse(span.ends), nothing, first_valid)
+
     is_one_array = F.json_array_length(F.concat(F.lit("["), line, F.lit("]"))) == 1
     elements = F.from_json(line, "array<string>")
     is_flat = F.forall(elements, lambda text: ~text.startswith("[").eqNullSafe(True))
     return (
         F.when(is_one_json_object(line), F.array(whole(line)))
         .when(is_one_array & is_flat, F.transform(elements, whole))
-        .otherwise(
-            F.transform(followed, lambda m: found(F.concat(m.members, F.lit("}")), m.closer == ""))
-        )
+        .otherwise(F.array_compact(F.transform(_object_spans(line), longest_valid)))
     )
 
 
+def _object_spans(line: Column) -> Column:
+    """The outermost objects in any text, found by a walk that counts brackets to any depth."""
+
+    def span(start: Column, ends: Column, is_closed: Column | bool = False) -> Column:
+        return F.struct(start, ends, F.lit(is_closed)).cast(_SPAN)
+
+    def with_end(walk: Column, is_closed: Column | bool = False) -> Column:
+        return span(walk.open.start, F.array_append(walk.open.ends, walk.at), is_closed)
+
+    def step(walk: Column, token: Column) -> Column:
+        has_quote = token.endswith('"') & ~token.startswith("\\")
+        begins = (walk.depth == 0) & has_quote & token.startswith("{")
+        counts = begins | (walk.depth > 0) & ~walk.in_text
+        opens = counts & F.left(token, F.lit(1)).isin("{", "[")
+        closes, is_outermost = counts & token.isin("}", "]"), counts & (walk.depth == 1)
+        closed = F.when(token == "}", with_end(walk, True)).otherwise(walk.open)
+        return F.struct(
+            walk.at + F.length(token),
+            walk.depth + opens.cast("int") - closes.cast("int"),
+            walk.in_text != (has_quote & (begins | (walk.depth > 0))),
+            F.when(begins, span(walk.at, F.array()))
+            .when(is_outermost & (token == ","), with_end(walk))
+            .otherwise(walk.open),
+            F.when(is_outermost & closes, F.array_append(walk.spans, closed)).otherwise(walk.spans),
+        ).cast(_WALK)
+
+    def finish(walk: Column) -> Column:
+        # A bare value at the end does not count, since a number may have lost its last digits.
+        last = F.when(line.rlike(r'["\]}]\s*+\z'), with_end(walk)).otherwise(walk.open)
+        return F.when(walk.depth > 0, F.array_append(walk.spans, last)).otherwise(walk.spans)
+
+    outside = F.struct(F.lit(0), F.lit(0), F.lit(False), F.lit(None), F.array()).cast(_WALK)
+    return F.aggregate(F.regexp_extract_all(line, F.lit(_TOKEN), 0), outside, step, finish)
+
+
 def _number(name: str) -> Column:
     return F.col(name).try_cast("decimal(30, 6)")

@@ -6,14 +6,16 @@ The ledger is a `VersionedTable`, so a job that stops halfway leaves the previou
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.functions.times import DAY, Instant, as_utc, floor_div
 from logkiln.operators import intake, runs
 from logkiln.operators.skew import missing_from
-from logkiln.schemas import LEDGER_COLUMNS, MANIFEST_COLUMNS, ddl
+from logkiln.schemas import LEDGER_COLUMNS, MANIFEST_COLUMNS
 from logkiln.storage import files
+from logkiln.storage.once import read_folders
+from logkiln.storage.scratch import clearing_scratch
 from logkiln.storage.versioned import VersionedTable
 
 # The stored ledger also marks the claims that the latest intake pass made.
@@ -34,8 +36,7 @@ def open_ledger(
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The runs in the manifest of one pass, or in all manifests under a folder."""
-    folders = [files.literal_glob(folder)] if files.exists(spark, folder) else []
-    return spark.read.schema(ddl(MANIFEST_COLUMNS)).parquet(*folders, recursiveFileLookup=True)
+    return read_folders(spark, folder, MANIFEST_COLUMNS)
 
 
 def next_manifest(ledger: VersionedTable, manifest_root: str) -> str:
@@ -57,8 +58,7 @@ def record_admissions(
 
     Claims are divided by the day on which they lapse, and only the days that change are rewritten.
     """
-    manifest = _complete_manifest(runs_to_start, folder)
-    lapse_day = F.coalesce(floor_div(F.col("ttl"), DAY).cast("string"), F.lit(_LASTING))
+    manifest, lapse_day = _complete_manifest(runs_to_start, folder), _lapse_day()
     fresh = intake.claim_objects(ledger.read().limit(0), manifest, F.col("admitted_at"))
     new_parts = sorted(row[0] for row in fresh.select(lapse_day).distinct().collect())
     today = int(as_utc(as_of).timestamp()) // DAY
@@ -72,6 +72,18 @@ def record_admissions(
     return manifest
 
 
+def withdraw_admissions(ledger: VersionedTable, failed: DataFrame, note: Mapping) -> None:
+    """Drop the claims that the latest pass has made on the `failed` files, sparing other days."""
+    undivided = {part for part in ledger.parts if part != _LASTING and not part.isdigit()}
+    touched = undivided | {*ledger.note.get(_NEW_PARTS, [])}
+    remaining = intake.release_claims(ledger.read(touched), failed)
+    ledger.replace_parts(touched, remaining, _lapse_day(), note)
+
+
+def _lapse_day() -> Column:
+    return F.coalesce(floor_div(F.col("ttl"), DAY).cast("string"), F.lit(_LASTING))
+
+
 def _complete_manifest(runs_to_start: DataFrame, folder: str) -> DataFrame:
     spark = runs_to_start.sparkSession
     if files.exists(spark, folder):
@@ -87,19 +99,25 @@ def admit_files(
     manifest_root: str,
     as_of: datetime,
     note: Mapping | None = None,
+    waiting: DataFrame | None = None,
 ) -> DataFrame:
     """One intake pass: list a run for each new log file, claim it and drop lapsed claims.
 
     Returns the manifest as written. Without a ledger, every announced log file is admitted.
+    The `object_key` and `etag` of each `waiting` file count as an earlier announcement.
     """
+    announced = intake.announced_files(notifications)
+    if waiting is not None:
+        announced = announced.unionByName(waiting, allowMissingColumns=True)
     claims = None if ledger is None else intake.expire_claims(ledger.read(), as_of)
-    admitted = intake.skip_processed(intake.announced_files(notifications), claims)
-    runs_to_start = intake.build_run_manifest(admitted, output_prefix, as_of)
-    if ledger is None:
-        folder = files.join(manifest_root, f"at-{as_utc(as_of):%Y%m%dT%H%M%S%f}")
-        return _complete_manifest(runs_to_start, folder)
-    folder = next_manifest(ledger, manifest_root)
-    return record_admissions(runs_to_start, as_of, ledger, folder, note)
+    with clearing_scratch():
+        admitted = intake.skip_processed(announced, claims)
+        runs_to_start = intake.build_run_manifest(admitted, output_prefix, as_of)
+        if ledger is None:
+            folder = files.join(manifest_root, f"at-{as_utc(as_of):%Y%m%dT%H%M%S%f}")
+            return _complete_manifest(runs_to_start, folder)
+        folder = next_manifest(ledger, manifest_root)
+        return record_admissions(runs_to_start, as_of, ledger, folder, note)
 
 
 def expire_ledger(ledger: VersionedTable, as_of: Instant) -> None:

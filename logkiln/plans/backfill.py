@@ -15,11 +15,26 @@ from logkiln.schemas import PARTITION_COLUMNS
 from logkiln.sinks import catalog
 from logkiln.sinks.curated import overwrite_partitions, write_curated
 from logkiln.sinks.rewrites import finish_rewrite
+from logkiln.sinks.switching import switch_partitions
 from logkiln.sources.curated import distinct_hours, in_hours, read_curated, read_hours
 from logkiln.storage import files
 from logkiln.storage.scratch import store
 
 
+def append_events(events: DataFrame, location: str, table: str) -> int:
+    """Append curated rows with whatever columns they have, and return how many they were.
+
+    In the same job the table gains their new columns and wider types and their partitions, and
+    loses vanished ones. Rows of a type that it cannot be widened to are refused before the write.
+    """
+    spark, columns = events.sparkSession, dict(events.dtypes)
+    catalog.check_types(spark, table, columns)
+    hours = distinct_hours(events)
+    written = write_curated(events, location) if hours else 0
+    catalog.publish_load(spark, table, location, hours, columns)
+    return written
+
+
 def append_backlog(
     records: DataFrame, location: str, as_of: datetime, table: str | None = None
 ) -> int:
@@ -64,6 +79,7 @@ def replace_hours(
 ) -> DataFrame:
     """Replace each hour that the records fall into by their events, and leave the other hours.
 
+    A catalog `table` shows every hour throughout, wholly old or wholly new.
     Returns every partition with its `rows_before` and `rows_after` and whether it was `replaced`.
     """
     spark = records.sparkSession
@@ -75,8 +91,11 @@ def replace_hours(
     finish_rewrite(spark, location)
     before = store(row_counts("rows_before"), "row-counts").rows
     hours = distinct_hours(curation.valid_events(records, as_of))
-    if hours:
-        overwrite_partitions(curation.curate_logs(records, as_of), location)
+    events = curation.curate_logs(records, as_of)
+    if hours and table:
+        switch_partitions(spark, table, location, hours, lambda to: write_curated(events, to))
+    elif hours:
+        overwrite_partitions(events, location)
     _publish(spark, table, location)
     return (
         before.join(row_counts("rows_after"), list(PARTITION_COLUMNS), "full")
@@ -98,6 +117,23 @@ def describe_replacement(changes: DataFrame, listed_before: DataFrame, table: st
     )
 
 
+def describe_latencies(listed_before: DataFrame, table: str) -> DataFrame:
+    """The `action` on each partition since it was listed, and its latencies as read by name."""
+    spark, partition = listed_before.sparkSession, list(PARTITION_COLUMNS)
+    events = spark.table(table)
+    counts = events.groupBy(*partition).agg(
+        F.count("*").alias("row_count"),
+        F.count("latency_ms").alias("with_latency"),
+        F.max("latency_ms").alias("max_latency_ms"),
+    )
+    return (
+        catalog.partition_changes(listed_before, catalog.list_partitions(spark, table))
+        .join(counts, partition, "left")
+        .fillna(0, ["row_count", "with_latency"])
+        .withColumn("latency_type", F.lit(dict(events.dtypes)["latency_ms"]))
+    )
+
+
 def _publish(spark: SparkSession, table: str | None, location: str) -> None:
     if table:
         catalog.publish_load(spark, table, location, hours=())

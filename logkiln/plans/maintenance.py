@@ -1,13 +1,14 @@
 """Keep the curated table tidy: compact it, de-duplicate it, expire old hours and undo bad loads.
 
-Each job changes the table in its own folder, touches only the partitions that need it, and can be
-run again after a stop; see `logkiln.sinks.rewrites`. A catalog `table` is refreshed afterwards.
+Each job touches only the partitions that need it, and can be run again after a stop. The hours of a
+catalog `table` are rewritten by `logkiln.sinks.switching`, and stay queryable throughout. Those of
+a bare folder, and expired ones, are exchanged in place by `logkiln.sinks.rewrites`.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.functions import keys
@@ -19,8 +20,11 @@ from logkiln.operators.skew import first_per_key
 from logkiln.schemas import EVENT_COLUMNS, PARTITION_COLUMNS
 from logkiln.sinks import catalog, rewrites
 from logkiln.sinks.curated import ROWS_PER_FILE, partitioned_writer, size_partitions, write_curated
-from logkiln.sources.curated import Hour, distinct_hours, in_hours, read_curated, read_dated
+from logkiln.sinks.switching import switch_partitions
+from logkiln.sources.curated import distinct_hours, in_hours, read_curated, read_dated, read_events
 from logkiln.storage import files
+from logkiln.storage.once import write_once
+from logkiln.storage.placement import Hour
 from logkiln.storage.versioned import VersionedTable
 
 RETENTION_DAYS = 7
@@ -41,16 +45,17 @@ def compact_table(
 
     Every row and every column is kept, including columns that only newer files have.
     """
-    events = _stored_events(spark, location, dates)
+    position = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_position")
+    file = F.col("_metadata.file_name").alias("_file")
+    events = _stored_events(spark, location, dates, [position, file])
     sizes = events.groupBy(*PARTITION_COLUMNS).agg(
-        F.count("*").alias("rows"), F.count_distinct("_metadata.file_name").alias("files")
+        F.count("*").alias("rows"), F.count_distinct("_file").alias("files")
     )
     hours = distinct_hours(sizes.where(F.col("files") > F.floor(F.col("rows") / rows_per_file) + 1))
 
     def write(folder: str) -> None:
-        position = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        sized = size_partitions(events.where(in_hours(hours)), position, rows_per_file)
-        partitioned_writer(sized).save(folder)
+        sized = size_partitions(events.where(in_hours(hours)), F.col("_position"), rows_per_file)
+        partitioned_writer(sized.drop("_position", "_file")).save(folder, mode="append")
 
     _rewrite(spark, location, hours, write, table)
 
@@ -182,8 +187,8 @@ def roll_back_loads(
         .transform(is_freed_and_in(ledger.read(), "claim_released"))
         .transform(is_freed_and_in(objects, "can_reload"))
     )
-    report = _write_once(planned, report_folder, "files")
-    _write_once(
+    report = write_once(planned, report_folder, "files")
+    write_once(
         report.where("can_reload").select("object_key", "source_file"), report_folder, "reload"
     )
 
@@ -197,10 +202,14 @@ def roll_back_loads(
 
 
 def _stored_events(
-    spark: SparkSession, location: str, dates: Collection[str] | None = None
+    spark: SparkSession,
+    location: str,
+    dates: Collection[str] | None = None,
+    file_facts: Sequence[Column] = (),
 ) -> DataFrame:
     rewrites.finish_rewrite(spark, location)
-    return read_dated(spark, location, catalog.stored_columns(spark, location, dates), dates)
+    columns = catalog.stored_columns(spark, location, dates)
+    return read_events(spark, location, columns, dates, file_facts)
 
 
 def _rewrite(
@@ -210,23 +219,15 @@ def _rewrite(
     write: Callable[[str], object],
     table: str | None,
 ) -> None:
-    if hours:
+    if hours and table:
+        switch_partitions(spark, table, location, hours, write)
+    elif hours:
         rewrites.begin_rewrite(spark, location, hours, write)
         rewrites.finish_rewrite(spark, location)
-    if table:
+    elif table:
         catalog.register_table(spark, table, location)
 
 
-def _write_once(rows: DataFrame, parent: str, name: str) -> DataFrame:
-    """The rows of a folder that appears whole or not at all, and is written only once."""
-    spark, folder = rows.sparkSession, files.join(parent, name)
-    if not files.exists(spark, folder):
-        with files.draft_folder(spark, parent) as draft:
-            rows.write.parquet(files.join(draft, name))
-            files.rename(spark, files.join(draft, name), folder)
-    return spark.read.schema(rows.schema).parquet(files.literal_glob(folder))
-
-
 def _hourly(events: DataFrame) -> DataFrame:
     return events.groupBy(*SUMMARY_KEYS).agg(
         F.count("*").alias("requests"),

@@ -11,28 +11,32 @@ from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from logkiln.functions.times import as_utc
 from logkiln.schemas import EVENT_COLUMNS, PARTITION_COLUMNS, Columns, ddl
 from logkiln.sinks.rewrites import finish_rewrite
-from logkiln.sources.curated import Hour, date_folders
+from logkiln.sources.footers import columns_under
 from logkiln.storage import files
+from logkiln.storage.placement import Hour, Placement
+from logkiln.widening import merge_columns
 
 DATABASE = "logs_db"
 DEFAULT_TABLE = f"{DATABASE}.events"
 
 _PARTITIONS_PER_STATEMENT = 500
 
+# The table property that says up to which version of its `Placement` the catalog has followed.
+_FOLLOWED = "logkiln.placement"
+
 
 def stored_columns(
     spark: SparkSession, location: str, dates: Collection[str] | None = None
 ) -> Columns:
-    """Every column that any file has, of all dates or of some. Conflicting types raise an error."""
-    folders = date_folders(spark, location, dates)
-    if not folders:
-        return EVENT_COLUMNS
-    merged = spark.read.options(basePath=location, mergeSchema=True).parquet(*folders)
-    return {**dict(merged.dtypes), **{name: EVENT_COLUMNS[name] for name in PARTITION_COLUMNS}}
+    """Every column that any file has, of all dates or of some, with a type that reads them all."""
+    found = columns_under(spark, Placement(spark, location).folders(dates).values())
+    partition = {name: EVENT_COLUMNS[name] for name in PARTITION_COLUMNS}
+    return found | partition if found else EVENT_COLUMNS
 
 
 def create_table(
@@ -63,7 +67,7 @@ def register_table(
     """Put a table with all its partitions over a curated folder. Doing so again is harmless."""
     create_table(spark, name, location, columns)
     if files.exists(spark, location):
-        _rescan(spark, name)
+        _rescan(spark, name, location)
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -80,34 +84,58 @@ def list_partitions(spark: SparkSession, name: str) -> DataFrame:
     return listing.select(values["date"].cast("date").alias("date"), values["hour"].alias("hour"))
 
 
-def add_partitions(spark: SparkSession, name: str, hours: Collection[Hour]) -> None:
-    """Add partitions that a load has just written, without rescanning the folder."""
+def add_partitions(
+    spark: SparkSession, name: str, hours: Collection[Hour], placement: Placement | None = None
+) -> None:
+    """Add partitions without rescanning the folder; switched ones at their `placement`."""
+    switched = placement.editions() if placement else {}
+
+    def clause(hour: Hour) -> str:
+        place = f" LOCATION {_quoted(placement.folder_of(hour))}" if hour in switched else ""
+        return _partition(hour) + place
+
     for group in batched(sorted(hours), _PARTITIONS_PER_STATEMENT):
-        clauses = " ".join(
-            f"PARTITION (date = {_quoted(date)}, hour = {_quoted(hour)})" for date, hour in group
-        )
-        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {clauses}", {"name": name})
+        _alter(spark, name, "ADD IF NOT EXISTS " + " ".join(map(clause, group)))
     spark.catalog.refreshTable(name)
 
 
+def _partition(hour: Hour) -> str:
+    return f"PARTITION (date = {_quoted(hour[0])}, hour = {_quoted(hour[1])})"
+
+
+def _alter(spark: SparkSession, name: str, change: str) -> None:
+    spark.sql(f"ALTER TABLE IDENTIFIER(:name) {change}", {"name": name})
+
+
 def _quoted(text: str) -> str:
     """A SQL string literal. Partition values are one place where Spark takes no parameters."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def publish_load(spark: SparkSession, name: str, location: str, hours: Collection[Hour]) -> None:
-    """Show the result of a successful load in the table, registering it the first time."""
-    if create_table(spark, name, location, EVENT_COLUMNS) and files.exists(spark, location):
-        _rescan(spark, name)
-    else:
-        _add_columns(spark, name, EVENT_COLUMNS)
-        add_partitions(spark, name, hours)
+def publish_load(
+    spark: SparkSession,
+    name: str,
+    location: str,
+    hours: Collection[Hour],
+    columns: Columns = EVENT_COLUMNS,
+) -> None:
+    """Show a successful load of some `columns` in the table, registering it the first time.
+
+    New partitions are added and vanished ones dropped. The table's columns are extended and widened
+    to fit the files of the loaded `hours` and of the new partitions; no other footer is read.
+    """
+    create_table(spark, name, location, columns)
+    placement = Placement(spark, location)
+    folders, listed = placement.folders(), _listed_hours(spark, name)
+    fresh = [folder for hour, folder in folders.items() if hour in hours or hour not in listed]
+    adopt_columns(spark, name, merge_columns(columns, columns_under(spark, fresh)))
+    _align_partitions(spark, name, placement, set(folders), listed)
 
 
 def sync_partitions(spark: SparkSession, name: str) -> DataFrame:
     """Rescan the table's folder, and tell which partitions were `added`, `dropped` or `kept`."""
     before = list_partitions(spark, name)
-    _rescan(spark, name)
+    _rescan(spark, name, table_location(spark, name))
     return partition_changes(before, list_partitions(spark, name))
 
 
@@ -131,31 +159,85 @@ def with_row_counts(partitions: DataFrame, name: str) -> DataFrame:
     return partitions.join(counted, list(PARTITION_COLUMNS), "left").fillna(0, ["row_count"])
 
 
-def _rescan(spark: SparkSession, name: str) -> None:
-    spark.sql("MSCK REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
+def _rescan(spark: SparkSession, name: str, location: str) -> None:
+    """Spark's own rescan would bring back the folders that switches have left behind."""
+    placement = Placement(spark, location)
+    if placement.version:
+        present = set(placement.folders())
+        _align_partitions(spark, name, placement, present, _listed_hours(spark, name))
+    else:
+        spark.sql("MSCK REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
+
+
+def _listed_hours(spark: SparkSession, name: str) -> set[Hour]:
+    return {(str(date), hour) for date, hour in list_partitions(spark, name).collect()}
+
+
+def _align_partitions(
+    spark: SparkSession, name: str, placement: Placement, present: set[Hour], listed: set[Hour]
+) -> None:
+    """Make the catalog list the present hours, each in its place. Every step can be repeated."""
+    if placement.version:
+        properties = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": name}).collect()
+        if unfollowed := placement.editions(since=int(dict(properties).get(_FOLLOWED, 0))):
+            for hour in sorted(listed & unfollowed.keys()):
+                place = _quoted(placement.folder_of(hour))
+                _alter(spark, name, f"{_partition(hour)} SET LOCATION {place}")
+            _alter(spark, name, f"SET TBLPROPERTIES ('{_FOLLOWED}' = '{placement.version}')")
+    if listed - present:
+        spark.sql("MSCK REPAIR TABLE IDENTIFIER(:name) DROP PARTITIONS", {"name": name})
+    add_partitions(spark, name, present - listed, placement)
 
 
 def evolve_schema(
     spark: SparkSession, name: str, dates: Collection[str] | None = None
 ) -> list[str]:
-    """Add the columns that stored files have and the table lacks, and return their names.
+    """Add or widen columns so that the table can read all its files, and return their names.
 
-    Older files are not rewritten; they read as null in the new columns. Naming the `dates` that
-    have new files spares reading the footers of all the others.
+    Naming the `dates` that have new files spares reading the footers of all the others.
     """
-    location = table_location(spark, name)
-    found = stored_columns(spark, location, dates) if date_folders(spark, location, dates) else {}
-    return _add_columns(spark, name, found)
-
-
-def _add_columns(spark: SparkSession, name: str, found: Columns) -> list[str]:
-    known = {column.lower(): kind for column, kind in spark.table(name).dtypes}
-    if changed := [c for c, kind in found.items() if known.get(c.lower(), kind) != kind]:
-        raise ValueError(f"stored files and {name} disagree on the type of {', '.join(changed)}")
-    added = {column: kind for column, kind in found.items() if column.lower() not in known}
-    if added:
-        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({ddl(added)})", {"name": name})
-    return list(added)
+    folders = Placement(spark, table_location(spark, name)).folders(dates)
+    return adopt_columns(spark, name, columns_under(spark, folders.values()))
+
+
+def check_types(spark: SparkSession, name: str, columns: Columns) -> None:
+    """Raise `LossyTypeChange` if the table exists and could not be made to read these columns."""
+    if spark.catalog.tableExists(name):
+        merge_columns(dict(spark.table(name).dtypes), columns)
+
+
+def adopt_columns(spark: SparkSession, name: str, found: Columns) -> list[str]:
+    """Add the `found` columns that the table lacks, widen its narrower ones, and name both.
+
+    No file is rewritten. Older ones read as null in a new column, and under the wider type in a
+    widened one. A change that would lose values raises `LossyTypeChange` and changes nothing.
+    """
+    known = dict(spark.table(name).dtypes)
+    merged = merge_columns(known, {c: found[c] for c in found if c not in PARTITION_COLUMNS})
+    changed = {column: kind for column, kind in merged.items() if known.get(column) != kind}
+    if changed.keys() & known.keys():
+        _change_types(spark, name, {c: kind for c, kind in changed.items() if c in known})
+    if added := {column: kind for column, kind in changed.items() if column not in known}:
+        _alter(spark, name, f"ADD COLUMNS ({ddl(added)})")
+    return list(changed)
+
+
+def _change_types(spark: SparkSession, name: str, widened: Columns) -> None:
+    """SQL cannot change the type of a Parquet table's column, so this asks the metastore itself.
+
+    Dropping and creating the table would hide it for a while, and lose its comments and grants.
+    """
+    fields = [
+        StructField(f.name, DataType.fromDDL(widened[f.name]), f.nullable, f.metadata)
+        if f.name in widened
+        else f
+        for f in spark.table(name).schema
+        if f.name not in PARTITION_COLUMNS
+    ]
+    table, session = spark.catalog.getTable(name), spark._jsparkSession
+    schema = session.parseDataType(StructType(fields).json())
+    session.sharedState().externalCatalog().alterTableDataSchema(table.database, table.name, schema)
+    spark.catalog.refreshTable(name)
 
 
 def refresh_table(spark: SparkSession, name: str, location: str) -> DataFrame:

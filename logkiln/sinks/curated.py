@@ -1,17 +1,32 @@
 """Write events as Snappy Parquet in `date=…/hour=…` folders."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
 from logkiln.operators.skew import lookup
 from logkiln.schemas import PARTITION_COLUMNS
 from logkiln.sinks.rewrites import finish_rewrite
+from logkiln.storage.placement import EDITION, Placement
+from logkiln.storage.scratch import stored
 
 ROWS_PER_FILE = 250_000
 
 
+@dataclass(frozen=True)
+class FileLayout:
+    """The columns by which rows are sorted within a file, and further options for the writer."""
+
+    order: Sequence[str] = ()
+    options: Mapping[str, object] = field(default_factory=dict)
+
+
+AS_THEY_COME = FileLayout()
+
+
 def partitioned_writer(events: DataFrame, rows_per_file: int = 0) -> DataFrameWriter:
     """A writer for the curated layout. It starts a new file every `rows_per_file`, if given."""
     return (
@@ -21,30 +36,58 @@ def partitioned_writer(events: DataFrame, rows_per_file: int = 0) -> DataFrameWr
     )
 
 
-def _balanced_writer(events: DataFrame, rows_per_file: int) -> tuple[DataFrameWriter, Observation]:
-    """Rebalancing gives a quiet hour one file and shares a busy one among tasks, with no count."""
-    written = Observation()
-    balanced = events.hint("rebalance", *PARTITION_COLUMNS)
-    counted = balanced.observe(written, F.count("*").alias("rows"))
-    return partitioned_writer(counted, rows_per_file), written
-
-
-def write_curated(events: DataFrame, location: str, rows_per_file: int = ROWS_PER_FILE) -> int:
+def write_curated(
+    events: DataFrame,
+    location: str,
+    rows_per_file: int = ROWS_PER_FILE,
+    layout: FileLayout = AS_THEY_COME,
+) -> int:
     """Append events, each to the partition of its own time, and return how many they were."""
-    finish_rewrite(events.sparkSession, location)
-    writer, written = _balanced_writer(events, rows_per_file)
-    writer.save(location, mode="append")
-    return written.get["rows"]
+    return _write_in_place(events, location, "append", rows_per_file, layout)
 
 
 def overwrite_partitions(
     events: DataFrame, location: str, rows_per_file: int = ROWS_PER_FILE
 ) -> int:
-    """Make `events` the whole content of their partitions, and leave all other partitions alone."""
-    finish_rewrite(events.sparkSession, location)
-    writer, written = _balanced_writer(events, rows_per_file)
-    writer.save(location, mode="overwrite", partitionOverwriteMode="dynamic")
-    return written.get["rows"]
+    """Make `events` the whole content of their partitions, and leave all other partitions alone.
+
+    Readers can miss an hour meanwhile. For a catalog table, `switch_partitions` avoids that.
+    """
+    layout = replace(AS_THEY_COME, options={"partitionOverwriteMode": "dynamic"})
+    return _write_in_place(events, location, "overwrite", rows_per_file, layout)
+
+
+def _write_in_place(
+    events: DataFrame, location: str, mode: str, rows_per_file: int, layout: FileLayout
+) -> int:
+    """Write each hour to where it is placed. The calendar bounds the number of switched hours."""
+    spark = events.sparkSession
+
+    def write(rows: DataFrame, root: str, folders: Sequence[str]) -> int:
+        # Rebalancing gives a quiet hour one file and shares a busy one among tasks, with no count.
+        written = Observation()
+        rows = rows.hint("rebalance", *folders).observe(written, F.count("*").alias("rows"))
+        if layout.order:
+            rows = rows.sortWithinPartitions(*folders, *layout.order)
+        writer = partitioned_writer(rows, rows_per_file).partitionBy(*folders)
+        writer.options(**layout.options).save(root, mode=mode)
+        return written.get["rows"]
+
+    finish_rewrite(spark, location)
+    placement = Placement(spark, location)
+    if not (switched := placement.editions()):
+        return write(events, location, PARTITION_COLUMNS)
+    homes = pa.table({"_hour": list(map(" ".join, switched)), EDITION: list(switched.values())})
+    is_own = F.concat_ws(" ", *PARTITION_COLUMNS) == F.col("_hour")
+    placed = events.join(F.broadcast(spark.createDataFrame(homes)), is_own, "left").drop("_hour")
+    with stored(placed, "placed", F.count(EDITION).alias("switched")) as routed:
+        is_switched = F.col(EDITION).isNotNull()
+        if routed.metrics["switched"]:
+            folders = (EDITION, *PARTITION_COLUMNS)
+            write(routed.rows.where(is_switched), placement.editions_folder, folders)
+        if routed.metrics["switched"] < routed.row_count:
+            write(routed.rows.where(~is_switched).drop(EDITION), location, PARTITION_COLUMNS)
+        return routed.row_count
 
 
 def size_partitions(

@@ -1,5 +1,6 @@
-"""Replace hourly partitions of the curated folder, so that a stop at any point loses no row.
+"""Replace hourly partitions of a curated folder in place, so that a stop at any point loses no row.
 
+This is for folders that are read by path. For a catalog table, see `logkiln.sinks.switching`.
 The new files are written aside. Then a journal entry commits to the change, and each partition's
 folder is exchanged by two renames. Whoever writes to the table next finishes an exchange that was
 interrupted; until then, the one partition that was between its renames is out of sight.
@@ -13,8 +14,8 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import SparkSession
 
-from logkiln.sources.curated import Hour
 from logkiln.storage import files
+from logkiln.storage.placement import Hour, Placement
 
 _FOLDER = "_rewrites"
 _JOURNAL = "pending.json"
@@ -47,11 +48,10 @@ def finish_rewrite(spark: SparkSession, location: str) -> None:
         return
     entry = json.loads(files.read_text(spark, journal))
     own = files.join(location, _FOLDER, entry["name"])
+    placement = Placement(spark, location)
     for date, hour in entry["hours"]:
-        partition = f"date={date}/hour={hour}"
-        live, old, new = (
-            files.join(at, partition) for at in (location, f"{own}/old", f"{own}/new")
-        )
+        live = placement.folder_of((date, hour))
+        old, new = (files.join(own, age, f"date={date}/hour={hour}") for age in ("old", "new"))
         if not files.exists(spark, old):
             files.rename(spark, live, old)
         if files.exists(spark, new):

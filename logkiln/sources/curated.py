@@ -1,15 +1,13 @@
 """Read the curated folder directly, without a catalog."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logkiln.schemas import EVENT_COLUMNS, Columns, ddl
 from logkiln.storage import files
-
-# The date and hour of a partition, as they appear in its folder names.
-Hour = tuple[str, str]
+from logkiln.storage.placement import Hour, Placement
 
 
 def date_folders(
@@ -40,11 +38,36 @@ def read_dated(
     return reader.option("basePath", location).parquet(*folders) if folders else reader.parquet()
 
 
+def read_events(
+    spark: SparkSession,
+    location: str,
+    columns: Columns,
+    dates: Collection[str] | None = None,
+    file_facts: Sequence[Column] = (),
+) -> DataFrame:
+    """Some `columns` of a curated folder, each hour from wherever it is placed now.
+
+    `file_facts` are further columns made from `_metadata`, which a union of scans no longer has.
+    """
+    placement = Placement(spark, location)
+    if not (switched := placement.editions()):
+        return read_dated(spark, location, columns, dates).select(*columns, *file_facts)
+
+    def scan(root: str, hours: Collection[Hour]) -> DataFrame:
+        reader = spark.read.schema(ddl(columns)).options(**({"basePath": root} if hours else {}))
+        rows = reader.parquet(*(files.literal_glob(folders[hour]) for hour in hours))
+        return rows.select(*columns, *file_facts)
+
+    folders = placement.folders(dates)
+    original = scan(placement.location, folders.keys() - switched.keys())
+    return original.union(scan(placement.editions_folder, folders.keys() & switched.keys()))
+
+
 def read_curated(
     spark: SparkSession, location: str, dates: Collection[str] | None = None
 ) -> DataFrame:
     """The events in a curated folder; none if it does not exist yet."""
-    return read_dated(spark, location, EVENT_COLUMNS, dates).select(*EVENT_COLUMNS)
+    return read_events(spark, location, EVENT_COLUMNS, dates)
 
 
 def distinct_hours(events: DataFrame) -> set[Hour]:

@@ -4,7 +4,6 @@ Files are read as text and parsed afterwards. Spark's JSON reader would turn a b
 record of nulls, and would overlook a mistyped field whenever a query does not select it.
 """
 
-import logging
 import re
 from collections.abc import Sequence
 from functools import reduce
@@ -12,21 +11,20 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from logkiln.functions.fields import is_one_json_object
 from logkiln.functions.keys import LOG_SUFFIXES, source_name, source_uri
 from logkiln.schemas import LOG_FIELDS, ddl
-from logkiln.sources.listed_files import LARGE_FILE_BYTES, read_listed_files
-from logkiln.storage import files, trees
-
-log = logging.getLogger(__name__)
+from logkiln.sources.scans import FILE_COLUMNS, LARGE_FILE_BYTES, FileScan, LineScan
+from logkiln.storage import files
+from logkiln.storage.listing import Entry, Lister, list_files
 
 ANY_SUFFIX = ("",)
+_ANY_AGE = f"{10_000 * 365}d"
 
-# Spark's readers skip names that start with `_` or `.`, and fail on a colon. Files with such a name
-# anywhere in their path are kept from them, and are listed and read separately.
-_UNUSUAL_PATH = r"^[^:]+:(?://[^/]*+)?+(?=/)(?=.*(?:/[._]|:))"
+# Spark's listing skips names that start with `_` or `.`, and its readers fail on a colon. Files
+# with such a name anywhere in their path are kept out of its scan of a tree, and scanned by name.
+_UNUSUAL_PATH = r"(?s)^[^:]+:(?://[^/]*+)?+(?=/)(?=.*(?:/[._]|:))"
 
 _REJECTED_TEXT = "_rejected_text"
 _JSON_OPTIONS = {
@@ -48,9 +46,31 @@ def input_glob(spark: SparkSession, path: str) -> str:
     return path if "*" in path or path.endswith("/") else files.literal_glob(path) + "*"
 
 
-def list_log_files(spark: SparkSession, glob: str) -> DataFrame:
-    """The `location` and `modified_at` of every log file under the folders that a glob matches."""
-    return trees.list_files(spark, files.matching(spark, glob), _ending_in(LOG_SUFFIXES))
+def list_log_files(spark: SparkSession, glob: str, only_unusual: bool = False) -> DataFrame | None:
+    """The `location` and `modified_at` of the log files under what a glob matches, if it has any.
+
+    With `only_unusual`, just those that `stream_log_files` cannot report are listed.
+    """
+    pattern = (f"{_UNUSUAL_PATH}.*" if only_unusual else "") + _ending_in(LOG_SUFFIXES)
+    return list_files(spark, files.matching(spark, glob), pattern)
+
+
+def stream_log_files(
+    spark: SparkSession, glob: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream of the `location` and `modified_at` of each log file that lands, however old it is.
+
+    Spark's file source finds and remembers the files, and does not open them.
+    """
+    options = {"maxFileAge": _ANY_AGE, "maxFilesPerTrigger": files_per_batch}
+    landed = (
+        spark.readStream.format("binaryFile")
+        .schema(FILE_COLUMNS)
+        .options(**{name: value for name, value in options.items() if value})
+        .load(glob, ignoreMissingFiles=True, **_reader_options(LOG_SUFFIXES))
+        .select(F.col("path").alias("location"), F.col("modificationTime").alias("modified_at"))
+    )
+    return landed.where(~F.col("location").rlike(_UNUSUAL_PATH))
 
 
 def read_lines(
@@ -65,8 +85,9 @@ def read_lines(
     columns. See `source_name` for `mirror_root`.
     """
     glob, root = input_glob(spark, path), mirror_root and files.qualified(spark, mirror_root)
-    text = spark.read.text(glob, **_reader_options(suffixes))
-    if (others := _lines_of_unusual_files(spark, glob, suffixes)) is not None:
+    roots, unusual = _explore(spark, glob, suffixes)
+    text = spark.read.text(roots, **_reader_options(suffixes))
+    if unusual:
         text = _usual_files(text)
     columns = [
         source_uri(F.col("_metadata.file_path"), root).alias("source_file"),
@@ -78,8 +99,9 @@ def read_lines(
     )
     spread_out = text.where(is_large_gzip).select(*columns).hint("rebalance")
     lines = text.where(~is_large_gzip).select(*columns).unionByName(spread_out)
-    if others is None:
+    if not unusual:
         return lines
+    others = LineScan(spark, unusual).read()
     return lines.union(others.select(source_name(F.col("location"), root), "line"))
 
 
@@ -100,20 +122,18 @@ def _usual_files(rows: DataFrame) -> DataFrame:
     return rows.where(~(uri.contains("/_") | uri.contains("/.") | has_colon))
 
 
-def _lines_of_unusual_files(
+def _explore(
     spark: SparkSession, glob: str, suffixes: Sequence[str]
-) -> DataFrame | None:
-    """The `location` and `line` of the files that `_usual_files` leaves out, if there are any."""
-    roots = files.matching(spark, glob)
-    if not all(map(trees.is_reachable, roots[:1])):
-        log.warning("files under %s with hidden names or a colon cannot be listed or read", glob)
-        return None
-    listing = trees.list_files(spark, roots, f"{_UNUSUAL_PATH}.*{_ending_in(suffixes)}")
-    if listing.isEmpty():
-        return None
-    fault = F.raise_error(F.concat_ws(": ", "location", "error"))
-    line = F.when(F.col("error").isNull(), F.col("line")).otherwise(fault)
-    return read_listed_files(listing.select("location")).select("location", line.alias("line"))
+) -> tuple[list[str], list[Entry]]:
+    """The roots for Spark's scan, which enters no mount point, and the files it cannot take."""
+    is_unusual = re.compile(f"{_UNUSUAL_PATH}.*{_ending_in(suffixes)}").match
+    roots, unusual = [glob], []
+    for entry in Lister(spark).walk(files.matching(spark, glob)):
+        if entry.is_link:
+            roots.append(files.literal_glob(entry.location))
+        elif is_unusual(entry.location):
+            unusual.append(entry)
+    return roots, unusual
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -185,11 +205,9 @@ def read_logs(spark: SparkSession, path: str) -> DataFrame:
     This is faster than `read_log_tree`, because only the selected fields are parsed. It checks
     nothing: a broken line becomes a record of nulls, and an array one record per element.
     """
-    glob, schema = input_glob(spark, path), ddl(LOG_FIELDS)
-    records = spark.read.json(glob, schema=schema, **_reader_options(LOG_SUFFIXES))
-    if (others := _lines_of_unusual_files(spark, glob, LOG_SUFFIXES)) is None:
+    roots, unusual = _explore(spark, input_glob(spark, path), LOG_SUFFIXES)
+    records = spark.read.json(roots, schema=ddl(LOG_FIELDS), **_reader_options(LOG_SUFFIXES))
+    if not unusual:
         return records
-    listed = F.from_json("line", ArrayType(StructType.fromDDL(schema)))
-    is_blank = F.ltrim("line", F.lit(" \t")) == ""
-    elements = F.inline(F.coalesce(listed, F.array(F.lit(None))))
-    return _usual_files(records).union(others.where(~is_blank).select(elements))
+    others = FileScan(spark, unusual).read("json", ddl(LOG_FIELDS))
+    return _usual_files(records).union(others.drop("location"))

@@ -8,6 +8,8 @@ from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
+from logkiln.storage.failures import JVM_ERRORS
+
 
 def join(folder: str, *names: str) -> str:
     """The path of something inside a folder, whether or not that ends in a slash."""
@@ -19,17 +21,26 @@ def literal_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def storage_settings(spark: SparkSession):
+    """The Hadoop configuration that a session's readers would get now."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def _open(spark: SparkSession, path: str):
     path_class, configuration = _hadoop(spark)
     location = path_class(path)
-    return location.getFileSystem(configuration), location
+    try:
+        return location.getFileSystem(configuration), location
+    except JVM_ERRORS:
+        # The store may have been set up since the configuration was kept.
+        _hadoop.cache_clear()
+        return location.getFileSystem(_hadoop(spark)[1]), location
 
 
 @lru_cache(maxsize=8)
 def _hadoop(spark: SparkSession):
     """Building a configuration takes far longer than most calls, so a session's is kept."""
-    configuration = spark._jsparkSession.sessionState().newHadoopConf()
-    return spark._jvm.org.apache.hadoop.fs.Path, configuration
+    return spark._jvm.org.apache.hadoop.fs.Path, storage_settings(spark)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -66,18 +66,37 @@ def stored(rows: DataFrame, label: str, *metrics: Column) -> Iterator[Stored]:
 
 
 @contextmanager
-def clearing_scratch() -> Iterator[None]:
-    """Remove, at the end of a block, the folders that `store` has made in it."""
+def clearing_scratch() -> Iterator[Callable[[Stored], Stored]]:
+    """Remove, at the end of a block, the folders that `store` has made in it.
+
+    The block gets a function that spares a result, as if it had been stored outside the block.
+    """
     made: list[files.OwnFolder] = []
+    enclosing = _to_clear.get()
+
+    def spare(result: Stored) -> Stored:
+        folder = made.pop([each.path for each in made].index(result.folder))
+        if enclosing is not None:
+            enclosing.append(folder)
+        return result
+
     outer = _to_clear.set(made)
     try:
-        yield
+        yield spare
     finally:
         _to_clear.reset(outer)
         for folder in made:
             folder.remove()
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Run the very plan of `rows`, so that its metrics are filled in, into the shared folder."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(_shared_root(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def _write(rows: DataFrame, folder: str, metrics: tuple[Column, ...]) -> Stored:
     seen = Observation()
     rows.observe(seen, F.count("*").alias("rows"), *metrics).write.parquet(folder, mode="append")

@@ -1,36 +1,25 @@
-"""Listing and moving the files of a folder tree in tasks, whatever their names.
+"""Move the files of a folder tree in tasks, since on an object store each move is a copy.
 
-Spark's own listing leaves out every name that starts with `_` or `.`. Tasks reach the files through
-Arrow, which takes credentials from the executor's environment.
+Tasks reach the files through Arrow, which takes credentials from the executor's environment.
 """
 
 import re
 import sys
-import time
-from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from logkiln.session import task_count
-from logkiln.storage.scratch import stored
+from logkiln.storage import files
+from logkiln.storage.listing import THREADS, list_files
+from logkiln.storage.scratch import clearing_scratch
 
-# The top of a tree is listed on the spot, until either limit is reached. Tasks list the rest.
-QUICK_SECONDS = 0.5
-QUICK_ENTRIES = 50_000
-
-# Working folders of this library and of Spark, markers, checksums and files still being written.
-_NOT_DATA = (
-    r"_draft-[0-9a-f]{32}|_bad_records|_rewrites|_temporary|_spark_metadata|\.spark-staging-.*"
-    r"|_SUCCESS|\..*\.crc|[._].*\.tmp|.*\._COPYING_"
-)
 _URI = r"(?s)(?P<store>[^:]+:(?://[^/]*)?)(?P<path>.*)"
-_LISTING = pa.schema([("location", pa.string()), ("modified_at", pa.timestamp("us", "UTC"))])
 
 # The task code below travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -61,35 +50,6 @@ def is_reachable(location: str) -> bool:
     return True
 
 
-def list_files(spark: SparkSession, roots: Sequence[str], pattern: str = "") -> DataFrame:
-    """The `location` and `modified_at` of the files at or under some URIs.
-
-    Only locations in which the regular expression `pattern` is found are listed.
-    """
-    walk, found = _Walk(pattern), []
-    for root in roots:
-        found += walk.enter(root)
-    deadline = time.monotonic() + QUICK_SECONDS
-    while walk.folders and time.monotonic() < deadline:
-        if len(found) + len(walk.folders) > QUICK_ENTRIES:
-            break
-        found += walk.step()
-    listed = spark.createDataFrame(pa.Table.from_pylist(found, _LISTING))
-    if not walk.folders:
-        return listed
-
-    def walk_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = _Walk(pattern)
-        for batch in batches:
-            own.folders.extend(batch["folder"].to_pylist())
-            for rows in batched(own.finish(), 10_000):
-                yield pa.RecordBatch.from_pylist(list(rows), _LISTING)
-
-    folders = spark.createDataFrame(pa.table({"folder": list(walk.folders)}))
-    dealt_out = folders.repartition(task_count(spark), "folder")
-    return listed.union(dealt_out.mapInArrow(walk_below, from_arrow_schema(_LISTING)))
-
-
 def move_files(spark: SparkSession, source: str, target: str) -> None:
     """Move each file under one URI to the same place under another. None is overwritten."""
 
@@ -108,39 +68,22 @@ def move_files(spark: SparkSession, source: str, target: str) -> None:
                     system.move(old, new)
         return iter(())
 
-    with stored(list_files(spark, [source]), "moves") as listing:
-        dealt_out = listing.rows.repartition(task_count(spark), "location")
-        dealt_out.mapInArrow(move, "unused int").write.save(format="noop", mode="append")
-
-
-class _Walk:
-    """A breadth-first walk, which can be stopped and its open `folders` handed on."""
-
-    def __init__(self, pattern: str) -> None:
-        self.folders: deque[str] = deque()
-        self._stores, self._pattern = Stores(), re.compile(pattern, re.DOTALL)
-
-    def enter(self, root: str) -> list[dict]:
-        system, path = self._stores.locate(root)
-        return self._visit(root, system.get_file_info(path))
-
-    def step(self) -> list[dict]:
-        folder = self.folders.popleft()
-        system, path = self._stores.locate(folder)
-        return [
-            row
-            for info in system.get_file_info(FileSelector(path, allow_not_found=True))
-            if not re.fullmatch(_NOT_DATA, info.base_name)
-            for row in self._visit(f"{folder.rstrip('/')}/{info.base_name}", info)
-        ]
-
-    def finish(self) -> Iterator[dict]:
-        while self.folders:
-            yield from self.step()
-
-    def _visit(self, location: str, info) -> list[dict]:
-        if info.type == FileType.Directory:
-            self.folders.append(location)
-        elif info.is_file and self._pattern.search(location):
-            return [{"location": location, "modified_at": info.mtime_ns // 1000}]
-        return []
+    with clearing_scratch():
+        if (listing := list_files(spark, [source])) is None:
+            return
+        if is_reachable(source):
+            dealt_out = listing.repartition(task_count(spark), "location")
+            dealt_out.mapInArrow(move, "unused int").write.save(format="noop", mode="append")
+        else:
+            _move_by_connector(listing, source, target)
+
+
+def _move_by_connector(listing: DataFrame, source: str, target: str) -> None:
+    """Where Arrow has no client, the driver asks the store to rename several files at a time."""
+
+    def move(location: str) -> None:
+        files.rename(listing.sparkSession, location, target + location.removeprefix(source))
+
+    with ThreadPoolExecutor(THREADS) as pool:
+        for locations in batched((row.location for row in listing.toLocalIterator()), 1000):
+            list(pool.map(move, locations))

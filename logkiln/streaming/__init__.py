@@ -1,7 +1,7 @@
 """Continuous jobs on Structured Streaming.
 
 Each job returns a running `StreamingQuery`, and each can be stopped at any point and started
-again from its checkpoint without losing or repeating anything. Most may not drop a row however
-late it is, which rules out a watermark. They keep their state in the output table instead, where
-it can grow with history while a batch touches only the days that it has rows for.
+again from its checkpoint without losing or repeating anything. None drops a row however late it is.
+Alarms and claims keep a small state per key in Spark's state store. The others keep theirs in the
+output table, where it can grow with history while a batch touches only its own days.
 """

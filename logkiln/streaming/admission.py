@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logkiln.operators import intake
+from logkiln.operators.bloom import absent_from
 from logkiln.plans import admission
 from logkiln.storage.scratch import cached
 from logkiln.storage.versioned import VersionedTable
-from logkiln.streaming.batches import Progress, each_batch_once, with_watermark
+from logkiln.streaming.batches import Progress, each_batch_once
 
 
 def stream_admissions(
@@ -35,7 +36,7 @@ def stream_admissions(
                 return
             began = datetime.fromtimestamp(earliest, UTC)
             claims = intake.expire_claims(ledger.read(), began)
-            admitted = firsts.join(claims, "object_key", "left_anti")
+            admitted = absent_from(firsts, claims, "object_key")
             runs = intake.build_run_manifest(admitted, output_prefix, F.col("arrived_at"))
             folder = admission.next_manifest(ledger, manifest_root)
             admission.record_admissions(runs, began, ledger, folder, note)
@@ -43,20 +44,6 @@ def stream_admissions(
     return each_batch_once(intake.announced_files(notifications), ledger, admit, progress)
 
 
-def drop_repeated_notices(
-    notifications: DataFrame, claim_seconds: int = intake.CLAIM_SECONDS
-) -> DataFrame:
-    """A stream of one announcement per file and claim term, with claims in Spark's state store.
-
-    This needs no ledger, but its claims cannot be released, it passes whichever of a batch's
-    announcements of a file it sees first, and it leaves out any that are over a claim term late or
-    dated in the future. `dropped_rows` counts those; `stream_admissions` leaves out none.
-    """
-    announced = intake.announced_files(notifications)
-    watermarked = with_watermark(announced, "arrived_at", f"{claim_seconds} seconds")
-    return watermarked.dropDuplicatesWithinWatermark(["object_key"])
-
-
 def admissions_per_file(manifest: DataFrame) -> DataFrame:
     """When each file was first admitted, and how many times it has been."""
     return manifest.groupBy("object_key", "input_path").agg(

@@ -1,25 +1,18 @@
-"""Evaluate alarms as metric samples arrive."""
-
-from collections.abc import Mapping
+"""Keep the sums of alarm periods current as samples arrive. For alerts, see `timed_alarms`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logkiln.functions.times import Instant, utc_date
+from logkiln.functions.times import utc_date
 from logkiln.operators import alarms
-from logkiln.operators.alarms import ALARM, ALARM_KEYS, DEFAULT_RULE, AlarmRule
-from logkiln.sinks.alerts import AlertLog
-from logkiln.storage.scratch import cached
+from logkiln.operators.alarms import ALARM_KEYS, DEFAULT_RULE, AlarmRule
 from logkiln.storage.versioned import VersionedTable
-from logkiln.streaming.batches import Progress, each_batch, each_batch_once, with_watermark
+from logkiln.streaming.batches import Progress
 from logkiln.streaming.summaries import keep_summary
 
 _NAMES = dict.fromkeys(ALARM_KEYS, "string")
 WINDOW_COLUMNS = _NAMES | {"window_start": "timestamp", "total": "bigint", "state": "string"}
-CHANGE_COLUMNS = _NAMES | {"changed_at": "timestamp", "state": "string", "total": "bigint"}
-
-DEFAULT_DELAY = "10 minutes"
 
 
 def open_window_table(spark: SparkSession, location: str) -> VersionedTable:
@@ -44,82 +37,3 @@ def stream_alarm_windows(
         utc_date("window_start"),
         progress,
     )
-
-
-def closed_windows(
-    samples: DataFrame,
-    rule: AlarmRule = DEFAULT_RULE,
-    delay: str = DEFAULT_DELAY,
-    now: Instant | None = None,
-) -> DataFrame:
-    """A stream of each period's final total and state, once samples `delay` past it have come.
-
-    Samples that are later than that, or dated after `now`, are left out and counted; see
-    `with_watermark`. Every metric is summed, watched or not: Spark would move a filter ahead of
-    the watermark, and then only watched samples would advance time.
-    """
-    period = F.window("ts", f"{rule.period_seconds} seconds")
-    return rule.judge(
-        with_watermark(samples, "ts", delay, now)
-        .groupBy(*ALARM_KEYS, period)
-        .agg(alarms.sample_total())
-        .select(*ALARM_KEYS, F.col("window.start").alias("window_start"), "total")
-    )
-
-
-def open_closed_log(spark: SparkSession, location: str) -> AlertLog:
-    """The list of periods that `stream_closed_windows` appends to."""
-    return AlertLog(spark, location, WINDOW_COLUMNS, "window_start")
-
-
-def stream_closed_windows(
-    samples: DataFrame,
-    closed: AlertLog,
-    progress: Progress,
-    rule: AlarmRule = DEFAULT_RULE,
-    delay: str = DEFAULT_DELAY,
-    now: Instant | None = None,
-) -> StreamingQuery:
-    """Append each period's total and state once, when they are final."""
-    windows = closed_windows(samples, rule, delay, now)
-    return each_batch(windows, lambda batch, _: closed.add(batch.where(rule.watches())), progress)
-
-
-def open_raised_alarms(spark: SparkSession, location: str) -> VersionedTable:
-    """The alarms that are in ALARM now, as `stream_alarm_transitions` maintains them."""
-    return VersionedTable(spark, location, _NAMES)
-
-
-def open_change_log(spark: SparkSession, location: str) -> AlertLog:
-    """The list of changes that `stream_alarm_transitions` appends to."""
-    return AlertLog(spark, location, CHANGE_COLUMNS, "changed_at")
-
-
-def stream_alarm_transitions(
-    samples: DataFrame,
-    raised: VersionedTable,
-    changes: AlertLog,
-    progress: Progress,
-    rule: AlarmRule = DEFAULT_RULE,
-    delay: str = DEFAULT_DELAY,
-    now: Instant | None = None,
-) -> StreamingQuery:
-    """Append one alert each time that an alarm is raised or returns to OK.
-
-    An alert cannot be taken back, so a period is judged only when it has closed. Open periods
-    wait in Spark's state store, and `raised` carries each alarm's state from batch to batch.
-    """
-
-    def judge(batch: DataFrame, note: Mapping) -> None:
-        with cached(batch.where(rule.watches())) as windows:
-            if not windows.count():
-                raised.annotate(note)
-                return
-            before = raised.read()
-            changes.add(alarms.alarm_transitions(windows, rule, before))
-            last_state = F.max_by("state", "window_start").alias("state")
-            latest = windows.groupBy(*ALARM_KEYS).agg(last_state)
-            states = before.join(latest, list(ALARM_KEYS), "full")
-            raised.replace(states.where(F.coalesce("state", F.lit(ALARM)) == ALARM), note)
-
-    return each_batch_once(closed_windows(samples, rule, delay, now), raised, judge, progress)

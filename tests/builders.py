@@ -9,13 +9,18 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from logkiln import schemas
 from logkiln.operators import runs
 from logkiln.sources.snapshot import TABLES
+from logkiln.streaming.batches import stream_folder
 
 T0 = datetime(2025, 3, 8, tzinfo=UTC)
 NOW = datetime(2025, 3, 17, tzinfo=UTC)
@@ -165,3 +170,46 @@ def crash_once(monkeypatch, owner, name: str, after: bool = False) -> None:
         raise Crash(name)
 
     monkeypatch.setattr(owner, name, crashing)
+
+
+class Mounts:
+    """A mount table in a session's settings: stores that only Hadoop's connectors can open."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._name, self._keys = spark, f"site{uuid.uuid4().hex}", set()
+        self.root = f"viewfs://{self._name}"
+        self._set("fs.viewfs.impl.disable.cache", "true")
+
+    def link(self, name: str, folder: Path | None) -> str:
+        """Put a folder at `root/name`, or else a store that cannot be opened. Returns the root."""
+        target = folder.as_uri() if folder else "offline://nowhere/"
+        self._set(f"fs.viewfs.mounttable.{self._name}.link./{name}", target)
+        return self.root
+
+    def close(self) -> None:
+        for key in self._keys:
+            self._spark.conf.unset(key)
+
+    def _set(self, key: str, value: str) -> None:
+        self._keys.add(key)
+        self._spark.conf.set(key, value)
+
+
+class Inbox:
+    """A folder that a stream reads one table's rows from."""
+
+    def __init__(self, spark: SparkSession, folder: Path, table: str) -> None:
+        self.spark, self.folder, self.columns = spark, folder / table, TABLES[table]
+        self.folder.mkdir()
+
+    def deliver(self, *rows: Mapping) -> DataFrame:
+        """Add a file, and return the stream of all files."""
+        if rows:
+            path = self.folder / f"{uuid.uuid4().hex}.parquet"
+            pq.write_table(arrow_table(self.columns, rows), path)
+        return stream_folder(self.spark, str(self.folder), self.columns)
+
+
+def expect_crash(query: StreamingQuery) -> None:
+    with pytest.raises(StreamingQueryException, match="Crash"):
+        query.awaitTermination()

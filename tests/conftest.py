@@ -1,10 +1,13 @@
 import os
+from contextlib import closing
 from pathlib import Path
 
 import pytest
 
 from logkiln.operators import skew
 from logkiln.session import build_session
+from logkiln.streaming.batches import Progress
+from tests.builders import Mounts
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +37,14 @@ def shuffled_lookups(monkeypatch):
     """Make every lookup take the path for large tables, and treat any repeated key as busy."""
     monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 2)
+
+
+@pytest.fixture
+def mounts(spark):
+    with closing(Mounts(spark)) as table:
+        yield table
+
+
+@pytest.fixture
+def progress(tmp_path) -> Progress:
+    return Progress(str(tmp_path / "progress"))

@@ -76,7 +76,7 @@ def test_a_failure_names_its_phase_and_publishes_nothing(spark, tmp_path, raw, o
     assert failing_phase(str(tmp_path / "missing"), out) == "read"
     assert failing_phase(str(tmp_path / "damaged.gz"), out) == "read"
     assert failing_phase(raw, str(tmp_path / "damaged.gz/clean")) == "write"
-    crash_once(monkeypatch, curate.curation, "valid_events")
+    crash_once(monkeypatch, curate.curation, "judged_events")
     assert failing_phase(raw, out) == "transform"
     assert not spark.catalog.tableExists(name)
 
@@ -167,7 +167,7 @@ def test_wrapped_and_mistyped_records_are_salvaged(spark):
     ]
 
 
-def test_deep_and_joined_records_are_salvaged_whole_or_not_at_all(spark):
+def test_deep_and_joined_records_are_salvaged(spark):
     deep = json.loads("[" * 20 + "]" * 20)
     whole = json.dumps({**record(), "extra": deep, "ip": "last"} | {"status": "204"})
     nested_first = json.dumps(
@@ -178,6 +178,7 @@ def test_deep_and_joined_records_are_salvaged_whole_or_not_at_all(spark):
         (0, "retyped", "last"),
         (1, "retyped", "x"),
         (2, "unwrapped", "x"),
+        (3, "cut_off", "x"),
         *[(4, "unwrapped", record()["ip"])] * 2,
     ]
 

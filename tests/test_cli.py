@@ -7,10 +7,12 @@ from logkiln import cli
 from logkiln.sources.curated import read_curated
 from tests.awkward_snapshot import write_snapshot
 from tests.builders import (
+    Inbox,
     arrow_table,
     at,
     data_files,
     job_event,
+    notice,
     record,
     run_start,
     sample,
@@ -112,3 +114,31 @@ def test_named_queries_can_be_listed_shown_and_written(spark, run, tmp_path, dat
     assert spark.read.parquet(str(tmp_path / "out")).count() == 12
     with pytest.raises(SystemExit):
         run("query", name="no_such_query", data_dir=tmp_path)
+
+
+def test_from_a_changed_file_to_a_look_up(spark, run, tmp_path):
+    notices, objects = (Inbox(spark, tmp_path, name) for name in ("notifications", "raw_objects"))
+    table = {"table": table_name(), "output_prefix": tmp_path / "clean"}
+    site = {"ledger": tmp_path / "ledger", "mirror_root": tmp_path, **table}
+    write_log(tmp_path / "bucket/raw/a.json", record(message="at first", request_id="wanted"))
+    notices.deliver(notice(0, "raw/a.json"))
+    run("ingest", notifications=notices.folder, manifests=tmp_path / "runs", **site)
+    assert "loaded" in run("run-log", manifests=tmp_path / "runs")
+
+    write_log(tmp_path / "bucket/raw/a.json", record(message="corrected", request_id="wanted"))
+    objects.deliver({"object_key": "bucket/raw/a.json", "etag": "new"})
+    run("reload", objects=objects.folder, **site)
+    assert json.loads(run("arrange", **table)) == {"hours_arranged": 1}
+    found = run("look-up", request_ids="wanted", **table)
+    assert "corrected" in found and "at first" not in found
+    assert len(run("list-superseded", **table).split()) == 2
+
+
+def test_claims_and_alarms_run_as_streams(spark, run, tmp_path):
+    notices, samples = (Inbox(spark, tmp_path, n) for n in ("notifications", "metric_samples"))
+    notices.deliver(notice(0, "raw/a.json"))
+    samples.deliver(sample(0, 1))
+    claims, alarms = ({"target": tmp_path / n, "checkpoint": tmp_path / n / "at"} for n in "ab")
+    shown = run("stream-claims", notifications=notices.folder, output_prefix="out", **claims)
+    assert "a.json" in shown
+    assert "ALARM" in run("stream-alarms", samples=samples.folder, wait_seconds=0, **alarms)

@@ -1,4 +1,4 @@
-"""Each job is stopped in the middle of its renames and then run again."""
+"""Each job is stopped midway and then run again."""
 
 from datetime import date
 
@@ -49,17 +49,18 @@ def stop_at_rename(monkeypatch, number: int) -> None:
     monkeypatch.setattr(files, "rename", counting)
 
 
-@pytest.mark.parametrize("stop", [1, 3, 4])
-def test_compaction_keeps_every_row_and_column(spark, tmp_path, out, monkeypatch, stop):
+@pytest.mark.parametrize(("by_name", "stop"), [(False, 1), (False, 3), (False, 4), (True, 1)])
+def test_compaction_keeps_every_row_and_column(spark, tmp_path, out, monkeypatch, by_name, stop):
     copies = events(spark, [event(0)] * 9 + [event(HOUR), event(DAY)])
     name = registered(spark, out, copies, copies, copies.withColumn("zone", F.lit("north")))
     rows, other_day = values(spark.table(name)), data_files(tmp_path / "clean/date=2025-03-09")
-    options = {"rows_per_file": 20, "dates": ["2025-03-08"], "table": name}
+    options = {"rows_per_file": 20, "dates": ["2025-03-08"], "table": name if by_name else None}
 
     stop_at_rename(monkeypatch, stop)
     with pytest.raises(Crash):
         maintenance.compact_table(spark, out, **options)
     maintenance.compact_table(spark, out, **options)
+    spark.catalog.refreshTable(name)
 
     assert values(spark.table(name)) == rows
     counts = values(maintenance.describe_files(spark.table(name)), "date", "hour", "file_count")
@@ -105,7 +106,7 @@ def test_rolling_back_frees_only_files_that_keep_no_row(spark, tmp_path, out, mo
     ledger = open_ledger(spark, str(tmp_path / "ledger"), frame(spark, "ledger", listed))
     arguments = (out, (at(DAY), at(2 * DAY)), ledger, frame(spark, "raw_objects", listed))
 
-    stop_at_rename(monkeypatch, 5)
+    crash_once(monkeypatch, catalog, "_alter", after=True)
     with pytest.raises(Crash):
         maintenance.roll_back_loads(*arguments, str(tmp_path / "report"), name)
     report = maintenance.roll_back_loads(*arguments, str(tmp_path / "report"), name)
@@ -117,3 +118,25 @@ def test_rolling_back_frees_only_files_that_keep_no_row(spark, tmp_path, out, mo
     assert catalog.list_partitions(spark, name).count() == 1
     assert values(ledger.read(), "object_key") == ["both"]
     assert maintenance.roll_back_loads(*arguments, str(tmp_path / "again"), name).count() == 0
+
+
+@pytest.mark.parametrize("by_name", [False, True])
+def test_every_job_can_run_on_an_emptied_table(spark, tmp_path, out, by_name):
+    name = registered(spark, out, events(spark, [event(0)]))
+    table, ledger = name if by_name else None, open_ledger(spark, str(tmp_path / "ledger"))
+    arguments = (out, (at(0), at(DAY)), ledger, frame(spark, "raw_objects", []))
+    for attempt in ("first", "second"):
+        maintenance.roll_back_loads(*arguments, str(tmp_path / attempt), table)
+    maintenance.compact_table(spark, out, table=table)
+    maintenance.deduplicate_table(spark, out, ["2025-03-08"], table)
+    catalog.refresh_table(spark, name, out)
+    assert spark.table(name).count() == catalog.list_partitions(spark, name).count() == 0
+
+
+def test_a_switched_hour_expires_like_any_other(spark, tmp_path, out):
+    name = registered(spark, out, events(spark, [event(0)] * 2))
+    maintenance.deduplicate_table(spark, out, table=name)
+    summary = maintenance.open_summary(spark, str(tmp_path / "summary"))
+    for _ in range(2):
+        maintenance.apply_retention(out, summary, date(2025, 3, 17), table=name)
+    assert values(summary.read(), "requests") == [1] and spark.table(name).count() == 0

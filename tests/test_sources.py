@@ -3,11 +3,12 @@
 import gzip
 
 import pytest
+from pyspark.errors import IllegalArgumentException
 
 from logkiln.schemas import LOG_FIELDS
-from logkiln.sources import listed_files, log_files
-from logkiln.storage import trees
-from tests.builders import frame, record, values, write_log
+from logkiln.sources import listed_files, log_files, scans
+from logkiln.storage.scratch import store
+from tests.builders import frame, physical_plan, record, values, write_log
 
 
 def parse(spark, lines):
@@ -107,42 +108,56 @@ def test_the_unchecked_reader_expands_arrays_and_keeps_broken_lines_as_nulls(spa
     assert messages == ["listed", "one", "three", "two", None]
 
 
-def test_listed_files_are_read_and_a_bad_one_affects_only_itself(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(listed_files, "_CHUNK_BYTES", 4)
-    monkeypatch.setattr(listed_files, "LARGE_FILE_BYTES", 28)
-    root = tmp_path / "mirror root"
+@pytest.mark.parametrize("large", [28, 10**6], ids=["streamed", "fetched whole"])
+def test_listed_files_are_read_and_a_bad_one_affects_only_itself(
+    spark, tmp_path, monkeypatch, large
+):
+    monkeypatch.setattr(scans, "LARGE_FILE_BYTES", large)
+    monkeypatch.setattr(scans, "FILES_PER_SCAN", 6)
+    root, plans = tmp_path / "mirror root", []
     write_log(root / "b/_a:[1]ü.json", "\ufefffirst line\r", "second", "", "last")
     write_log(root / "b/packed.gz", "packed")
-    write_log(root / "b/unlisted.json", "unlisted")
+    write_log(root / "b/folder.json/unlisted.json", "unlisted")
+    write_log(root / "b/x/y.json", "unusual steps")
     write_log(tmp_path / "outside.json", "outside")
-    (root / "b/cut.gz").write_bytes(gzip.compress(b"line\n" * 1000)[:-12])
+    for name in ("cut.gz", ".cut.gz"):
+        (root / "b" / name).write_bytes(gzip.compress(b"line\n" * 1000)[:-12])
+    (root / "b/not packed.gz").write_text("this is plain text, whatever its name says")
     (root / "b/empty.gz").touch()
-    listed = [
-        "b/_a:[1]ü.json", "b/packed.gz", "b/cut.gz", "b/empty.gz", "b/gone.json", "../outside.json"
-    ]
+    bad = ["../outside.json", "b/.cut.gz", "b/cut.gz", "b/folder.json", "b/gone", "b/not packed.gz"]
+    listed = ["b/_a:[1]ü.json", "b/packed.gz", "b/empty.gz", "b//x/./y.json", *bad]
     listing = frame(spark, {"object_key": "string"}, ({"object_key": key} for key in listed))
 
-    location = listed_files.object_location(spark, str(root))
-    read = listed_files.read_listed_files(listing.withColumn("location", location))
+    def keep(lines):
+        plans.append(physical_plan(lines))
+        return store(lines, "lines")
 
-    failed = values(read.where("error IS NOT NULL"), "object_key")
-    assert failed == ["../outside.json", "b/cut.gz", "b/gone.json"]
-    lines = values(read.where(~read.object_key.isin(failed)), "line")
-    assert lines == ["", "first line", "last", "packed", "second"]
+    located = listed_files.with_object_locations(listing, str(root))
+    read = listed_files.read_listed_files(located, keep)
 
+    assert values(read.listing.where("error IS NOT NULL"), "object_key") == bad and not read.outages
+    lines = sorted(line for piece in read.pieces for line in values(piece.rows, "line"))
+    assert lines == ["", "first line", "last", "packed", "second", "unusual steps"]
+    assert len(plans) <= 2 * len(read.pieces)
+    assert not any("Arrow" in plan or "Python" in plan for plan in plans)
 
-@pytest.mark.parametrize("quick_seconds", [0, 5], ids=["listed by tasks", "listed at once"])
-def test_files_are_read_whatever_their_names(spark, tmp_path, monkeypatch, quick_seconds):
-    monkeypatch.setattr(trees, "QUICK_SECONDS", quick_seconds)
-    names = [
-        "_dir/x.json", "_k=v/x.json", "a/.z.json.gz", "a/_y.json", "a/x.json", "log-10:00.json"
-    ]
+
+@pytest.mark.parametrize("is_mounted", [False, True], ids=["local", "behind a mount table"])
+def test_files_are_read_whatever_their_names(spark, tmp_path, mounts, is_mounted):
+    names = ["_dir/x.json", "_k=v/x.json", "a/.z.json.gz", "a/_y ${z}%41.json", "a/x.json"]
+    names += [] if is_mounted else ["log-10:00.json"]
     for name in [*names, f"_draft-{'0' * 32}/x.json", "_bad_records/x.json", "a/_notes.txt"]:
         write_log(tmp_path / "raw" / name, record(message=name))
+    root = mounts.link("raw", tmp_path / "raw") if is_mounted else str(tmp_path)
 
-    records = log_files.read_log_tree(spark, str(tmp_path), mirror_root=str(tmp_path))
+    records = log_files.read_log_tree(spark, f"{root}/", mirror_root=f"{root}/")
     assert values(records, "source_file", "message") == [(f"s3://raw/{n}", n) for n in names]
-    assert values(log_files.read_logs(spark, str(tmp_path)), "message") == names
-    assert values(
-        log_files.read_log_tree(spark, f"{tmp_path}/raw/a/_y.json"), "message"
-    ) == [names[3]]
+    assert "Arrow" not in physical_plan(records)
+    assert values(log_files.read_logs(spark, f"{root}/raw"), "message") == names
+    assert values(log_files.read_log_tree(spark, f"{root}/raw/{names[3]}"), "message") == [names[3]]
+
+
+def test_a_name_that_a_store_cannot_list_fails_the_read(spark, tmp_path, mounts):
+    write_log(tmp_path / "log-10:00.json", record())
+    with pytest.raises(IllegalArgumentException, match="log-10:00.json"):
+        log_files.read_log_tree(spark, mounts.link("raw", tmp_path) + "/raw")
