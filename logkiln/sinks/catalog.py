@@ -6,6 +6,7 @@ touches a data file.
 """
 
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from itertools import batched
 
@@ -24,6 +25,7 @@ from logkiln.widening import merge_columns
 DATABASE = "logs_db"
 DEFAULT_TABLE = f"{DATABASE}.events"
 
+STATEMENTS_AT_ONCE = 8
 _PARTITIONS_PER_STATEMENT = 500
 
 # The table property that says up to which version of its `Placement` the catalog has followed.
@@ -177,12 +179,16 @@ def _align_partitions(
     spark: SparkSession, name: str, placement: Placement, present: set[Hour], listed: set[Hour]
 ) -> None:
     """Make the catalog list the present hours, each in its place. Every step can be repeated."""
+
+    def follow(hour: Hour) -> None:
+        place = _quoted(placement.folder_of(hour))
+        _alter(spark, name, f"{_partition(hour)} SET LOCATION {place}")
+
     if placement.version:
         properties = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": name}).collect()
         if unfollowed := placement.editions(since=int(dict(properties).get(_FOLLOWED, 0))):
-            for hour in sorted(listed & unfollowed.keys()):
-                place = _quoted(placement.folder_of(hour))
-                _alter(spark, name, f"{_partition(hour)} SET LOCATION {place}")
+            with ThreadPoolExecutor(STATEMENTS_AT_ONCE) as pool:
+                list(pool.map(follow, sorted(listed & unfollowed.keys())))
             _alter(spark, name, f"SET TBLPROPERTIES ('{_FOLLOWED}' = '{placement.version}')")
     if listed - present:
         spark.sql("MSCK REPAIR TABLE IDENTIFIER(:name) DROP PARTITIONS", {"name": name})

@@ -5,8 +5,10 @@ mounted under a plain name in a Hadoop view file system that exists only in the
 It is thus opened on the executors by its store's own connector, and is neither moved nor copied.
 """
 
+import threading
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
 from itertools import batched
 from pathlib import PurePosixPath
@@ -29,6 +31,9 @@ _FILES_PER_VIEW = 1000
 # What Spark's `binaryFile` source has for each file. It opens a file only for its content.
 FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_setting_lock = threading.Lock()
+
 _VIEW_OPTIONS = {
     # A view is used once, so neither it nor its own connections may stay in Hadoop's cache.
     "fs.viewfs.impl.disable.cache": "true",
@@ -66,7 +71,8 @@ class FileScan:
         scans = []
         for known, globs, settings in self._groups or [({}, [], {})]:
             reader = self._spark.read.format(source).schema(schema).options(**options, **settings)
-            rows = reader.load(globs).withColumn("_address", F.col("_metadata.file_path"))
+            with _listing_in_few_tasks(self._spark):
+                rows = reader.load(globs).withColumn("_address", F.col("_metadata.file_path"))
             names = {"_address": list(known), "location": [e.location for e in known.values()]}
             table = pa.table({name: pa.array(texts, pa.string()) for name, texts in names.items()})
             named = rows.join(F.broadcast(self._spark.createDataFrame(table)), "_address", "left")
@@ -102,6 +108,18 @@ def is_large_gzip(entry: Entry) -> bool:
     return entry.name.endswith(".gz") and entry.size > LARGE_FILE_BYTES
 
 
+@contextmanager
+def _listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Spark takes every path for a folder, and would start a task to look up each single file."""
+    with _setting_lock:
+        before = spark.conf.get(_LISTING_TASKS)
+        spark.conf.set(_LISTING_TASKS, min(int(before), spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(_LISTING_TASKS, before)
+
+
 def _needs_alias(entry: Entry) -> bool:
     path = entry.location.partition(":")[2]
     within_store = path[2:].partition("/")[2] if path.startswith("//") else path

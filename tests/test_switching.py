@@ -64,6 +64,7 @@ def test_every_hour_is_wholly_old_or_new_at_each_step_and_no_file_moves(spark, t
         alter(*arguments)
 
     monkeypatch.setattr(catalog, "_alter", watched)
+    monkeypatch.setattr(catalog, "STATEMENTS_AT_ONCE", 1)
     table.switch(["00", "01", "02", "03"], 5, 6, HOUR + 5, 3 * HOUR)
 
     assert seen[:4] == [
