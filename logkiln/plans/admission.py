@@ -3,7 +3,8 @@
 The ledger is a `VersionedTable`, so a job that stops halfway leaves the previous one complete.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,17 +22,78 @@ from logkiln.storage.versioned import VersionedTable
 # The stored ledger also marks the claims that the latest intake pass made.
 STORED_LEDGER_COLUMNS = {**LEDGER_COLUMNS, "is_new": "boolean"}
 
-# In the ledger's note: the parts that hold those claims.
-_NEW_PARTS = "new_parts"
+# In the ledger's note: the number of the latest pass, and the epoch second as of which it ran.
+_PASS = "pass"
+_PASS_SECOND = "pass_second"
 _LASTING = "never"
 
 
-def open_ledger(
-    spark: SparkSession, location: str, imported: DataFrame | None = None
-) -> VersionedTable:
+class Ledger(VersionedTable):
+    """Claims in parts named by the day on which they lapse and by the pass that wrote them.
+
+    A pass adds parts of its own and merges earlier ones like the carries of a binary counter, so
+    over n passes a claim is rewritten about log n times. Lapsed claims are hidden at once, and go
+    with their whole day, unread.
+    """
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The claims that were live at the latest pass, of some parts or of all."""
+        if _PASS not in self.note:
+            return super().read(parts)
+        wanted = set(self.parts if parts is None else parts)
+        newest = wanted & self._written_since(self.note[_PASS])
+        claims = super().read(wanted - newest).withColumn("is_new", F.lit(False))
+        as_of = F.timestamp_seconds(F.lit(self.note[_PASS_SECOND]))
+        return intake.expire_claims(claims.union(super().read(newest)), as_of)
+
+    def claim(self, manifest: DataFrame, as_of: datetime, note: Mapping | None = None) -> None:
+        """Claim each file of a manifest, and drop the claims that have lapsed by `as_of`."""
+        number, second = self.note.get(_PASS, 0) + 1, math.floor(as_utc(as_of).timestamp())
+        fresh = intake.claim_objects(self.read(()).limit(0), manifest, F.col("admitted_at"))
+        days = {row[0] for row in fresh.select(_lapse_day()).distinct().collect()}
+        carried = self._written_since(number - (number & -number) + 1)
+        merged = self._undivided() | {part for part in carried if _day_of(part) in days}
+        dated = (part for part in self.parts if _day_of(part).lstrip("-").isdigit())
+        lapsed = {part for part in dated if int(_day_of(part)) < second // DAY}
+        claims = intake.expire_claims(self.read(merged), as_of)
+        self.replace_parts(
+            merged | lapsed,
+            intake.claim_objects(claims, manifest, F.col("admitted_at")),
+            _part_name(number),
+            {**(note or {}), _PASS: number, _PASS_SECOND: second},
+        )
+
+    def withdraw(self, failed: DataFrame, note: Mapping) -> None:
+        """Drop the claims that the latest pass has made on the `failed` files."""
+        touched = self._undivided() | self._written_since(self.note[_PASS])
+        remaining = intake.release_claims(self.read(touched), failed)
+        self.replace_parts(touched, remaining, _part_name(self.note[_PASS]), note)
+
+    def _undivided(self) -> set[str]:
+        """What a job has left that rewrites the whole ledger."""
+        return {part for part in self.parts if "_" not in part}
+
+    def _written_since(self, number: int) -> set[str]:
+        divided = set(self.parts) - self._undivided()
+        return {part for part in divided if int(part.partition("_")[2]) >= number}
+
+
+def _lapse_day() -> Column:
+    return F.coalesce(floor_div(F.col("ttl"), DAY).cast("string"), F.lit(_LASTING))
+
+
+def _part_name(number: int) -> Column:
+    return F.concat(_lapse_day(), F.lit(f"_{number}"))
+
+
+def _day_of(part: str) -> str:
+    return part.partition("_")[0]
+
+
+def open_ledger(spark: SparkSession, location: str, imported: DataFrame | None = None) -> Ledger:
     """The ledger at a location. A new one starts with the `imported` claims, or empty."""
     initial = None if imported is None else imported.withColumn("is_new", F.lit(False))
-    return VersionedTable(spark, location, STORED_LEDGER_COLUMNS, initial)
+    return Ledger(spark, location, STORED_LEDGER_COLUMNS, initial)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +101,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return read_folders(spark, folder, MANIFEST_COLUMNS)
 
 
-def next_manifest(ledger: VersionedTable, manifest_root: str) -> str:
+def next_manifest(ledger: Ledger, manifest_root: str) -> str:
     """The manifest folder of the pass that will make the ledger's next version."""
     return files.join(manifest_root, f"pass-{ledger.version + 1:010d}")
 
@@ -47,7 +109,7 @@ def next_manifest(ledger: VersionedTable, manifest_root: str) -> str:
 def record_admissions(
     runs_to_start: DataFrame,
     as_of: datetime,
-    ledger: VersionedTable,
+    ledger: Ledger,
     folder: str,
     note: Mapping | None = None,
 ) -> DataFrame:
@@ -55,35 +117,12 @@ def record_admissions(
 
     If the job stops between the two, the next attempt completes the same manifest and keeps the
     run ids given so far. No file is therefore claimed without being listed, or listed twice.
-
-    Claims are divided by the day on which they lapse, and only the days that change are rewritten.
     """
-    manifest, lapse_day = _complete_manifest(runs_to_start, folder), _lapse_day()
-    fresh = intake.claim_objects(ledger.read().limit(0), manifest, F.col("admitted_at"))
-    new_parts = sorted(row[0] for row in fresh.select(lapse_day).distinct().collect())
-    today = int(as_utc(as_of).timestamp()) // DAY
-    later = {
-        part for part in ledger.parts if part == _LASTING or part.isdigit() and int(part) > today
-    }
-    touched = {*ledger.parts} - later | {*new_parts, *ledger.note.get(_NEW_PARTS, [])}
-    claims = intake.expire_claims(ledger.read(touched), as_of)
-    claimed = intake.claim_objects(claims, manifest, F.col("admitted_at"))
-    ledger.replace_parts(touched, claimed, lapse_day, {**(note or {}), _NEW_PARTS: new_parts})
+    manifest = _complete_manifest(runs_to_start, folder)
+    ledger.claim(manifest, as_of, note)
     return manifest
 
 
-def withdraw_admissions(ledger: VersionedTable, failed: DataFrame, note: Mapping) -> None:
-    """Drop the claims that the latest pass has made on the `failed` files, sparing other days."""
-    undivided = {part for part in ledger.parts if part != _LASTING and not part.isdigit()}
-    touched = undivided | {*ledger.note.get(_NEW_PARTS, [])}
-    remaining = intake.release_claims(ledger.read(touched), failed)
-    ledger.replace_parts(touched, remaining, _lapse_day(), note)
-
-
-def _lapse_day() -> Column:
-    return F.coalesce(floor_div(F.col("ttl"), DAY).cast("string"), F.lit(_LASTING))
-
-
 def _complete_manifest(runs_to_start: DataFrame, folder: str) -> DataFrame:
     spark = runs_to_start.sparkSession
     if files.exists(spark, folder):
@@ -94,7 +133,7 @@ def _complete_manifest(runs_to_start: DataFrame, folder: str) -> DataFrame:
 
 def admit_files(
     notifications: DataFrame,
-    ledger: VersionedTable | None,
+    ledger: Ledger | None,
     output_prefix: str,
     manifest_root: str,
     as_of: datetime,
@@ -120,13 +159,13 @@ def admit_files(
         return record_admissions(runs_to_start, as_of, ledger, folder, note)
 
 
-def expire_ledger(ledger: VersionedTable, as_of: Instant) -> None:
+def expire_ledger(ledger: Ledger, as_of: Instant) -> None:
     """Drop the claims that have lapsed, so that their files can be admitted again."""
     ledger.replace(intake.expire_claims(ledger.read(), as_of))
 
 
 def release_refused(
-    ledger: VersionedTable, run_starts: DataFrame, job_name: str = runs.CURATION_JOB
+    ledger: Ledger, run_starts: DataFrame, job_name: str = runs.CURATION_JOB
 ) -> None:
     """Drop the claims of files whose run could not be started."""
     ledger.replace(runs.release_failed_starts(ledger.read(), run_starts, job_name))

@@ -11,13 +11,12 @@ from logkiln.operators import intake
 from logkiln.operators.bloom import absent_from
 from logkiln.plans import admission
 from logkiln.storage.scratch import cached
-from logkiln.storage.versioned import VersionedTable
 from logkiln.streaming.batches import Progress, each_batch_once
 
 
 def stream_admissions(
     notifications: DataFrame,
-    ledger: VersionedTable,
+    ledger: admission.Ledger,
     output_prefix: str,
     manifest_root: str,
     progress: Progress,

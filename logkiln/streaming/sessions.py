@@ -1,6 +1,6 @@
 """Keep the sessions of client addresses current as events are added."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,38 +24,70 @@ SESSION_COLUMNS = {
 # Each day of the table is divided into this many parts by address. It must not change later.
 ADDRESS_BUCKETS = 8
 
+# The activity of this many batches is only appended, and then merged into the days at once.
+BATCHES_PER_MERGE = 60
 
-def open_session_table(spark: SparkSession, location: str) -> VersionedTable:
+# What the names of such parts start with. It sorts before every date.
+_PENDING = "+"
+
+
+class SessionTable(VersionedTable):
+    """Settled sessions, divided by day and address, and the activity of the batches since."""
+
+    @property
+    def pending(self) -> list[str]:
+        """The parts that have been appended and are not merged yet."""
+        return [part for part in self.parts if part.startswith(_PENDING)]
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current sessions, or the rows of some parts as they are stored."""
+        if parts is not None or not self.pending:
+            return super().read(parts)
+        settled = super().read(set(self.parts) - set(self.pending))
+        return _merged(settled, super().read(self.pending), self.note["gap_seconds"])
+
+
+def open_session_table(spark: SparkSession, location: str) -> SessionTable:
     """The table that `stream_client_sessions` maintains."""
-    return VersionedTable(spark, location, SESSION_COLUMNS)
+    return SessionTable(spark, location, SESSION_COLUMNS)
 
 
 def stream_client_sessions(
     events: DataFrame,
-    table: VersionedTable,
+    table: SessionTable,
     progress: Progress,
     gap_seconds: int = SESSION_GAP_SECONDS,
+    batches_per_merge: int = BATCHES_PER_MERGE,
 ) -> StreamingQuery:
     """Keep one row per session, open or not. A late event may extend one or bridge two.
 
-    The table is divided by the day on which a session ends and by address. A batch rewrites only
-    the parts within reach of its events, and merges only the sessions of its own addresses.
+    Most batches only append their own activity, which readers merge in. One in `batches_per_merge`
+    settles it, by rewriting the days within its reach and the sessions of its addresses.
     """
 
     def merge(batch: DataFrame, note: Mapping) -> None:
-        denied = F.count_if(is_denied()).alias("denied")
-        with cached(activity_spans(batch, ["ip"], gap_seconds, denied)) as fresh:
+        spans = activity_spans(batch, ["ip"], gap_seconds, F.count_if(is_denied()).alias("denied"))
+        spans, note = spans.select(*SESSION_COLUMNS), {**note, "gap_seconds": gap_seconds}
+        if note["batch_id"] % batches_per_merge:
+            table.replace_parts([], spans, F.lit(f"{_PENDING}{note['batch_id']}"), note)
+            return
+        with cached(spans.union(table.read(table.pending))) as fresh:
             parts = _parts_within_reach(table, fresh, gap_seconds)
-            stored, addresses = table.read(parts), fresh.select("ip").distinct()
-            spans = stored.join(addresses, "ip", "left_semi").unionByName(fresh)
-            merged = join_spans(spans, "ip", gap_seconds, F.sum("denied").alias("denied"))
-            sessions = merged.unionByName(stored.join(addresses, "ip", "left_anti"))
-            table.replace_parts(parts, sessions, _part(times.utc_date("session_end")), note)
+            sessions = _merged(table.read(parts), fresh, gap_seconds)
+            part = _part(times.utc_date("session_end"))
+            table.replace_parts([*parts, *table.pending], sessions, part, note)
 
     needed = events.where(has_text("ip")).select("ip", "event_time", "status")
     return each_batch_once(needed, table, merge, progress)
 
 
+def _merged(settled: DataFrame, fresh: DataFrame, gap_seconds: int) -> DataFrame:
+    addresses = fresh.select("ip").distinct()
+    spans = settled.join(addresses, "ip", "left_semi").unionByName(fresh)
+    merged = join_spans(spans, "ip", gap_seconds, F.sum("denied").alias("denied"))
+    return settled.join(addresses, "ip", "left_anti").unionByName(merged)
+
+
 def _part(day: Column) -> Column:
     return F.concat_ws("_", day, F.pmod(F.xxhash64("ip"), F.lit(ADDRESS_BUCKETS)))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from logkiln.operators import bloom, intake, skew
 from logkiln.operators.intake import CLAIM_SECONDS
+from logkiln.plans.admission import admit_files, open_ledger
 from logkiln.streaming import claims
 from logkiln.streaming.claims import ClaimRecords, stream_claims
 from tests.builders import (
@@ -111,6 +112,16 @@ def test_a_small_batch_meets_a_large_ledger_without_shuffling_it(spark, monkeypa
     assert "Range (" not in physical_plan(admitted)
 
 
+def test_a_pass_writes_its_own_claims_and_merges_only_recent_ones(spark, tmp_path):
+    ledger, parts = open_ledger(spark, str(tmp_path / "ledger")), []
+    for number, seconds in enumerate([0, 1, 2, 3, 4, CLAIM_SECONDS + 3, CLAIM_SECONDS + DAY]):
+        batch = frame(spark, "notifications", [notice(0, f"raw/{number}.json")])
+        admit_files(batch, ledger, "out", str(tmp_path / "runs"), at(seconds))
+        parts.append([ledger.read([part]).count() for part in ledger.parts])
+    assert parts == [[1], [2], [2, 1], [4], [4, 1], [0, 1, 1], [1, 1]]
+    assert values(ledger.read(), "is_new") == [False, True]
+
+
 def test_a_full_filter_costs_no_exactness(spark, monkeypatch, shuffled_lookups):
     monkeypatch.setattr(bloom, "FILTER_WORDS", 1)
     absent = bloom.absent_from(spark.range(200), spark.range(3, 900).union(spark.range(5, 9)), "id")
