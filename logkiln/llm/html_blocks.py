@@ -14,8 +14,8 @@ from typing import NamedTuple
 
 # Elements that do not interrupt a block of text.
 INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp "
-    "small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt "
+    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 # Elements that have no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -122,7 +122,7 @@ def _pieces(source: str, elements: list[Element]) -> Iterator[tuple[str, int] |
             at = closing.start() if closing else len(source)
         elif markup["end"]:
             close(tag)
-        elif tag not in _VOID and not markup["rest"].endswith(('"/', "'/", " /")):
+        elif tag not in _VOID and not f" {markup['rest']}".endswith(('"/', "'/", " /")):
             if tag in _SELF_ENDING and elements[stack[-1]].tag == tag:
                 close(tag)
             if tag not in INLINE and tag not in _UNSEEN:

@@ -24,6 +24,9 @@ FEATURES = (
     "placement",
 )
 
+# A split must mend more blocks than this, or it is taken for an accident of the examples.
+SPLIT_COST = 3
+
 _EXTRACTED = pa.schema(
     [("text", pa.string()), ("n_blocks", pa.int64()), ("n_kept_blocks", pa.int64())]
 )
@@ -44,6 +47,14 @@ class Tree:
             node = node.branches[int(features[node.feature] > node.threshold)]
         return node.keeps
 
+    def cost(self, features: np.ndarray, labels: np.ndarray) -> int:
+        """The number of blocks that the tree misjudges, plus `SPLIT_COST` for each split."""
+        if not self.branches:
+            return int((labels != self.keeps).sum())
+        above = features[:, self.feature] > self.threshold
+        sides = zip(self.branches, (~above, above))
+        return SPLIT_COST + sum(branch.cost(features[side], labels[side]) for branch, side in sides)
+
 
 def block_features(page: Page) -> np.ndarray:
     """A row of `FEATURES` for each block."""
@@ -77,6 +88,7 @@ def extract_main_text(
     Blocks are joined in page order by one space. Without a `tree`, one is trained on the built-in
     examples. A null or empty page, or one with no article, gives an empty text. Every row is
     handled by itself. The columns in `keep`, or all, are passed on unless they have an added name.
+    An empty table gives an empty result. A task holds the blocks and elements of one page.
     """
     tree = tree or train_block_tree(labelled_pages())
 
@@ -95,7 +107,7 @@ def extract_main_text(
 
 
 def _grow(features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -> Tree:
-    """Split where the Gini impurity falls most, until it falls no more."""
+    """Split where the Gini impurity falls most, until it falls no more, and then prune."""
     count, kept = len(labels), labels.sum()
     leaf = Tree(keeps=bool(2 * kept >= count))
     if depth == 0 or kept in (0, count):
@@ -114,6 +126,5 @@ def _grow(features: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -
     low, high = (
         _grow(features[side], labels[side], depth - 1, min_leaf) for side in (~above, above)
     )
-    if not low.branches and low == high:
-        return low
-    return Tree(leaf.keeps, int(feature), threshold, (low, high))
+    split = Tree(leaf.keeps, int(feature), threshold, (low, high))
+    return min(leaf, split, key=lambda tree: tree.cost(features, labels))

@@ -36,9 +36,15 @@ _LAYOUTS = (
     "<h1>{line}</h1>{menu}<main>{headline}<div class=ad>{blurb}</div>{body}</main>{teasers}",
     "<nav>{menu}</nav><main>{article}</main><div>{line}</div>",
     "<body>{article}</body>",
+    "<div>{menu}</div><div>{article}{body}</div>",
+    "<div>{bar}</div><div>{article}</div>",
     "<div>{article}<h3>Comments</h3><p>{blurb}</p><p>{line}</p></div><div>{line}</div>",
     "<main><article>{article}</article><h2>{label}</h2><article>{blurb}</article></main>",
     "<div class=promo><h2>{line}</h2>{blurb}</div><article>{article}{menu}</article>",
+    "<article>{article}{teasers}</article>",
+    "<main>{menu}{headline}<p>{bar}</p>{body}{teasers}</main>",
+    "<article>{headline}{body}{teasers}{body}</article>",
+    "<div>{headline}{menu}{body}{teasers}{body}</div>",
 )
 
 # The number of words in the headline, if any, and in each paragraph of an article.
@@ -79,10 +85,15 @@ def labelled_pages() -> list[tuple[str, list[str]]]:
 
     pages = []
     for layout, (headline, *paragraphs), _ in product(_LAYOUTS, _ARTICLES, range(3)):
-        # Only where the markup says what the article is can a paragraph be nothing but a link.
+        # Only where the markup says what the article is can a block of it be nothing but a link.
         marked = "<article>" in layout or "<main>" in layout
-        title = f"<h1>{phrase(headline, 'Story')}</h1>" if headline else ""
-        body = "".join(paragraph(words, words if marked else words // 3) for words in paragraphs)
+        is_link = [marked and draw.random() < 0.25 for _ in range(2)]
+        title = "<h1><a href=/>{}</a></h1>" if is_link[0] else "<h1>{}</h1>"
+        title = title.format(phrase(headline, "Story")) if headline else ""
+        parts = [paragraph(words, words * 4 // 5 if marked else words // 3) for words in paragraphs]
+        if is_link[1] and len(parts) > 1:
+            parts.insert(1, f"<p><a href=/>{phrase(draw.randint(3, 15), 'Story')}</a></p>")
+        body = "".join(parts)
         page = layout.format(
             article=title + body,
             headline=title,

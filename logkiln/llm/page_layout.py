@@ -15,10 +15,15 @@ from logkiln.llm.html_blocks import INLINE, Element, Page, TextBlock
 _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _COMMENT_NAME = re.compile(r"comment(?!ary)|disqus|^(?:discussion|replies|reply|responses)$")
 _FURNITURE_NAME = re.compile(
-    r"advert|banner|breadcrumb|consent|cookie|copyright|footer|masthead|menu|newsletter|popup|promo"
-    r"|sidebar|signup|sponsor|subscri|toolbar|widget|^nav|nav$|^ads?(?:box|sense|slot|unit)?$"
-    r"|^share(?!d|hold)|^related|^social|^(?:alert|complementary|contentinfo|gdpr|header|login"
-    r"|modal|notice|pagination)$"
+    r"advert|banner|breadcrumb|consent|cookie|copyright|footer|masthead|menu|newsletter|popup"
+    r"|promo(?!tion$)|sidebar|signup|sponsor|subscri(?!ber)|toolbar|widget|^nav|nav$"
+    r"|^ads?(?:box|sense|slot|unit)?$|^share(?!d|hold)|^related|^social|^(?:alert|complementary"
+    r"|contentinfo|gdpr|header|login|modal|notice|pagination)$"
+)
+# Words that only say what shape or place a part of the page has. Any other may name a topic.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons container content form icons inline links list "
+    "media post posts reader section site slot stories thread top unit user wrap wrapper".split()
 )
 # Words in names that suggest an article.
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
@@ -26,8 +31,9 @@ _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 _TEXT_PARTS = INLINE | frozenset("blockquote dd dl dt figure header hgroup li ol p pre ul".split())
 # Headings under which the article has ended.
 _CLOSING_HEADING = re.compile(
-    r"(?:\d+ )?(?:readers?'? )?(?:comments?|comentarios|commentaires|kommentare|replies|responses)"
-    r"(?: ?\(\d+\))?:?|leave a (?:comment|reply)|related(?: articles| links| posts| stories)?:?",
+    r"(?:\d+ )?(?:readers?'? )?(?:comments?|comentarios|commentaires|kommentare)(?: ?\(\d+\))?:?"
+    r"|\d+ (?:replies|responses):?|(?:replies|responses) ?\(\d+\):?"
+    r"|leave a (?:comment|reply)|related(?: articles| links| posts| stories)?:?",
     re.IGNORECASE,
 )
 
@@ -245,8 +251,18 @@ def _article_mark(element: Element) -> _Mark:
     return _Mark.NAMED if element.names & _ARTICLE_NAMES else _Mark.NONE
 
 
+def _may_be_topic(word: str) -> bool:
+    is_known = _FURNITURE_NAME.search(word) or _COMMENT_NAME.search(word) or word in _LAYOUT_WORDS
+    return word.isalpha() and not is_known
+
+
 def _is_furniture(element: Element, in_article: bool) -> bool:
-    """By its own tag and names. The header of an article is not: it holds the headline."""
+    """By its own tag and names. The header of an article is not: it holds the headline.
+
+    Nor is a section of one that is named after its topic, as `social-history` is.
+    """
+    if in_article and element.tag == "section" and any(map(_may_be_topic, element.names)):
+        return _named(element, _COMMENT_NAME)
     if in_article or element.names & (_ARTICLE_NAMES - {"main"}):
         tag = "" if element.tag == "header" else element.tag
         element = element._replace(tag=tag, names=element.names - {"header"})

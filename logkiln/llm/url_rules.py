@@ -4,15 +4,18 @@ Addresses joined by redirects or canonical links are the same page. A block on o
 all that no rule covers, unless a rule explicitly allows one of them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from logkiln.llm.frames import store_step
 from logkiln.operators.components import connected_components
-from logkiln.operators.skew import lookup
+from logkiln.operators.skew import lookup, spare_name
 
 ALLOW, BLOCK = "allow", "block"
 
+# Up to this many rules are matched as the pages are scanned. More are joined.
+RULES_IN_SCAN = 100
+
 _PARTS = r"(?s)://([^/?#]*+)([^?#]*+)([^#]*+)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _TRACKING = r"(?<=[?&])(?:utm_[^&=]*+|gclid|fbclid)=[^&]*+&?"
@@ -31,7 +34,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
     A null URL, or one without `://`, has an empty host and path and no aliases, and is allowed.
     Rules and redirects with a null are ignored. Repeated rows are judged alike. Columns that have
-    the added names are replaced.
+    the added names are replaced. No pages give no rows, and without rules every page is allowed.
+    A task needs a few times the size of its longest page.
     """
     url = F.col("url")
     links = _declared_aliases(
@@ -47,12 +51,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     verdicts = _with_rules(as_urls, rules).groupBy("component").agg(F.min("verdict").alias("first"))
     blocked_groups = verdicts.where(F.col("first") == BLOCK).select("component")
     blocked = lookup(aliases, blocked_groups, ["component"], "left_semi")
-    blocked = blocked.select(F.col("node").alias("_address"), F.lit(BLOCK).alias("_inherited"))
+    address, inherited = spare_name("_address", pages), spare_name("_inherited", pages)
+    blocked = blocked.select(F.col("node").alias(address), F.lit(BLOCK).alias(inherited))
 
-    ruled = _with_rules(pages, rules).withColumn("_address", _address(url))
-    judged = lookup(ruled, blocked, ["_address"])
-    verdict = F.coalesce("verdict", "_inherited", F.lit(ALLOW))
-    return judged.withColumn("verdict", verdict).drop("_address", "_inherited")
+    ruled = _with_rules(pages, rules).withColumn(address, _address(url))
+    judged = lookup(ruled, blocked, [address])
+    verdict = F.coalesce("verdict", inherited, F.lit(ALLOW))
+    return judged.withColumn("verdict", verdict).drop(address, inherited)
 
 
 def _part(url: Column, number: int) -> Column:
@@ -71,7 +76,7 @@ def _address(url: Column) -> Column:
 
 
 def _with_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add `host`, `path`, `rule` and the rule's `verdict`. Each distinct place is matched once."""
+    """Add `host`, `path`, `rule` and the rule's `verdict`."""
     url = F.col("url")
     placed = rows.drop("rule", "verdict").withColumns(
         {"host": _lower_case(_part(url, 1)), "path": _part(url, 2)}
@@ -80,6 +85,28 @@ def _with_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     usable = usable.select(
         _lower_case(F.col("host")).alias("domain"), F.col("path").alias("start"), "verdict"
     )
+    few = usable.take(RULES_IN_SCAN + 1)
+    return _scan_rules(placed, few) if len(few) <= RULES_IN_SCAN else _join_rules(placed, usable)
+
+
+def _scan_rules(placed: DataFrame, rules: list[Row]) -> DataFrame:
+    """Try the rules from the strongest down."""
+
+    def strength(rule: Row) -> tuple:
+        return len(rule.domain + rule.start), rule.verdict == ALLOW, rule.domain + rule.start
+
+    def if_fitting(rule: Row) -> Column:
+        in_domain = F.concat(F.lit("."), "host").endswith(f".{rule.domain}")
+        fits = in_domain & F.col("path").startswith(rule.start)
+        return F.when(fits, F.lit([rule.domain + rule.start, rule.verdict]))
+
+    ordered = sorted(rules, key=strength, reverse=True)
+    best = F.coalesce(*map(if_fitting, ordered), F.lit(None).cast("array<string>"))
+    return placed.withColumns({"rule": best[0], "verdict": best[1]})
+
+
+def _join_rules(placed: DataFrame, usable: DataFrame) -> DataFrame:
+    """Each distinct place is matched once."""
     labels = F.split("domain", r"\.")
     deepest = usable.agg(F.max(F.size(labels))).first()[0] or 1
     lengths = usable.groupBy("domain").agg(F.collect_set(F.length("start")).alias("lengths"))

@@ -1,7 +1,9 @@
-"""All pages here are made up for the test. None of their layouts is in the training table."""
+"""The layouts here are made up for the test. None of them is in the training table."""
 
 import random
+import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from logkiln.llm.html_blocks import read_page
@@ -67,3 +69,14 @@ def test_the_whole_article_and_nothing_else_is_kept(tree, layout):
         verdicts = map(tree.decide, block_features(page).tolist())
         kept = [block.text for block, keeps in zip(page.blocks, verdicts) if keeps]
         assert kept == [headline, one, two, three]
+
+
+def test_sample_pages_are_judged_alike_without_any_name_or_semantic_tag(tree, data_root):
+    def verdicts(source: str) -> list[bool]:
+        return list(map(tree.decide, block_features(read_page(source)).tolist()))
+
+    agreeing = []
+    for source in pq.read_table(data_root / "sf0.01/pages.parquet")["html"].to_pylist():
+        bare = re.sub(r"<(/?)(?:article|aside|div|footer|main|nav)\b[^>]*", r"<\1div", source)
+        agreeing += [a == b for a, b in zip(verdicts(source), verdicts(bare), strict=True)]
+    assert sum(agreeing) >= 0.99 * len(agreeing)

@@ -1,10 +1,15 @@
 """All pages and addresses here are made up for the test."""
 
+import random
+
 import pyarrow as pa
+import pytest
 
+from logkiln.llm import url_rules
 from logkiln.llm.main_text import extract_main_text
 from logkiln.llm.queries import URL_RULES
 from logkiln.llm.url_rules import judge_urls
+from tests.builders import physical_plan
 from tests.llm.builders import prose
 
 PAGES = "page_id long, url string, html string, text string, verdict string"
@@ -42,6 +47,56 @@ def test_the_article_is_extracted_from_unseen_layouts(spark):
     assert extract_main_text(pages(spark, [])).count() == 0
 
 
+def test_words_and_links_decide_within_an_article(spark):
+    links = "".join(f"<li><a href=/{n}>{prose(n, 2 + 3 * n)}</a>" for n in range(4))
+    parts = {
+        f"<section id=social-history><p>{OTHER}</section>": f"{OTHER} ",
+        f"<section id=promotion><p>{OTHER}</section>": f"{OTHER} ",
+        f"<div class=subscriber-content><p>{OTHER}</div>": f"{OTHER} ",
+        f"<h2>Responses</h2><p>{OTHER}": f"Responses {OTHER} ",
+        "<svg/><p>un<nobr>bro</nobr>ken": "unbroken ",
+        "<p>It is all in <a href=/>the yearly report</a>.": "It is all in the yearly report. ",
+        "<p><a href=/>The report says so too</a></p>": "The report says so too ",
+        f"<ul>{links}</ul>": "",
+        f"<section class=newsletter-box><p>{OTHER}</section>": "",
+    }
+    rows = [(None, f"<article><h1>T</h1><p>{STORY}</p>{part}<p>{STORY}") for part in parts]
+    found = extract_main_text(pages(spark, rows)).orderBy("page_id").collect()
+    assert [row.text for row in found] == [f"T {STORY} {kept}{STORY}" for kept in parts.values()]
+
+
+@pytest.mark.parametrize("rules_in_scan", [100, 0], ids=["scanned", "joined"])
+def test_verdicts_agree_with_union_find(spark, monkeypatch, rules_in_scan):
+    monkeypatch.setattr(url_rules, "RULES_IN_SCAN", rules_in_scan)
+    draw, hosts = random.Random(5), ["a.test", "w.a.test", "wa.test", "b.test", "c.test", "d.test"]
+    places = [(draw.choice(hosts), f"/{number}") for number in range(300)]
+    places.append(("a.test", "/2" + "x" * 200_000))
+    rules = [("a.test", "/2", "block"), ("w.a.test", "/2", "allow"), ("test", "/11", "block")]
+    rules += [("b.test", "/1", "block"), ("b.test", "/1", "allow")]
+    links, group = [draw.sample(places, 2) for _ in range(170)], {place: place for place in places}
+    for one, other in links:
+        group = {place: group[one] if own == group[other] else own for place, own in group.items()}
+
+    def ruled(host: str, path: str) -> str | None:
+        fitting = [r for r in rules if f".{host}".endswith(f".{r[0]}") and path.startswith(r[1])]
+        return min(fitting, key=lambda r: (-len(r[0] + r[1]), r[2]))[2] if fitting else None
+
+    def expected(place: tuple) -> str:
+        shared = {ruled(*other) for other in places if group[other] == group[place]} - {None}
+        return ruled(*place) or min(shared, default="allow")
+
+    url = "https://{0[0]}{0[1]}".format
+    crawl = pages(spark, [(url(place), "<p>" * len(place[1])) for place in places])
+    verdicts = judge_urls(
+        crawl.withColumns({"_inherited": crawl.text, "_address": crawl.text}),
+        spark.createDataFrame(rules, "host string, path string, verdict string"),
+        spark.createDataFrame([(url(a), url(b)) for a, b in links], "source string, target string"),
+    )
+    found = sorted(verdicts.select("page_id", "verdict", "_inherited", "_address").collect())
+    assert found == [(n, expected(place), "other", "other") for n, place in enumerate(places)]
+    assert "Exchange hashpartitioning" not in physical_plan(verdicts)
+
+
 def judged(spark, rows, redirects=None):
     rules = spark.createDataFrame(
         pa.table([*map(list, zip(*URL_RULES))], ["host", "path", "verdict"])
