@@ -24,7 +24,8 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 35) -> DataFrame:
     the other words joined by single spaces. Words are compared exactly.
 
     A null text has no words. Every row is a document, whatever its id, so repeated rows repeat each
-    other. Columns other than `doc_id` and `text` are ignored.
+    other. Columns other than `doc_id` and `text` are ignored, and an empty table gives no rows.
+    A task holds one block of documents, so its memory grows with the longest text.
     """
     matcher = Matcher(
         window=min_words,

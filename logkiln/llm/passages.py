@@ -9,6 +9,9 @@ mostly share one, so they travel together as a segment.
    The windows of a very common anchor are spread over the buckets one by one.
 3. In each bucket the matcher finds the repeated windows from the text itself. Hashes only route.
 4. The spans return to their blocks, which cut them out.
+
+A stretch that repeats a short pattern has a segment for nearly every window. There, two of each
+kind stand for all, and the answer that they get is applied to their copies.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -41,6 +44,8 @@ COMMON_ANCHOR = 10_000
 _POSITION_BITS = 16
 _WINDOWS_AT_ONCE = 2**15
 _SEGMENTS_AT_ONCE = 2**16
+# A stretch that compresses to less than this share of its size is searched for equal segments.
+_MONOTONOUS = 0.125
 _LAST_ID = np.iinfo(np.int64).max
 
 # A segment with no text is known to be repeated already, and only passes through its bucket.
@@ -124,31 +129,82 @@ def remove_passages(docs: DataFrame, matcher: Matcher) -> DataFrame:
 
 def _segments(units: Units, matcher: Matcher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The start, the number of windows and the key of each run of windows with the same anchor."""
-    window, reach = matcher.window, matcher.window - matcher.anchor + 1
-    crossing = np.minimum(np.diff(units.bounds), window - 1)
-    leaves_text = np.zeros(len(units.values), bool)
-    leaves_text[ranges(units.bounds[1:] - crossing, crossing)] = True
-
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
-    for base in range(0, len(units.values) - window + 1, _WINDOWS_AT_ONCE):
-        stretch = units.values[base : base + _WINDOWS_AT_ONCE + window - 1]
-        hashes = rolling_hashes(stretch, matcher.anchor) * np.uint64(GOLDEN_GAMMA)
-        # With the position in the low bits, the minimum names the leftmost of the least hashes.
-        bits = np.uint64(_POSITION_BITS)
-        least, width = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64), 1
-        while width < reach:
-            step = min(width, reach - width)
-            least, width = np.minimum(least[:-step], least[step:]), width + step
-        anchors = least.astype(np.uint16).astype(np.int32)
-        anchors[leaves_text[base : base + len(anchors)]] = -1
-        bounds = run_bounds(anchors)
-        real = anchors[bounds[:-1]] >= 0
-        starts = bounds[:-1][real]
-        found.append((base + starts, np.diff(bounds)[real], scramble(hashes[anchors[starts]])))
+    for base in _stretches(units, matcher):
+        segments = _segments_from(base, units, matcher)
+        if _is_monotonous(units, base):
+            models = _first_equals(units, *segments[:2], matcher)
+            is_needed = models == np.arange(len(models))
+            copies = np.flatnonzero(~is_needed)
+            is_needed[copies[np.unique(models[copies], return_index=True)[1]]] = True
+            segments = [column[is_needed] for column in segments]
+        found.append(segments)
     starts, windows, keys = map(np.concatenate, zip(*found))
     return starts, windows, keys
 
 
+def _stretches(units: Units, matcher: Matcher) -> range:
+    return range(0, len(units.values) - matcher.window + 1, _WINDOWS_AT_ONCE)
+
+
+def _segments_from(base: int, units: Units, matcher: Matcher) -> tuple[np.ndarray, ...]:
+    window, reach = matcher.window, matcher.window - matcher.anchor + 1
+    stretch = units.values[base : base + _WINDOWS_AT_ONCE + window - 1]
+    hashes = rolling_hashes(stretch, matcher.anchor) * np.uint64(GOLDEN_GAMMA)
+    # With the position in the low bits, the minimum names the leftmost of the least hashes.
+    bits = np.uint64(_POSITION_BITS)
+    least, width = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64), 1
+    while width < reach:
+        step = min(width, reach - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    anchors = least.astype(np.uint16).astype(np.int32)
+
+    first, last = np.searchsorted(units.bounds, [base + 1, base + len(stretch)])
+    text_ends = units.bounds[first:last] - base
+    crossing = np.minimum(np.diff(text_ends, prepend=0), window - 1)
+    leaving = ranges(text_ends - crossing, crossing)
+    anchors[leaving[leaving < len(anchors)]] = -1
+
+    bounds = run_bounds(anchors)
+    real = anchors[bounds[:-1]] >= 0
+    starts = bounds[:-1][real]
+    return base + starts, np.diff(bounds)[real], scramble(hashes[anchors[starts]])
+
+
+def _is_monotonous(units: Units, base: int) -> bool:
+    stretch = units.values[base : base + _WINDOWS_AT_ONCE]
+    return pa.compress(stretch.tobytes(), "lz4").size < _MONOTONOUS * stretch.nbytes
+
+
+def _first_equals(
+    units: Units, starts: np.ndarray, windows: np.ndarray, matcher: Matcher
+) -> np.ndarray:
+    """For each of some segments, the number of the first that is equal and in the same text."""
+    kind = number_texts(units.cut(starts, starts + windows + matcher.window - 1))
+    kind = np.searchsorted(units.bounds, starts, "right") * len(starts) + kind
+    _, firsts, own = np.unique(kind, return_index=True, return_inverse=True)
+    return firsts[own]
+
+
+def _with_copies(units: Units, spans: np.ndarray, matcher: Matcher) -> np.ndarray:
+    """A block's spans, and those of the segments that `_segments` has left out as copies."""
+    spans = spans[np.argsort(spans["start"])]
+    found, answered = [spans], spans["start"].astype(np.int64)
+    for base in filter(partial(_is_monotonous, units), _stretches(units, matcher)):
+        own = slice(*np.searchsorted(answered, [base, base + _WINDOWS_AT_ONCE]))
+        lengths = np.zeros(_WINDOWS_AT_ONCE, np.int64)
+        np.maximum.at(lengths, answered[own] - base, spans["length"][own])
+        starts, windows, _ = _segments_from(base, units, matcher)
+        models = starts[_first_equals(units, starts, windows, matcher)]
+        lengths = lengths[ranges(models - base, windows)]
+        starts = ranges(starts, windows)[lengths > 0]
+        ends = np.maximum.accumulate(starts + lengths[lengths > 0])
+        opens = np.ones(len(starts) + 1, bool)
+        opens[1:-1] = starts[1:] >= ends[:-1]
+        found.append(records_of(_SPAN, starts[opens[:-1]], ends[opens[1:]] - starts[opens[:-1]]))
+    return np.concatenate(found)
+
+
 def _anchors_to_count(matcher: Matcher, block: Block) -> np.ndarray:
     units = matcher.units_of(block.texts)
     starts, _, keys = _segments(units, matcher)
@@ -242,7 +298,7 @@ def _match(mail: Mail, matcher: Matcher) -> tuple[np.ndarray, np.ndarray]:
 
 def _cut_out(matcher: Matcher, block: Block, mail: Mail) -> pa.Table:
     units = matcher.units_of(block.texts)
-    spans = mail.records
+    spans = _with_copies(units, mail.records, matcher)
     starts = np.sort(spans["start"]).astype(np.int64)
     ends = np.sort(spans["start"].astype(np.int64) + spans["length"])
     text = np.searchsorted(units.bounds, starts, "right") - 1

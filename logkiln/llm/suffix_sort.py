@@ -23,7 +23,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     and the `kept` bytes, which may be cut inside a character. Bytes are compared exactly.
 
     A null text is empty. Rows with the same id take nothing from each other, and a null id comes
-    after all others. Columns other than `doc_id` and `text` are ignored.
+    after all others. Columns other than `doc_id` and `text` are ignored, and an empty table gives
+    no rows. A task holds one block of documents, so its memory grows with the longest text.
     """
     matcher = Matcher(
         window=min_bytes,

@@ -68,6 +68,24 @@ def test_tables_without_text_give_a_row_for_each_row(spark, remove):
     assert remove(documents(spark, [(1, None)])).select("n_removed", "spans").first() == (0, [])
 
 
+def test_monotonous_texts_lose_exactly_what_brute_force_finds(spark, routing):
+    verse = prose(7, 45) + " "
+    texts = [verse[30:130], "=" * 60, verse * 900, "=" * 70_000 + "end", "-" * 70_000, "-" * 50]
+    rows = list(enumerate([*texts, "a b " * 20_000 + "c", verse[20:120] * 2]))
+    found = sorted(remove_repeated_bytes(documents(spark, rows)).collect())
+    expected = brute_force.without_earlier_bytes(rows, 50)
+    assert [(bytes(row.kept), len(row.spans)) for row in found] == expected
+    found = sorted(remove_repeated_words(documents(spark, rows)).collect())
+    expected = brute_force.without_repeated_words([text for _, text in rows], 35)
+    assert [row.kept_text for row in found] == expected
+
+
+def test_a_long_run_of_one_byte_has_few_segments():
+    run = np.zeros(2_000_000, np.uint8)
+    units, matcher = passages.Units(run, np.array([0, len(run)]), run), (50, 20, True, None, None)
+    assert len(passages._segments(units, passages.Matcher(*matcher))[0]) < 200
+
+
 def test_a_repeat_across_two_factors_is_found():
     texts = pa.array(["a b c d e f g", "a b c d x", "y c d e f z"])
     assert repeated_windows(texts, 4).tolist() == [1, 0, 1, 0, 1, 0, 0, 1, 0]
