@@ -92,15 +92,59 @@ BASE_DETECTORS = (
     ),
 )
 
-# But for the IBAN, whose checksum is strong, these count only with a supporting word nearby.
+# The length of an IBAN, and the countries that use it. The length tells where a spaced one ends.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+_IBAN_FORMS = (
+    *(
+        f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_LENGTHS.items()
+    ),
+    "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+)
+
+# Those with a score below the default count only with a supporting word nearby.
 EXTRA_DETECTORS = (
     Detector(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        rf"(?=[A-Z]{{2}}[0-9])\b(?:{'|'.join(_IBAN_FORMS)})\b",
         _mod_97,
         0.8,
         ("account", "bank", "iban"),
     ),
+    # Sixteen digits that more follow, such as an expiry date, and that so fail as a whole.
+    Detector(
+        "card_number",
+        r"[0-9](?<![0-9]{2})[0-9]{3}(?:[ -]?[0-9]{4}){3}(?=[ -][0-9])",
+        _luhn(16, 16),
+        0.6,
+        ("card", "mastercard", "visa"),
+    ),
+    Detector(
+        "secret",
+        r"""(?i)[:=](?<=(?:key|passwd|password|secret|token)["']? ?.) ?["']?[\w+/=~-]{12,}+["']?""",
+        lambda match: match.rlike("[0-9]") & match.rlike("[A-Za-z]"),
+        0.8,
+        ("access", "api", "auth"),
+        trigger="[:=]",
+    ),
     Detector("short_card", r"[0-9](?:[ -]?[0-9])++", _luhn(13, 15), 0.3, ("amex", "card", "visa")),
     Detector(
         "ssn",
@@ -129,7 +173,8 @@ def find_personal_data(
     Positions count code points from 0, and the end is excluded. Spans are ordered by detector and
     then by start; those of different kinds may overlap. A match that fails its validator is not
     tried again in a shorter form. A null or empty text has no spans. Every row is searched by
-    itself, and a column that is already called `spans` is replaced.
+    itself, and a column that is already called `spans` is replaced. An empty table gives an empty
+    result. A task needs a few times the size of its longest text.
     """
     return docs.withColumn("spans", _all_spans(F.col("text"), detectors, min_score))
 

@@ -1,4 +1,4 @@
-"""All addresses and numbers here are made up for the test."""
+"""All addresses, numbers and secrets here are made up for the test."""
 
 import random
 
@@ -62,6 +62,11 @@ def test_masking_replaces_findings_and_nothing_else(spark):
         "nothing 123 here": "nothing 123 here",
         "ann@192.0.2.1 🙂 192.0.2.7": "[EMAIL] 🙂 [IP]",
         "é🙂 ann@mail.example, " * 300 + "end": "é🙂 [EMAIL], " * 300 + "end",
+        "IBAN ES91 2100 0418 4502 0005 1332 BIC ABCD": "IBAN [IBAN] BIC ABCD",
+        "BE68 5390 0754 7034 EUR 10": "[IBAN] EUR 10",
+        "4111 1111 1111 1111 12/27": "[CARD_NUMBER] 12/27",
+        'TOKEN = "0123456789abcdef0123" next': "TOKEN [SECRET] next",
+        "the key: straightforwardness": "the key: straightforwardness",
         "x" * 1015 + " 192.0.2.7": "x" * 1015 + " [IP]",
     }
     masked = mask_personal_data(documents(spark, list(enumerate(cases)), "spans"))
