@@ -11,7 +11,6 @@ nearly every n-gram, and one quoted sentence would weigh as much as all the rest
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +20,9 @@ from pyspark.sql import functions as F
 
 from logkiln.llm.arrays import GOLDEN_GAMMA, expand, offsets_of
 from logkiln.llm.frames import add_measures, store_step, text_slices
-from logkiln.operators.skew import first_per_key
+from logkiln.operators.skew import first_per_key, lookup
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
 
 _LONGEST_NGRAM = 3
 _FEATURE_BITS = 13
@@ -49,7 +47,8 @@ def train_language_model(
     """Learn from the `text` and `lang` of about `docs_per_language` rows of each language at most.
 
     The sample is drawn by a hash of the text, and its texts are used whole. Repeated rows count
-    once. Rows with a null `lang`, or with no letter, teach nothing.
+    once. Rows with a null `lang`, or with no letter, teach nothing, and neither does an empty
+    table. There may be any number of languages; each gets at least one of the `landmarks`.
     """
     rows = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
@@ -100,7 +99,8 @@ def identify_language(
 
     A null text, one with no letter, or any text under a model that learned nothing, is `und` with
     a score of 0. Of tied languages the first in the alphabet wins. The columns in `keep`, or all,
-    are passed on unless they have an added name.
+    are passed on unless they have an added name. An empty table gives an empty result. A task
+    needs about ten times the size of its longest text.
     """
     names = np.array([*model.languages, UNDETERMINED], object)
 
@@ -125,14 +125,10 @@ def identify_language(
 
 def _sample(rows: DataFrame, docs_per_language: int) -> DataFrame:
     """Each language's distinct texts whose draw is low enough. Only these are shuffled."""
-    counts = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"cannot learn more than {MAX_LANGUAGES} languages")
-    if not counts:
-        return rows
-    shares = ((lang, docs_per_language / max(count, 1)) for lang, count in counts)
-    share = F.create_map(*map(F.lit, chain.from_iterable(shares)))[F.col("lang")]
-    return rows.where(F.pmod("draw", F.lit(2**40)) / 2**40 < share).distinct()
+    share = docs_per_language / F.greatest(F.approx_count_distinct("draw"), F.lit(1))
+    shared = lookup(rows, rows.groupBy("lang").agg(share.alias("share")), ["lang"], "inner")
+    drawn = shared.where(F.pmod("draw", F.lit(2**40)) / 2**40 < F.col("share"))
+    return drawn.drop("share").distinct()
 
 
 def _pieces(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:

@@ -1,6 +1,10 @@
 import random
 
-from logkiln.llm.language import identify_language, train_language_model
+import numpy as np
+import pyarrow as pa
+
+from logkiln.llm import language
+from logkiln.llm.language import LanguageModel, identify_language, train_language_model
 from tests.llm.builders import documents
 
 # Made-up languages. The first two have the same letters, in different orders.
@@ -34,3 +38,31 @@ def test_a_model_that_learned_nothing_determines_nothing(spark):
     model = train_language_model(spark.createDataFrame([], LABELLED))
     predicted = identify_language(documents(spark, [(None, "a"), (None, "a")]), model, keep=[])
     assert [tuple(row) for row in predicted.collect()] == [("und", 0.0)] * 2
+
+
+def test_with_every_text_a_landmark_the_scores_are_those_of_plain_kernel_ridge(spark):
+    def features(texts: list[str]) -> np.ndarray:
+        pieces = language._pieces(pa.array(texts))
+        return np.concatenate([presence * scale for _, _, presence, scale in pieces]).astype(float)
+
+    training = [(sentence(lang, n, 200)[:400], lang) for lang in SYLLABLES for n in range(12)]
+    unseen = [sentence(lang, -1, 8) for lang in SYLLABLES]
+    model = train_language_model(spark.createDataFrame(training, LABELLED), ridge=0.1)
+    predicted = identify_language(documents(spark, list(enumerate(unseen))), model).collect()
+
+    known, targets = features([text for text, _ in training]), np.repeat(np.eye(3), 12, axis=0)
+    coefficients = np.linalg.solve(known @ known.T + 0.1 * np.eye(len(known)), targets)
+    scores = features(unseen) @ known.T @ coefficients
+    assert np.allclose([row.score for row in sorted(predicted)], scores.max(axis=1), atol=0.001)
+
+
+def test_any_number_of_languages_can_be_learned(spark):
+    training = [("".join(chr(0x4E00 + 4 * n + k) for k in range(4)), f"l{n}") for n in range(600)]
+    labelled = spark.createDataFrame(training, LABELLED)
+    predicted = identify_language(labelled, train_language_model(labelled))
+    assert predicted.where("lang = lang_pred").count() == 600
+
+
+def test_the_first_of_tied_languages_wins(spark):
+    model = LanguageModel(["aa", "bb"], np.ones((2**language._FEATURE_BITS, 2), np.float32))
+    assert identify_language(documents(spark, [(1, "word")]), model).first().lang_pred == "aa"
