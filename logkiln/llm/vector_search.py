@@ -33,8 +33,8 @@ PIVOT_COMPONENTS = 2**21
 TILE_COMPONENTS = 2**22
 
 _ROWS_PER_STEP = 1024
-_LARGEST_SQUARE = 2.0**62
-_NO_SCORE = -(2**63) + 1
+_LARGEST = 2**63 - 1
+_NO_SCORE = -_LARGEST
 _MATCH = "query_id long, wording long, vec_id long, score long"
 _PLACED = "id long, vector binary, cell int, offset double"
 
@@ -54,11 +54,11 @@ class _Space:
 
 
 def quantize(vector: Column | str, scale: int) -> Column:
-    """Each component times `scale`, rounded down. One that is not finite or too large is null."""
+    """Each component times `scale`, rounded down. One that fits no 64-bit integer is null."""
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < _LARGEST_SQUARE, F.floor(scaled))
+        return F.when(F.abs(scaled) < float(_LARGEST), F.floor(scaled))
 
     return F.transform(vector, whole)
 
@@ -71,8 +71,8 @@ def nearest_by_inner_product(
     Both tables have a `vec_id` and a `vector` of integers; see `quantize`. Other columns are
     ignored. With `skip_own`, a query never finds a row with its own id. Of equal scores the lesser
     id ranks first. Short and empty vectors are filled up with zeros. A row takes no part if its id,
-    its vector or a component is null, or if its squared length reaches 2^62, beyond which scores
-    could overflow. Repeated queries count once, and each of some repeated vectors takes a rank.
+    its vector or a component is null. A product beyond 64 bits counts as the most extreme score.
+    Repeated queries count once, and each of some repeated vectors takes a rank.
     If either table is empty, so is the result. A task holds one tile, of some tens of megabytes.
     """
     spark = vectors.sparkSession
@@ -119,7 +119,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
     # Behind a generator, the filter cannot be pushed into another evaluation of the vector.
     typed = typed.withColumn("vector", F.explode(F.array("vector")))
-    return typed.where(F.col("id").isNotNull() & (_square() < _LARGEST_SQUARE))
+    return typed.where(F.col("id").isNotNull() & F.forall("vector", F.isnotnull))
 
 
 def _extent(rows: DataFrame) -> Row:
@@ -131,13 +131,14 @@ def _extent(rows: DataFrame) -> Row:
 
 
 def _choose_space(vectors: DataFrame, asked: Row, stored: Row) -> _Space:
-    """The pivots are the vectors whose ids have the least hashes, a sample that reruns repeat."""
+    """The pivots are the origin and a sample of the vectors that reruns repeat."""
     width, sphere = max(asked.width, stored.width, 1), Sphere(max(stored.length, 1.0))
-    kind = np.min_scalar_type(-math.ceil(max(asked.length, stored.length)) - 1)
+    kind = np.min_scalar_type(-min(math.ceil(max(asked.length, stored.length)), _LARGEST) - 1)
     count = min(math.isqrt(stored.rows), MAX_PIVOTS, PIVOT_COMPONENTS // width + 1)
-    drawn = vectors.orderBy(F.xxhash64("id")).limit(count).toArrow()
-    pivots = np.unique(_as_matrix(drawn["vector"].combine_chunks(), width), axis=0)
-    return _Space(width, kind, sphere, sphere.lift(pivots))
+    draw = F.pmod(F.xxhash64("id"), F.lit(stored.rows))
+    drawn = vectors.where(draw < 2 * count).orderBy(draw, "id").limit(count).toArrow()
+    matrix = np.pad(_as_matrix(drawn["vector"].combine_chunks(), width), ((1, 0), (0, 0)))
+    return _Space(width, kind, sphere, sphere.lift(np.unique(matrix, axis=0)))
 
 
 def _as_matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -263,9 +264,14 @@ def _index_steps(count: int) -> Iterator[np.ndarray]:
 
 
 def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Doubles are faster, and exact for vectors whose lengths fit 16 bits."""
-    kind = np.float64 if vectors.itemsize <= 2 else np.int64
-    return (queries.astype(kind) @ vectors.astype(kind).T).astype(np.int64)
+    """Exact products, in the fastest type that is sure to hold every partial sum."""
+    sides = queries.astype(np.float64), vectors.astype(np.float64)
+    bound = math.prod(np.linalg.norm(side, axis=1).max() for side in sides)
+    if bound < 2**52:
+        return (sides[0] @ sides[1].T).astype(np.int64)
+    kind = np.int64 if bound < 2**62 else object
+    products = queries.astype(kind) @ vectors.astype(kind).T
+    return products.clip(_NO_SCORE + 1, _LARGEST).astype(np.int64)
 
 
 def _merge_best(

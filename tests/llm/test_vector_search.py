@@ -55,11 +55,17 @@ def test_clustered_vectors_go_only_to_the_groups_near_them(spark, monkeypatch):
 
 def test_odd_rows_have_a_defined_result(spark):
     usable = [(1, [1, 2]), (2, []), (3, [5]), (4, [-1] * 20_000), (5, [2, 2]), (5, [2, 2])]
-    unusable = [(6, None), (7, [1, None]), (None, [9, 9]), (8, [2**31, 0])]
+    unusable = [(6, None), (7, [1, None]), (None, [9, 9])]
     rows = usable + unusable
     assert nearest(spark, rows, rows, 9) == brute_force.greatest_products(usable[:-1], usable, 9)
 
 
+def test_huge_components_are_exact_until_their_product_overflows(spark):
+    vectors = [(1, [2**61 + 1, -(2**61)]), (2, [2**62, 2**62]), (3, [1, 1])]
+    found = nearest(spark, [(0, [3, 3])], vectors)
+    assert found == [(0, 1, 2, 2**63 - 1), (0, 2, 3, 6), (0, 3, 1, 3)]
+
+
 def test_a_query_may_find_its_own_id(spark):
     rows = [(1, [3, 4])]
     assert nearest(spark, rows, rows) == []
