@@ -54,7 +54,8 @@ def find_benchmark_items(
     is a single shingle.
 
     Null and empty texts match nothing on either side. Every row is searched by itself, so a
-    repeated document or item gives repeated matches, and a null id stays null.
+    repeated document or item gives repeated matches, and a null id stays null. If either table is
+    empty, nothing is found. A task holds one shard of the items and the shingles of one text.
     """
     items = items.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     shards = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / SHARD_BYTES)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logkiln.llm.frames import store_step
 from logkiln.llm.words import WORD_PATTERN
-from logkiln.operators.skew import lookup, running
+from logkiln.operators.skew import lookup, running, spare_name
 from logkiln.storage.scratch import Stored
 
 _DRAW_BITS = 60
@@ -40,7 +40,8 @@ def mix_sources(
 
     A null source is a source of its own, and a null text has size 0. Rows with the same `doc_id`,
     or with none and the same text, draw alike and count as one document. Columns that have the
-    added names are replaced.
+    added names are replaced. An empty table gives an empty mix. Texts are only counted and passed
+    on, so a task needs little more than the words of its longest one.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     identity = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
@@ -55,10 +56,12 @@ def mix_sources(
     thresholds = _thresholds(sized, targets.select("source", rest).where(F.col("missing") > 0))
     plan = lookup(targets.select("source", "source_size", "target", copies), thresholds, ["source"])
 
+    threshold = spare_name("_threshold", docs)
+    plan = plan.withColumnRenamed("_threshold", threshold)
     planned = lookup(docs.drop(*plan.columns[1:]), plan, ["source"], "inner")
-    once_more = (draw < F.coalesce("_threshold", F.lit(0))).cast("long")
+    once_more = (draw < F.coalesce(threshold, F.lit(0))).cast("long")
     taken = planned.withColumns({"size": size, "copies": F.col("copies") + once_more})
-    return taken.drop("_threshold")
+    return taken.drop(threshold)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     Shingles are runs of words, with A-Z in lower case, and are compared by 64-bit hashes. A text
     with fewer words than a shingle is one shingle. A null or blank text has none and no links.
     Rows with the same id are always in one group. A row with a null id has no links and a null
-    group. Columns other than `doc_id` and `text` are ignored.
+    group. Columns other than `doc_id` and `text` are ignored, and an empty table gives no rows.
+    A task holds one block of documents or one tile, so its memory grows with the longest text.
     """
     profiled = Blocks(docs).with_counts(
         lambda block: np.concatenate(_shingle_sets(block, similarity)),

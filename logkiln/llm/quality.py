@@ -60,7 +60,8 @@ def judge_quality(
     - `base_failed`, `rejected_by` (the first broken rule, or null) and `kept`.
 
     Every row is judged by itself, repeated rows too. A null or empty text has no words and is
-    rejected. N-grams are compared by 64-bit hashes.
+    rejected. N-grams are compared by 64-bit hashes. An empty table gives an empty result, and a
+    task's memory grows with its longest text.
     """
     lengths = sorted(rules.max_ngram_shares)
     measured = add_measures(

@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from logkiln.llm import queries
+from logkiln.storage import scratch
 from tests.llm import brute_force
 from tests.llm.builders import ODD_DOCS, edited, prose
 
@@ -87,7 +88,7 @@ def write_corpus(spark, folder, rows) -> str:
     return str(folder)
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
+def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
     rows = [
         *ODD_DOCS,
         (1, prose(1, 100)),
@@ -97,9 +98,13 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         (4, f"{prose(4, 50)} made.up@mail.example"),
         (5, "again and " * 50),
         (None, prose(6, 30)),
+        (7, prose(7, 80_000, vocabulary=10**6)),
     ]
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path / "shared"))
     mixed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows)).collect()
+    assert [folder.name[:4] for folder in (tmp_path / "shared").iterdir()] == ["mix-"]
     firsts = {row.doc_id: row.text for row in mixed if row.copy == 1}
+    assert firsts.pop(7) == rows[-1][1]
     assert firsts == {1: prose(1, 100), 4: f"{prose(4, 50)} [EMAIL]", None: prose(6, 30)}
     assert len({(row.doc_id, row.copy) for row in mixed}) == len(mixed) > len(firsts)
     assert all(row.n_chars == len(row.text) for row in mixed)

@@ -1,8 +1,9 @@
 from collections import Counter
 from fractions import Fraction
-from itertools import cycle
+from itertools import accumulate, cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from logkiln.llm.mixing import mix_sources, repeat_copies, share_out
 from logkiln.llm.queries import standard_mix
@@ -91,3 +92,17 @@ def test_many_sources_are_mixed_without_a_broadcast(spark, shuffled_lookups):
 
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert standard_mix(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_the_documents_taken_are_those_that_sorting_and_summing_takes(spark):
+    rows = [*ROWS[:6000], (9000, "w " * 300_000, "hot", "other")]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumn("_threshold", F.lit("other"))
+    mixed = mix_sources(docs, {"hot": 30, "Zed": 1, None: 1}, share=0.5)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id"), 1)
+    ordered = mixed.orderBy(draw).drop("text").collect()
+    for source in ("hot", "Zed", None):
+        own = [row for row in ordered if row.source == source]
+        sums = list(accumulate((row.size for row in own), initial=0))
+        taken = min(range(len(sums)), key=lambda count: (abs(sums[count] - own[0].target), -count))
+        assert [row.copies for row in own] == [1] * taken + [0] * (len(own) - taken)
+    assert {row["_threshold"] for row in ordered} == {"other"}
