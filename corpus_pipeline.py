@@ -1,6 +1,8 @@
 """From raw documents to a training mix: filter, de-duplicate, decontaminate, mask and mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus folder.
+Every stage drops columns other than `DOCUMENT_COLUMNS`, takes texts of any length whole, and gives
+an empty table for an empty one. Repeated rows stay until the second stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from logkiln.llm.near_duplicates import drop_near_duplicates
 from logkiln.llm.personal_data import mask_personal_data
 from logkiln.llm.quality import judge_quality
 from logkiln.llm.queries import read_corpus_table, standard_mix
+from logkiln.storage.scratch import clearing_scratch
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -34,7 +37,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with labels in place of personal data and `n_chars` counted anew."""
+    """All documents, with labels for personal data and `n_chars` counted anew. Nulls stay null."""
     masked = mask_personal_data(docs.select(*DOCUMENT_COLUMNS))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -55,8 +58,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result goes to the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store_step(stage(spark, docs, sf_dir), name).rows
-    return docs
+    """Apply all stages to the folder's documents. Only the result stays in the shared folder."""
+    return _result_of(len(STAGES), spark, sf_dir)
+
+
+def _result_of(stages: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents after some stages. A stage's input is cleared once its output is stored."""
+    if not stages:
+        return read_corpus_table(spark, sf_dir, "documents")
+    name, stage = STAGES[stages - 1]
+    with clearing_scratch() as spare:
+        docs = _result_of(stages - 1, spark, sf_dir)
+        return spare(store_step(stage(spark, docs, sf_dir), name)).rows
