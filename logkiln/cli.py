@@ -79,6 +79,7 @@ _OPTIONS = {
     "checkpoint": {"help": "the folder in which the stream records its progress"},
     "interval": {"help": "keep running and look for files this often, such as '1 minute'"},
     "ride-out-outages": {"action": "store_true", "help": "go on while a store does not answer"},
+    "give-up": {"action": "store_true", "help": "stop trying the files that an outage put off"},
     "wait-seconds": {"type": float, "default": WAIT_SECONDS, "help": "how long to await samples"},
     "request-ids": {"nargs": "+", "help": "the requests to find"},
     "service": {"help": "the service to find"},
@@ -241,6 +242,8 @@ def _tidy_ledger(spark: SparkSession, args: Args) -> None:
     admission.expire_ledger(ledger, args.now)
     if args.run_starts:
         admission.release_refused(ledger, spark.read.parquet(args.run_starts))
+    if args.give_up:
+        ingest.give_up_waiting(ledger)
 
 
 def _list_retries(spark: SparkSession, args: Args) -> DataFrame:
@@ -381,7 +384,7 @@ _COMMANDS = {
     ),
     "backfill": (_backfill, "input-path output-prefix mode", "table as-of mirror-root"),
     "repair": (_repair, "output-prefix", "run-id table as-of"),
-    "tidy-ledger": (_tidy_ledger, "ledger", "run-starts as-of"),
+    "tidy-ledger": (_tidy_ledger, "ledger", "run-starts as-of give-up"),
     "list-retries": (_list_retries, "ledger run-starts job-events target", "as-of"),
     "refresh-catalog": (_refresh_catalog, "table output-prefix", ""),
     "report": (_report, "table start end", "output-prefix"),

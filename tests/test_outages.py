@@ -92,6 +92,15 @@ def test_a_stream_stops_at_an_outage_or_rides_it_out(spark, tmp_path, mounts, pa
     assert loaded_names(spark, paths.table) == [".c.json", "a.json"]
 
 
+def test_a_store_that_is_gone_for_good_can_be_given_up(spark, tmp_path, mounts, paths):
+    ledger = open_ledger(spark, str(tmp_path / "ledger"))
+    mounts.link("down", None)
+    with pytest.raises(StoreUnreachable):
+        ingest.ingest_announced(frame(spark, "notifications", NOTICES[1:]), ledger, paths, NOW)
+    ingest.give_up_waiting(ledger)
+    assert ingest.ingest_announced(frame(spark, "notifications", []), ledger, paths, NOW).isEmpty()
+
+
 def test_landed_files_are_streamed_from_a_mounted_store(spark, mounts, paths, progress):
     arguments = (spark, f"{mounts.root}/up/raw", paths.output_prefix)
     query = stream_ingest(*arguments, progress, paths.table)
