@@ -78,3 +78,21 @@ def as_texts(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def number_texts(texts: pa.Array) -> np.ndarray:
     """A number for each text, the same exactly for equal texts, in order of first appearance."""
     return texts.dictionary_encode().indices.to_numpy()
+
+
+class HashLookup:
+    """Finds evenly spread 64-bit hashes among known ones. A bit filter spares most searches."""
+
+    def __init__(self, known: np.ndarray) -> None:
+        self._order = np.argsort(known, kind="stable")
+        self._sorted = known[self._order]
+        self._shift = np.uint64(60 - len(known).bit_length())
+        self._filter = np.zeros(2 ** (64 - int(self._shift)), bool)
+        self._filter[known >> self._shift] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every two equal hashes, the place among the given and that among the known ones."""
+        at = np.flatnonzero(self._filter[hashes >> self._shift])
+        first = np.searchsorted(self._sorted, hashes[at])
+        hit, place = expand(np.searchsorted(self._sorted, hashes[at], "right") - first)
+        return at[hit], self._order[first[hit] + place]

@@ -1,47 +1,23 @@
 """Finding benchmark items in documents by the SimHash of item-sized windows.
 
-Fingerprints follow Charikar, "Similarity estimation techniques from rounding algorithms" (2002),
-and their index Norouzi, Punjani and Fleet, "Fast search in Hamming space with multi-index
-hashing" (2012). The benchmark goes to the documents, which are never shuffled.
+A benchmark that is measured to be small goes to the documents, which are then scanned once and
+never shuffled. A larger one stays distributed; see `search_in_tiles`. Both give the same matches.
 """
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logkiln.llm.arrays import expand, offsets_of, ranges, rolling_hashes, run_bounds, scramble
 from logkiln.llm.frames import add_measures, store_step
-from logkiln.llm.words import WITHOUT_PUNCTUATION, split_words
+from logkiln.llm.item_index import MATCHES, ItemIndex, Matching
+from logkiln.llm.item_routing import search_in_tiles
 from logkiln.operators.skew import lookup
+from logkiln.storage.scratch import clearing_scratch
 
-# A benchmark is measured and cut into shards of about this much text. Each takes one scan.
+# About the most text of a benchmark that one task indexes.
 SHARD_BYTES = 8 * 1024 * 1024
 
-_WINDOWS_AT_ONCE = 512
-_BITS_SET = np.array([value.bit_count() for value in range(256)], np.uint8)
-_MATCH = pa.struct([("item_id", pa.int64()), ("similarity", pa.float64())])
-
-
-@dataclass(frozen=True)
-class Matching:
-    """When a window counts as a copy of an item.
-
-    At a similarity of 0.75, fingerprints differ in 11 of their 64 bits on average, and in more
-    than 23 about once in ten thousand times. A verbatim copy differs in none.
-    """
-
-    shingle_words: int = 5
-    min_similarity: float = 0.75
-    radius: int = 23
-
 
 def find_benchmark_items(
     docs: DataFrame, items: DataFrame, matching: Matching = Matching()
@@ -49,24 +25,27 @@ def find_benchmark_items(
     """The `doc_id`, `item_id` and best `similarity` of each item that a document contains.
 
     Words are compared in lower case and without ASCII punctuation. A window has as many words as
-    the item, or is the whole of a shorter document. Similarity is the weighted Jaccard similarity
-    of their shingles, each weighing as often as it occurs. An item with fewer words than a shingle
-    is a single shingle.
+    the item, or is the whole of a shorter document. Similarity is a weighted Jaccard similarity of
+    their shingles: a shared shingle weighs the words that no earlier one holds, on the side where
+    that sums to less. A changed word thus costs one word, and not every shingle around it. An item
+    with fewer words than a shingle is a single shingle.
 
     Null and empty texts match nothing on either side. Every row is searched by itself, so a
     repeated document or item gives repeated matches, and a null id stays null. If either table is
-    empty, nothing is found. A task holds one shard of the items and the shingles of one text.
+    empty, nothing is found. A task holds one shard of the items, and its memory grows with the
+    longest text.
     """
-    items = items.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    text = F.make_valid_utf8("text").alias("text")
+    docs = docs.select(F.col("doc_id").cast("long"), text)
+    items = items.select(F.col("item_id").cast("long"), text).where(F.length("text") > 0)
     shards = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / SHARD_BYTES)
-    found = []
-    for shard in range(shards):
-        in_shard = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        index = _Benchmark(in_shard.where(F.length("text") > 0).toArrow(), matching)
-        added = pa.schema([("matches", pa.list_(_MATCH))])
-        searched = add_measures(docs, F.make_valid_utf8("text"), index.search, added, ["doc_id"])
-        found.append(store_step(searched.select("doc_id", F.inline("matches")), "matches").rows)
-    return reduce(DataFrame.unionByName, found)
+    with clearing_scratch() as spare:
+        if shards == 1:
+            index = ItemIndex(items.toArrow(), matching)
+            searched = add_measures(docs, F.col("text"), index.search, MATCHES, ["doc_id"])
+        else:
+            searched = search_in_tiles(docs, items, shards, matching)
+        return spare(store_step(searched.select("doc_id", F.inline("matches")), "matches")).rows
 
 
 def flag_contaminated(
@@ -97,138 +76,3 @@ def drop_contaminated(
     """The rows, with all their columns, that `flag_contaminated` would not flag."""
     found = find_benchmark_items(docs, items, matching).select("doc_id").distinct()
     return lookup(docs, found, ["doc_id"], "left_anti")
-
-
-def simhashes(shingles: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """The fingerprint, as eight bytes, of the `length` shingles from each of the sorted starts."""
-    fresh = np.maximum(starts, np.concatenate([[0], starts + length])[:-1])
-    needed = ranges(fresh, starts + length - fresh)
-    bits = np.unpackbits(scramble(shingles[needed]).view(np.uint8).reshape(-1, 8), axis=1)
-    votes = np.zeros((len(needed) + 1, 64), np.int32)
-    np.cumsum(bits, axis=0, out=votes[1:])
-    first = np.searchsorted(needed, starts)
-    return np.packbits(2 * (votes[first + length] - votes[first]) > length, axis=1)
-
-
-class HammingIndex:
-    """Finds all fingerprints within `radius` bits of a given one.
-
-    Of eight blocks, at least one differs in no more than an eighth of the radius. So it is enough
-    to look up each block of the query with that many bits flipped.
-    """
-
-    def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self._fingerprints, self._radius = fingerprints, radius
-        self._flips = np.flatnonzero(_BITS_SET <= radius // 8)
-        slots = (fingerprints + 256 * np.arange(8)).ravel()
-        self._entries = np.argsort(slots, kind="stable") // 8
-        self._offsets = offsets_of(np.bincount(slots, minlength=8 * 256))
-
-    def near(self, queries: np.ndarray) -> list[tuple[int, int]]:
-        """The numbers of each query and entry that are within the radius, nearest first."""
-        slots = ((queries + 256 * np.arange(8))[:, :, None] ^ self._flips).ravel()
-        probe, place = expand(self._offsets[slots + 1] - self._offsets[slots])
-        seen = np.zeros((len(queries), len(self._fingerprints)), bool)
-        entries = self._entries[self._offsets[slots[probe]] + place]
-        seen[probe // (8 * len(self._flips)), entries] = True
-        query, entry = np.nonzero(seen)
-        distance = _BITS_SET[queries[query] ^ self._fingerprints[entry]].sum(axis=1)
-        order = np.argsort(distance, kind="stable")[: np.count_nonzero(distance <= self._radius)]
-        return list(zip(query[order].tolist(), entry[order].tolist()))
-
-
-class _ItemsOfOneSize:
-    """Items with the same number of words, which are therefore matched by the same windows."""
-
-    def __init__(self, ids: Sequence[int | None], shingles: np.ndarray, matching: Matching) -> None:
-        self.shingles, self._ids, self._matching = shingles, ids, matching
-        self._length = shingles.shape[1]
-        starts = self._length * np.arange(len(ids))
-        self._index = HammingIndex(
-            simhashes(shingles.ravel(), starts, self._length), matching.radius
-        )
-        self.least_shared = max(1, math.floor(matching.min_similarity * self._length))
-
-    def matches(self, shingles: np.ndarray, known: np.ndarray) -> list[dict]:
-        """The items in one text, given the places at which it has a shingle of any of them."""
-        length = min(self._length, len(shingles))
-        known_before = offsets_of(np.bincount(known, minlength=len(shingles)))
-        starts = np.flatnonzero(known_before[length:] - known_before[:-length] >= self.least_shared)
-        best: dict[int, float] = defaultdict(float)
-        for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-            batch = starts[first : first + _WINDOWS_AT_ONCE]
-            for window, item in self._index.near(simhashes(shingles, batch, length)):
-                if best[item] < 1:
-                    found = Counter(shingles[batch[window] : batch[window] + length].tolist())
-                    shared = (found & Counter(self.shingles[item].tolist())).total()
-                    best[item] = max(best[item], shared / (length + self._length - shared))
-        return [
-            {"item_id": self._ids[item], "similarity": similarity}
-            for item, similarity in sorted(best.items())
-            if similarity >= self._matching.min_similarity
-        ]
-
-
-class _Benchmark:
-    """A shard of the benchmark, indexed by the size of its items.
-
-    A window is fingerprinted only if enough of its shingles occur in items of its size. Any other
-    window would fail verification, so no match is lost.
-    """
-
-    def __init__(self, items: pa.Table, matching: Matching) -> None:
-        hashes, bounds = _word_hashes(items["text"].combine_chunks())
-        ids, sizes = np.array(items["item_id"].to_pylist(), object), np.diff(bounds)
-        by_width = defaultdict(list)
-        for size in sorted(set(sizes.tolist()) - {0}):
-            width, members = min(size, matching.shingle_words), np.flatnonzero(sizes == size)
-            shingles = [rolling_hashes(hashes[at : at + size], width) for at in bounds[members]]
-            by_width[width].append(_ItemsOfOneSize(ids[members], np.stack(shingles), matching))
-        self._tables = {width: _ShingleTable(groups) for width, groups in by_width.items()}
-
-    def search(self, texts: pa.Array) -> dict[str, list]:
-        hashes, bounds = _word_hashes(texts)
-        matches: list[list[dict]] = [[] for _ in range(len(texts))]
-        for width, table in self._tables.items():
-            shingles = rolling_hashes(hashes, width)
-            for text, items, known in table.promising(shingles, bounds, width):
-                own = shingles[bounds[text] : bounds[text + 1] - width + 1]
-                matches[text] += items.matches(own, known)
-        return {"matches": matches}
-
-
-class _ShingleTable:
-    """Which sizes of item have a given shingle. A bit filter spares most look-ups."""
-
-    def __init__(self, groups: Sequence[_ItemsOfOneSize]) -> None:
-        distinct = [np.unique(items.shingles) for items in groups]
-        shingles = np.concatenate(distinct)
-        order = np.argsort(shingles)
-        self._groups, self._shingles = groups, shingles[order]
-        self._group_of = expand(np.array([len(each) for each in distinct]))[0][order]
-        self._shift = np.uint64(60 - len(shingles).bit_length())
-        self._filter = np.zeros(2 ** (64 - int(self._shift)), bool)
-        self._filter[shingles >> self._shift] = True
-
-    def promising(
-        self, shingles: np.ndarray, bounds: np.ndarray, width: int
-    ) -> Iterator[tuple[int, _ItemsOfOneSize, np.ndarray]]:
-        """Each text and size of item that share enough shingles, with their places in the text."""
-        at = np.flatnonzero(self._filter[shingles >> self._shift])
-        first = np.searchsorted(self._shingles, shingles[at])
-        hit, place = expand(np.searchsorted(self._shingles, shingles[at], "right") - first)
-        at, group = at[hit], self._group_of[first[hit] + place]
-        text = np.searchsorted(bounds, at, "right") - 1
-        inside = at + width <= bounds[text + 1]
-        pairs, at = (text * len(self._groups) + group)[inside], (at - bounds[text])[inside]
-        order = np.argsort(pairs, kind="stable")
-        runs = run_bounds(pairs[order]).tolist()
-        for start, end in zip(runs, runs[1:]):
-            text, group = divmod(int(pairs[order[start]]), len(self._groups))
-            if end - start >= self._groups[group].least_shared:
-                yield text, self._groups[group], at[order[start:end]]
-
-
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(pc.utf8_lower(texts), WITHOUT_PUNCTUATION)
-    return words.hashes(), words.bounds

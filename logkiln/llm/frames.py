@@ -59,7 +59,7 @@ def add_measures(
     return source.toDF(*(f"c{n}" for n in range(len(names) + 1))).mapInArrow(extend, schema)
 
 
-def store_step(rows: DataFrame, label: str) -> Stored:
+def store_step(rows: DataFrame, label: str, *metrics: Column) -> Stored:
     """Write a step's result to the shared folder, and free its shuffle files at once.
 
     Otherwise they stay on the executors' disks until the JVM happens to collect its garbage.
@@ -68,6 +68,6 @@ def store_step(rows: DataFrame, label: str) -> Stored:
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return store(rows, label)
+        return store(rows, label, *metrics)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)

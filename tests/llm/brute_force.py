@@ -100,13 +100,27 @@ def base_personal_data(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def best_window_similarity(text: str, item: str) -> float:
-    words, wanted = words_of(text), words_of(item)
-    width = min(5, len(wanted))
-    shingles = Counter(windows_of(wanted, width))
-    windows = (
-        Counter(windows_of(each, width)) for each in windows_of(words, min(len(words), len(wanted)))
-    )
-    return max((window & shingles).total() / (window | shingles).total() for window in windows)
+    """The highest similarity of an item to any window of a text, both of plain lower-case words."""
+
+    def occurrences(words: list[str]) -> dict[tuple, int]:
+        runs = windows_of(words, width)
+        return {(run, runs[:at].count(run)): at for at, run in enumerate(runs)}
+
+    def similarity(window: list[str]) -> float:
+        found = occurrences(window)
+        common = found.keys() & wanted.keys()
+        shared = min(
+            len({side[run] + step for run in common for step in range(width)})
+            for side in (found, wanted)
+        )
+        return shared / (len(window) + size - shared)
+
+    whole, size = words_of(text), len(words_of(item))
+    width = min(size, 5)
+    wanted = occurrences(words_of(item))
+    if wanted.keys().isdisjoint(occurrences(whole)):
+        return 0.0
+    return max(map(similarity, windows_of(whole, min(len(whole), size))))
 
 
 def periodic_runs(words: list[str], min_words: int = 6, min_repeats: int = 4) -> list[tuple]:

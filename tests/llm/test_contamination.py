@@ -1,12 +1,12 @@
+from collections import Counter
+
 import numpy as np
+import pytest
 
-from logkiln.llm import contamination
-from logkiln.llm.contamination import (
-    HammingIndex,
-    drop_contaminated,
-    find_benchmark_items,
-    flag_contaminated,
-)
+from logkiln.llm import contamination, item_routing
+from logkiln.llm.contamination import drop_contaminated, find_benchmark_items, flag_contaminated
+from logkiln.llm.item_index import Matching
+from logkiln.llm.simhash import FINGERPRINT_BITS, HammingIndex
 from tests.llm import brute_force
 from tests.llm.builders import ODD_DOCS, documents, edited, prose
 
@@ -22,9 +22,15 @@ def benchmark(spark, items=ITEMS):
     return spark.createDataFrame(items, "item_id long, text string")
 
 
-def test_matches_are_those_of_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(contamination, "SHARD_BYTES", 4000)
-    passages = [edited(ITEMS[n % 30][1], n, n // 30) for n in range(120)]
+@pytest.fixture(params=["sent to every task", "in tiles"])
+def any_benchmark_size(request, monkeypatch):
+    if request.param == "in tiles":
+        monkeypatch.setattr(contamination, "SHARD_BYTES", 1000)
+        monkeypatch.setattr(item_routing, "TILE_BYTES", 4000)
+
+
+def test_matches_are_those_of_brute_force(spark, any_benchmark_size):
+    passages = [edited(ITEMS[n % 30][1], n, n // 30) for n in range(200)]
     rows = [
         (n, f"{prose(100 + n, n % 4 * 9)} {passage} {prose(-n, n % 3)}")
         for n, passage in enumerate(passages)
@@ -38,10 +44,10 @@ def test_matches_are_those_of_brute_force(spark, monkeypatch):
         if (similarity := brute_force.best_window_similarity(text, item)) >= 0.75
     }
     assert {(row.doc_id, row.item_id): row.similarity for row in found} == expected
-    assert 50 < len(expected) < 120
+    assert 100 < len(expected) < 190
 
 
-def test_case_punctuation_and_length_hide_nothing(spark):
+def test_case_punctuation_and_length_hide_nothing(spark, any_benchmark_size):
     item = ITEMS[5][1]
     rows = [
         *ODD_DOCS,
@@ -57,7 +63,26 @@ def test_case_punctuation_and_length_hide_nothing(spark):
     assert drop_contaminated(docs, benchmark(spark)).count() == len(rows) - 2
 
 
-def test_empty_tables_match_nothing(spark):
+def test_repeated_rows_and_null_ids_give_a_match_each(spark, any_benchmark_size):
+    item = ITEMS[3][1]
+    docs = documents(spark, [(1, item), (1, item), (None, item)])
+    found = find_benchmark_items(docs, benchmark(spark, [*ITEMS, ITEMS[3], (None, item)]))
+    counts = Counter((row.doc_id, row.item_id) for row in found.collect())
+    assert counts == {(1, 3): 4, (1, None): 2, (None, 3): 2, (None, None): 1}
+
+
+def test_sample_items_are_found_with_a_middle_word_changed(spark, data_root):
+    items = spark.read.parquet(str(data_root / "sf0.01" / "benchmark.parquet"))
+    rows = []
+    for item_id, text in items.select("item_id", "text").collect():
+        words = text.split()
+        words[len(words) // 2] = "changed"
+        rows.append((item_id, " ".join([prose(item_id, 30), *words, prose(-item_id, 30)])))
+    found = find_benchmark_items(documents(spark, rows), items).where("doc_id = item_id")
+    assert found.count() >= 0.99 * len(rows)
+
+
+def test_empty_tables_match_nothing(spark, any_benchmark_size):
     assert flag_contaminated(documents(spark, []), benchmark(spark)).count() == 0
     assert drop_contaminated(
         documents(spark, ODD_DOCS), benchmark(spark, [])
@@ -70,3 +95,10 @@ def test_the_index_returns_exactly_the_fingerprints_within_the_radius():
     for radius in (7, 23, 26):
         near = HammingIndex(fingerprints, radius).near(fingerprints[:50])
         assert sorted(near) == [tuple(pair) for pair in np.argwhere(distances <= radius).tolist()]
+
+
+def test_the_blocks_reject_nearly_all_unrelated_fingerprints():
+    shape = (2, 300, FINGERPRINT_BITS // 8)
+    entries, queries = np.random.default_rng(0).integers(0, 256, shape, np.uint8)
+    proposed, _ = HammingIndex(entries, Matching().radius).candidates(queries)
+    assert len(proposed) < 0.05 * len(entries) * len(queries)
