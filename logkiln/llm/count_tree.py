@@ -6,28 +6,77 @@ points inside. See Zhang et al., "A transformation-based framework for KNN set s
 (2020).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 from logkiln.llm.arrays import ranges
 
 FANOUT = 16
-_FEWEST_GROUPS, _MOST_GROUPS = 32, 2048
+_FEWEST_GROUP_BITS = 5
+
+
+def group_bits(size: int) -> int:
+    """How many leading bits of a hash name its group. A group per token keeps the bound tight."""
+    return max((size - 1).bit_length(), _FEWEST_GROUP_BITS)
 
 
 def count_vectors(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """A point for each set of hashes. With about as many groups as tokens, the bound is tight."""
-    groups = int(np.clip(np.mean([len(tokens) for tokens in sets]), _FEWEST_GROUPS, _MOST_GROUPS))
-    grouped = ((tokens >> np.uint64(32)).astype(np.int64) % groups for tokens in sets)
-    return np.stack([np.bincount(each, minlength=groups).astype(np.int32) for each in grouped])
+    """A point for each set of hashes, in as many groups as suit the smallest."""
+    bits = group_bits(min(map(len, sets)))
+    points = np.stack([np.bincount(_groups(tokens, bits), minlength=2**bits) for tokens in sets])
+    return points.astype(np.min_scalar_type(points.max()))
+
+
+def pack_counts(tokens: np.ndarray) -> bytes:
+    """The count vector of a sorted set in unary code, a bit for each token and each group."""
+    places = _groups(tokens, group_bits(len(tokens))) + np.arange(len(tokens))
+    code = np.zeros(places[-1] + 1, bool)
+    code[places] = True
+    return np.packbits(code).tobytes()
+
+
+def unpack_counts(packed: bytes) -> np.ndarray:
+    """Stand-ins for the tokens of a packed set, which have the same count vectors."""
+    places = np.flatnonzero(np.unpackbits(np.frombuffer(packed, np.uint8)))
+    groups = (places - np.arange(len(places))).astype(np.uint64)
+    return groups << np.uint64(64 - group_bits(len(places)))
+
+
+def likely_partners(
+    sets: Sequence[np.ndarray], side: np.ndarray, group: np.ndarray, percent: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Sets with their possible partners from another side and group; each pair comes once.
+
+    The caller may merge groups in place meanwhile. Each class of sizes has a tree of its own.
+    """
+    sizes = np.array([len(tokens) for tokens in sets])
+    bits = np.array([group_bits(len(tokens)) for tokens in sets])
+    sides, members = np.unique(side, return_counts=True)
+    asks = side != sides[members.argmax()]
+    for own_bits in set(bits.tolist()):
+        held = np.flatnonzero((bits >= own_bits) & (percent * sizes <= 100 << own_bits))
+        if not asks[held].any() or group[held].min() == group[held].max():
+            continue
+        points, is_own = count_vectors([sets[n] for n in held]), bits[held] == own_bits
+        tree, is_open, held_side = CountTree(points), ~asks[held], side[held]
+        for n in np.flatnonzero(asks[held]):
+            wanted = is_open & (held_side != held_side[n]) & (group[held] != group[held[n]])
+            wanted &= is_own | is_own[n]
+            is_open[n] = True
+            if wanted.any() and len(partners := tree.search(points[n], percent, wanted)):
+                yield held[n], held[partners]
+
+
+def _groups(tokens: np.ndarray, bits: int) -> np.ndarray:
+    return (tokens >> np.uint64(64 - bits)).view(np.int64)
 
 
 class CountTree:
     """A packed R-tree. Each level lists the upper corner and the least set size of its boxes."""
 
     def __init__(self, points: np.ndarray) -> None:
-        sizes = points.sum(axis=1)
+        sizes = points.sum(axis=1, dtype=np.int64)
         self._order = _packing_order(points, sizes)
         self._levels = [(points[self._order], sizes[self._order])]
         while len(self._levels[-1][0]) > FANOUT:
@@ -39,13 +88,14 @@ class CountTree:
 
     def search(self, point: np.ndarray, percent: int, wanted: np.ndarray) -> np.ndarray:
         """The `wanted` points whose Jaccard similarity may reach `percent`, likeliest first."""
-        size, boxes = point.sum(), np.arange(len(self._levels[-1][0]))
+        size, boxes = int(point.sum()), np.arange(len(self._levels[-1][0]))
         for level in reversed(range(len(self._levels))):
             corners, least_sizes = self._levels[level]
             boxes = boxes[boxes < len(corners)]
             if level == 0:
                 boxes = boxes[wanted[self._order[boxes]]]
-            overlap = np.minimum(corners[boxes], point).sum(axis=1)
+            lesser = np.minimum(corners[boxes], point)
+            overlap = lesser.sum(axis=1, dtype=np.min_scalar_type(size)).astype(np.int64)
             slack = (100 + percent) * overlap - percent * (size + least_sizes[boxes])
             boxes, slack = boxes[slack >= 0], slack[slack >= 0]
             if level:

@@ -7,10 +7,13 @@ verified. A tile reports only which groups it has joined, never all of their pai
 2. The others are filed on pages by a shingle of their common core, so that most copies meet, and
    each page is a tile. A large family fills many pages, in two ways that interlock.
 3. Any similar documents still apart share one of their rarest shingles (the prefix filter of Xiao
-   et al., "Efficient similarity joins for near duplicate detection", 2008). Two pages that share
-   such a shingle make a tile, unless they lie in one group already.
+   et al., "Efficient similarity joins for near duplicate detection", 2008). Pages are bound into
+   volumes, and two volumes make a tile of those of their pages that share such a shingle.
+4. Only count vectors travel to these tiles. Shingles follow for the documents that are left with a
+   possible partner, so texts that merely share a template are not copied from tile to tile.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from logkiln.llm.arrays import offsets_of, rolling_hashes, run_bounds, scramble
 from logkiln.llm.blocks import Block, Blocks, counts_of
-from logkiln.llm.count_tree import CountTree, count_vectors
+from logkiln.llm.count_tree import likely_partners, pack_counts, unpack_counts
 from logkiln.llm.frames import store_step
 from logkiln.llm.words import LOWER_CASE, split_words
 from logkiln.operators.components import connected_components
@@ -32,14 +35,21 @@ from logkiln.storage.scratch import Stored
 PAGE_SHINGLES = 500_000
 PAGE_DOCUMENTS = 500
 
+# The same for a volume.
+VOLUME_SHINGLES = 2_000_000
+VOLUME_DOCUMENTS = 4000
+
 # A family or group of this many documents is worth a second filing, or pages of its own.
 LARGE_GROUP = 32
 
+_TILES_PER_CORE = 4
+
 _PROFILE = pa.schema(
     [
         ("doc_id", pa.int64()),
         ("n_shingles", pa.int64()),
         ("shingles", pa.binary()),
+        ("counts", pa.binary()),
         ("pages", pa.list_(pa.int64())),
         ("prefix", pa.list_(pa.int64())),
         ("n_leading", pa.int64()),
@@ -78,12 +88,14 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
     on_pages = candidates.select(
         F.explode("pages").alias("tile"),
-        F.lit(0).alias("side"),
+        F.col("doc_id").alias("side"),
         F.col("doc_id").alias("group"),
         "shingles",
     )
     families = _groups(_join_tiles(on_pages, similarity.percent))
-    across = _join_tiles(_tiles_across_pages(candidates, families), similarity.percent)
+    survivors = _screen_tiles(_tiles_across_pages(candidates, families), similarity.percent)
+    fetched = survivors.join(candidates.select("doc_id", "shingles"), "doc_id")
+    across = _join_tiles(fetched, similarity.percent)
     known = families.rows.select(F.col("doc_id").alias("a"), F.col("group").alias("b"))
     groups = _groups(known.unionByName(across))
 
@@ -152,6 +164,7 @@ def _profile(block: Block, distinct_counts: np.ndarray, similarity: Similarity)
             core = counts >= counts[rarest_first[size // 2]]
             rows[-1] |= {
                 "shingles": shingles.tobytes(),
+                "counts": pack_counts(shingles),
                 "pages": list(_pages(doc_id or 0, shingles[core], counts[core], size)),
                 "prefix": shingles[rarest_first[unshared[n] : prefix_end]].view(np.int64),
                 "n_leading": size * (100 - percent) // (100 + percent) + 1 - unshared[n],
@@ -175,29 +188,48 @@ def _pages(doc_id: int, core: np.ndarray, counts: np.ndarray, size: int) -> Iter
 
 
 def _tiles_across_pages(candidates: DataFrame, families: Stored) -> DataFrame:
-    """The members of every two pages between which a link could still join two groups.
+    """Each count vector, once for every volume in which a link of its sheet could join two groups.
 
     A page is divided into sheets: one for each large group on it, and one for all other documents.
     """
-    large = F.col("members") >= LARGE_GROUP
-    sheets = lookup(candidates, families, ["doc_id"]).select(
-        F.col("pages")[0].alias("page"),
-        F.when(large, F.col("group")).alias("large_group"),
-        F.coalesce("group", "doc_id").alias("group"),
-        "shingles",
-        "prefix",
-        "n_leading",
+    grouped = lookup(candidates, families, ["doc_id"]).withColumns(
+        {
+            "page": F.col("pages")[0],
+            "large_group": F.when(F.col("members") >= LARGE_GROUP, F.col("group")),
+            "group": F.coalesce("group", "doc_id"),
+        }
+    )
+    sheets = grouped.withColumn("sheet", F.xxhash64("page", "large_group"))
+    postings = store_step(_contested_postings(sheets), "contested").rows
+    vectors = sheets.select("sheet", "page", "doc_id", "group", "n_shingles", "counts")
+    contenders = store_step(
+        lookup(vectors, postings.select("sheet").distinct(), ["sheet"], "left_semi"),
+        "contenders",
+        F.sum("n_shingles").alias("shingles"),
+    )
+    volumes = max(
+        math.ceil(contenders.row_count / VOLUME_DOCUMENTS),
+        math.ceil((contenders.metrics["shingles"] or 0) / VOLUME_SHINGLES),
+        math.isqrt(2 * _TILES_PER_CORE * candidates.sparkSession.sparkContext.defaultParallelism),
+    )
+    volume, other = F.pmod(F.xxhash64("page"), F.lit(volumes)), F.col("other_volume")
+    visits = store_step(_volumes_to_visit(postings.withColumn("volume", volume)), "visits")
+    return contenders.rows.join(visits.rows, "sheet").select(
+        (F.least(volume, other) * volumes + F.greatest(volume, other)).alias("tile"),
+        F.when(volume == other, F.col("page")).otherwise(volume).alias("side"),
+        "doc_id",
+        "group",
+        "counts",
     )
-    sheets = sheets.withColumn("sheet", F.xxhash64("page", "large_group"))
+
+
+def _contested_postings(sheets: DataFrame) -> DataFrame:
+    """The sheets of each prefix shingle that could link two groups on different pages.
+
+    The large group with most of a shingle's sheets `is_dominant`.
+    """
     postings = (
-        sheets.select(
-            "sheet",
-            "page",
-            "large_group",
-            "group",
-            "n_leading",
-            F.posexplode("prefix").alias("place", "shingle"),
-        )
+        sheets.select("*", F.posexplode("prefix").alias("place", "shingle"))
         .groupBy("shingle", "sheet", "page", "large_group")
         .agg(
             F.max(F.col("place") < F.col("n_leading")).alias("leading"),
@@ -209,22 +241,48 @@ def _tiles_across_pages(candidates: DataFrame, families: Stored) -> DataFrame:
     is_open = (F.min("least") < F.max("most")) & (F.min("page") < F.max("page")) & F.max("leading")
     dominant = F.mode("large_group", deterministic=True).alias("dominant")
     contested = postings.groupBy("shingle").agg(dominant, is_open.alias("open")).where("open")
-    postings = lookup(postings, contested.drop("open"), ["shingle"], "inner")
-
-    # The sheets of a shingle's dominant group are never paired with each other, however many.
-    others = postings.where(~F.coalesce(F.col("large_group") == F.col("dominant"), F.lit(False)))
-    one, two = others.alias("one"), postings.alias("two")
-    pairs = one.join(two, "shingle").where(
-        (F.col("one.page") != F.col("two.page"))
-        & (F.least("one.least", "two.least") < F.greatest("one.most", "two.most"))
-        & (F.col("one.leading") | F.col("two.leading"))
+    return lookup(postings, contested.drop("open"), ["shingle"], "inner").withColumn(
+        "is_dominant", (F.col("large_group") == F.col("dominant")).eqNullSafe(True)
     )
-    tiles = pairs.select(F.sort_array(F.array("one.sheet", "two.sheet")).alias("sheets")).distinct()
-    sides = tiles.select(
-        F.xxhash64("sheets").alias("tile"), F.posexplode("sheets").alias("side", "sheet")
+
+
+def _volumes_to_visit(postings: DataFrame) -> DataFrame:
+    """Each `sheet` with every `other_volume`, possibly its own, that may hold a partner.
+
+    The sheets of a shingle's dominant group never meet each other in the join, however many.
+    """
+    for_dominant = F.array_distinct(F.array(F.lit(False), ~F.col("is_dominant")))
+    hosts = (
+        postings.withColumn("is_dominant", F.explode(for_dominant))
+        .groupBy("shingle", "is_dominant", F.col("volume").alias("other_volume"))
+        .agg(
+            F.when(F.min("page") == F.max("page"), F.min("page")).alias("only_page"),
+            F.min("least").alias("other_least"),
+            F.max("most").alias("other_most"),
+            F.max("leading").alias("other_leading"),
+        )
     )
-    members = store_step(sides, "tiles").rows.join(sheets, "sheet")
-    return members.select("tile", "side", "group", "shingles")
+    pairs = postings.join(hosts, ["shingle", "is_dominant"]).where(
+        ~F.col("page").eqNullSafe(F.col("only_page"))
+        & (F.least("least", "other_least") < F.greatest("most", "other_most"))
+        & (F.col("leading") | F.col("other_leading"))
+    )
+    return pairs.select("sheet", "other_volume").distinct()
+
+
+def _screen_tiles(vectors: DataFrame, percent: int) -> DataFrame:
+    """The members of each tile for which the count vectors do not rule out every partner."""
+    members = vectors.drop("counts").schema
+
+    def screen(tile: pa.Table) -> pa.Table:
+        sets = [unpack_counts(counts) for counts in tile["counts"].to_pylist()]
+        side, group = tile["side"].to_numpy(), tile["group"].to_numpy()
+        survives = np.zeros(len(sets), bool)
+        for n, partners in likely_partners(sets, side, group, percent):
+            survives[n] = survives[partners] = True
+        return tile.filter(survives).group_by(members.names).aggregate([])
+
+    return store_step(vectors.groupBy("tile").applyInArrow(screen, members), "survivors").rows
 
 
 def _join_tiles(members: DataFrame, percent: int) -> DataFrame:
@@ -236,18 +294,13 @@ def _join_tiles(members: DataFrame, percent: int) -> DataFrame:
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     """Edges from each group in a tile to the least group that its links lead to.
 
-    In a tile of two sheets, only pairs with a document from each are new.
+    Two documents of one side are compared elsewhere.
     """
     before, side = tile["group"].to_numpy(), tile["side"].to_numpy()
     group = before.copy()
     if group.min() < group.max():
         sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
-        points = count_vectors(sets)
-        tree, places, two_sided = CountTree(points), np.arange(len(sets)), side.any()
-        rarer_side = np.bincount(side).argmin()
-        for n in np.flatnonzero(side == rarer_side):
-            wanted = (side != rarer_side if two_sided else places < n) & (group != group[n])
-            partners = tree.search(points[n], percent, wanted) if wanted.any() else places[:0]
+        for n, partners in likely_partners(sets, side, group, percent):
             while len(partners):
                 other, partners = partners[0], partners[1:]
                 shared = len(np.intersect1d(sets[n], sets[other], assume_unique=True))

@@ -31,6 +31,13 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
+def templated(count: int, paragraphs: int) -> list[tuple[int, str]]:
+    """Numbered texts of eight paragraphs each, drawn from a common stock and kept in its order."""
+    stock, draw = [prose(1000 + n, 50) for n in range(paragraphs)], random.Random(0)
+    chosen = (sorted(draw.sample(range(paragraphs), 8)) for _ in range(count))
+    return [(doc_id, " ".join(stock[n] for n in own)) for doc_id, own in enumerate(chosen)]
+
+
 def documents(spark: SparkSession, rows: list[tuple], *clashing: str) -> DataFrame:
     """A table of (doc_id, text) rows, with extra columns whose names an operator may use itself."""
     extra = "".join(f", `{name}` string" for name in clashing)

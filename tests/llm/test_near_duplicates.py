@@ -3,10 +3,10 @@ import pytest
 
 from logkiln.llm import near_duplicates
 from logkiln.llm.arrays import scramble
-from logkiln.llm.count_tree import CountTree, count_vectors
+from logkiln.llm.count_tree import CountTree, count_vectors, pack_counts, unpack_counts
 from logkiln.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm import brute_force
-from tests.llm.builders import ODD_DOCS, documents, edited, prose
+from tests.llm.builders import ODD_DOCS, documents, edited, prose, templated
 
 WORDS = prose(1, 400).split()
 ROWS = [
@@ -39,6 +39,31 @@ def test_groups_are_those_that_brute_force_finds(spark, monkeypatch, page_docume
     assert [groups[doc_id][1] for doc_id in (2, 4, 6, 7, 60)] == [1, 4, 5, 7, 21]
 
 
+def test_templated_texts_lose_no_link_and_their_shingles_are_not_copied_around(spark, monkeypatch):
+    rows, copies, join_tiles = templated(800, paragraphs=24), [], near_duplicates._join_tiles
+
+    def counting(members, percent):
+        copies.append(members.count())
+        return join_tiles(members, percent)
+
+    monkeypatch.setattr(near_duplicates, "_join_tiles", counting)
+    monkeypatch.setattr(near_duplicates, "VOLUME_DOCUMENTS", 50)
+    found = group_near_duplicates(documents(spark, rows)).collect()
+    groups = {row.doc_id: (row.n_shingles, row.component_id) for row in found}
+    assert groups == brute_force.near_duplicate_groups(rows)
+    assert len({row.component_id for row in found}) < len(rows)
+    on_pages, across_pages = copies
+    assert on_pages <= 2 * len(rows) and 0 < across_pages < len(rows)
+
+
+@pytest.mark.parametrize("size", [1, 32, 33, 700, 1024])
+def test_packed_counts_give_the_same_points_at_any_coarser_grouping(size):
+    tokens = np.sort(scramble(np.arange(size)))
+    for smaller in (tokens, tokens[: size // 3 + 1]):
+        whole, unpacked, _ = count_vectors([tokens, unpack_counts(pack_counts(tokens)), smaller])
+        assert whole.tolist() == unpacked.tolist()
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [*ODD_DOCS, (None, prose(1, 20)), (1, prose(1, 20)), (2, prose(1, 20).upper().lower())]
     kept = drop_near_duplicates(documents(spark, rows, "row", "place")).collect()
