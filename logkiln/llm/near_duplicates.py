@@ -207,20 +207,23 @@ def _tiles_across_pages(candidates: DataFrame, families: Stored) -> DataFrame:
         "contenders",
         F.sum("n_shingles").alias("shingles"),
     )
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
     volumes = max(
         math.ceil(contenders.row_count / VOLUME_DOCUMENTS),
         math.ceil((contenders.metrics["shingles"] or 0) / VOLUME_SHINGLES),
-        math.isqrt(2 * _TILES_PER_CORE * candidates.sparkSession.sparkContext.defaultParallelism),
+        math.isqrt(2 * _TILES_PER_CORE * cores),
     )
     volume, other = F.pmod(F.xxhash64("page"), F.lit(volumes)), F.col("other_volume")
     visits = store_step(_volumes_to_visit(postings.withColumn("volume", volume)), "visits")
-    return contenders.rows.join(visits.rows, "sheet").select(
+    members = contenders.rows.join(visits.rows, "sheet").select(
         (F.least(volume, other) * volumes + F.greatest(volume, other)).alias("tile"),
         F.when(volume == other, F.col("page")).otherwise(volume).alias("side"),
         "doc_id",
         "group",
         "counts",
     )
+    # Vectors are few bytes and much work, so Spark must not merge their partitions by size.
+    return members.repartition(max(volumes, cores), "tile")
 
 
 def _contested_postings(sheets: DataFrame) -> DataFrame:
