@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logkiln.sinks import catalog
 from logkiln.sinks.curated import FileLayout, write_curated
-from logkiln.sinks.rewrites import finish_rewrite
+from logkiln.sinks.rewrites import finish_rewrite, unless_changed
 from logkiln.sinks.switching import switch_partitions
 from logkiln.sources.curated import in_hours, read_events
 from logkiln.sources.footers import write_id
@@ -82,7 +82,8 @@ def arrange_table(
         def write(folder: str) -> None:
             write_curated(events.where(in_hours(hours)), folder, layout=layout or lookup_layout())
 
-        switch_partitions(spark, table, location, hours, write, _ARRANGED)
+        checked = unless_changed(events, location, hours, write)
+        switch_partitions(spark, table, location, hours, checked, _ARRANGED)
     else:
         catalog.register_table(spark, table, location)
     return hours

@@ -2,7 +2,8 @@
 
 Each job touches only the partitions that need it, and can be run again after a stop. The hours of a
 catalog `table` are rewritten by `logkiln.sinks.switching`, and stay queryable throughout. Those of
-a bare folder, and expired ones, are exchanged in place by `logkiln.sinks.rewrites`.
+a bare folder, and expired ones, are exchanged in place by `logkiln.sinks.rewrites`. A rewrite that
+a load overtakes raises `HoursChanged` and publishes nothing.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -57,7 +58,7 @@ def compact_table(
         sized = size_partitions(events.where(in_hours(hours)), F.col("_position"), rows_per_file)
         partitioned_writer(sized.drop("_position", "_file")).save(folder, mode="append")
 
-    _rewrite(spark, location, hours, write, table)
+    _rewrite(events, location, hours, write, table)
 
 
 def deduplicate_table(
@@ -77,7 +78,7 @@ def deduplicate_table(
             first_per_key(events.where(in_hours(hours)), event, order).drop("place"), folder
         )
 
-    _rewrite(spark, location, hours, write, table)
+    _rewrite(events, location, hours, write, table)
 
 
 def write_first_loads(events: DataFrame, target: str) -> DataFrame:
@@ -194,7 +195,7 @@ def roll_back_loads(
 
     hours = distinct_hours(events.where(is_undone))
     remaining = events.where(in_hours(hours) & ~is_undone)
-    _rewrite(spark, location, hours, lambda folder: write_curated(remaining, folder), table)
+    _rewrite(events, location, hours, lambda folder: write_curated(remaining, folder), table)
     if ledger.note.get("rolled_back") != report_folder:
         released = intake.release_claims(ledger.read(), report.where("claim_released"))
         ledger.replace(released, {"rolled_back": report_folder})
@@ -213,12 +214,13 @@ def _stored_events(
 
 
 def _rewrite(
-    spark: SparkSession,
+    source: DataFrame,
     location: str,
     hours: Collection[Hour],
     write: Callable[[str], object],
     table: str | None,
 ) -> None:
+    spark, write = source.sparkSession, rewrites.unless_changed(source, location, hours, write)
     if hours and table:
         switch_partitions(spark, table, location, hours, write)
     elif hours:

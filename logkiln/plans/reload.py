@@ -13,7 +13,7 @@ from logkiln.plans.curate import Reading, Run, phase, read_files
 from logkiln.sinks import catalog
 from logkiln.sinks.curated import write_curated
 from logkiln.sinks.quarantine import write_quarantine
-from logkiln.sinks.rewrites import finish_rewrite
+from logkiln.sinks.rewrites import finish_rewrite, unless_changed
 from logkiln.sinks.run_log import COUNTS
 from logkiln.sinks.switching import switch_partitions
 from logkiln.sources.curated import distinct_hours, in_hours, read_curated, read_events
@@ -70,4 +70,5 @@ def _replace_rows(sources: Stored, reading: Reading, run: Run) -> None:
     stored = read_events(spark, location, catalog.stored_columns(spark, location, dates), dates)
     kept = lookup(stored.where(in_hours(hours)), sources, ["source_file"], "left_anti")
     rows = kept.unionByName(reading.events(run.rules), allowMissingColumns=True)
-    switch_partitions(spark, run.table, location, hours, lambda folder: write_curated(rows, folder))
+    write = unless_changed(stored, location, hours, lambda folder: write_curated(rows, folder))
+    switch_partitions(spark, run.table, location, hours, write)

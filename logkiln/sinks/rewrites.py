@@ -12,15 +12,40 @@ import json
 import uuid
 from collections.abc import Callable, Collection
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from logkiln.storage import files
+from logkiln.storage.listing import Lister, short_uri
 from logkiln.storage.placement import Hour, Placement
 
 _FOLDER = "_rewrites"
 _JOURNAL = "pending.json"
 
 
+class HoursChanged(RuntimeError):
+    """A load has added to an hour during its rewrite, which is therefore not published."""
+
+
+def unless_changed(
+    source: DataFrame, location: str, hours: Collection[Hour], write: Callable[[str], object]
+) -> Callable[[str], None]:
+    """Make `write` end in `HoursChanged` if the hours then have a file that `source` does not read.
+
+    Publishing the rewrite would lose that file's rows. This is no lock: a load that commits in the
+    moment between the test and the publication goes unnoticed.
+    """
+
+    def checked(folder: str) -> None:
+        spark, known = source.sparkSession, set(map(short_uri, source.inputFiles()))
+        write(folder)
+        for entry in Lister(spark).children(map(Placement(spark, location).folder_of, hours)):
+            is_data = not entry.is_folder and not entry.name.startswith(("_", "."))
+            if is_data and entry.uri not in known:
+                raise HoursChanged(f"{entry.location} came during the rewrite; run it again")
+
+    return checked
+
+
 def retired_folder(location: str, name: str) -> str:
     """Where a rewrite puts the partitions that it takes out of the table."""
     return files.join(location, _FOLDER, name, "old")

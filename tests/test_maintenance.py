@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from logkiln.plans import maintenance
+from logkiln.plans import lookups, maintenance
 from logkiln.plans.admission import open_ledger
 from logkiln.sinks import catalog, rewrites
 from logkiln.sinks.curated import write_curated
@@ -78,6 +78,35 @@ def test_an_append_after_a_stopped_rewrite_is_kept(spark, out, monkeypatch):
     assert values(spark.table(name), "event_time") == [at(0), at(HOUR), at(HOUR + 1)]
 
 
+@pytest.mark.parametrize(
+    ("module", "job", "by_name"),
+    [
+        (maintenance, maintenance.deduplicate_table, False),
+        (maintenance, maintenance.deduplicate_table, True),
+        (lookups, lookups.arrange_table, True),
+    ],
+)
+def test_a_row_appended_during_a_rewrite_is_kept(spark, out, monkeypatch, module, job, by_name):
+    name = registered(spark, out, events(spark, [event(0)] * 2))
+    late = [events(spark, [event(HOUR)]), events(spark, [event(1)])]
+    arguments = {"location": out, "table": name if by_name else None}
+
+    def overtaken(*arguments, **options):
+        write_curated(*arguments, **options)
+        write_curated(late.pop(), out)
+
+    monkeypatch.setattr(module, "write_curated", overtaken)
+    with pytest.raises(rewrites.HoursChanged, match="hour=00"):
+        job(spark, **arguments)
+    spark.catalog.refreshTable(name)
+    assert values(spark.table(name), "event_time") == [at(0), at(0), at(1)]
+
+    job(spark, **arguments)
+    catalog.refresh_table(spark, name, out)
+    copies = 2 if module is lookups else 1
+    assert values(spark.table(name), "event_time") == [*[at(0)] * copies, at(1), at(HOUR)]
+
+
 @pytest.mark.parametrize("step", [(VersionedTable, "replace_parts"), (rewrites, "begin_rewrite")])
 @pytest.mark.parametrize("after", [False, True])
 def test_expired_rows_are_summed_up_once(spark, tmp_path, out, monkeypatch, step, after):
