@@ -71,7 +71,7 @@ _OPTIONS = {
     "dates": {"nargs": "+", "help": "only these days, as YYYY-MM-DD"},
     "keep-days": {"type": int, "default": maintenance.RETENTION_DAYS},
     "ledger": {"help": "the folder of the ledger"},
-    "manifests": {"help": "the folder that gets one manifest per intake pass"},
+    "manifests": {"help": "the folder that gets one manifest per intake pass, and the run log"},
     "run-starts": {"help": "Parquet requests to start a job"},
     "job-events": {"help": "Parquet state changes of job runs"},
     "samples": {"help": "Parquet metric samples"},
@@ -135,6 +135,7 @@ def _curate(spark: SparkSession, args: Args) -> None:
         args.table,
         args.mirror_root,
         args.resume,
+        ingest.open_run_log(spark, args.manifests) if args.manifests else None,
     )
     print(json.dumps(asdict(report)))
 
@@ -166,7 +167,7 @@ def _stream_announced(spark: SparkSession, args: Args) -> None:
 
 
 def _run_log(spark: SparkSession, args: Args) -> DataFrame:
-    """Show what each announced file had read, quarantined, rejected, merged and written."""
+    """Show what each run had read, quarantined, rejected, merged and written."""
     return ingest.open_run_log(spark, args.manifests).runs().orderBy("pass_name", ascending=False)
 
 
@@ -355,7 +356,7 @@ _COMMANDS = {
     "curate": (
         _curate,
         "input-path output-prefix run-id",
-        "table as-of mirror-root resume per-file no-iso-times",
+        "table as-of mirror-root resume per-file no-iso-times manifests",
     ),
     "admit": (_admit, "notifications manifests output-prefix", "ledger as-of"),
     "ingest": (_ingest, "notifications ledger manifests output-prefix", "table as-of mirror-root"),

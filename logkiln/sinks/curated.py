@@ -1,30 +1,39 @@
 """Write events as Snappy Parquet in `date=…/hour=…` folders."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
+from logkiln.operators.curation import dedup_events
 from logkiln.operators.skew import lookup
 from logkiln.schemas import PARTITION_COLUMNS
 from logkiln.sinks.rewrites import finish_rewrite
-from logkiln.storage.placement import EDITION, Placement
-from logkiln.storage.scratch import stored
+from logkiln.storage.placement import EDITION, Hour, Placement
+from logkiln.storage.scratch import store, stored
 
 ROWS_PER_FILE = 250_000
 
+# How many rows may be shuffled for each that a file has room for. More are thinned out beforehand.
+_ROWS_PER_PLACE = 2
+
 
 @dataclass(frozen=True)
 class FileLayout:
-    """The columns by which rows are sorted within a file, and further options for the writer."""
+    """The columns by which rows are sorted within a file, and further options for the writer.
+
+    Without `rebalance`, each task writes the rows that it has.
+    """
 
     order: Sequence[str] = ()
     options: Mapping[str, object] = field(default_factory=dict)
+    rebalance: bool = True
 
 
 AS_THEY_COME = FileLayout()
+AS_PARTITIONED = FileLayout(rebalance=False)
 
 
 def partitioned_writer(events: DataFrame, rows_per_file: int = 0) -> DataFrameWriter:
@@ -41,9 +50,13 @@ def write_curated(
     location: str,
     rows_per_file: int = ROWS_PER_FILE,
     layout: FileLayout = AS_THEY_COME,
+    hours: Collection[Hour] | None = None,
 ) -> int:
-    """Append events, each to the partition of its own time, and return how many they were."""
-    return _write_in_place(events, location, "append", rows_per_file, layout)
+    """Append events, each to the partition of its own time, and return how many they were.
+
+    Naming all the `hours` that they fall into spares a pass over them if others have been switched.
+    """
+    return _write_in_place(events, location, "append", rows_per_file, layout, hours)
 
 
 def overwrite_partitions(
@@ -58,15 +71,20 @@ def overwrite_partitions(
 
 
 def _write_in_place(
-    events: DataFrame, location: str, mode: str, rows_per_file: int, layout: FileLayout
+    events: DataFrame,
+    location: str,
+    mode: str,
+    rows_per_file: int,
+    layout: FileLayout,
+    hours: Collection[Hour] | None = None,
 ) -> int:
     """Write each hour to where it is placed. The calendar bounds the number of switched hours."""
     spark = events.sparkSession
 
-    def write(rows: DataFrame, root: str, folders: Sequence[str]) -> int:
+    def write(rows: DataFrame, root: str, folders: Sequence[str], rebalance: bool = True) -> int:
         # Rebalancing gives a quiet hour one file and shares a busy one among tasks, with no count.
-        written = Observation()
-        rows = rows.hint("rebalance", *folders).observe(written, F.count("*").alias("rows"))
+        rows, written = rows.hint("rebalance", *folders) if rebalance else rows, Observation()
+        rows = rows.observe(written, F.count("*").alias("rows"))
         if layout.order:
             rows = rows.sortWithinPartitions(*folders, *layout.order)
         writer = partitioned_writer(rows, rows_per_file).partitionBy(*folders)
@@ -75,8 +93,9 @@ def _write_in_place(
 
     finish_rewrite(spark, location)
     placement = Placement(spark, location)
-    if not (switched := placement.editions()):
-        return write(events, location, PARTITION_COLUMNS)
+    switched = {h: name for h, name in placement.editions().items() if hours is None or h in hours}
+    if not switched:
+        return write(events, location, PARTITION_COLUMNS, layout.rebalance)
     homes = pa.table({"_hour": list(map(" ".join, switched)), EDITION: list(switched.values())})
     is_own = F.concat_ws(" ", *PARTITION_COLUMNS) == F.col("_hour")
     placed = events.join(F.broadcast(spark.createDataFrame(homes)), is_own, "left").drop("_hour")
@@ -98,14 +117,47 @@ def size_partitions(
     `spread` is a repeatable hash that tells an hour's rows apart. Unlike rebalancing, this gives
     a firm bound on the number of files, for the price of counting the rows first.
     """
+    slotted = _with_slots(events, spread, F.count("*"), rows_per_file)
+    return slotted.repartition(*PARTITION_COLUMNS, "_slot").select(*events.columns)
+
+
+def dedup_into_files(
+    events: DataFrame,
+    keys: Sequence[str],
+    spread: Column,
+    row_count: int,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> DataFrame:
+    """The rows of `dedup_events`, in tasks that can write them `AS_PARTITIONED`.
+
+    The copies of an event lie in one hour and have one `spread`, which is a hash of the `keys`. So
+    the shuffle that fills the files also brings them together, and no second one is needed. Only
+    the rows of a file that a flood of copies would overload are de-duplicated beforehand.
+
+    The events should be stored, since two narrow scans count them if their `row_count` is more
+    than one file's.
+    """
+    file, rows = list(PARTITION_COLUMNS), events
+    if row_count > rows_per_file:
+        file.append("_slot")
+        rows = _with_slots(events, spread, F.approx_count_distinct(spread), rows_per_file)
+        is_flooded = F.col("count") > _ROWS_PER_PLACE * rows_per_file
+        flooded = store(rows.groupBy(*file).count().where(is_flooded).select(*file), "flooded")
+        if flooded.row_count:
+            thinned = dedup_events(lookup(rows, flooded, file, "left_semi"), keys)
+            rows = lookup(rows, flooded, file, "left_anti").unionByName(thinned)
+    return dedup_events(rows.repartition(*file), [*file, *keys]).select(*events.columns)
+
+
+def _with_slots(events: DataFrame, spread: Column, size: Column, rows_per_file: int) -> DataFrame:
+    """Deal each hour's rows into as many `_slot`s as its aggregated `size` calls for."""
     busy_hours = (
         events.groupBy(*PARTITION_COLUMNS)
-        .agg(F.floor(F.count("*") / rows_per_file + 1).alias("_files"))
+        .agg(F.floor(size / rows_per_file + 1).alias("_files"))
         .where(F.col("_files") > 1)
     )
-    sized = lookup(events.withColumn("_spread", spread), busy_hours, PARTITION_COLUMNS)
-    slot = F.pmod("_spread", F.coalesce("_files", F.lit(1)))
-    return sized.repartition(*PARTITION_COLUMNS, slot).select(*events.columns)
+    sized = lookup(events.withColumn("_slot", spread), busy_hours, PARTITION_COLUMNS)
+    return sized.withColumn("_slot", F.pmod("_slot", F.coalesce("_files", F.lit(1)))).drop("_files")
 
 
 def skip_empty(rows: DataFrame, sink: Callable[[DataFrame], object]) -> bool:

@@ -9,8 +9,10 @@ from logkiln.operators.salvage import salvage_records
 from logkiln.plans import backfill, curate, maintenance, repair
 from logkiln.plans.curate import RunFailed, RunReport
 from logkiln.schemas import EVENT_COLUMNS, LOG_FIELDS
+from logkiln.sinks import curated
 from logkiln.sinks.curated import write_curated
 from logkiln.sinks.quarantine import read_quarantine
+from logkiln.sinks.run_log import COUNTS, RunLog
 from logkiln.sources.curated import read_curated
 from tests.builders import (
     DAY,
@@ -92,6 +94,41 @@ def test_a_resumed_run_completes_a_half_committed_write(spark, tmp_path, raw, ou
         curate.curate_files(spark, raw, out, "run", resume=True)
 
 
+def test_a_run_is_logged_once_with_the_counts_of_all_its_attempts(
+    spark, tmp_path, raw, out, monkeypatch
+):
+    history = RunLog(spark, str(tmp_path / "log"))
+    arguments, options = (spark, raw, out, "_first run", NOW), {"history": history}
+    crash_once(monkeypatch, curate, "write_curated", after=True)
+    with pytest.raises(RunFailed):
+        curate.curate_files(*arguments, **options)
+    assert history.runs().isEmpty()
+
+    assert curate.curate_files(*arguments, resume=True, **options).rows_written == 0
+    with pytest.raises(ValueError, match="already"):
+        curate.curate_files(*arguments, **options)
+
+    logged = values(history.runs(), "run_id", "source_file", "outcome", *COUNTS)
+    assert logged == [("_first run", raw, "loaded", 2, 6, 1, 2, 3)]
+    assert values(history.totals(), "rows_written") == [len(stored_times(spark, out))]
+    assert values(history.failures(), "run_id", "phase") == [("_first run", "write")]
+
+
+def test_only_a_run_into_a_switched_hour_takes_a_pass_to_place_its_rows(
+    spark, tmp_path, raw, out, monkeypatch
+):
+    name = table_name()
+    write_curated(events(spark, [event(-DAY)] * 2), out)
+    maintenance.deduplicate_table(spark, out, table=name)
+    write_log(tmp_path / "late.json", record(1 - DAY), record(1 - DAY), record(2))
+    curate.curate_files(spark, str(tmp_path / "late.json"), out, "late", NOW, table=name)
+
+    monkeypatch.delattr(curated, "stored")
+    curate.curate_files(spark, raw, out, "timely", NOW, table=name)
+    times = [at(-DAY), at(1 - DAY), at(0), at(2), at(HOUR), NOW]
+    assert values(spark.table(name), "event_time") == times
+
+
 def test_a_backlog_keeps_duplicates_across_files_and_late_rows_go_to_their_hour(
     spark, tmp_path, out
 ):

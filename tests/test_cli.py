@@ -41,7 +41,9 @@ def test_from_generated_files_to_a_report(spark, run, tmp_path):
     run("generate", target=bucket, start_date="2025-03-08", entries_per_day=25, records_per_file=2)
     assert len(data_files(bucket, "*.json.gz")) == 15
 
-    report = json.loads(run("curate", input_path=bucket, output_prefix=clean, run_id="first"))
+    first = {"run_id": "first", "manifests": tmp_path / "runs"}
+    report = json.loads(run("curate", input_path=bucket, output_prefix=clean, **first))
+    assert "run-first" in run("run-log", manifests=tmp_path / "runs")
     assert (report["rows_read"], report["rows_fallback"], report["rows_written"]) == (25, 0, 25)
     merged = run("backfill", input_path=bucket, output_prefix=clean, mode="merge")
     assert json.loads(merged) == {"rows_written": 0}

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from logkiln.operators.curation import ACROSS_FILES, WITHIN_EACH_FILE, dedup_events
 from logkiln.schemas import LOG_FIELDS
 from logkiln.sinks import curated, exports, quarantine
 from logkiln.sinks.alerts import AlertLog
@@ -21,6 +22,7 @@ from tests.builders import (
     event,
     events,
     frame,
+    physical_plan,
     raw_logs,
     record,
     values,
@@ -73,6 +75,32 @@ def test_a_busy_hour_is_shared_among_a_bounded_number_of_tasks(spark, uncoalesce
     assert len(placed) == 104 and 1 < tasks["00"] <= 10 and tasks["01"] == 1
 
 
+@pytest.mark.parametrize("rows_per_file", [100, 1000])
+def test_one_shuffle_merges_copies_and_fills_files(spark, tmp_path, uncoalesced, rows_per_file):
+    distinct = [event(0) for _ in range(350)] + [event(HOUR) for _ in range(9)]
+    rows = events(spark, distinct + [{**row, "ip": None} for row in distinct[::9]])
+    filed = curated.dedup_into_files(
+        rows, ACROSS_FILES, F.xxhash64("event_hash"), rows.count(), rows_per_file
+    )
+    assert physical_plan(filed).count("Exchange hashpartitioning") == 1
+
+    assert curated.write_curated(filed, str(tmp_path), layout=curated.AS_PARTITIONED) == 359
+    assert values(read_curated(spark, str(tmp_path))) == values(events(spark, distinct))
+    per_hour = Counter(path.parent.name for path in data_files(tmp_path))
+    assert per_hour["hour=01"] == 1 and (per_hour["hour=00"] > 1) == (rows_per_file < 350)
+
+
+@pytest.mark.parametrize("keys", [ACROSS_FILES, WITHIN_EACH_FILE])
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_its_file(spark, keys):
+    flood = event(0)
+    copies = [{**flood, "source_file": f"s3://b/{n % 3}", "latency_ms": -n} for n in range(300)]
+    rows = events(spark, copies + [event(n * 60) for n in range(100)])
+    filed = curated.dedup_into_files(rows, keys, F.xxhash64(*keys), 400, rows_per_file=25)
+
+    assert "Partial" in physical_plan(filed).rpartition("Exchange hashpartitioning")[2]
+    assert values(filed) == values(dedup_events(rows, keys))
+
+
 def test_an_empty_result_never_reaches_the_sink(spark):
     seen = []
     assert not curated.skip_empty(spark.range(0), seen.append) and not seen
