@@ -20,7 +20,7 @@ BLOCK_BYTES = 4 * 1024 * 1024
 _BYTES_PER_ROW = 64
 
 _TALLY = np.dtype([("key", np.uint32), ("count", np.uint32)])
-_TOTAL = np.dtype([("count", np.uint32)])
+_ANSWER = np.dtype([("answer", np.uint32)])
 
 
 @dataclass(frozen=True)
@@ -64,6 +64,37 @@ class Blocks:
             from_arrow_schema(schema),
         )
 
+    def with_answers(
+        self,
+        layout: np.dtype,
+        ask: Callable[[Block], tuple[np.ndarray, np.ndarray]],
+        answer: Callable[[Mail], np.ndarray],
+        work: Callable[[Block, np.ndarray], pa.Table],
+        schema: pa.Schema,
+    ) -> DataFrame:
+        """The rows that `work` makes of each block, given an answer for each of its keys.
+
+        `ask` gives a block's distinct 64-bit keys, from the least, and a record of the `layout` for
+        each. All records of a key meet in one bucket, where `answer` gives each a 32-bit number.
+        """
+        buckets = self.count
+        questions, answers = Exchange(buckets, layout), Exchange(buckets, _ANSWER)
+
+        def send(rows: pa.Table) -> pa.Table:
+            block = _read_block(rows)
+            keys, records = ask(block)
+            return questions.send(block.number, bucket_of(keys, buckets), records)
+
+        def reply(bucket: int, received: pa.Table) -> pa.Table:
+            mail = questions.receive(received)
+            return answers.send(bucket, mail.senders, records_of(_ANSWER, answer(mail)))
+
+        def answered(block: Block, mail: Mail) -> pa.Table:
+            return work(block, mail.records["answer"][np.argsort(mail.senders, kind="stable")])
+
+        sent = self._rows.groupBy("block").applyInArrow(send, from_arrow_schema(PARCELS))
+        return self.deliver(answers, at_each_node(questions.route(sent), reply), answered, schema)
+
     def with_counts(
         self,
         keys_of: Callable[[Block], np.ndarray],
@@ -76,26 +107,16 @@ class Blocks:
         `counts_of`. Within a bucket only 32 bits of a key are compared, so a count may be too
         high, by the same amount in every block, but never too low.
         """
-        buckets = self.count
-        tallies, totals = Exchange(buckets, _TALLY), Exchange(buckets, _TOTAL)
 
-        def tally(rows: pa.Table) -> pa.Table:
-            block = _read_block(rows)
+        def tally(block: Block) -> tuple[np.ndarray, np.ndarray]:
             keys, counts = np.unique(keys_of(block), return_counts=True)
-            records = records_of(_TALLY, keys, counts)
-            return tallies.send(block.number, bucket_of(keys, buckets), records)
+            return keys, records_of(_TALLY, keys, counts)
 
-        def add_up(bucket: int, received: pa.Table) -> pa.Table:
-            mail = tallies.receive(received)
+        def add_up(mail: Mail) -> np.ndarray:
             kind = np.unique(mail.records["key"], return_inverse=True)[1]
-            counts = np.minimum(np.bincount(kind, mail.records["count"]), 2**32 - 1)
-            return totals.send(bucket, mail.senders, records_of(_TOTAL, counts[kind]))
-
-        def answered(block: Block, mail: Mail) -> pa.Table:
-            return work(block, mail.records["count"][np.argsort(mail.senders, kind="stable")])
+            return np.minimum(np.bincount(kind, mail.records["count"]), 2**32 - 1)[kind]
 
-        sent = self._rows.groupBy("block").applyInArrow(tally, from_arrow_schema(PARCELS))
-        return self.deliver(totals, at_each_node(tallies.route(sent), add_up), answered, schema)
+        return self.with_answers(_TALLY, tally, add_up, work, schema)
 
 
 def counts_of(keys: np.ndarray, distinct_counts: np.ndarray) -> np.ndarray:

@@ -1,18 +1,18 @@
 """Removing repeated word sequences by relative Lempel-Ziv parsing.
 
 The parse is that of Kuruppu, Puglisi and Zobel, "Relative Lempel-Ziv compression of genomes"
-(2010). The segments that could share a window meet in one reference block (see `passages`), so a
-parse against that block finds every long factor that a parse against all blocks would.
+(2010). The stretches of documents that could share a window meet, whole, in one reference block
+(see `passages`). So a parse against that block finds all that one against every block would.
 """
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logkiln.llm.arrays import as_texts, expand, number_texts, ranges
 from logkiln.llm.passages import Matcher, Units, remove_passages
+from logkiln.llm.substring_index import sort_suffixes
 from logkiln.llm.words import split_words
 
 
@@ -27,12 +27,16 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 35) -> DataFrame:
     other. Columns other than `doc_id` and `text` are ignored, and an empty table gives no rows.
     A task holds one block of documents, so its memory grows with the longest text.
     """
+
+    def find_keepers(stretches: pa.Array, _: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        return np.where(repeated_windows(stretches, min_words, copies), -1, 0)
+
     matcher = Matcher(
         window=min_words,
         anchor=max(1, min_words // 3),
         spares_first=False,
         units_of=_word_units,
-        find_repeats=lambda segments, _: repeated_windows(segments, min_words),
+        find_keepers=find_keepers,
     )
     kept_text = F.rtrim(F.col("kept").cast("string")).alias("kept_text")
     return remove_passages(docs, matcher).select(
@@ -41,42 +45,57 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 35) -> DataFrame:
 
 
 class ReferenceBlock:
-    """Texts as word numbers, indexed by a sorted array of the suffixes that can hold a window."""
+    """Texts, each in some number of `copies`, as word numbers under a suffix array."""
 
-    def __init__(self, texts: pa.Array, min_words: int) -> None:
+    def __init__(self, texts: pa.Array, min_words: int, copies: np.ndarray | int = 1) -> None:
         words = split_words(texts)
-        self.windows = np.maximum(np.diff(words.bounds) - min_words + 1, 0)
+        numbers = number_texts(as_texts(words.data, words.offsets))
+        # Each text ends in a symbol of its own, at which every match stops.
+        symbols = np.insert(numbers, words.bounds[1:], -1 - np.arange(len(texts)))
+
+        sizes = np.diff(words.bounds)
+        self.windows = np.maximum(sizes - min_words + 1, 0)
         text, place = expand(self.windows)
-        starts = words.bounds[text] + place
-        lengths = words.bounds[text + 1] - starts
-        width = int(lengths.max(initial=1))
-        numbers = number_texts(as_texts(words.data, words.offsets)) + 1
-        padded = np.concatenate([numbers, np.zeros(width, numbers.dtype)])
-        suffixes = sliding_window_view(padded, width)[starts]
-        suffixes[np.arange(width) >= lengths[:, None]] = 0
-
-        order = np.argsort(suffixes.view(f"V{suffixes.itemsize * width}").ravel())
-        ordered = suffixes[order]
-        differs = (ordered[1:] != ordered[:-1]) | (ordered[1:] == 0)
-        self._shared = np.zeros(len(order) + 1, np.int64)
-        self._shared[1:-1] = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
-        self._rank = np.empty_like(order)
-        self._rank[order] = np.arange(len(order))
+        elsewhere = _longest_matches(symbols)[words.bounds[text] + text + place]
+        has_copy = np.broadcast_to(copies, len(texts))[text] > 1
+        self._longest = np.where(has_copy, sizes[text] - place, elsewhere)
 
     def longest_match(self, windows: np.ndarray) -> np.ndarray:
-        """How many words from the start of each window match another indexed suffix."""
-        rank = self._rank[windows]
-        return np.maximum(self._shared[rank], self._shared[rank + 1])
+        """How many words from the start of each window match another suffix of the block."""
+        return self._longest[windows]
 
 
-def repeated_windows(texts: pa.Array, min_words: int) -> np.ndarray:
+def _longest_matches(symbols: np.ndarray) -> np.ndarray:
+    """For how many symbols each suffix agrees with one of its neighbours in the suffix array.
+
+    A match that merely continues that of the symbol before is not compared again (Kärkkäinen,
+    Manzini and Puglisi, "Permuted longest-common-prefix array", 2009).
+    """
+    suffixes, places = sort_suffixes(symbols)[0], np.arange(len(symbols))
+    before = np.empty_like(suffixes)
+    before[suffixes] = np.roll(suffixes, 1)
+    ends, width = places.copy(), 1
+    growing = np.flatnonzero(symbols[places - 1] != symbols[before - 1])
+    while len(growing):
+        own = ends[growing, None] + np.arange(width)
+        other = own + (before[growing] - growing)[:, None]
+        is_same = symbols.take(own, mode="clip") == symbols.take(other, mode="clip")
+        goes_on = is_same.all(axis=1)
+        ends[growing] += np.where(goes_on, width, is_same.argmin(axis=1))
+        growing, width = growing[goes_on], 2 * width
+    longest = np.maximum.accumulate(ends) - places
+    longest[before] = np.maximum(longest[before], longest)
+    return longest
+
+
+def repeated_windows(texts: pa.Array, min_words: int, copies: np.ndarray | int = 1) -> np.ndarray:
     """Whether each window of each text occurs a second time in the block that the texts make up.
 
     All texts are parsed side by side, a factor at a time. The windows inside a long factor are
     repeats. A greedy parse can split a repeat between two factors, so the windows that reach over
     a factor's end are looked up by themselves.
     """
-    block = ReferenceBlock(texts, min_words)
+    block = ReferenceBlock(texts, min_words, copies)
     ends = np.cumsum(block.windows)
     at = ends - block.windows
     repeated = np.zeros(block.windows.sum(), bool)

@@ -1,26 +1,25 @@
-"""Removing repeated passages: brings equal windows of a corpus together for a matcher to compare.
+"""Removing repeated passages: brings the stretches that may share a window before one matcher.
 
-Each window is filed under its anchor, the short stretch inside it with the least hash (Schleimer,
-Wilkerson and Aiken, "Winnowing", 2003). Equal windows have equal anchors, and neighbouring windows
-mostly share one, so they travel together as a segment.
+Each window has an anchor, the short piece inside it with the least hash (Schleimer, Wilkerson and
+Aiken, "Winnowing", 2003), so equal windows have equal anchors.
 
 1. Anchors are counted. A window whose anchor occurs once is not repeated, and goes nowhere.
-2. The other segments go to their anchor's bucket. Of equal ones, a block sends only what is needed.
-   The windows of a very common anchor are spread over the buckets one by one.
-3. In each bucket the matcher finds the repeated windows from the text itself. Hashes only route.
-4. The spans return to their blocks, which cut them out.
+2. Every other anchor gets a home, named after the place where it first occurs. Neighbouring anchors
+   thus mostly have one home, and a copied passage travels there as one stretch. The windows of a
+   very common anchor have no home, and are spread over the buckets one by one.
+3. In each bucket the matcher judges every window from the text itself. Hashes only route.
+4. The verdicts return to their blocks, which cut the passages out.
 
-A stretch that repeats a short pattern has a segment for nearly every window. There, two of each
-kind stand for all, and the answer that they get is applied to their copies.
+Of equal stretches one is the model, which carries their number. The others get its verdicts.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from logkiln.llm.arrays import (
@@ -35,24 +34,33 @@ from logkiln.llm.arrays import (
     run_bounds,
     scramble,
 )
-from logkiln.llm.blocks import Block, Blocks, bucket_of, counts_of
+from logkiln.llm.blocks import Block, Blocks
 from logkiln.llm.exchange import PARCELS, Exchange, Mail, at_each_node, records_of
 
 # An anchor that occurs more often than this is too common for one bucket.
 COMMON_ANCHOR = 10_000
 
+# Anchors that occur up to 16 times, up to 256 times or more often share a home if they first occur
+# within so many units of each other. A home thus gets some 2**18 windows, however many the copies.
+_HOME_COUNTS = np.array([16, 256])
+_HOME_UNITS = np.array([16_384, 1024, 64])
+_UNIQUE, _HOMELESS = 0, 1
+
 _POSITION_BITS = 16
 _WINDOWS_AT_ONCE = 2**15
-_SEGMENTS_AT_ONCE = 2**16
-# A stretch that compresses to less than this share of its size is searched for equal segments.
-_MONOTONOUS = 0.125
+_UNITS_PER_MATCH = 2**16
+_UNITS_AT_ONCE = 2**21
 _LAST_ID = np.iinfo(np.int64).max
 
-# A segment with no text is known to be repeated already, and only passes through its bucket.
-_SEGMENT = np.dtype(
-    [("key", np.uint32), ("start", np.uint32), ("windows", np.uint16), ("owner", np.int64)]
+# What a record is, in the order in which verdicts are passed on.
+_ROLES = _MODEL, _WINDOW_COPY, _STRETCH_COPY = range(3)
+
+_SIGHTING = np.dtype([("key", np.uint32), ("count", np.uint32), ("place", np.uint32)])
+_WHERE = [("start", np.uint32), ("windows", np.uint16)]
+_STRETCH = np.dtype(
+    [*_WHERE, ("key", np.uint32), ("count", np.uint32), ("role", np.uint8), ("owner", np.int64)]
 )
-_SPAN = np.dtype([("start", np.uint32), ("length", np.uint32)])
+_VERDICT = np.dtype([*_WHERE, ("role", np.uint8), ("distance", np.uint32), ("keeper", np.int64)])
 
 _RESULT = pa.schema(
     [
@@ -90,64 +98,86 @@ class Units:
 
 @dataclass(frozen=True)
 class Matcher:
-    """What counts as a repeat, and how to find it among the segments that meet in a bucket.
+    """What counts as a repeat, and how to find it among the stretches that meet in a bucket.
 
-    `find_repeats` gets distinct segments and the least document id of each. It says of every
-    window, segment by segment, whether it is to be removed. With `spares_first`, those are the
-    windows that a smaller id has too; otherwise, all that occur twice.
+    `find_keepers` gets distinct stretches, with the least document id and the number of copies of
+    each. For every window, stretch by stretch, it names the greatest id that keeps it. Unless the
+    matcher `spares_first` occurrences, all documents go by the id 0.
     """
 
     window: int
     anchor: int
     spares_first: bool
     units_of: Callable[[pa.Array], Units]
-    find_repeats: Callable[[pa.Array, np.ndarray], np.ndarray]
+    find_keepers: Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
 
     def __post_init__(self) -> None:
         if not 1 <= self.anchor <= self.window <= _WINDOWS_AT_ONCE:
             raise ValueError(f"a window must have from 1 to {_WINDOWS_AT_ONCE} units")
 
+    def owners(self, block: Block) -> np.ndarray:
+        """The id that each of a block's documents goes by. These never decrease."""
+        return block.ids.fill_null(_LAST_ID).to_numpy() * self.spares_first
+
+
+class _Stretches(NamedTuple):
+    """Runs of consecutive windows in a block, in order, each with a key and a count."""
+
+    starts: np.ndarray
+    windows: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray
+
+    def take(self, which: np.ndarray | slice) -> "_Stretches":
+        return _Stretches(*(column[which] for column in self))
+
+    def counted_once(self) -> "_Stretches":
+        return self._replace(counts=np.ones_like(self.starts))
+
+    def joined(self, units: Units) -> "_Stretches":
+        """Touching stretches of one text and key as one, up to `_WINDOWS_AT_ONCE` windows."""
+        part = np.searchsorted(units.bounds, self.starts, "right") + self.starts // _WINDOWS_AT_ONCE
+        opens = np.ones(len(part) + 1, bool)
+        opens[1:-1] = (part[1:] != part[:-1]) | (self.keys[1:] != self.keys[:-1])
+        opens[1:-1] |= np.diff(self.starts) != self.windows[:-1]
+        bounds = np.flatnonzero(opens)
+        return self.take(bounds[:-1])._replace(
+            windows=np.diff(offsets_of(self.windows)[bounds]),
+            counts=np.diff(offsets_of(self.counts)[bounds]),
+        )
+
 
 def remove_passages(docs: DataFrame, matcher: Matcher) -> DataFrame:
     """For each row: `doc_id`, `length`, `n_removed` and `spans` in units, and the `kept` bytes."""
     blocks = Blocks(docs)
     buckets = blocks.count
-    outward, homeward = Exchange(buckets, _SEGMENT, with_texts=True), Exchange(buckets, _SPAN)
+    outward, homeward = Exchange(buckets, _STRETCH, with_texts=True), Exchange(buckets, _VERDICT)
 
-    def send_segments(block: Block, counts: np.ndarray) -> pa.Table:
-        batches = _segments_to_send(block, counts, matcher, buckets)
+    def send_stretches(block: Block, homes: np.ndarray) -> pa.Table:
+        batches = _stretches_to_send(block, homes, matcher, buckets)
         parcels = (outward.send(block.number, *batch) for batch in batches)
         return pa.concat_tables([PARCELS.empty_table(), *parcels])
 
-    def send_spans(bucket: int, received: pa.Table) -> pa.Table:
-        return homeward.send(bucket, *_match(outward.receive(received), matcher))
-
-    segments = blocks.with_counts(partial(_anchors_to_count, matcher), send_segments, PARCELS)
-    spans = at_each_node(outward.route(segments), send_spans)
-    return blocks.deliver(homeward, spans, partial(_cut_out, matcher), _RESULT)
+    def send_verdicts(bucket: int, received: pa.Table) -> pa.Table:
+        batches = _verdicts(outward.receive(received), matcher)
+        return homeward.send(bucket, *map(np.concatenate, zip(*batches)))
 
+    sight = partial(_sightings, matcher)
+    stretches = blocks.with_answers(_SIGHTING, sight, _choose_homes, send_stretches, PARCELS)
+    verdicts = at_each_node(outward.route(stretches), send_verdicts)
+    return blocks.deliver(homeward, verdicts, partial(_cut_out, matcher), _RESULT)
 
-def _segments(units: Units, matcher: Matcher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start, the number of windows and the key of each run of windows with the same anchor."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
-    for base in _stretches(units, matcher):
-        segments = _segments_from(base, units, matcher)
-        if _is_monotonous(units, base):
-            models = _first_equals(units, *segments[:2], matcher)
-            is_needed = models == np.arange(len(models))
-            copies = np.flatnonzero(~is_needed)
-            is_needed[copies[np.unique(models[copies], return_index=True)[1]]] = True
-            segments = [column[is_needed] for column in segments]
-        found.append(segments)
-    starts, windows, keys = map(np.concatenate, zip(*found))
-    return starts, windows, keys
 
+def _segments(units: Units, matcher: Matcher) -> _Stretches:
+    """The runs of windows with equal anchors: the key of the anchor, and how often it occurs."""
+    none = np.empty(0, np.int64)
+    found = [_Stretches(none, none, none.astype(np.uint64), none)]
+    for base in range(0, len(units.values) - matcher.window + 1, _WINDOWS_AT_ONCE):
+        found.append(_segments_from(base, units, matcher).joined(units))
+    return _Stretches(*map(np.concatenate, zip(*found)))
 
-def _stretches(units: Units, matcher: Matcher) -> range:
-    return range(0, len(units.values) - matcher.window + 1, _WINDOWS_AT_ONCE)
 
-
-def _segments_from(base: int, units: Units, matcher: Matcher) -> tuple[np.ndarray, ...]:
+def _segments_from(base: int, units: Units, matcher: Matcher) -> _Stretches:
     window, reach = matcher.window, matcher.window - matcher.anchor + 1
     stretch = units.values[base : base + _WINDOWS_AT_ONCE + window - 1]
     hashes = rolling_hashes(stretch, matcher.anchor) * np.uint64(GOLDEN_GAMMA)
@@ -168,143 +198,164 @@ def _segments_from(base: int, units: Units, matcher: Matcher) -> tuple[np.ndarra
     bounds = run_bounds(anchors)
     real = anchors[bounds[:-1]] >= 0
     starts = bounds[:-1][real]
-    return base + starts, np.diff(bounds)[real], scramble(hashes[anchors[starts]])
-
-
-def _is_monotonous(units: Units, base: int) -> bool:
-    stretch = units.values[base : base + _WINDOWS_AT_ONCE]
-    return pa.compress(stretch.tobytes(), "lz4").size < _MONOTONOUS * stretch.nbytes
-
-
-def _first_equals(
-    units: Units, starts: np.ndarray, windows: np.ndarray, matcher: Matcher
-) -> np.ndarray:
-    """For each of some segments, the number of the first that is equal and in the same text."""
-    kind = number_texts(units.cut(starts, starts + windows + matcher.window - 1))
-    kind = np.searchsorted(units.bounds, starts, "right") * len(starts) + kind
-    _, firsts, own = np.unique(kind, return_index=True, return_inverse=True)
-    return firsts[own]
-
-
-def _with_copies(units: Units, spans: np.ndarray, matcher: Matcher) -> np.ndarray:
-    """A block's spans, and those of the segments that `_segments` has left out as copies."""
-    spans = spans[np.argsort(spans["start"])]
-    found, answered = [spans], spans["start"].astype(np.int64)
-    for base in filter(partial(_is_monotonous, units), _stretches(units, matcher)):
-        own = slice(*np.searchsorted(answered, [base, base + _WINDOWS_AT_ONCE]))
-        lengths = np.zeros(_WINDOWS_AT_ONCE, np.int64)
-        np.maximum.at(lengths, answered[own] - base, spans["length"][own])
-        starts, windows, _ = _segments_from(base, units, matcher)
-        models = starts[_first_equals(units, starts, windows, matcher)]
-        lengths = lengths[ranges(models - base, windows)]
-        starts = ranges(starts, windows)[lengths > 0]
-        ends = np.maximum.accumulate(starts + lengths[lengths > 0])
-        opens = np.ones(len(starts) + 1, bool)
-        opens[1:-1] = starts[1:] >= ends[:-1]
-        found.append(records_of(_SPAN, starts[opens[:-1]], ends[opens[1:]] - starts[opens[:-1]]))
-    return np.concatenate(found)
-
-
-def _anchors_to_count(matcher: Matcher, block: Block) -> np.ndarray:
-    units = matcher.units_of(block.texts)
-    starts, _, keys = _segments(units, matcher)
-    if not matcher.spares_first:
-        return keys
-    # Repeats within a document do not matter then, so each counts its anchors once.
-    per_text = np.split(keys, np.searchsorted(starts, units.bounds[1:-1]))
-    return np.concatenate([own[run_bounds(own)[:-1]] for own in map(np.sort, per_text)])
+    keys = scramble(hashes[anchors[starts]])
+    return _Stretches(base + starts, np.diff(bounds)[real], keys, np.ones_like(starts))
+
+
+def _sightings(matcher: Matcher, block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct anchors, with how often and about where first it has each."""
+    segments = _segments(matcher.units_of(block.texts), matcher)
+    keys, kind = np.unique(segments.keys, return_inverse=True)
+    places = _least_of_each(kind, segments.starts) // _HOME_UNITS[-1]
+    return keys, records_of(_SIGHTING, keys, np.bincount(kind, segments.counts), places)
+
+
+def _choose_homes(mail: Mail) -> np.ndarray:
+    """The home of each sighted anchor, or that it is `_UNIQUE` or `_HOMELESS`."""
+    kind = np.unique(mail.records["key"], return_inverse=True)[1]
+    counts = np.bincount(kind, mail.records["count"])
+    first_places = _least_of_each(kind, mail.senders.astype(np.int64) << 32 | mail.records["place"])
+    reach = _HOME_UNITS[np.searchsorted(_HOME_COUNTS, counts)] // _HOME_UNITS[-1]
+    names = scramble(scramble(first_places // reach) + reach.astype(np.uint64)).astype(np.uint32)
+    homes = np.maximum(names, _HOMELESS + 1)
+    homes[counts == 1], homes[counts > COMMON_ANCHOR] = _UNIQUE, _HOMELESS
+    return homes[kind]
 
 
-def _segments_to_send(
-    block: Block, distinct_counts: np.ndarray, matcher: Matcher, buckets: int
+def _least_of_each(kind: np.ndarray, values: np.ndarray) -> np.ndarray:
+    least = np.full(kind.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, kind, values)
+    return least
+
+
+def _is_first(kind: np.ndarray) -> np.ndarray:
+    return np.diff(np.maximum.accumulate(kind), prepend=-1) > 0
+
+
+def _stretches_to_send(
+    block: Block, homes: np.ndarray, matcher: Matcher, buckets: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array]]:
-    """Batches of the segments whose anchor is shared: their buckets, records and texts."""
-    units = matcher.units_of(block.texts)
+    """Batches of the stretches whose anchors are shared: their buckets, records and texts.
+
+    A copy has no text, and only passes through the bucket with its own block's number.
+    """
+    units, owners = matcher.units_of(block.texts), matcher.owners(block)
     segments = _segments(units, matcher)
-    counts = counts_of(segments[2], distinct_counts)
-    owners = block.ids.fill_null(_LAST_ID).to_numpy() * matcher.spares_first
-
-    def batches(segments: Sequence[np.ndarray], one_by_one: bool) -> Iterator[tuple]:
-        for at in range(0, len(segments[0]), _SEGMENTS_AT_ONCE):
-            starts, windows, keys = (column[at : at + _SEGMENTS_AT_ONCE] for column in segments)
-            owner = owners[np.searchsorted(units.bounds, starts, "right") - 1]
-            records = records_of(_SEGMENT, keys, starts, windows, owner)
-            texts = units.cut(starts, starts + windows + matcher.window - 1)
-            settled, needed = _compare_whole(number_texts(texts), owner, matcher.spares_first)
-            no_texts = pa.nulls(settled.sum(), pa.large_binary())
-            yield np.full(len(no_texts), block.number), records[settled], no_texts
+    homes = homes[np.unique(segments.keys, return_inverse=True)[1]]
+
+    def batches(stretches: _Stretches, role: int, one_by_one: bool = False) -> Iterator[tuple]:
+        for models, texts, copies in _classes(units, stretches, matcher.window):
+            no_texts = pa.nulls(len(copies.starts), pa.large_binary())
+            passing = records_of(_STRETCH, *copies, role, 0)
+            yield np.full(len(passing), block.number), passing, no_texts
             if one_by_one:
-                singles = _single_windows(units, starts[needed], windows[needed], matcher)
-                yield from batches(singles, one_by_one=False)
+                yield from batches(_single_windows(units, models, matcher.window), _WINDOW_COPY)
             else:
-                yield bucket_of(keys[needed], buckets), records[needed], texts.filter(needed)
-
-    is_common = counts > COMMON_ANCHOR
-    yield from batches([each[(counts > 1) & ~is_common] for each in segments], one_by_one=False)
-    yield from batches([each[is_common] for each in segments], one_by_one=True)
-
-
-def _compare_whole(
-    kind: np.ndarray, owner: np.ndarray, spares_first: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which segments are repeats of an equal segment, and which must still be compared further."""
-    if spares_first:
-        least = np.full(len(kind), _LAST_ID)
-        np.minimum.at(least, kind, owner)
-        return owner > least[kind], owner == least[kind]
-    is_first = np.diff(np.maximum.accumulate(kind), prepend=-1) > 0
-    return np.bincount(kind)[kind] > 1, is_first
-
-
-def _single_windows(
-    units: Units, starts: np.ndarray, windows: np.ndarray, matcher: Matcher
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Segments as single windows, each with the hash of all of it as its key."""
-    lengths = windows + matcher.window - 1
-    hashes = rolling_hashes(units.values[ranges(starts, lengths)], matcher.window)
-    keys = scramble(hashes[ranges(offsets_of(lengths)[:-1], windows)])
-    return ranges(starts, windows), np.ones(len(keys), np.int64), keys
-
-
-def _match(mail: Mail, matcher: Matcher) -> tuple[np.ndarray, np.ndarray]:
-    """The block and the span of each segment in a bucket from which something is to be removed."""
-    records, kind = mail.records, number_texts(mail.texts)
-    has_text = pc.binary_length(mail.texts).to_numpy() > 0
-    settled = _compare_whole(kind, records["owner"], matcher.spares_first)[0] | ~has_text
-
-    # One segment stands for each distinct text; those that are alone under their key match nothing.
-    by_owner = np.lexsort((records["owner"], kind))
-    distinct = by_owner[run_bounds(kind[by_owner])[:-1]]
-    distinct = distinct[has_text[distinct]]
-    distinct = distinct[np.argsort(records["key"][distinct], kind="stable")]
-    sharing = np.diff(run_bounds(records["key"][distinct]))
-    distinct = distinct[np.repeat(sharing > 1, sharing)]
-    key_bounds = offsets_of(sharing[sharing > 1])
-
-    # A segment's windows all overlap, so those removed make one span from the first to the last.
-    first, last = np.full(len(records), matcher.window), np.full(len(records), -1)
-    windows_before = offsets_of(records["windows"][distinct])[key_bounds]
-    for first_key, end_key in batch_bounds(windows_before, _WINDOWS_AT_ONCE):
-        members = distinct[key_bounds[first_key] : key_bounds[end_key]]
-        repeated = matcher.find_repeats(mail.texts.take(members), records["owner"][members])
-        member, place = expand(records["windows"][members])
-        np.minimum.at(first, kind[members][member[repeated]], place[repeated])
-        np.maximum.at(last, kind[members][member[repeated]], place[repeated])
-    first = np.where(settled, 0, first[kind])
-    last = np.where(settled, records["windows"].astype(np.int64) - 1, last[kind])
-    spans = records_of(_SPAN, records["start"] + first, last - first + matcher.window)
-    return mail.senders[last >= 0], spans[last >= 0]
+                owner = owners[np.searchsorted(units.bounds, models.starts, "right") - 1]
+                yield models.keys % buckets, records_of(_STRETCH, *models, _MODEL, owner), texts
+
+    housed = segments._replace(keys=homes).take(homes > _HOMELESS).joined(units)
+    homeless = segments.take(homes == _HOMELESS)
+    yield from batches(housed.counted_once(), _STRETCH_COPY)
+    yield from batches(homeless.counted_once(), _STRETCH_COPY, one_by_one=True)
+
+
+def _classes(
+    units: Units, stretches: _Stretches, window: int
+) -> Iterator[tuple[_Stretches, pa.Array, _Stretches]]:
+    """Batches of the models among some stretches, their texts, and their copies.
+
+    A model is the first of its class and counts all of it. A copy's key is its distance from there.
+    """
+    lengths = stretches.windows + window - 1
+    for first, end in batch_bounds(offsets_of(lengths), _UNITS_AT_ONCE):
+        some = stretches.take(slice(first, end))
+        texts = units.cut(some.starts, some.starts + lengths[first:end])
+        kind = number_texts(texts)
+        is_model = _is_first(kind)
+        models = some.take(is_model)._replace(counts=np.bincount(kind, some.counts).astype(int))
+        copies = some._replace(keys=some.starts - models.starts[kind]).take(~is_model)
+        yield models, texts.filter(is_model), copies.joined(units)
+
+
+def _single_windows(units: Units, stretches: _Stretches, window: int) -> _Stretches:
+    """Stretches as single windows, each with a hash of all of it as its key."""
+    starts, windows, _, counts = stretches
+    lengths = windows + window - 1
+    hashes = rolling_hashes(units.values[ranges(starts, lengths)], window)
+    keys = scramble(hashes[ranges(offsets_of(lengths)[:-1], windows)]).astype(np.uint32)
+    singles = ranges(starts, windows)
+    return _Stretches(singles, np.ones_like(singles), keys, counts.repeat(windows))
+
+
+def _verdicts(mail: Mail, matcher: Matcher) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of what a bucket sends back: the blocks, and the verdicts or copies for each."""
+    records, is_copy = mail.records, mail.records["role"] != _MODEL
+    passing = (records[name][is_copy] for name in ("start", "windows", "role", "key"))
+    yield mail.senders[is_copy], records_of(_VERDICT, *passing, 0)
+
+    models = np.flatnonzero(~is_copy)
+    models = models[np.lexsort((records["owner"][models], records["key"][models]))]
+    # A window that is all alone under its key has nothing to be matched with.
+    bounds = run_bounds(records["key"][models])
+    weights = records["count"][models].astype(np.int64) * records["windows"][models]
+    models = models[np.repeat(np.diff(offsets_of(weights)[bounds]) > 1, np.diff(bounds))]
+
+    bounds = run_bounds(records["key"][models])
+    lengths = records["windows"][models].astype(np.int64) + matcher.window
+    for first, end in batch_bounds(offsets_of(lengths)[bounds], _UNITS_PER_MATCH):
+        members = models[bounds[first] : bounds[end]]
+        member, verdicts = _match(records[members], mail.texts.take(members), matcher)
+        yield mail.senders[members[member]], verdicts
+
+
+def _match(records: np.ndarray, texts: pa.Array, matcher: Matcher) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of windows that some document may lose, its stretch and its verdict."""
+    kind = number_texts(texts)
+    is_model = _is_first(kind)
+    counts = np.bincount(kind, records["count"])
+    keepers = matcher.find_keepers(texts.filter(is_model), records["owner"][is_model], counts)
+
+    offsets = offsets_of(records["windows"][is_model])
+    edges = np.union1d(run_bounds(keepers), offsets)
+    first_runs = np.searchsorted(edges, offsets)
+    member, place = expand(np.diff(first_runs)[kind])
+    run, own = first_runs[kind[member]] + place, records[member]
+    starts = own["start"] + edges[run] - offsets[kind[member]]
+    verdicts = records_of(_VERDICT, starts, np.diff(edges)[run], _MODEL, 0, keepers[edges[run]])
+    matters = (verdicts["keeper"] < own["owner"]) | (own["count"] > 1)
+    return member[matters], verdicts[matters]
+
+
+def _lost_units(units: Units, owners: np.ndarray, verdicts: np.ndarray, window: int) -> np.ndarray:
+    """Whether each unit lies in a window that its document does not keep."""
+    # For each window, the number of the block's first document that would lose it.
+    first_loser = np.full(len(units.values), len(owners), np.min_scalar_type(len(owners)))
+    for role in _ROLES:
+        own = verdicts[verdicts["role"] == role]
+        for first, end in batch_bounds(offsets_of(own["windows"]), _UNITS_PER_MATCH):
+            some, windows = own[first:end], own["windows"][first:end]
+            places = ranges(some["start"], windows)
+            if role == _MODEL:
+                losers = np.searchsorted(owners, some["keeper"], "right")
+                first_loser[places] = losers.repeat(windows)
+            else:
+                first_loser[places] = first_loser[places - some["distance"].repeat(windows)]
+
+    numbers = np.arange(len(owners), dtype=first_loser.dtype)
+    is_lost, width = first_loser <= numbers.repeat(np.diff(units.bounds)), 1
+    while width < window:
+        step = min(width, window - width)
+        is_lost[step:], width = is_lost[step:] | is_lost[:-step], width + step
+    return is_lost
 
 
 def _cut_out(matcher: Matcher, block: Block, mail: Mail) -> pa.Table:
     units = matcher.units_of(block.texts)
-    spans = _with_copies(units, mail.records, matcher)
-    starts = np.sort(spans["start"]).astype(np.int64)
-    ends = np.sort(spans["start"].astype(np.int64) + spans["length"])
+    is_lost = _lost_units(units, matcher.owners(block), mail.records, matcher.window)
+    edges = np.union1d(run_bounds(is_lost), units.bounds)
+    starts, ends = edges[:-1][is_lost[edges[:-1]]], edges[1:][is_lost[edges[:-1]]]
     text = np.searchsorted(units.bounds, starts, "right") - 1
-    opens = np.ones(len(starts) + 1, bool)
-    opens[1:-1] = (starts[1:] > ends[:-1]) | (text[1:] != text[:-1])
-    starts, ends, text = starts[opens[:-1]], ends[opens[1:]], text[opens[:-1]]
 
     def in_bytes(positions: np.ndarray) -> np.ndarray:
         return positions if units.offsets is None else units.offsets[positions]

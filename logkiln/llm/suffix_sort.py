@@ -2,7 +2,8 @@
 
 The rule is that of Lee et al., "Deduplicating training data makes language models better" (2022),
 with the first occurrence spared. Suffixes that could share a window meet in one bucket (see
-`passages`), where they are sorted as deep as a window is long.
+`passages`), where they are sorted as deep as a window is long. Each run of equal suffixes in that
+order names the document that keeps their window.
 """
 
 import numpy as np
@@ -31,7 +32,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
         anchor=max(1, min_bytes // 2),
         spares_first=True,
         units_of=_byte_units,
-        find_repeats=lambda segments, owners: _later_windows(segments, owners, min_bytes),
+        find_keepers=lambda stretches, owners, _: earliest_owners(stretches, owners, min_bytes),
     )
     return remove_passages(docs, matcher).withColumnRenamed("length", "n_bytes")
 
@@ -121,11 +122,11 @@ def _merge_sort(
     return order
 
 
-def _later_windows(segments: pa.Array, owners: np.ndarray, min_bytes: int) -> np.ndarray:
-    """Whether each window of each segment also occurs in a segment with a smaller owner."""
-    data, offsets = bytes_of(segments)
-    segment, place = expand(np.diff(offsets) - min_bytes + 1)
-    starts = offsets[segment] + place
+def earliest_owners(texts: pa.Array, owners: np.ndarray, min_bytes: int) -> np.ndarray:
+    """For each window of each text, the least owner of any of the texts in which it occurs."""
+    data, offsets = bytes_of(texts)
+    text, place = expand(np.diff(offsets) - min_bytes + 1)
+    starts = offsets[text] + place
 
     # As in a radix pass, a few bytes from both ends split the suffixes into small groups first.
     probe = min(_PROBE_BYTES, min_bytes)
@@ -139,11 +140,10 @@ def _later_windows(segments: pa.Array, owners: np.ndarray, min_bytes: int) -> np
 
     order, repeats_previous = sort_suffixes(data, starts[grouped], ends[grouped], min_bytes)
     suffixes = grouped[order]
-    owner = owners[segment[suffixes]]
-    earliest = np.minimum.reduceat(owner, np.flatnonzero(~repeats_previous))
-    is_later = np.zeros(len(starts), bool)
-    is_later[suffixes] = owner > earliest[np.cumsum(~repeats_previous) - 1]
-    return is_later
+    least = np.minimum.reduceat(owners[text[suffixes]], np.flatnonzero(~repeats_previous))
+    earliest = np.empty(len(starts), owners.dtype)
+    earliest[suffixes] = least[np.cumsum(~repeats_previous) - 1]
+    return earliest
 
 
 def _byte_units(texts: pa.Array) -> Units:

@@ -1,12 +1,14 @@
 import random
 from collections import Counter
+from dataclasses import replace
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from logkiln.llm import blocks, exchange, passages
-from logkiln.llm.lempel_ziv import remove_repeated_words, repeated_windows
+from logkiln.llm import blocks, exchange, lempel_ziv, passages, suffix_sort
+from logkiln.llm.lempel_ziv import ReferenceBlock, remove_repeated_words, repeated_windows
 from logkiln.llm.suffix_sort import remove_repeated_bytes, sort_suffixes
 from tests.llm import brute_force
 from tests.llm.builders import ODD_DOCS, documents, edited, prose
@@ -40,7 +42,7 @@ def routing(request, monkeypatch):
         monkeypatch.setattr(passages, "COMMON_ANCHOR", 3)
 
 
-@pytest.mark.parametrize("min_words", [35, 12])
+@pytest.mark.parametrize("min_words", [35, 12, 1])
 def test_repeated_words_are_those_that_brute_force_finds(spark, routing, min_words):
     found = remove_repeated_words(documents(spark, ROWS, "block", "spans"), min_words).collect()
     expected = brute_force.without_repeated_words([text for _, text in ROWS], min_words)
@@ -52,7 +54,7 @@ def test_repeated_words_are_those_that_brute_force_finds(spark, routing, min_wor
         assert row.n_words == row.n_removed + len(brute_force.words_of(row.kept_text))
 
 
-@pytest.mark.parametrize("min_bytes", [50, 7])
+@pytest.mark.parametrize("min_bytes", [50, 7, 1])
 def test_repeated_bytes_are_those_that_brute_force_finds(spark, routing, min_bytes):
     found = remove_repeated_bytes(documents(spark, ROWS, "block", "kept"), min_bytes).collect()
     expected = brute_force.without_earlier_bytes(ROWS, min_bytes)
@@ -86,6 +88,45 @@ def test_a_long_run_of_one_byte_has_few_segments():
     assert len(passages._segments(units, passages.Matcher(*matcher))[0]) < 200
 
 
+def judge_by(monkeypatch, module, find_keepers) -> None:
+    def remove(docs, matcher):
+        return passages.remove_passages(docs, replace(matcher, find_keepers=find_keepers))
+
+    monkeypatch.setattr(module, "remove_passages", remove)
+
+
+def test_not_even_a_copy_is_removed_without_the_verdict_of_the_sort(spark, monkeypatch, routing):
+    def keep_all(texts, *_):
+        return np.full(sum(len(text) - 49 for text in texts.to_pylist()), 2**63 - 1)
+
+    judge_by(monkeypatch, suffix_sort, keep_all)
+    assert remove_repeated_bytes(documents(spark, ROWS)).where("n_removed > 0").isEmpty()
+
+
+def test_a_copied_document_is_parsed_whole_and_only_the_parse_removes(spark, monkeypatch):
+    def remove_only_long_stretches(texts, *_):
+        sizes = np.array([len(text.split()) for text in texts.to_pylist()])
+        return np.repeat(np.where(sizes == 3000, -1, 0), sizes - 34)
+
+    judge_by(monkeypatch, lempel_ziv, remove_only_long_stretches)
+    rows = list(enumerate([prose(8, 3000)] * 3 + [PASSAGE] * 3))
+    found = sorted(remove_repeated_words(documents(spark, rows)).collect())
+    assert [row.n_removed for row in found] == [3000] * 3 + [0] * 3
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_factors_are_the_longest_matches_in_the_block(seed):
+    draw = random.Random(seed)
+    texts = [draw.choices("ab"[: 1 + seed % 4], k=draw.randint(1, 40)) for _ in range(1 + seed % 5)]
+    copies = draw.choices([1, 1, 2], k=len(texts))
+    suffixes = [(words[at:], n) for words, n in zip(texts, copies) for at in range(len(words))]
+    pool = [suffix for suffix, n in suffixes for _ in range(n)] + [[]]
+    expected = [sorted(len(commonprefix([own, s])) for s in pool)[-2] for own, _ in suffixes]
+
+    block = ReferenceBlock(pa.array(map(" ".join, texts)), 1, np.array(copies))
+    assert block.longest_match(np.arange(len(suffixes))).tolist() == expected
+
+
 def test_a_repeat_across_two_factors_is_found():
     texts = pa.array(["a b c d e f g", "a b c d x", "y c d e f z"])
     assert repeated_windows(texts, 4).tolist() == [1, 0, 1, 0, 1, 0, 0, 1, 0]
