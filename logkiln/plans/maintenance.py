@@ -1,9 +1,9 @@
 """Keep the curated table tidy: compact it, de-duplicate it, expire old hours and undo bad loads.
 
 Each job touches only the partitions that need it, and can be run again after a stop. The hours of a
-catalog `table` are rewritten by `logkiln.sinks.switching`, and stay queryable throughout. Those of
-a bare folder, and expired ones, are exchanged in place by `logkiln.sinks.rewrites`. A rewrite that
-a load overtakes raises `HoursChanged` and publishes nothing.
+catalog `table` are switched, as in `logkiln.sinks.switching`, and stay queryable throughout. Those
+of a bare folder are exchanged in place by `logkiln.sinks.rewrites`. A rewrite that a load overtakes
+raises `HoursChanged` and publishes nothing.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -119,6 +119,7 @@ def apply_retention(
 
     A rewrite is named after the version of the summary that will count it. So if its partitions
     are out and that version is missing, a stop came between, and they are counted now.
+    No file of a catalog `table` is moved; see `superseded_folders` for those that have expired.
     """
     spark = summary.spark
 
@@ -131,11 +132,12 @@ def apply_retention(
         summary.replace_parts(dates, current, F.col("date"))
 
     rewrites.finish_rewrite(spark, location)
-    if files.exists(spark, uncounted := rewrites.retired_folder(location, next_name())):
-        add_to_summary(read_curated(spark, uncounted))
+    if (uncounted := rewrites.retired_events(spark, location, next_name())) is not None:
+        add_to_summary(uncounted)
     expired = read_curated(spark, location).where(F.col("date") < today - timedelta(days))
     if hours := distinct_hours(expired):
-        rewrites.begin_rewrite(spark, location, hours, name=next_name())
+        begin = rewrites.begin_withdrawal if table else rewrites.begin_rewrite
+        begin(spark, location, hours, name=next_name())
         add_to_summary(expired)
         rewrites.finish_rewrite(spark, location)
     if table:

@@ -6,6 +6,7 @@ folder is exchanged by two renames. Whoever writes to the table next finishes an
 interrupted; until then, the one partition that was between its renames is out of sight.
 
 Nothing is deleted. The old files stay under `_rewrites/<name>/old`, for their owner to expire.
+Hours that merely leave a catalog table go through the same journal, but stay where they are.
 """
 
 import json
@@ -14,12 +15,15 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logkiln.schemas import EVENT_COLUMNS
+from logkiln.sources.curated import read_curated, read_hour_folders
 from logkiln.storage import files
 from logkiln.storage.listing import Lister, short_uri
 from logkiln.storage.placement import Hour, Placement
 
 _FOLDER = "_rewrites"
 _JOURNAL = "pending.json"
+_DONE = "done.json"
 
 
 class HoursChanged(RuntimeError):
@@ -46,9 +50,14 @@ def unless_changed(
     return checked
 
 
-def retired_folder(location: str, name: str) -> str:
-    """Where a rewrite puts the partitions that it takes out of the table."""
-    return files.join(location, _FOLDER, name, "old")
+def retired_events(spark: SparkSession, location: str, name: str) -> DataFrame | None:
+    """The events that the rewrite of this name has taken out of the table, if it is finished."""
+    own = files.join(location, _FOLDER, name)
+    if not files.exists(spark, files.join(own, _DONE)):
+        return None
+    if folders := json.loads(files.read_text(spark, files.join(own, _DONE))).get("withdrawn"):
+        return read_hour_folders(Placement(spark, location), folders, EVENT_COLUMNS)
+    return read_curated(spark, files.join(own, "old"))
 
 
 def begin_rewrite(
@@ -62,8 +71,19 @@ def begin_rewrite(
     name = name or uuid.uuid4().hex
     if write:
         write(files.join(location, _FOLDER, name, "new"))
-    entry = json.dumps({"name": name, "hours": sorted(hours)})
-    files.publish_text(spark, files.join(location, _FOLDER, _JOURNAL), entry)
+    _commit_to(spark, location, name=name, hours=sorted(hours))
+
+
+def begin_withdrawal(
+    spark: SparkSession, location: str, hours: Collection[Hour], name: str
+) -> None:
+    """Commit to emptying `hours` by one switch, which moves no file however many they are."""
+    folders = list(map(Placement(spark, location).folder_of, sorted(hours)))
+    _commit_to(spark, location, name=name, hours=sorted(hours), withdrawn=folders)
+
+
+def _commit_to(spark: SparkSession, location: str, **entry) -> None:
+    files.publish_text(spark, files.join(location, _FOLDER, _JOURNAL), json.dumps(entry))
 
 
 def finish_rewrite(spark: SparkSession, location: str) -> None:
@@ -74,11 +94,20 @@ def finish_rewrite(spark: SparkSession, location: str) -> None:
     entry = json.loads(files.read_text(spark, journal))
     own = files.join(location, _FOLDER, entry["name"])
     placement = Placement(spark, location)
-    for date, hour in entry["hours"]:
+    hours = list(map(tuple, entry["hours"]))
+    if "withdrawn" not in entry:
+        _exchange(placement, hours, own)
+    elif list(map(placement.folder_of, hours)) == entry["withdrawn"]:
+        placement.switch(hours, placement.new_edition("emptied"))
+    files.rename(spark, journal, files.join(own, _DONE))
+
+
+def _exchange(placement: Placement, hours: Collection[Hour], own: str) -> None:
+    spark = placement.spark
+    for date, hour in hours:
         live = placement.folder_of((date, hour))
         old, new = (files.join(own, age, f"date={date}/hour={hour}") for age in ("old", "new"))
         if not files.exists(spark, old):
             files.rename(spark, live, old)
         if files.exists(spark, new):
             files.rename(spark, new, live)
-    files.rename(spark, journal, files.join(own, "done.json"))

@@ -50,17 +50,27 @@ def read_events(
     `file_facts` are further columns made from `_metadata`, which a union of scans no longer has.
     """
     placement = Placement(spark, location)
-    if not (switched := placement.editions()):
+    if not placement.editions():
         return read_dated(spark, location, columns, dates).select(*columns, *file_facts)
+    return read_hour_folders(placement, placement.folders(dates).values(), columns, file_facts)
 
-    def scan(root: str, hours: Collection[Hour]) -> DataFrame:
-        reader = spark.read.schema(ddl(columns)).options(**({"basePath": root} if hours else {}))
-        rows = reader.parquet(*(files.literal_glob(folders[hour]) for hour in hours))
-        return rows.select(*columns, *file_facts)
 
-    folders = placement.folders(dates)
-    original = scan(placement.location, folders.keys() - switched.keys())
-    return original.union(scan(placement.editions_folder, folders.keys() & switched.keys()))
+def read_hour_folders(
+    placement: Placement,
+    folders: Collection[str],
+    columns: Columns,
+    file_facts: Sequence[Column] = (),
+) -> DataFrame:
+    """Like `read_events`, for the given folders of a table's hours, current or not."""
+
+    def scan(root: str, own: Collection[str]) -> DataFrame:
+        reader = placement.spark.read.schema(ddl(columns))
+        reader = reader.option("basePath", root) if own else reader
+        return reader.parquet(*map(files.literal_glob, own)).select(*columns, *file_facts)
+
+    editions = placement.editions_folder
+    switched = {folder for folder in folders if folder.startswith(files.join(editions, ""))}
+    return scan(placement.location, set(folders) - switched).union(scan(editions, switched))
 
 
 def read_curated(

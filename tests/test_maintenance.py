@@ -9,7 +9,10 @@ from logkiln.plans import lookups, maintenance
 from logkiln.plans.admission import open_ledger
 from logkiln.sinks import catalog, rewrites
 from logkiln.sinks.curated import write_curated
+from logkiln.sinks.switching import superseded_folders
+from logkiln.sources.curated import read_curated
 from logkiln.storage import files
+from logkiln.storage.placement import Placement
 from logkiln.storage.versioned import VersionedTable
 from tests.builders import (
     DAY,
@@ -107,14 +110,26 @@ def test_a_row_appended_during_a_rewrite_is_kept(spark, out, monkeypatch, module
     assert values(spark.table(name), "event_time") == [*[at(0)] * copies, at(1), at(HOUR)]
 
 
-@pytest.mark.parametrize("step", [(VersionedTable, "replace_parts"), (rewrites, "begin_rewrite")])
+@pytest.mark.parametrize(
+    ("by_name", "step"),
+    [
+        (False, (VersionedTable, "replace_parts")),
+        (False, (rewrites, "begin_rewrite")),
+        (True, (VersionedTable, "replace_parts")),
+        (True, (rewrites, "begin_withdrawal")),
+        (True, (Placement, "switch")),
+    ],
+)
 @pytest.mark.parametrize("after", [False, True])
-def test_expired_rows_are_summed_up_once(spark, tmp_path, out, monkeypatch, step, after):
+def test_expired_rows_are_summed_up_once(spark, tmp_path, out, monkeypatch, by_name, step, after):
     name = registered(spark, out, events(spark, [event(0, status=500), event(1), event(2 * DAY)]))
+    options = {"table": name} if by_name else {}
 
     def expire():
         summary = maintenance.open_summary(spark, str(tmp_path / "summary"))
-        maintenance.apply_retention(out, summary, date(2025, 3, 17), table=name)
+        maintenance.apply_retention(out, summary, date(2025, 3, 17), **options)
+        if not by_name:
+            catalog.register_table(spark, name, out)
         described = maintenance.describe_retention(summary, spark.table(name))
         return values(described, "requests", "server_errors", "rows_retained")
 
@@ -126,6 +141,21 @@ def test_expired_rows_are_summed_up_once(spark, tmp_path, out, monkeypatch, step
     assert catalog.list_partitions(spark, name).count() == 1
 
 
+def test_hours_of_a_catalog_table_expire_without_moving(spark, tmp_path, out):
+    name = registered(spark, out, events(spark, [event(0), event(HOUR), event(2 * DAY)]))
+    stored, under_way = data_files(tmp_path / "clean"), read_curated(spark, out)
+    summary = maintenance.open_summary(spark, str(tmp_path / "summary"))
+    maintenance.apply_retention(out, summary, date(2025, 3, 17), table=name)
+
+    assert data_files(tmp_path / "clean") == stored and under_way.count() == 3
+    assert values(spark.table(name), "event_time") == [at(2 * DAY)]
+    assert read_curated(spark, out).count() == 1
+    assert [folder[-23:] for folder in superseded_folders(spark, out)] == [
+        "date=2025-03-08/hour=00",
+        "date=2025-03-08/hour=01",
+    ]
+
+
 def test_rolling_back_frees_only_files_that_keep_no_row(spark, tmp_path, out, monkeypatch):
     loads = [(0, "kept", 0), (1, "both", 0), (2, "both", DAY), (HOUR, "gone", DAY)]
     rows = [event(t, source_file=f"s3://{key}", ingestion_time_utc=at(on)) for t, key, on in loads]
