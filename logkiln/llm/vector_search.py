@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from logkiln.llm import voronoi
@@ -82,8 +82,8 @@ def nearest_by_inner_product(
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
 
     space = _choose_space(vectors, asked, stored)
-    queries = _placed(queries, space, space.sphere.stretch)
-    vectors = _placed(vectors, space, space.sphere.lift)
+    queries = _stored(_placed(queries, space, space.sphere.stretch))
+    vectors = _stored(_leading_copies(_placed(vectors, space, space.sphere.lift), limit + skip_own))
     query_cells, vector_cells = (_summarize(rows, len(space.pivots)) for rows in (queries, vectors))
     gaps = voronoi.distances(space.pivots, space.pivots)
     sure = _sure_radii(vectors, gaps, limit + skip_own) + space.sphere.slack
@@ -156,7 +156,7 @@ def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _placed(
     rows: DataFrame, space: _Space, as_points: Callable[[np.ndarray], np.ndarray]
 ) -> DataFrame:
-    """Each packed vector with its `cell`, its `offset` from the pivot and a hash to `spread` by."""
+    """Each packed vector with its `cell` and its `offset` from the pivot."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _steps(batches):
@@ -168,8 +168,23 @@ def _placed(
             columns = [batch["id"], texts.cast(pa.binary()), cells, offsets]
             yield pa.record_batch(columns, names=["id", "vector", "cell", "offset"])
 
+    return rows.mapInArrow(place, _PLACED)
+
+
+def _leading_copies(vectors: DataFrame, count: int) -> DataFrame:
+    """Of equal vectors, those with the `count` least ids. These outrank the rest for any query.
+
+    Spark thins out each task's copies before it shuffles, so a flood of them costs one pass, and
+    not one for every query.
+    """
+    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    return vectors.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
+def _stored(placed: DataFrame) -> DataFrame:
+    """Placed vectors in shared storage, with a hash to `spread` them by."""
     spread = F.xxhash64("id", "_metadata.row_index").alias("spread")
-    return store(rows.mapInArrow(place, _PLACED), "voronoi-cells").rows.select("*", spread)
+    return store(placed, "voronoi-cells").rows.select("*", spread)
 
 
 def _summarize(placed: DataFrame, pivots: int) -> Cells:

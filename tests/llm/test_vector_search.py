@@ -32,20 +32,33 @@ def test_matches_agree_with_brute_force_despite_ties_and_a_hot_vector(
     )
 
 
-def test_clustered_vectors_go_only_to_the_groups_near_them(spark, monkeypatch):
+@pytest.fixture
+def copies(monkeypatch) -> list:
+    """What each search sends to its groups of queries."""
+    sent, replicate = [], vector_search._replicated
+
+    def noted(*arguments):
+        sent.append(replicate(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(vector_search, "_replicated", noted)
+    return sent
+
+
+def test_of_a_flood_of_equal_vectors_only_those_that_can_rank_are_scored(spark, copies):
+    vectors = [(n, [7, 7]) for n in (0, 0, *range(3000))] + [(5000, [9, -9]), (5001, [8, 8])]
+    queries = [(0, [7, 7]), (3, [1, 0]), (2999, [-1, 2])]
+    assert nearest(spark, queries, vectors) == brute_force.greatest_products(queries, vectors)
+    assert {row.id for row in copies[0].collect()} <= {*range(6), 5000, 5001}
+
+
+def test_clustered_vectors_go_only_to_the_groups_near_them(spark, monkeypatch, copies):
     draw = np.random.default_rng(1)
     centres = draw.normal(size=(12, 16))
     centres *= 1000 / np.linalg.norm(centres, axis=1, keepdims=True)
     matrix = centres[draw.integers(0, 12, 3000)] + draw.normal(0, 1, (3000, 16))
-    vectors, copies = list(enumerate(matrix.astype(int).tolist())), []
-    replicate = vector_search._replicated
-
-    def counted(*arguments):
-        copies.append(replicate(*arguments))
-        return copies[0]
-
+    vectors = list(enumerate(matrix.astype(int).tolist()))
     monkeypatch.setattr(vector_search, "TILE_COMPONENTS", 16 * 30)
-    monkeypatch.setattr(vector_search, "_replicated", counted)
     found = nearest(spark, vectors[::10], vectors)
 
     assert found == brute_force.greatest_products(vectors[::10], vectors)
