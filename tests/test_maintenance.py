@@ -199,3 +199,15 @@ def test_a_switched_hour_expires_like_any_other(spark, tmp_path, out):
     for _ in range(2):
         maintenance.apply_retention(out, summary, date(2025, 3, 17), table=name)
     assert values(summary.read(), "requests") == [1] and spark.table(name).count() == 0
+
+
+def test_a_table_on_a_mounted_store_is_rewritten_and_expired(spark, tmp_path, mounts):
+    location = mounts.link("lake", tmp_path) + "/lake/clean 100% [né]"
+    # The catalog goes by the cluster's storage settings, not by those of a session.
+    link = f"fs.viewfs.mounttable.{mounts.root.removeprefix('viewfs://')}.link./lake"
+    spark._jsparkSession.sharedState().hadoopConf().set(link, tmp_path.as_uri())
+    name = registered(spark, location, events(spark, [event(0)] * 2 + [event(2 * DAY)] * 2))
+    maintenance.deduplicate_table(spark, location, table=name)
+    summary = maintenance.open_summary(spark, str(tmp_path / "summary"))
+    maintenance.apply_retention(location, summary, date(2025, 3, 17), table=name)
+    assert values(summary.read(), "requests") == [1] and spark.table(name).count() == 1
