@@ -226,11 +226,11 @@ def test_a_file_that_has_been_read_is_not_needed_again(
     file, away = site.raw / "b.json.gz", tmp_path / "away"
     original = getattr(owner, step)
 
-    def lose_cache_and_file(*args):
+    def lose_cache_and_file(*args, **options):
         monkeypatch.setattr(owner, step, original)
         spark.catalog.clearCache()
         file.rename(away)
-        return original(*args)
+        return original(*args, **options)
 
     monkeypatch.setattr(owner, step, lose_cache_and_file)
     assert site.ingest(DAY, *FILES) == LOADED
