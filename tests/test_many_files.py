@@ -1,5 +1,7 @@
 """What a load of many small files costs. The log lines, bad ones too, are made up."""
 
+import pytest
+
 from logkiln.plans import ingest
 from logkiln.plans.admission import open_ledger
 from logkiln.sinks.quarantine import read_quarantine
@@ -80,3 +82,32 @@ def test_the_outcomes_of_many_shares_come_from_one_scan_of_the_listing(
         (key, None if key.endswith(".gz") else "no such file") for key in keys
     )
     assert physical_plan(read.listing).count("FileScan") == 2
+
+
+@pytest.fixture
+def lookup_jobs(spark, monkeypatch) -> list[int]:
+    """How many Spark jobs it has taken to set up each scan. Their results go to the driver."""
+    counts, read = [], scans.LineScan.read
+    started = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+
+    def counted(scan):
+        before = started()
+        lines = read(scan)
+        counts.append(started() - before)
+        return lines
+
+    monkeypatch.setattr(scans.LineScan, "read", counted)
+    return counts
+
+
+def test_no_job_sends_the_statuses_of_announced_files_to_the_driver(
+    spark, tmp_path, monkeypatch, lookup_jobs
+):
+    monkeypatch.setattr(scans, "THREADS", 2)
+    keys, paths = land(tmp_path, 80), paths_in(tmp_path)
+    notices = frame(spark, "notifications", [notice(0, *keys)])
+    runs = ingest.ingest_announced(notices, open_ledger(spark, f"{tmp_path}/ledger"), paths, NOW)
+
+    described = ingest.describe_ingest(spark, runs, paths)
+    assert values(described, "rows_quarantined", "rows_written") == [(1, 1)] * 80
+    assert lookup_jobs == [0]
