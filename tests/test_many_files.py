@@ -5,11 +5,14 @@ import pytest
 from logkiln.plans import ingest
 from logkiln.plans.admission import open_ledger
 from logkiln.sinks.quarantine import read_quarantine
+from logkiln.sinks.run_log import COUNTS, RunLog
 from logkiln.sources import listed_files, scans
 from logkiln.storage.listing import Lister
 from logkiln.storage.scratch import store
+from logkiln.streaming.ingest import stream_announced
 from tests.builders import (
     NOW,
+    Inbox,
     data_files,
     frame,
     notice,
@@ -111,3 +114,28 @@ def test_no_job_sends_the_statuses_of_announced_files_to_the_driver(
     described = ingest.describe_ingest(spark, runs, paths)
     assert values(described, "rows_quarantined", "rows_written") == [(1, 1)] * 80
     assert lookup_jobs == [0]
+
+
+def stream_in(spark, folder, keys, progress) -> ingest.IngestPaths:
+    paths, ledger = paths_in(folder), open_ledger(spark, f"{folder}/ledger")
+    stream = Inbox(spark, folder, "notifications").deliver(notice(0, *keys))
+    stream_announced(stream, ledger, paths, progress, NOW).awaitTermination()
+    return paths
+
+
+def test_a_batch_of_many_shares_is_counted_in_one_scan(spark, tmp_path, monkeypatch, progress):
+    monkeypatch.setattr(scans, "FILES_PER_SCAN", 3)
+    plans, record_pass = [], RunLog.record
+
+    def watched(history, pass_name, batch_id, outcomes):
+        plans.append(physical_plan(outcomes))
+        return record_pass(history, pass_name, batch_id, outcomes)
+
+    monkeypatch.setattr(RunLog, "record", watched)
+    paths = stream_in(spark, tmp_path, land(tmp_path, 12), progress)
+
+    logged = ingest.open_run_log(spark, paths.manifest_root)
+    assert values(logged.runs(), "outcome", *COUNTS) == [("loaded", 1, 1, 0, 0, 1)] * 12
+    assert values(logged.totals(), "files", *COUNTS) == [(12, 12, 12, 0, 0, 12)]
+    # One scan is of the listing, and the other of the parsed lines.
+    assert [plan.count("FileScan") for plan in plans] == [2]
