@@ -139,3 +139,13 @@ def test_a_batch_of_many_shares_is_counted_in_one_scan(spark, tmp_path, monkeypa
     assert values(logged.totals(), "files", *COUNTS) == [(12, 12, 12, 0, 0, 12)]
     # One scan is of the listing, and the other of the parsed lines.
     assert [plan.count("FileScan") for plan in plans] == [2]
+
+
+def test_no_job_sends_the_statuses_of_streamed_files_to_the_driver(
+    spark, tmp_path, progress, lookup_jobs
+):
+    keys = land(tmp_path, 40)
+    paths = stream_in(spark, tmp_path, keys, progress)
+
+    loaded = values(spark.table(paths.table), "source_file")
+    assert loaded == sorted(f"s3://bucket/{key}" for key in keys) and lookup_jobs == [0]
