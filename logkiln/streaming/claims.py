stream_claim_lifecycle: spend less Python time on each file's claim

Symptom: Python workers took over nine tenths of the CPU of a claims stream, nearly all of it in the step that keeps each file's state, also when claims only timed out.
Evidence: Spark converts every column to pandas anew for each file. That and reading the columns took 3.7 ms a file, 1.1 ms of it for an always empty timestamp; the four stateful stages took 116 of 122 task seconds.
Fix: The state gets four columns in place of five, in types that convert quickly: the watermark's blank has no type, the two numbers are doubles that hold them exactly, and a refusal is told from its odd turn. Decisions are returned without type inference. The stored state is unchanged.
Effect: at 1 GB of input CPU 1990 -> 1264 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 65 -> 36 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 10655 -> 5802 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 1.49 GB, longest task 384 -> 216 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 2574 -> 1231 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 91 -> 33 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -1,7 +1,7 @@
 """Claim files as they are announced, and free them when their run is refused or the claim lapses.
 
 Each file's claim is a row in Spark's state store. Whether a file is claimed after some second
-depends only on which came last in it, a notice or a refusal. So the state gets one summary per
+depends only on which came last in it, a notice or a refusal. So the state gets the last of each per
 second, however often a file is announced, and names the seconds in which something can change.
 Only the rows of those seconds are then put in order.
 """
@@ -35,6 +35,7 @@ ADMISSION_COLUMNS |= {"ttl": "bigint"}
 RELEASE_COLUMNS = {"object_key": "string", "ttl": "bigint", "released_at": "timestamp"}
 
 _DECISION = {"object_key": "string", "second": "long", "earlier_ttl": "long"}
+_DECISION_NAMES = pd.Index(list(_DECISION))
 _UNCLAIMED = -(2**62)
 
 # The task code below travels with the job, so executors need not have this package installed.
@@ -85,11 +86,8 @@ def stream_claims(
     made. A batch sorts together the notices that one file gets within one second.
     """
     events = _events(notifications, run_starts, job_name)
-    # The greatest of these is the last event of a second, and is odd if that is a refusal.
-    turn = 2 * F.pmod(F.unix_micros("at"), F.lit(times.MICROS)) + F.col("is_refusal").cast("int")
-    seconds = events.select("object_key", "second", "is_refusal", turn.alias("turn"))
     decisions = (
-        _with_clock(summarize_in_tasks(seconds, {"is_refusal": "max", "turn": "max"}))
+        _with_clock(_last_turns(events))
         .groupBy("object_key")
         .applyInPandasWithState(
             _Claim(claim_seconds).advance,
@@ -134,15 +132,29 @@ def _events(notifications: DataFrame, run_starts: DataFrame | None, job_name: st
     return timed.withColumn("second", F.unix_seconds("at"))
 
 
+def _last_turns(events: DataFrame) -> DataFrame:
+    """The `turn` of a file's last notice and of its last refusal in each `second`, task by task.
+
+    Turns rise within a second, and are odd for refusals. Spark converts every column to pandas
+    anew for each file, and that outweighs the decision itself. So the columns are few, and the
+    numbers are doubles, which hold them exactly and convert much faster than integers.
+    """
+    turn = 2 * F.pmod(F.unix_micros("at"), F.lit(times.MICROS)) + F.col("is_refusal").cast("int")
+    seconds = events.select("object_key", "second", "is_refusal", turn.alias("turn"))
+    last = summarize_in_tasks(seconds, {"turn": "max"})
+    return last.select("object_key", F.col("second").cast("double"), F.col("turn").cast("double"))
+
+
 def _with_clock(seconds: DataFrame) -> DataFrame:
     """Add a watermark that only drives timeouts.
 
     Future dates do not move it. Its column is then blanked, so that no row counts as too late.
+    The blank has no type, as a timestamp would be moved to the session's zone for each file.
     """
     is_past = F.col("second") <= F.unix_seconds(F.current_timestamp())
     reading = F.timestamp_seconds(F.when(is_past, F.col("second")).otherwise(0))
     clocked = seconds.withColumn("clock", reading).withWatermark("clock", DISORDER)
-    blank = F.lit(None).cast("timestamp").alias("clock", metadata=clocked.schema["clock"].metadata)
+    blank = F.lit(None).alias("clock", metadata=clocked.schema["clock"].metadata)
     return clocked.select(*seconds.columns, blank)
 
 
@@ -175,10 +187,9 @@ class _Claim:
         ttl, kept_until = state.getOption or (_UNCLAIMED, 0)
         last_turns, refused = {}, set()
         for chunk in summaries:
-            columns = (chunk[name].tolist() for name in ("second", "turn", "is_refusal"))
-            for second, turn, has_refusal in zip(*columns):
+            for second, turn in zip(map(int, chunk["second"]), map(int, chunk["turn"])):
                 last_turns[second] = max(turn, last_turns.get(second, 0))
-                if has_refusal:
+                if turn % 2:
                     refused.add(second)
 
         decisions = []
@@ -194,4 +205,5 @@ class _Claim:
             state.update((ttl, kept_until))
             state.setTimeoutTimestamp(1000 * max(kept_until, clock + 1))
         if decisions:
-            yield pd.DataFrame(decisions, columns=list(_DECISION))
+            # With the names and the type given, pandas infers neither for each file.
+            yield pd.DataFrame(decisions, columns=_DECISION_NAMES, dtype=object)

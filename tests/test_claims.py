@@ -93,6 +93,36 @@ def test_released_and_lapsed_claims_are_forgotten(spark, start, progress):
     assert claimed_files(spark, progress) == ["bucket/raw/c.json"]
 
 
+def test_the_state_gets_few_columns_and_none_that_is_slow_to_convert(start, monkeypatch):
+    given, with_clock = [], claims._with_clock
+
+    def watched(seconds):
+        given.append(with_clock(seconds))
+        return given[-1]
+
+    monkeypatch.setattr(claims, "_with_clock", watched)
+    start(notice(0, "raw/a.json")).awaitTermination()
+    assert [kind for _, kind in given[0].dtypes] == ["string", "double", "double", "void"]
+
+
+def test_odd_notices_are_decided_to_the_microsecond(start, records):
+    early, late, tick = -30_000 * DAY, 2_900_000 * DAY, 0.000001
+    twice = notice(0, "raw/a.json", None, etag=None)
+    nameless = [notice(0), notice(0, "raw/b.json", bucket=None), refusal(0, input_path=None)]
+    close = [notice(tick, "raw/a.json"), refusal(tick), notice(2 * tick, "raw/a.json")]
+    far = [notice(early, "raw/early.json"), refusal(early + 0.5, "early")]
+    far += [notice(late + 0.5, "raw/late.json"), refusal(late, "late")]
+    start(twice, twice, *nameless, *close, *far).awaitTermination()
+
+    epoch = int(at(0).timestamp())
+    assert values(records.describe_claims(), "admitted_at", "etag", "ttl", "released_at") == [
+        (at(early), "tag", epoch + early + CLAIM_SECONDS, at(early + 0.5)),
+        (at(0), "", epoch + CLAIM_SECONDS, at(tick)),
+        (at(2 * tick), "tag", epoch + CLAIM_SECONDS, None),
+        (at(late + 0.5), "tag", epoch + late + CLAIM_SECONDS, None),
+    ]
+
+
 def test_a_small_batch_meets_a_large_ledger_without_shuffling_it(spark, monkeypatch):
     name = F.format_string("bucket/raw/%d.json", "id").alias("object_key")
     ledger, scans, store = spark.range(2_000_000).select(name), [], skew.store
