@@ -4,6 +4,7 @@ If a catalog `table` is named, its columns and partitions are refreshed once the
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,13 @@ from logkiln.operators.curation import ONE_RUN, RUN_PER_FILE, Rules
 from logkiln.operators.skew import missing_from
 from logkiln.schemas import PARTITION_COLUMNS
 from logkiln.sinks import catalog
-from logkiln.sinks.curated import overwrite_partitions, write_curated
+from logkiln.sinks.curated import (
+    AS_PARTITIONED,
+    dedup_in_hour_order,
+    measure_hours,
+    overwrite_partitions,
+    write_curated,
+)
 from logkiln.sinks.rewrites import finish_rewrite
 from logkiln.sinks.switching import switch_partitions
 from logkiln.sources.curated import distinct_hours, in_hours, read_curated, read_hours
@@ -90,12 +97,14 @@ def replace_hours(
 
     finish_rewrite(spark, location)
     before = store(row_counts("rows_before"), "row-counts").rows
-    hours = distinct_hours(curation.valid_events(records, as_of))
-    events = curation.curate_logs(records, as_of)
+    measured = measure_hours(curation.valid_events(records, as_of))
+    hours = distinct_hours(measured.rows)
+    dedup = None if table else partial(dedup_in_hour_order, hours=measured)
+    events = curation.curate_logs(records, as_of, dedup=dedup)
     if hours and table:
         switch_partitions(spark, table, location, hours, lambda to: write_curated(events, to))
     elif hours:
-        overwrite_partitions(events, location)
+        overwrite_partitions(events, location, layout=AS_PARTITIONED)
     _publish(spark, table, location)
     return (
         before.join(row_counts("rows_after"), list(PARTITION_COLUMNS), "full")
