@@ -99,10 +99,11 @@ def replace_hours(
     before = store(row_counts("rows_before"), "row-counts").rows
     measured = measure_hours(curation.valid_events(records, as_of))
     hours = distinct_hours(measured.rows)
-    dedup = None if table else partial(dedup_in_hour_order, hours=measured)
+    dedup = partial(dedup_in_hour_order, hours=measured)
     events = curation.curate_logs(records, as_of, dedup=dedup)
     if hours and table:
-        switch_partitions(spark, table, location, hours, lambda to: write_curated(events, to))
+        write = partial(write_curated, events, layout=AS_PARTITIONED)
+        switch_partitions(spark, table, location, hours, write)
     elif hours:
         overwrite_partitions(events, location, layout=AS_PARTITIONED)
     _publish(spark, table, location)

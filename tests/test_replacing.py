@@ -11,7 +11,16 @@ from logkiln.operators.curation import FINGERPRINT_FIELDS, ONE_RUN, RUN_PER_FILE
 from logkiln.plans import backfill
 from logkiln.sinks import curated
 from logkiln.sources.curated import read_curated
-from tests.builders import HOUR, NOW, data_files, physical_plan, raw_logs, record, values
+from tests.builders import (
+    HOUR,
+    NOW,
+    data_files,
+    physical_plan,
+    raw_logs,
+    record,
+    table_name,
+    values,
+)
 
 
 @pytest.fixture
@@ -52,6 +61,16 @@ def test_replaced_hours_are_shuffled_and_sorted_once(spark, tmp_path, odd_record
     assert set(Counter(path.parent for path in data_files(tmp_path)).values()) == {1}
 
 
+def test_the_hours_of_a_catalog_table_are_shuffled_and_sorted_once(spark, tmp_path, odd_records):
+    out, name = str(tmp_path / "curated"), table_name()
+    backfill.replace_hours(odd_records, out, NOW, name)
+
+    steps = Counter(re.findall(r"(\w+) \(\d+\)", plan_of_last_write(spark, out)))
+    assert (steps["Exchange"], steps["Sort"]) == (1, 1)
+    expected = curation.curate_logs(odd_records, NOW)
+    assert values(spark.table(name).select(*expected.columns)) == values(expected)
+
+
 @pytest.mark.parametrize(
     "rules", [ONE_RUN, RUN_PER_FILE, Rules(fingerprint=(*FINGERPRINT_FIELDS, "request_id"))]
 )
